@@ -1,0 +1,129 @@
+"""Orders that occur more than once: their latest version, their changes and their history."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderflow.functions.money import money_sum
+from orderflow.functions.times import utc_date
+from orderflow.operators.joins import lookup
+from orderflow.operators.order_lines import conform, raw_orders
+from orderflow.operators.ordered_groups import OrderedGroups
+from orderflow.operators.ranking import first_per_group
+from orderflow.schemas import PENDING
+from orderflow.sources.scratch import materialize
+
+UPDATE = "UPDATE"
+DELETE = "DELETE"
+
+# Age bands of open orders, each with the greatest age in days that it takes.
+_AGE_BANDS = {"0-1": 1, "2-7": 7, "8-30": 30, "31+": float("inf")}
+
+
+def identified(orders: DataFrame) -> DataFrame:
+    """The rows that have an order id."""
+    return orders.where(F.col("order_uuid").isNotNull())
+
+
+def latest_versions(orders: DataFrame) -> DataFrame:
+    """The last processed row of each order id. The other columns settle ties, smallest first."""
+    ties = ("status", "price", "created_at", "customer_id", "product_name")
+    newest_first = [F.desc("processed_at"), *(F.asc_nulls_last(name) for name in ties)]
+    return first_per_group(identified(orders), ["order_uuid"], newest_first)
+
+
+def last_landed_orders(files: DataFrame) -> DataFrame:
+    """The last line that the files hold for each order id, as processed at its landing time."""
+    position = ["landed_at", "file_name", "line_no"]
+    lines = identified(conform(raw_orders(files), keep=position))
+    last = first_per_group(lines, ["order_uuid"], [F.desc(name) for name in position])
+    return last.withColumnRenamed("landed_at", "processed_at").drop("file_name", "line_no")
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """What a table or stream of changes comes to for each order, in whatever order they arrive.
+
+    Any delete is final. Otherwise `status` and `price` are the latest that an update set, by time
+    and then change id, and null if none did.
+    """
+    kind = F.col("change_kind")
+    deleted = F.bool_or(kind == DELETE)
+
+    def latest(name: str) -> Column:
+        setting = F.when(F.col(name).isNotNull(), F.struct("changed_at", "change_id", name))
+        return F.when(~deleted, F.max(setting)[name]).alias(name)
+
+    return (
+        changes.where(kind.isin(UPDATE, DELETE))
+        .groupBy("order_uuid")
+        .agg(
+            deleted.alias("deleted"),
+            latest("status"),
+            latest("price"),
+            F.max("changed_at").alias("last_changed_at"),
+        )
+    )
+
+
+def changed_rows(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of `orders` that the changes touch, with `deleted`, `new_status` and `new_price`."""
+    effects = net_changes(changes).select(
+        "order_uuid", "deleted", F.col("status").alias("new_status"), F.col("price").alias("new_price")
+    )
+    return lookup(identified(orders), effects, ["order_uuid"]).withColumns(
+        {
+            "new_status": F.coalesce("new_status", "status"),
+            "new_price": F.coalesce("new_price", "price"),
+        }
+    )
+
+
+def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row for each unbroken run of an order's status, with `valid_from` and `valid_to`.
+
+    Loads and updates both show a status. Of those at one time, the update with the highest id
+    counts, or else the smallest status. The current period has no end.
+    """
+    loaded = orders.select("order_uuid", "status", F.col("processed_at").alias("valid_from"))
+    updated = changes.where(F.col("change_kind") == UPDATE).select(
+        "order_uuid", "status", F.col("changed_at").alias("valid_from"), "change_id"
+    )
+    seen = identified(loaded.unionByName(updated, allowMissingColumns=True))
+    observations = first_per_group(
+        seen.where(F.col("status").isNotNull()),
+        ["order_uuid", "valid_from"],
+        [F.desc_nulls_last("change_id"), F.asc("status")],
+    )
+    return (
+        OrderedGroups.of(materialize(observations, "observations"), ["order_uuid"], ["valid_from"])
+        .with_previous("earlier_status", "status")
+        .where(~F.col("status").eqNullSafe(F.col("earlier_status")))
+        .with_preceding("earlier_periods", F.sum, F.lit(1))
+        .with_following("valid_to", F.min, "valid_from")
+        .rows()
+        .withColumn("version_no", (F.zeroifnull("earlier_periods") + 1).cast("int"))
+        .select("order_uuid", "version_no", "status", "valid_from", "valid_to")
+    )
+
+
+def pending_by_age(orders: DataFrame) -> DataFrame:
+    """Number and amount of the open orders per `age_band`, as of the table's latest load.
+
+    An order is open if all rows of its own latest load are pending. It counts with their highest
+    price and their earliest creation day.
+    """
+    loads = (
+        identified(orders)
+        .groupBy("order_uuid", "processed_at")
+        .agg(
+            F.bool_and(F.col("status").eqNullSafe(PENDING)).alias("is_open"),
+            F.max("price").alias("amount"),
+            F.min("created_at").alias("created_at"),
+        )
+    )
+    open_orders = first_per_group(loads, ["order_uuid"], [F.desc("processed_at")]).where("is_open")
+    today = orders.agg(utc_date(F.max("processed_at"))).scalar()
+    aged = open_orders.withColumn("age", F.datediff(today, utc_date("created_at")))
+    bands = (F.when(F.col("age") <= days, name) for name, days in _AGE_BANDS.items())
+    return aged.groupBy(F.coalesce(*bands, F.lit("unknown")).alias("age_band")).agg(
+        F.count("*").alias("open_orders"), money_sum("amount").alias("open_amount")
+    )

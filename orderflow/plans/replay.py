@@ -1,0 +1,63 @@
+"""Feeding captured records to streaming jobs in the order in which they once arrived."""
+
+from collections.abc import Callable
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from orderflow.functions.times import midnight
+from orderflow.lake import Lake
+from orderflow.sources import shop
+from orderflow.sources.feeds import FolderFeed
+from orderflow.sources.tables import read_table
+from orderflow.streaming.sinks import UNTIL_CAUGHT_UP
+
+# The day on which a replay of the captured fortnight is interrupted and taken up again.
+SECOND_WEEK = date(2026, 7, 8)
+
+
+class Deliveries(NamedTuple):
+    """Records that arrive in two parts."""
+
+    earlier: DataFrame
+    later: DataFrame
+
+
+def split_at(rows: DataFrame, time: str, day: date = SECOND_WEEK) -> Deliveries:
+    """The rows whose `time`, which is never null, lies before the UTC day, and the others."""
+    is_earlier = F.col(time) < midnight(day)
+    return Deliveries(rows.where(is_earlier), rows.where(~is_earlier))
+
+
+def captured_messages(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The topic's first and second week."""
+    return split_at(shop.order_messages(spark, data_dir), "broker_time")
+
+
+def captured_files(spark: SparkSession, data_dir: str) -> Deliveries:
+    """The order files of the first and second week."""
+    return split_at(shop.order_files(spark, data_dir), "landed_at")
+
+
+def replay(job: Callable[..., StreamingQuery], *inputs: Deliveries, tables: int = 1) -> DataFrame:
+    """Run a streaming job on the earlier deliveries, and again from its checkpoint on the later.
+
+    The job is called with one stream per input, the locations of its `tables`, a checkpoint and a
+    trigger. Its last table is returned.
+    """
+    spark = inputs[0].earlier.sparkSession
+    lake = Lake.scratch(spark)
+    feeds = [
+        FolderFeed(spark, lake.path(f"input-{number}"), parts.earlier.schema.toDDL())
+        for number, parts in enumerate(inputs)
+    ]
+    paths = [lake.path(f"table-{number}") for number in range(tables)]
+    for deliveries in zip(*inputs):
+        for feed, rows in zip(feeds, deliveries):
+            feed.deliver(rows)
+        streams = (feed.stream() for feed in feeds)
+        job(*streams, *paths, lake.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    return read_table(spark, paths[-1])
