@@ -1,12 +1,15 @@
 """The JSON dialect of order files and messages."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderflow.functions import ColumnOrName
+from orderflow.functions import ColumnOrName, as_column
+from orderflow.functions.text import matches
 from orderflow.functions.times import WIRE_TIME_FORMAT
 
 # The field in which the parser returns a text that it could not read in full.
@@ -35,14 +38,31 @@ def read_schema(fields: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
-def parse_object(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
-    """A struct of the fields and `REJECTED_TEXT`; null for a null or blank text."""
-    if text_fields := [name for name, data_type in fields.items() if data_type == "string"]:
-        text = _quote_numbers(text, text_fields)
-    return F.from_json(text, read_schema(fields), READ_OPTIONS)
+def parse_as_array(text: ColumnOrName, fields: Mapping[str, str], labels: Sequence[str]) -> Column:
+    """An array of one struct with the fields and `REJECTED_TEXT`, or of one null for a blank text.
 
+    `labels` are the text fields in which a number must keep its spelling. The parser would turn
+    1.50 into 1.5, so the rare text where that can happen is parsed again with the number in quotes.
+    """
+    schema = read_schema(fields)
+    parsed = F.array(F.from_json(text, schema, READ_OPTIONS))
+    if not labels:
+        return parsed
+    any_label = "|".join(map(re.escape, labels))
+    bare_number = rf'("(?:{any_label})"\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+    quoted = F.from_json(F.regexp_replace(text, bare_number, '$1"$2"'), schema, READ_OPTIONS)
 
-def _quote_numbers(text: ColumnOrName, names: Iterable[str]) -> Column:
-    """Keep the spelling of a number in a text field; `from_json` would turn 1.50 into 1.5."""
-    any_name = "|".join(re.escape(name) for name in names)
-    return F.regexp_replace(text, rf'("(?:{any_name})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    def as_written(record: Column) -> Column:
+        respelled = reduce(or_, (_is_fraction(record[name]) for name in labels))
+        return F.when(respelled, quoted).otherwise(record)
+
+    return F.transform(parsed, as_written)
+
+
+def is_object(text: ColumnOrName) -> Column:
+    """Whether the text is a well-formed JSON object."""
+    return as_column(text).rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull()
+
+
+def _is_fraction(text: Column) -> Column:
+    return text.contains(".") & matches(text, _NUMBER)

@@ -14,7 +14,7 @@ from orderflow.schemas import ORDER_FIELDS, Field
 from orderflow.sources.bronze import read_raw_orders
 from orderflow.sources.scratch import cached
 from orderflow.sources.tables import append_table, replace_table
-from orderflow.sources.versioned import REMOVED, VersionedTable
+from orderflow.sources.versioned import REMOVED, Load, VersionedTable
 from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, append_stream
 
 
@@ -65,13 +65,19 @@ def upsert_files(silver: VersionedTable, files: DataFrame) -> None:
     silver.merge(orders.to(silver.read().schema) if silver.exists() else orders)
 
 
-def apply_changes(silver: VersionedTable, changes: DataFrame) -> None:
-    """Update and delete orders as a feed of changes says. Only their rows are written."""
+def apply_changes(silver: VersionedTable, changes: DataFrame, feed: Load | None = None) -> None:
+    """Update and delete orders as a feed of changes says. Only their rows are written.
+
+    Applying the latest feed again changes nothing. Naming feeds also keeps an older one, if it is
+    offered again, from undoing newer changes.
+    """
+    if feed and silver.holds(feed):
+        return
     orders = silver.read()
     updated = changed_rows(orders, changes).withColumns(
         {"status": F.col("new_status"), "price": F.col("new_price")}
     )
-    silver.merge(updated.select(*orders.columns, F.col("deleted").alias(REMOVED)))
+    silver.merge(updated.select(*orders.columns, F.col("deleted").alias(REMOVED)), feed)
 
 
 def backfill_topic(messages: DataFrame, silver: str) -> DataFrame:

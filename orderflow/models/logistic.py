@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,23 +12,27 @@ from orderflow.sources.scratch import materialize
 # Just enough of a penalty to keep the weights finite when a few examples separate perfectly.
 _PENALTY = 1e-3
 
+# Examples whose features agree to one step of this size are learned from as one, with a weight.
+_STEP = 0.25
+
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Learn how likely the boolean `outcome` is, and return that chance as an expression.
 
-    The expression scores any DataFrame that has the features' columns; features must not be null.
-    Without examples of both outcomes it is a constant, by Laplace's rule of succession.
+    Features are flags or logarithms, and never null. The examples are read once and counted on a
+    grid, so the iterations cost the same however many there are. Without examples of both outcomes
+    the chance is a constant, by Laplace's rule of succession.
     """
-    values = F.array(*(feature.cast("double") for feature in features))
-    training = materialize(examples.select(values.alias("values"), outcome.alias("outcome")), "training")
-    count, positives = training.agg(F.count("*"), F.count_if("outcome")).first()
-    if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-5).fit(
-        training.select(
-            array_to_vector(F.col("values")).alias("features"),
-            F.col("outcome").cast("double").alias("label"),
-        )
+    names = [f"feature_{index}" for index in range(len(features))]
+    on_grid = (F.rint(feature / _STEP) * _STEP for feature in features)
+    cells = examples.select(*on_grid, outcome.cast("int")).toDF(*names, "label")
+    counts = materialize(cells.groupBy(*cells.columns).count(), "examples")
+    totals = dict(counts.groupBy("label").sum("count").collect())
+    if len(totals) < 2:
+        return F.lit((totals.get(1, 0) + 1) / (sum(totals.values()) + 2))
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-3
     )
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
+    model = regression.fit(counts.withColumn("features", array_to_vector(F.array(*names))))
+    terms = (weight * feature for weight, feature in zip(model.coefficients.tolist(), features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -12,7 +12,7 @@ from orderflow.operators.ranking import best_first, ranked, top_per_group
 from orderflow.sources.scratch import materialize
 
 # The shop's general taste weighs as much as this many of a customer's own products.
-_PRIOR_PRODUCTS = 4.0
+PRIOR_PRODUCTS = 4.0
 
 
 def recommend(orders: DataFrame, catalog: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -28,13 +28,14 @@ def recommend(orders: DataFrame, catalog: DataFrame, cutoff: date, count: int =
     bought = materialize(listed.select("customer_id", "product_name").distinct(), "bought")
     products = materialize(_by_popularity(bought, catalog), "popularity")
     product_count, all_buyers = products.agg(F.count("*"), F.sum("buyers")).first()
+    score = F.col("buyers") * (F.col("liking") + PRIOR_PRODUCTS / (all_buyers or 1))
     scored = (
         _candidates(bought, products, product_count, count)
         .join(products, "product")
-        .withColumn("score", F.col("buyers") * (F.col("liking") + _PRIOR_PRODUCTS / (all_buyers or 1)))
+        .select("customer_id", "product", score.alias("score"))
     )
     best = top_per_group(scored, ["customer_id"], best_first("score", ["product"]), count)
-    return best.select("customer_id", "rank_no", "product_name")
+    return best.join(products, "product").select("customer_id", "rank_no", "product_name")
 
 
 def _by_popularity(bought: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -32,10 +32,9 @@ def segment_customers(orders: DataFrame, today: date, segments: int = 5, seed: i
         "customers",
     )
     axes = [F.log1p(name) for name in ("recency_days", "row_count", "total_revenue")]
-    count, means, spreads = customers.agg(
-        F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
-    ).first()
-    if count == 0:
+    moments = F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+    means, spreads = customers.agg(*moments).first()
+    if not any(spreads):
         return customers.withColumn("segment", F.lit(0))
     scaled = ((axis - mean) / (spread or 1) for axis, mean, spread in zip(axes, means, spreads))
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))

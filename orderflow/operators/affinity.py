@@ -34,7 +34,7 @@ def families(baskets: Baskets, min_baskets: int = 2, one_in: int = 20) -> DataFr
     pairs = baskets.pairs(F.greatest(F.lit(min_baskets), F.ceil(F.col("baskets") / one_in)))
     with_either = F.col("baskets_a") + F.col("baskets_b") - F.col("pair_baskets")
     links = pairs.where(F.col("pair_baskets") * one_in >= with_either).select("a", "b")
-    components = connected_components(materialize(links, "links")).toDF("product", "family")
+    components = connected_components(links).toDF("product", "family")
     members = materialize(
         baskets.products.join(components, "product", "left").select(
             "product_name", F.coalesce("family", "product").alias("family")

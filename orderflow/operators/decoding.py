@@ -1,29 +1,33 @@
 """From JSON text to columns. The same code serves batches and streams."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName
-from orderflow.functions.json_text import REJECTED_TEXT, parse_object
+from orderflow.functions.json_text import REJECTED_TEXT, is_object, parse_as_array
 
 
-def with_json_fields(rows: DataFrame, text: ColumnOrName, fields: Mapping[str, str]) -> DataFrame:
+def with_json_fields(
+    rows: DataFrame, text: ColumnOrName, fields: Mapping[str, str], labels: Sequence[str] = ()
+) -> DataFrame:
     """Add the top-level `fields` (name and type) of the JSON object in `text`, and two flags.
 
     `malformed` says that the text is no JSON object; all fields are null then. `damaged` is also
-    true if a field has the wrong type, which nulls that field alone.
+    true if a field has the wrong type, which nulls that field alone. A number in one of the
+    `labels` fields reads exactly as it was written.
     """
     # Exploding an array of one keeps later filters from each getting their own copy of the parse.
-    parsed = rows.withColumn("_json", F.explode(F.array(parse_object(text, fields))))
+    parsed = rows.withColumn("_json", F.explode(parse_as_array(text, fields, labels)))
     record = F.col("_json")
     rejected = record[REJECTED_TEXT]
     # Only the few rejected texts are parsed again, without types, to see if their syntax is sound.
-    malformed = record.isNull() | parse_object(rejected, {})[REJECTED_TEXT].isNotNull()
+    malformed = record.isNull() | (rejected.isNotNull() & ~is_object(rejected))
+    sound = ~F.col("malformed")
     return parsed.withColumn("malformed", malformed).select(
         *rows.columns,
-        *(F.when(~F.col("malformed"), record[name]).alias(name) for name in fields),
+        *(F.when(sound, record[name]).alias(name) for name in fields),
         "malformed",
         (record.isNull() | rejected.isNotNull()).alias("damaged"),
     )

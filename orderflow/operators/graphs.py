@@ -1,66 +1,60 @@
-"""Graph algorithms as iterated joins. Each iteration is stored, so a lost executor costs one."""
-
-from itertools import count
+"""Graph algorithms as iterated joins. Progress is stored, so a lost executor costs little."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import lookup
+from orderflow.operators.joins import lookup, with_ids
 from orderflow.sources.scratch import materialize
 
+# So many joins are chained before their result is stored.
+_JOINS_PER_PASS = 7
+
+# An id that no real node has.
+_HUB = -1
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow links from `node` to `next`, one per node, and give each node's `end` and `steps`.
 
-    Nodes whose chain runs into a loop are left out. Every iteration doubles the distance covered,
-    so a chain of a thousand takes ten. Once an iteration ends no further chain, the rest are loops.
+    Nodes whose chain runs into a loop are left out. Each pass jumps along the result of the one
+    before, which multiplies the distance covered. Once a pass ends no chain, the rest are loops.
     """
-    reach = links.select(
-        "node", F.col("next").alias("end"), F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("ended")
-    )
+    first_steps = links.select("node", "next", F.lit(1).cast("bigint"), F.lit(False))
+    reach = first_steps.toDF("node", "end", "steps", "ended")
     unfinished = None
     while True:
-        onward = reach.toDF("end", "further_end", "further_steps", "further_ended")
-        reach = materialize(
-            reach.join(onward, "end", "left").select(
-                "node",
-                F.coalesce("further_end", "end").alias("end"),
-                (F.col("steps") + F.zeroifnull("further_steps")).alias("steps"),
-                F.coalesce("further_ended", F.lit(True)).alias("ended"),
-            ),
-            "chains",
-        )
+        jumps = reach.select("node", "end", "steps").toDF("end", "further_end", "further_steps")
+        after_jump = [
+            F.coalesce("further_end", "end").alias("end"),
+            (F.col("steps") + F.zeroifnull("further_steps")).alias("steps"),
+            F.col("further_end").isNull().alias("ended"),
+        ]
+        for _ in range(_JOINS_PER_PASS):
+            reach = reach.join(jumps, "end", "left").select("node", *after_jump)
+        reach = materialize(reach, "chains")
         before, unfinished = unfinished, reach.where(~F.col("ended")).count()
         if unfinished in (0, before):
             return reach.where("ended").drop("ended")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A `component` label for each `node` of the undirected edges from `a` to `b`.
+    """A `component` label for each `node` of the undirected edges between `a` and `b`.
 
     By randomized contraction: every node moves into its neighbour with the smallest hash, or stays
     if its own is smaller. That shrinks any graph by a constant factor on average, long paths too.
     """
-    moves = []
-    for iteration in count():
-        ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-        own, other = F.xxhash64(F.lit(iteration), "a"), F.xxhash64(F.lit(iteration), "b")
-        choice = F.min_by(F.when(own <= other, F.col("a")).otherwise(F.col("b")), F.least(own, other))
-        move = materialize(
-            edges.select(F.inline(ends)).groupBy(F.col("a").alias("node")).agg(choice.alias("component")),
-            "moves",
-        )
+    moves: list[DataFrame] = []
+    edges = materialize(edges, "edges")
+    while not moves or not edges.isEmpty():
+        move = materialize(_contraction(edges, seed=len(moves)), "moves")
         moves.append(move)
-        edges = materialize(
+        contracted = (
             edges.join(move.toDF("a", "new_a"), "a")
             .join(move.toDF("b", "new_b"), "b")
             .where(F.col("new_a") != F.col("new_b"))
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
-            .distinct(),
-            "edges",
         )
-        if edges.isEmpty():
-            break
+        edges = materialize(contracted.distinct(), "edges")
     labels = moves.pop()
     for move in reversed(moves):
         labels = move.join(labels.toDF("component", "final"), "component", "left").select(
@@ -69,16 +63,58 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The weighted PageRank `score` of each `node`, over links of `source`, `target` and `weight`."""
-    out = links.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = materialize(lookup(links, out, ["source"]).select("source", "target", (F.col("weight") / F.col("out_weight")).alias("share")))
-    nodes = materialize(nodes)
-    n = nodes.count()
-    scores = nodes.withColumn("score", F.lit(1 / max(n, 1)))
-    for _ in range(iterations if n else 0):
-        flows = shares.join(scores.toDF("source", "score"), "source").select(F.col("target").alias("node"), (damping * F.col("share") * F.col("score")).alias("score"))
-        received = materialize(flows.unionByName(nodes.withColumn("score", F.lit(0.0))).groupBy("node").agg(F.sum("score").alias("score")))
-        rest = (1 - received.agg(F.sum("score")).first()[0]) / n
-        scores = received.withColumn("score", F.col("score") + rest)
-    return scores
+def _contraction(edges: DataFrame, seed: int) -> DataFrame:
+    ends = F.array("a", "b")
+    choices = edges.select(F.explode(ends).alias("node"), "a", "b").select(
+        "node", F.explode(ends).alias("choice")
+    )
+    smallest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
+    return choices.groupBy("node").agg(smallest.alias("component"))
+
+
+def page_rank(
+    nodes: DataFrame, links: DataFrame, iterations: int, damping: float = 0.85
+) -> DataFrame:
+    """The weighted PageRank `score` of each `node`, over links of `source`, `target` and `weight`.
+
+    Whatever the links do not pass on, through damping or because a node has none, is shared evenly
+    among all nodes. An iteration is one join and one sum.
+    """
+    weights = nodes.select("node", F.lit(0).alias("weight")).union(links.select("source", "weight"))
+    outgoing = weights.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+    ids = materialize(with_ids(outgoing, "node", "id"), "nodes")
+    leak = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
+    ids = ids.withColumn("leak", leak)
+    node_count, mean_leak = ids.agg(F.count("*"), F.avg("leak")).first()
+    if node_count == 0:
+        return ids.select("node", F.lit(0.0).alias("score"))
+
+    shares = materialize(_shares(ids, links, damping, node_count), "shares")
+    hub = nodes.sparkSession.range(_HUB, _HUB + 1, numPartitions=1).select("id", F.lit(mean_leak))
+    scores = ids.select("id", F.lit(1 / node_count).alias("score")).union(hub)
+    target, received = F.col("target").alias("id"), F.sum(F.col("share") * F.col("score"))
+    for iteration in range(1, iterations + 1):
+        scores = lookup(shares, scores, ["id"]).groupBy(target).agg(received.alias("score"))
+        if iteration % _JOINS_PER_PASS == 0 or iteration == iterations:
+            scores = materialize(scores, "scores")
+    return ids.join(scores, "id").select("node", "score")
+
+
+def _shares(ids: DataFrame, links: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The `share` of its score that each `id` gives to each `target` in one iteration.
+
+    The evenly shared part goes through an extra node, the hub, so that no iteration has to wait
+    for a global sum. To be ready in time, the hub is paid in advance: whoever gives to a node also
+    gives the hub the part of that gift which the node is going to `leak`.
+    """
+    sources = ids.select(F.col("node").alias("source"), "id", "outgoing")
+    targets = ids.select(F.col("node").alias("target"), F.col("id").alias("target_id"), "leak")
+    along_links = (
+        links.join(sources, "source")
+        .join(targets, "target")
+        .select("id", "target_id", damping * F.col("weight") / F.col("outgoing"), "leak")
+    )
+    from_hub = targets.select(F.lit(_HUB), "target_id", F.lit(1 / node_count), "leak")
+    gifts = along_links.union(from_hub).toDF("id", "target", "share", "leak")
+    to_hub = gifts.groupBy("id").agg(F.lit(_HUB), F.sum(F.col("share") * F.col("leak")))
+    return gifts.drop("leak").union(to_hub)

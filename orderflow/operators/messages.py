@@ -23,7 +23,9 @@ def inspect_messages(messages: DataFrame, fields: Mapping[str, str] = MESSAGE_FI
 
     Unlike in order files, numbers are not converted: a quoted price or a quantity of 2.0 is null.
     """
-    return with_json_fields(messages, F.try_validate_utf8(F.col("payload").cast("string")), fields)
+    text = F.try_validate_utf8(F.col("payload").cast("string"))
+    labels = [name for name, data_type in fields.items() if data_type == "string"]
+    return with_json_fields(messages, text, fields, labels)
 
 
 def decode_messages(

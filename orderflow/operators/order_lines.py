@@ -21,7 +21,8 @@ def split_lines(files: DataFrame) -> DataFrame:
 def raw_orders(files: DataFrame, fields: Sequence[Field] = ORDER_FIELDS) -> DataFrame:
     """The files' lines with their order fields as text, and whether they are `malformed`."""
     as_text = {field.source: "string" for field in fields}
-    return with_json_fields(split_lines(files), "raw_line", as_text)
+    labels = [field.source for field in fields if field.type == "string"]
+    return with_json_fields(split_lines(files), "raw_line", as_text, labels)
 
 
 def conform(

@@ -104,6 +104,6 @@ def purchase_transitions(orders: DataFrame) -> DataFrame:
 def next_purchase_scores(orders: DataFrame, iterations: int = 20) -> DataFrame:
     """Each product's PageRank `score` in the graph of customers' moves to another product."""
     transitions = materialize(purchase_transitions(orders), "transitions")
-    products = transitions.select(F.col("target").alias("node")).distinct()
+    products = transitions.select(F.col("target").alias("node"))
     moves = transitions.where(F.col("source") != F.col("target"))
     return page_rank(products, moves, iterations).withColumnRenamed("node", "product_name")

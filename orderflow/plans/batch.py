@@ -9,7 +9,7 @@ from orderflow.functions.times import utc_hour
 from orderflow.jobs.refresh import best_products, build_gold, build_silver, reconcile, refresh
 from orderflow.lake import Lake
 from orderflow.operators import bronze_health
-from orderflow.plans.replay import split_at
+from orderflow.plans.deliveries import split_at
 from orderflow.sources import bronze, shop
 from orderflow.sources.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""Feeding captured records to streaming jobs in the order in which they once arrived."""
+"""Handing the records of a data set to jobs that expect them to arrive over time."""
 
 from collections.abc import Callable
 from datetime import date
@@ -11,11 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.functions.times import midnight
 from orderflow.lake import Lake
 from orderflow.sources import shop
-from orderflow.sources.feeds import FolderFeed
 from orderflow.sources.tables import read_table
 from orderflow.streaming.sinks import UNTIL_CAUGHT_UP
 
-# The day on which a replay of the captured fortnight is interrupted and taken up again.
+# The files and messages cover a fortnight, whose second week starts on this day.
 SECOND_WEEK = date(2026, 7, 8)
 
 
@@ -42,22 +41,11 @@ def captured_files(spark: SparkSession, data_dir: str) -> Deliveries:
     return split_at(shop.order_files(spark, data_dir), "landed_at")
 
 
-def replay(job: Callable[..., StreamingQuery], *inputs: Deliveries, tables: int = 1) -> DataFrame:
-    """Run a streaming job on the earlier deliveries, and again from its checkpoint on the later.
-
-    The job is called with one stream per input, the locations of its `tables`, a checkpoint and a
-    trigger. Its last table is returned.
-    """
-    spark = inputs[0].earlier.sparkSession
-    lake = Lake.scratch(spark)
-    feeds = [
-        FolderFeed(spark, lake.path(f"input-{number}"), parts.earlier.schema.toDDL())
-        for number, parts in enumerate(inputs)
-    ]
-    paths = [lake.path(f"table-{number}") for number in range(tables)]
-    for deliveries in zip(*inputs):
-        for feed, rows in zip(feeds, deliveries):
-            feed.deliver(rows)
-        streams = (feed.stream() for feed in feeds)
-        job(*streams, *paths, lake.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
-    return read_table(spark, paths[-1])
+def catch_up(
+    job: Callable[..., StreamingQuery], stream: DataFrame, *arguments: DataFrame | str
+) -> DataFrame:
+    """Run a streaming job into a scratch table until its input is used up, and return the table."""
+    lake = Lake.scratch(stream.sparkSession)
+    table = lake.path("result")
+    job(stream, *arguments, table, lake.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    return read_table(stream.sparkSession, table)

@@ -1,73 +1,82 @@
-"""The live reports, each replayed over captured records with a restart halfway."""
-
-from datetime import date
-from functools import partial
+"""The live reports, each run as a stream until it has caught up with the data set."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.lake import Lake
 from orderflow.operators.sketches import frequent_products
-from orderflow.plans.replay import captured_files, captured_messages, replay, split_at
+from orderflow.plans.deliveries import captured_messages, catch_up
 from orderflow.sources import shop
+from orderflow.sources.tables import read_table
+from orderflow.sources.topics import FolderTopic
 from orderflow.streaming import demand, orders, revenue, traffic
+from orderflow.streaming.sinks import UNTIL_CAUGHT_UP
 
 
 def stream_gold_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the topic through silver to the revenue per product."""
-    return replay(revenue.track_product_revenue, captured_messages(spark, data_dir), tables=2)
+    messages = shop.stream(spark, data_dir, "order_messages")
+    return catch_up(revenue.track_product_revenue, messages, Lake.scratch(spark).stream_silver)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly revenue per product, with past hours corrected for late orders."""
-    return replay(revenue.track_hourly_revenue, captured_messages(spark, data_dir))
+    return catch_up(revenue.track_hourly_revenue, shop.stream(spark, data_dir, "order_messages"))
 
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily orders, units and revenue per catalog category."""
-    job = partial(revenue.track_category_revenue, catalog=shop.product_catalog(spark, data_dir))
-    return replay(job, captured_messages(spark, data_dir))
+    messages = shop.stream(spark, data_dir, "order_messages")
+    return catch_up(revenue.track_category_revenue, messages, shop.product_catalog(spark, data_dir))
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's order count, published for good after waiting one hour for late orders."""
-    return replay(traffic.publish_closed_hours, captured_messages(spark, data_dir))
+    """Each hour's order count, published for good after waiting one hour for late orders.
+
+    Arrival order matters here, so the messages are delivered to a topic week by week.
+    """
+    lake = Lake.scratch(spark)
+    topic = FolderTopic(spark, lake.topic)
+    messages = topic.subscribe(lake.checkpoint)
+    for delivery in captured_messages(spark, data_dir):
+        topic.feed.deliver(delivery)
+        query = traffic.publish_closed_hours(messages, lake.gold, lake.checkpoint, UNTIL_CAUGHT_UP)
+        query.awaitTermination()
+    return read_table(spark, lake.gold)
 
 
 def stream_approx_unique_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and estimated different orders per hour, which shows the share of repeats."""
-    return replay(traffic.track_unique_orders, captured_messages(spark, data_dir))
+    return catch_up(traffic.track_unique_orders, shop.stream(spark, data_dir, "order_messages"))
 
 
 def stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most ordered products of the last hour, every quarter of an hour."""
-    return replay(demand.track_trending_products, captured_messages(spark, data_dir))
+    return catch_up(demand.track_trending_products, shop.stream(spark, data_dir, "order_messages"))
 
 
 def stream_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a product was ordered far more than in the day before."""
-    return replay(demand.track_demand_spikes, captured_messages(spark, data_dir))
+    return catch_up(demand.track_demand_spikes, shop.stream(spark, data_dir, "order_messages"))
 
 
 def stream_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products with at least 1% of the orders, from a summary of fixed size."""
-    summary = replay(demand.track_frequent_products, captured_messages(spark, data_dir))
-    return frequent_products(summary)
+    messages = shop.stream(spark, data_dir, "order_messages")
+    return frequent_products(catch_up(demand.track_frequent_products, messages))
 
 
 def stream_match_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic orders with the files that confirm them within an hour, or with none."""
-    inputs = captured_messages(spark, data_dir), captured_files(spark, data_dir)
-    return replay(orders.track_confirmations, *inputs)
+    messages = shop.stream(spark, data_dir, "order_messages")
+    files = shop.stream(spark, data_dir, "order_files")
+    return catch_up(orders.track_confirmations, messages, files)
 
 
-def stream_customer_sessions(
-    spark: SparkSession, data_dir: str, restart_on: date = date(2026, 4, 1)
-) -> DataFrame:
-    """Shopping sessions, built up as the order history arrives load by load."""
-    history = split_at(shop.order_history(spark, data_dir), "processed_at", restart_on)
-    return replay(orders.track_sessions, history)
+def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's shopping sessions, which end at a pause of more than 30 minutes."""
+    return catch_up(orders.track_sessions, shop.stream(spark, data_dir, "order_history"))
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each changed order's current status and price."""
-    changes = split_at(shop.order_changes(spark, data_dir), "changed_at")
-    return replay(orders.track_order_state, changes)
+    return catch_up(orders.track_order_state, shop.stream(spark, data_dir, "order_changes"))

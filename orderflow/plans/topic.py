@@ -7,7 +7,7 @@ from orderflow.jobs.silver import backfill_topic
 from orderflow.lake import Lake
 from orderflow.operators import topic_health
 from orderflow.operators.messages import decode_messages, encode_messages
-from orderflow.plans.replay import captured_messages, replay
+from orderflow.plans.deliveries import captured_messages, catch_up
 from orderflow.schemas import MESSAGE_POSITION
 from orderflow.sources import shop
 from orderflow.sources.tables import read_table
@@ -27,17 +27,15 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start an ingest, publish the stored stream orders while it runs, and return its table."""
     lake = Lake.scratch(spark)
-    with running(ingest.follow_topic(spark, lake.topic, lake)):
-        FolderTopic(spark, lake.topic).publish(_stored_orders_as_messages(spark, data_dir))
+    topic = FolderTopic(spark, lake.topic)
+    with running(ingest.follow_topic(topic, lake.stream_silver, lake.checkpoint)):
+        topic.publish(_stored_orders_as_messages(spark, data_dir))
     return read_table(spark, lake.stream_silver)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole captured topic into silver, one row per message."""
-    lake = Lake.scratch(spark)
-    FolderTopic(spark, lake.topic).feed.deliver(shop.order_messages(spark, data_dir))
-    ingest.follow_topic(spark, lake.topic, lake, UNTIL_CAUGHT_UP, "earliest").awaitTermination()
-    return read_table(spark, lake.stream_silver)
+    return catch_up(ingest.ingest_orders, shop.stream(spark, data_dir, "order_messages"))
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,26 +51,27 @@ def stream_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the endless ingest: it keeps running while the captured topic arrives.
 
-    A folder stands in for the broker. In production the same job gets a `kafka://` address and a
-    lake on an object store, with credentials from the deployment's Spark settings.
+    A folder stands in for the broker. In production the same job gets a `KafkaTopic` and a
+    table on an object store, with credentials from the deployment's Spark settings.
     """
     lake = Lake.scratch(spark)
     keep = [*MESSAGE_POSITION, "broker_time"]
-    with running(ingest.follow_topic(spark, lake.topic, lake, keep=keep)):
+    topic = FolderTopic(spark, lake.topic)
+    with running(ingest.follow_topic(topic, lake.stream_silver, lake.checkpoint, keep=keep)):
         for messages in captured_messages(spark, data_dir):
-            FolderTopic(spark, lake.topic).feed.deliver(messages)
+            topic.feed.deliver(messages)
     return read_table(spark, lake.stream_silver)
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic into a silver table that holds each order once."""
-    return replay(ingest.ingest_unique_orders, captured_messages(spark, data_dir))
+    """Ingest the topic into a silver table that holds each order once."""
+    return catch_up(ingest.ingest_unique_orders, shop.stream(spark, data_dir, "order_messages"))
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic through validation, and list the rejected messages with their reasons."""
-    messages = captured_messages(spark, data_dir)
-    letters = replay(ingest.ingest_valid_orders, messages, tables=2)
+    """Ingest the topic's good orders, and list all other messages with their reasons."""
+    messages = shop.stream(spark, data_dir, "order_messages")
+    letters = catch_up(ingest.ingest_valid_orders, messages, Lake.scratch(spark).stream_silver)
     return letters.select(*MESSAGE_POSITION, "broker_time", "reason")
 
 
@@ -105,10 +104,11 @@ def _ingest_in_runs(
     spark: SparkSession, deliveries: list[DataFrame | None], starting: str
 ) -> DataFrame:
     lake = Lake.scratch(spark)
+    topic = FolderTopic(spark, lake.topic)
     for messages in deliveries:
         if messages is not None:
-            FolderTopic(spark, lake.topic).feed.deliver(messages)
+            topic.feed.deliver(messages)
         ingest.follow_topic(
-            spark, lake.topic, lake, UNTIL_CAUGHT_UP, starting, keep=MESSAGE_POSITION
+            topic, lake.stream_silver, lake.checkpoint, UNTIL_CAUGHT_UP, starting, MESSAGE_POSITION
         ).awaitTermination()
     return read_table(spark, lake.stream_silver)

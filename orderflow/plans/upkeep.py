@@ -11,7 +11,7 @@ from orderflow.operators import audits
 from orderflow.operators.order_lines import conform, raw_orders
 from orderflow.operators.revenue import measures
 from orderflow.operators.versions import status_periods
-from orderflow.plans.replay import captured_files, split_at
+from orderflow.plans.deliveries import captured_files, split_at
 from orderflow.schemas import ORDER_FIELDS, Field
 from orderflow.sources import shop
 from orderflow.sources.bronze import land_files

@@ -9,11 +9,9 @@ from pyspark.sql.streaming import DataStreamReader
 from orderflow.functions.json_text import READ_OPTIONS, REJECTED_TEXT, WRITE_OPTIONS, read_schema
 from orderflow.functions.text import is_blank
 from orderflow.schemas import ORDER_FIELDS, Field
+from orderflow.sources.feeds import ANY_FILE_AGE
 from orderflow.sources.versioned import VersionedTable
 
-# A file stream ignores files that are this much older than the newest; by default only a week.
-ANY_FILE_AGE = "36500d"
-
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a folder or glob of JSON lines. Without a schema, Spark infers one in an extra pass."""

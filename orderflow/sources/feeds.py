@@ -5,11 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.sources.bronze import ANY_FILE_AGE
 from orderflow.sources.folders import Folder
 
+# A file stream ignores files that are this much older than the newest; by default only a week.
+ANY_FILE_AGE = "36500d"
+
 _DELIVERY = "delivery"
 
+# Small row groups let several tasks share the decoding of one file.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class FolderFeed:
     """Rows that arrive in deliveries from one sender at a time.
@@ -32,7 +37,8 @@ class FolderFeed:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add the rows as the next delivery."""
-        rows.write.parquet(self._folder.child(f"{_DELIVERY}={self.last_delivery() + 1}"))
+        path = self._folder.child(f"{_DELIVERY}={self.last_delivery() + 1}")
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
 
     def read(self) -> DataFrame:
         """All rows delivered so far."""

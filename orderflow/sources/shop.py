@@ -3,42 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
+from orderflow.sources.tables import stream_table
+
+TABLES = {
+    "order_files": schemas.ORDER_FILES,
+    "order_messages": schemas.ORDER_MESSAGES,
+    "order_history": schemas.ORDER_HISTORY,
+    "streamed_orders": schemas.STREAMED_ORDERS,
+    "order_changes": schemas.ORDER_CHANGES,
+    "product_catalog": schemas.PRODUCT_CATALOG,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """The location of one table of the data set."""
+    """The location of one table of the data set, which is a single file or a folder."""
     return f"{data_dir}/{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the data set."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as a stream of its present and future files, read where they lie."""
+    # A file stream takes a single file only by way of a pattern.
+    return stream_table(spark, table_path(data_dir, "{" + name + "}"), TABLES[name])
 
 
 def order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured order files: name, landing time and text."""
-    return _read(spark, data_dir, "order_files", schemas.ORDER_FILES)
+    return read(spark, data_dir, "order_files")
 
 
 def order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Captured messages of the order topic."""
-    return _read(spark, data_dir, "order_messages", schemas.ORDER_MESSAGES)
+    return read(spark, data_dir, "order_messages")
 
 
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders of the batch flow."""
-    return _read(spark, data_dir, "order_history", schemas.ORDER_HISTORY)
+    return read(spark, data_dir, "order_history")
 
 
 def streamed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver orders of the stream flow, with the message's `timestamp` named `order_time`."""
-    return _read(spark, data_dir, "streamed_orders", schemas.STREAMED_ORDERS)
+    return read(spark, data_dir, "streamed_orders")
 
 
 def order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates and deletes for the order history."""
-    return _read(spark, data_dir, "order_changes", schemas.ORDER_CHANGES)
+    return read(spark, data_dir, "order_changes")
 
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's own products, one row for each name."""
-    return _read(spark, data_dir, "product_catalog", schemas.PRODUCT_CATALOG)
+    return read(spark, data_dir, "product_catalog")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.sources.feeds import ANY_FILE_AGE
 from orderflow.sources.versioned import VersionedTable
 
 
@@ -16,6 +17,12 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return spark.read.parquet(path, mergeSchema=merge_schema)
 
 
+def stream_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The present and future rows of a table that is only appended to, as a stream."""
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(path)
+
+
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace a table with the rows, so that a rerun adds nothing, and return it as stored.
 

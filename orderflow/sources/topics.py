@@ -47,7 +47,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame) -> None:
         """Send each `payload` without a key. A retried task can send its messages twice."""
         values = messages.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**self._connection(), topic=self.name).save()
+        values.write.save(format="kafka", mode="append", topic=self.name, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

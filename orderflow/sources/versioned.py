@@ -141,8 +141,11 @@ class VersionedTable:
         rows = reduce(DataFrame.unionByName, parts)
         keys = self._version.keys
         if keys and len(parts) > 1:
-            newest = rows.where(F.col(_LAYER) > 0).groupBy(*keys).agg(F.max(_LAYER).alias(_LAYER))
-            rows = rows.alias("row").join(newest.alias("newest"), _is_hidden(keys), "left_anti")
+            layer, last = F.col(_LAYER), len(parts) - 1
+            newest = rows.where(layer > 0).groupBy(*keys).agg(F.max(layer).alias(_LAYER))
+            older = rows.where(layer < last).alias("row")
+            rows = older.join(newest.alias("newest"), _is_hidden(keys), "left_anti")
+            rows = rows.unionByName(parts[last])
         return rows.select(*schema.names)
 
     def _combine(self, layers: list[str]) -> list[str]:

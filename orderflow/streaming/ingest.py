@@ -1,18 +1,17 @@
 """From the order topic to silver."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.lake import Lake
 from orderflow.operators.messages import decode_messages, validate_messages
 from orderflow.schemas import MESSAGE_FIELDS, MESSAGE_POSITION
 from orderflow.sources.folders import Folder
 from orderflow.sources.scratch import cached
 from orderflow.sources.tables import replace_table
-from orderflow.sources.topics import open_topic
+from orderflow.sources.topics import Topic
 from orderflow.streaming.sinks import (
     UNTIL_STOPPED,
     Trigger,
@@ -35,17 +34,15 @@ def ingest_orders(
 
 
 def follow_topic(
-    spark: SparkSession,
-    address: str,
-    lake: Lake,
+    topic: Topic,
+    silver: str,
+    checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
     starting: str = "latest",
     keep: Sequence[str] = (),
-    options: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Subscribe to the topic at `address`, a broker's or a folder, and ingest it into the lake."""
-    messages = open_topic(spark, address, options).subscribe(lake.checkpoint, starting)
-    return ingest_orders(messages, lake.stream_silver, lake.checkpoint, trigger, keep)
+    """Subscribe to the topic and ingest it. A new ingest begins at the `starting` position."""
+    return ingest_orders(topic.subscribe(checkpoint, starting), silver, checkpoint, trigger, keep)
 
 
 def ingest_unique_orders(

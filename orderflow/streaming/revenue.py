@@ -48,11 +48,10 @@ def track_hourly_revenue(
 
 def track_category_revenue(
     messages: DataFrame,
+    catalog: DataFrame,
     gold: str,
     checkpoint: str,
     trigger: Trigger = UNTIL_STOPPED,
-    *,
-    catalog: DataFrame,
 ) -> StreamingQuery:
     """Keep orders, units and price times quantity per day and catalog category, null if unknown."""
     keys = ["order_date", "category"]

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderflow.operators.ordered_groups import HOT_GROUP_SETTING
-from tests.support import TABLES
+from orderflow.sources.shop import TABLES
 
 # No broadcasts, many small tasks, almost every group hot, and a zone far from UTC.
 HOSTILE_SETTINGS = {
@@ -169,4 +169,4 @@ def write_data_set(folder, rows, seed=7):
         schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
         records = [dict(zip(schema.names, row, strict=True)) for row in content]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
-    return folder
+    return str(folder)

@@ -1,9 +1,9 @@
 import os
 import time
-from pathlib import Path
 
 import pytest
 
+from orderflow.lake import Lake
 from orderflow.session import get_session
 from tests import awkward
 
@@ -30,9 +30,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the sample data sets."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """A realistic data set of about 13,000 orders."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +47,17 @@ def empty_dir(spark, tmp_path_factory):
     return awkward.write_data_set(tmp_path_factory.mktemp("empty"), rows=0)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """The realistic and the awkward data set in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lake(tmp_path):
+    return Lake(str(tmp_path))
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""

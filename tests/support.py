@@ -1,8 +1,10 @@
 """Builders for small inputs, and comparisons of results."""
 
+import itertools
 import json
 import math
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,15 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from orderflow import schemas
-
-TABLES = {
-    "order_files": schemas.ORDER_FILES,
-    "order_messages": schemas.ORDER_MESSAGES,
-    "order_history": schemas.ORDER_HISTORY,
-    "streamed_orders": schemas.STREAMED_ORDERS,
-    "order_changes": schemas.ORDER_CHANGES,
-    "product_catalog": schemas.PRODUCT_CATALOG,
-}
+from orderflow.sources.shop import TABLES
 
 SPARK_TYPES = {
     "VARCHAR": "string",
@@ -132,3 +126,29 @@ def _same(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-11, abs_tol=1e-12)
     return found == wanted
+
+
+def fail_once(monkeypatch, owner, name, after=0):
+    """Make one call of the function raise, as if the job had been stopped there."""
+    original, calls = getattr(owner, name), itertools.count()
+
+    def interrupted(*arguments, **options):
+        if next(calls) == after:
+            raise InterruptedError(name)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, interrupted)
+
+
+def forget_last_commit(checkpoint):
+    """Leave a checkpoint as a crash does that comes after a batch's output but before its commit."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+def executed_plan(result):
+    """The physical plan as adaptive execution finally ran it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -92,12 +92,12 @@ each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__
 
 def check(spark, plan, data_dir):
     with connect(data_dir) as connection:
-        assert_matches_sql(plan(spark, str(data_dir)), connection, STATEMENTS[plan])
+        assert_matches_sql(plan(spark, data_dir), connection, STATEMENTS[plan])
 
 
 @each_plan
-def test_on_sample_data(spark, data_root, plan):
-    check(spark, plan, data_root / "sf0.01")
+def test_on_sample_data(spark, sample_dir, plan):
+    check(spark, plan, sample_dir)
 
 
 @each_plan
