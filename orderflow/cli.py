@@ -25,8 +25,9 @@ from orderflow.sources.tables import read_table, replace_table, stream_table
 from orderflow.sources.topics import STARTING_POSITIONS, open_topic
 from orderflow.sources.versioned import Load, VersionedTable
 from orderflow.streaming import demand, revenue, sinks, traffic
+from orderflow.streaming.confirmations import track_confirmations
 from orderflow.streaming.ingest import ingest_orders, ingest_unique_orders, ingest_valid_orders
-from orderflow.streaming.orders import track_confirmations, track_order_state, track_sessions
+from orderflow.streaming.orders import track_order_state, track_sessions
 
 # What argparse needs to know about the options that are more than a table's location.
 _OPTIONS = {
@@ -67,9 +68,9 @@ class StreamRun(NamedTuple):
 
     def wait_for(self, job: Callable[..., StreamingQuery], *arguments: DataFrame | str) -> None:
         """Start the job with its inputs and tables, and return when it ends."""
-        trigger = sinks.every(self.every) if self.every else sinks.UNTIL_STOPPED
-        query = job(*arguments, self.checkpoint, sinks.UNTIL_CAUGHT_UP if self.catch_up else trigger)
-        query.awaitTermination()
+        endless = sinks.every(self.every) if self.every else sinks.UNTIL_STOPPED
+        trigger = sinks.UNTIL_CAUGHT_UP if self.catch_up else endless
+        job(*arguments, self.checkpoint, trigger).awaitTermination()
 
 
 def command(function: Callable) -> Callable:
@@ -142,7 +143,8 @@ def make_mergeable(spark, orders, silver):
 @command
 def upsert(spark, bronze, silver):
     """Merge order files into silver: replace known orders and add new ones."""
-    silver_jobs.upsert_files(silver_jobs.open_orders_table(spark, silver), read_files(spark, bronze))
+    table = silver_jobs.open_orders_table(spark, silver)
+    silver_jobs.upsert_files(table, read_files(spark, bronze))
 
 
 @command

@@ -45,7 +45,7 @@ def restate_days(report: VersionedTable, orders: DataFrame, load: Load) -> None:
 def build_status_report(report: VersionedTable, orders: DataFrame) -> None:
     """Store the revenue per product and status in a form that can be corrected later.
 
-    `row_count` and `priced_rows` tell when corrections have emptied a group or taken all its prices.
+    `row_count` and `priced_rows` tell when a group has lost its last row or its last price.
     """
     counts = [F.count("*").alias("row_count"), F.count("price").alias("priced_rows")]
     report.replace(orders.groupBy(*STATUS_KEYS).agg(*measures(), *counts))
@@ -64,9 +64,7 @@ def correct_status_report(
     if not report.exists():
         build_status_report(report, orders)
     taken_out = F.struct("status", "price", F.lit(-1).alias("sign"))
-    put_back = F.struct(
-        F.col("new_status").alias("status"), F.col("new_price").alias("price"), F.lit(1).alias("sign")
-    )
+    put_back = F.struct("new.status", "new.price", F.lit(1).alias("sign"))
     entries = F.when(F.col("deleted"), F.array(taken_out)).otherwise(F.array(taken_out, put_back))
     sign = F.col("sign")
     differences = (

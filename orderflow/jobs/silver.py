@@ -21,7 +21,7 @@ from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, append_stream
 def load_validated(
     files: DataFrame, silver: str, quarantine: str, run_time: datetime | None = None
 ) -> DataFrame:
-    """Replace silver with the valid orders and the quarantine with all other lines; return those."""
+    """Replace silver with the valid orders, and the returned quarantine with all other lines."""
     valid = F.col("reason").isNull()
     lines = validate_lines(files).withColumn("raw_line", F.when(~valid, F.col("raw_line")))
     with cached(lines):
@@ -49,7 +49,7 @@ def append_files(files: DataFrame, silver: str, fields: Sequence[Field] = ORDER_
 
 
 def keep_latest(orders: DataFrame, silver: str, unidentified: str) -> DataFrame:
-    """Replace silver with each order's latest version, and a side table with the rows without id."""
+    """Replace silver with each order's latest version, and set the rows without id aside."""
     replace_table(orders.where(F.col("order_uuid").isNull()), unidentified)
     return replace_table(latest_versions(orders), silver)
 
@@ -75,7 +75,7 @@ def apply_changes(silver: VersionedTable, changes: DataFrame, feed: Load | None
         return
     orders = silver.read()
     updated = changed_rows(orders, changes).withColumns(
-        {"status": F.col("new_status"), "price": F.col("new_price")}
+        {"status": F.col("new.status"), "price": F.col("new.price")}
     )
     silver.merge(updated.select(*orders.columns, F.col("deleted").alias(REMOVED)), feed)
 

@@ -47,9 +47,9 @@ def _daily_revenue(orders: DataFrame, catalog: DataFrame, first_day: date, days:
     """The `revenue` of every category on every `day`, counted from 0; zero without orders."""
     categories = catalog.select("product_name", "category").dropna()
     created_at = F.col("created_at")
-    in_range = (created_at >= midnight(first_day)) & (created_at < midnight(first_day + timedelta(days)))
+    start, end = midnight(first_day), midnight(first_day + timedelta(days))
     sales = (
-        orders.where(in_range)
+        orders.where((created_at >= start) & (created_at < end))
         .groupBy("product_name", F.datediff(utc_date(created_at), F.lit(first_day)).alias("day"))
         .agg(money_sum("price").alias("revenue"))
         .join(categories, "product_name")

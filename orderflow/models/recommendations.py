@@ -28,14 +28,19 @@ def recommend(orders: DataFrame, catalog: DataFrame, cutoff: date, count: int =
     bought = materialize(listed.select("customer_id", "product_name").distinct(), "bought")
     products = materialize(_by_popularity(bought, catalog), "popularity")
     product_count, all_buyers = products.agg(F.count("*"), F.sum("buyers")).first()
-    score = F.col("buyers") * (F.col("liking") + PRIOR_PRODUCTS / (all_buyers or 1))
-    scored = (
-        _candidates(bought, products, product_count, count)
+
+    prior = PRIOR_PRODUCTS / (all_buyers or 1)
+    customers = _offers_from_own_categories(bought, products, prior, count)
+    candidates = (
+        _with_best_sellers(customers, product_count, prior, count)
+        .select("customer_id", "bar", F.inline("offers"))
+        .withColumn("product", F.explode("products"))
         .join(products, "product")
-        .select("customer_id", "product", score.alias("score"))
+        .withColumn("score", F.col("buyers") * F.col("liking"))
+        .where(F.col("score") >= F.col("bar"))
     )
-    best = top_per_group(scored, ["customer_id"], best_first("score", ["product"]), count)
-    return best.join(products, "product").select("customer_id", "rank_no", "product_name")
+    best = top_per_group(candidates, ["customer_id"], best_first("score", ["product"]), count)
+    return best.select("customer_id", "rank_no", "product_name")
 
 
 def _by_popularity(bought: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -46,39 +51,52 @@ def _by_popularity(bought: DataFrame, catalog: DataFrame) -> DataFrame:
     return ranked(counted, best_first("buyers")).withColumnRenamed("rank_no", "product")
 
 
-def _candidates(bought: DataFrame, products: DataFrame, product_count: int, count: int) -> DataFrame:
-    """The products worth scoring for each customer, with their `liking` for its category.
+def _offers_from_own_categories(
+    bought: DataFrame, products: DataFrame, prior: float, count: int
+) -> DataFrame:
+    """Each customer's `owned` products, and as `offers` the best new ones of their categories.
 
-    No list here is longer than the catalog, however much a customer orders.
+    `bar` is a score that one category alone reaches with `count` products, so nothing below it can
+    win. No list is longer than the catalog, however much a customer orders.
     """
-    owned = F.col("owned")
-    enough = F.size(owned) + count
-
-    def first_new(by_popularity: Column) -> Column:
-        return F.slice(F.array_except(by_popularity, owned), 1, count)
-
     shelves = products.groupBy("category").agg(
-        F.sort_array(F.collect_list("product")).alias("shelf"), F.sum("buyers").alias("shelf_buyers")
+        F.sort_array(F.collect_list("product")).alias("shelf"),
+        F.sort_array(F.collect_list("buyers"), asc=False).alias("shelf_buyers"),
+        F.sum("buyers").alias("category_buyers"),
     )
-    by_category = (
+    tastes = (
         bought.join(products, "product_name")
         .repartition("customer_id")
         .groupBy("customer_id", "category")
         .agg(F.collect_list("product").alias("owned"))
     )
-    offer = F.struct(
-        first_new(F.slice("shelf", 1, enough)).alias("products"),
-        (F.size(owned) / F.col("shelf_buyers")).alias("liking"),
-    )
-    customers = (
-        lookup(by_category, shelves, ["category"])
+    depth = F.size("owned") + count
+    liking = F.size("owned") / F.col("category_buyers") + prior
+    offer = _offer(_first_new(F.slice("shelf", 1, depth), count), liking)
+    return (
+        lookup(tastes, shelves, ["category"])
         .groupBy("customer_id")
-        .agg(F.flatten(F.collect_list(owned)).alias("owned"), F.collect_list(offer).alias("offers"))
-    )
-    best_sellers = first_new(F.sequence(F.lit(1), F.least(enough, F.lit(product_count)).cast("bigint")))
-    general_offer = F.struct(
-        F.array_except(best_sellers, F.flatten("offers.products")).alias("products"),
-        F.lit(0.0).alias("liking"),
+        .agg(
+            F.flatten(F.collect_list("owned")).alias("owned"),
+            F.collect_list(offer).alias("offers"),
+            F.zeroifnull(F.max(F.try_element_at("shelf_buyers", depth) * liking)).alias("bar"),
+        )
     )
-    offers = customers.select("customer_id", F.inline(F.concat("offers", F.array(general_offer))))
-    return offers.select("customer_id", F.explode("products").alias("product"), "liking")
+
+
+def _with_best_sellers(
+    customers: DataFrame, product_count: int, prior: float, count: int
+) -> DataFrame:
+    """Add an offer of the shop's leaders from the categories that a customer has not tried."""
+    depth = F.least(F.size("owned") + count, F.lit(product_count)).cast("bigint")
+    leaders = _first_new(F.sequence(F.lit(1), depth), count)
+    offer = _offer(F.array_except(leaders, F.flatten("offers.products")), F.lit(prior))
+    return customers.withColumn("offers", F.concat("offers", F.array(offer)))
+
+
+def _first_new(by_popularity: Column, count: int) -> Column:
+    return F.slice(F.array_except(by_popularity, "owned"), 1, count)
+
+
+def _offer(products: Column, liking: Column) -> Column:
+    return F.struct(products.alias("products"), liking.alias("liking"))

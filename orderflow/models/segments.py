@@ -13,7 +13,9 @@ from orderflow.operators.customers import attributable
 from orderflow.sources.scratch import materialize
 
 
-def segment_customers(orders: DataFrame, today: date, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(
+    orders: DataFrame, today: date, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Each paying customer's recency, order rows and revenue, with a k-means `segment` from 0.
 
     The three are compared as standardized logarithms, so that neither their units nor a few very

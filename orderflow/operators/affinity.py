@@ -57,7 +57,9 @@ def frequent_sets(
     """
     needed = max(min_baskets, -(-baskets.count // one_in))
     pairs = baskets.pairs(F.lit(needed)).select(
-        F.array("a").alias("prefix"), F.col("b").alias("last"), F.col("pair_baskets").alias("basket_count")
+        F.array("a").alias("prefix"),
+        F.col("b").alias("last"),
+        F.col("pair_baskets").alias("basket_count"),
     )
     levels = [materialize(pairs, "sets")]
     occurrences = _single_occurrences(baskets, levels[0])

@@ -8,7 +8,7 @@ from orderflow.operators.versions import identified
 
 
 def repeated_orders(orders: DataFrame) -> DataFrame:
-    """The ids with several rows: how many, in how many versions, and the revenue counted for them."""
+    """The ids with several rows: how many, in how many versions, and for how much revenue."""
     versions = (
         identified(orders)
         .groupBy("order_uuid", "customer_id", "product_name", "price", "status", "created_at")

@@ -48,8 +48,8 @@ class Baskets:
     def of(cls, orders: DataFrame, narrow_limit: int = NARROW_BASKET) -> Baskets:
         """Gather the baskets. Rows without customer, time or product are in none."""
         named = attributable(orders).where(F.col("product_name").isNotNull())
-        dated = named.select("customer_id", utc_date("created_at").alias("order_date"), "product_name")
-        items = materialize(dated.distinct(), "basket-items")
+        dated = named.withColumn("order_date", utc_date("created_at"))
+        items = materialize(dated.select(*BASKET, "product_name").distinct(), "basket-items")
         counted = items.groupBy("product_name").agg(F.count("*").alias("baskets"))
         products = materialize(with_ids(counted, "product_name", "product"), "products")
         sizes = items.groupBy(*BASKET).count()
@@ -68,7 +68,7 @@ class Baskets:
         `needed` is an expression over a product's `baskets`. A pair has ids `a` < `b`, the exact
         `pair_baskets`, and each product's own count and name as `baskets_a`, `name_a` and so on.
         """
-        eligible = self.products.withColumn("needed", needed).where(F.col("baskets") >= F.col("needed"))
+        eligible = self.products.withColumn("needed", needed).where("baskets >= needed")
         members = self.members(eligible.select("product_name", "product", "needed"))
         if self.wide is None:
             counts = _count_pairs(_whole_baskets(members))

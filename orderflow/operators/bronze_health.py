@@ -51,7 +51,7 @@ def discover_fields(files: DataFrame) -> DataFrame:
 
 
 def field_quality(files: DataFrame, fields: Sequence[Field] = ORDER_FIELDS) -> DataFrame:
-    """Per landing day and field, the lines that the silver load finds usable, or why it does not."""
+    """Per landing day and field, how many lines give silver a value, and why the others don't."""
 
     def counts(field: Field) -> Column:
         malformed = F.count_if("malformed")

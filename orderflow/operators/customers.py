@@ -57,7 +57,8 @@ def value_scores(orders: DataFrame) -> DataFrame:
 
 def cohorts(orders: DataFrame) -> DataFrame:
     """For the customers who first ordered in a month, how many order in each later one."""
-    months = revenue_by(attributable(orders), ["customer_id", utc_month("created_at").alias("month")])
+    dated = attributable(orders).withColumn("month", utc_month("created_at"))
+    months = revenue_by(dated, ["customer_id", "month"])
     activity = (
         months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
         .withColumn("months_since", month_number("month") - month_number("cohort_month"))

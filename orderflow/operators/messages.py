@@ -15,7 +15,8 @@ from orderflow.schemas import MESSAGE_FIELDS, MESSAGE_POSITION
 
 def encode_messages(orders: DataFrame, fields: Mapping[str, str] = MESSAGE_FIELDS) -> DataFrame:
     """One UTF-8 JSON `payload` per row. Timestamp columns are written in the wire format."""
-    return orders.select(F.to_json(F.struct(*fields), WRITE_OPTIONS).cast("binary").alias("payload"))
+    text = F.to_json(F.struct(*fields), WRITE_OPTIONS)
+    return orders.select(text.cast("binary").alias("payload"))
 
 
 def inspect_messages(messages: DataFrame, fields: Mapping[str, str] = MESSAGE_FIELDS) -> DataFrame:
@@ -46,7 +47,7 @@ def decode_keeping_damage(messages: DataFrame) -> DataFrame:
 
 
 def timed_orders(messages: DataFrame) -> DataFrame:
-    """The decoded messages that state a real time in the wire format, which becomes `ordered_at`."""
+    """The decoded messages that state a real time in the wire format, as `ordered_at`."""
     orders = decode_messages(messages, keep=[*MESSAGE_POSITION, "broker_time"])
     return orders.withColumn("ordered_at", parse_wire_time("timestamp")).dropna(subset="ordered_at")
 

@@ -15,7 +15,8 @@ from orderflow.schemas import ORDER_FIELDS, STATUSES, Field
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per non-blank line of `body`, as `raw_line`. `line_no` counts all lines from 1."""
     lines = files.select("*", F.posexplode(F.split("body", "\n")).alias("line_no", "raw_line"))
-    return lines.where(~is_blank("raw_line")).withColumn("line_no", F.col("line_no") + 1).drop("body")
+    numbered = lines.drop("body").withColumn("line_no", F.col("line_no") + 1)
+    return numbered.where(~is_blank("raw_line"))
 
 
 def raw_orders(files: DataFrame, fields: Sequence[Field] = ORDER_FIELDS) -> DataFrame:

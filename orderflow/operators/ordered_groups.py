@@ -16,14 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName, as_column
-from orderflow.sources.scratch import materialize
+from orderflow.operators.hot_keys import hot_key_rows, split_hot_keys
+from orderflow.operators.ranking import SLICE, in_slices
 
-# The session setting for the number of rows from which a group is worth splitting.
-HOT_GROUP_SETTING = "spark.orderflow.hotGroupRows"
-_HOT_GROUP_ROWS = 200_000
-
-_BUCKETS = 4096
-_SLICE = "_slice"
 _SEED = "_seed"
 
 # An aggregate that can also combine its own results: F.sum, F.min or F.max.
@@ -41,27 +36,33 @@ class OrderedGroups:
     sliced: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Find and slice the hot groups. This reads the rows; materialize costly ones first."""
-        bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-        hot_buckets = _overfull_buckets(rows, bucket)
-        if not hot_buckets:
-            return cls(keys, order, whole=rows)
-        is_hot = bucket.isin(hot_buckets)
-        in_slices = rows.where(is_hot).repartitionByRange(*keys, *order)
-        # Range boundaries come from a sample, so the slices must be stored to be read twice.
-        sliced = materialize(in_slices.withColumn(_SLICE, F.spark_partition_id()), "hot-groups")
-        return cls(keys, order, rows.where(~is_hot), sliced)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        settle_ties: _Step = lambda rows: rows,
+    ) -> OrderedGroups:
+        """Find and slice the hot groups. This reads the rows; materialize costly ones first.
+
+        Where `order` is not unique yet, `settle_ties` must make it so. For ordinary groups it
+        shares one shuffle with all that follows.
+        """
+        ordinary, hot = split_hot_keys(rows, keys)
+        whole = settle_ties(ordinary.repartition(*keys))
+        if hot is None:
+            return cls(keys, order, whole)
+        return cls(keys, order, whole, in_slices(settle_ties(hot), [*keys, *order]))
 
     @classmethod
     def in_blocks(cls, rows: DataFrame, keys: Sequence[str], number: str) -> OrderedGroups:
         """Slice groups that are ordered by a counter, such as an offset, without reading them."""
-        block = F.floor(F.col(number) / _hot_group_rows(rows))
-        return cls(keys, [number], sliced=rows.withColumn(_SLICE, block))
+        block = F.floor(F.col(number) / hot_key_rows(rows.sparkSession))
+        return cls(keys, [number], sliced=rows.withColumn(SLICE, block))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        parts = (part.drop(_SLICE) for part in (self.whole, self.sliced) if part is not None)
+        parts = (part.drop(SLICE) for part in (self.whole, self.sliced) if part is not None)
         return reduce(DataFrame.unionByName, parts)
 
     def where(self, condition: Column) -> OrderedGroups:
@@ -99,13 +100,13 @@ class OrderedGroups:
 
         def over_slices(rows: DataFrame) -> DataFrame:
             seeds = (
-                rows.groupBy(*self.keys, _SLICE)
+                rows.groupBy(*self.keys, SLICE)
                 .agg(fold(value).alias(name))
-                .withColumn(name, fold(name).over(_earlier(self.keys, [direction(_SLICE)])))
+                .withColumn(name, fold(name).over(_earlier(self.keys, [direction(SLICE)])))
                 .where(F.col(name).isNotNull())
                 .withColumn(_SEED, F.lit(True))
             )
-            seed_first = _earlier([*self.keys, _SLICE], [F.desc(_SEED), *order])
+            seed_first = _earlier([*self.keys, SLICE], [F.desc(_SEED), *order])
             return (
                 rows.withColumns({name: value, _SEED: F.lit(False)})
                 .unionByName(seeds, allowMissingColumns=True)
@@ -119,14 +120,3 @@ class OrderedGroups:
 
 def _earlier(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _hot_group_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_HOT_GROUP_ROWS)))
-
-
-def _overfull_buckets(rows: DataFrame, bucket: Column) -> list[int]:
-    """Hash buckets that hold a hot group. Counting buckets, not keys, shuffles next to nothing."""
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = _hot_group_rows(rows) + 2 * sum(sizes.values()) / _BUCKETS
-    return [number for number, size in sizes.items() if size > limit]

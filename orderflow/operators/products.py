@@ -59,7 +59,8 @@ def unusual_prices(orders: DataFrame, factor: int = 3, min_prices: int = 5) -> D
     )
     usual = materialize(medians.where(F.col("value_count") >= min_prices).drop("value_count"))
     price, usual_price = cents("price"), cents("usual_price")
-    direction = F.when(price > factor * usual_price, "high").when(factor * price < usual_price, "low")
+    too_high, too_low = price > factor * usual_price, factor * price < usual_price
+    direction = F.when(too_high, "high").when(too_low, "low")
     flagged = lookup(priced, usual, ["product_name"]).withColumn("direction", direction)
     return flagged.where(F.col("direction").isNotNull())
 
@@ -90,11 +91,10 @@ def purchase_transitions(orders: DataFrame) -> DataFrame:
     by name, and repeated rows count once.
     """
     purchases = orders.select("customer_id", "created_at", "product_name").dropna()
-    steps = OrderedGroups.of(
-        materialize(purchases.distinct(), "purchases"), ["customer_id"], ["created_at", "product_name"]
-    )
+    order = ["created_at", "product_name"]
     return (
-        steps.with_previous("source", "product_name")
+        OrderedGroups.of(purchases, ["customer_id"], order, settle_ties=DataFrame.distinct)
+        .with_previous("source", "product_name")
         .rows()
         .groupBy("source", F.col("product_name").alias("target"))
         .agg(F.count("*").alias("weight"))

@@ -6,9 +6,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions import ColumnOrName
 from orderflow.sources.scratch import materialize
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _WEIGHT = "_weight"
 
 
@@ -40,6 +41,13 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).select(*rows.columns)
 
 
+def in_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add `SLICE`, a number that rises along `order` and that about one task's rows share."""
+    numbered = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    # Range boundaries come from a sample, so the slices must be stored to be read twice.
+    return materialize(numbered, "slices")
+
+
 def ranked(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """All rows with a `rank_no` that runs from 1 without gaps."""
     numbered, _ = with_running_total(rows, order, F.lit(1).cast("bigint"), "rank_no")
@@ -54,12 +62,10 @@ def with_running_total(
     The rows are cut into consecutive slices, one per task. Each slice adds up its own rows,
     starting from the total of the slices before it. Only one number per slice is collected.
     """
-    in_slices = rows.withColumn(_WEIGHT, weight).repartitionByRange(*order)
-    # Range boundaries come from a sample, so the slices must be stored to be read twice.
-    sliced = materialize(in_slices.withColumn(_SLICE, F.spark_partition_id()), "ranking")
-    totals = dict(sliced.groupBy(_SLICE).agg(F.sum(_WEIGHT)).collect())
+    sliced = in_slices(rows.withColumn(_WEIGHT, weight), order)
+    totals = dict(sliced.groupBy(SLICE).agg(F.sum(_WEIGHT)).collect())
     slice_count = max(totals, default=0) + 1
     starts = list(accumulate((totals.get(index, 0) for index in range(slice_count)), initial=0))
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = F.lit(starts)[F.col(_SLICE)] + F.sum(_WEIGHT).over(so_far)
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = F.lit(starts)[F.col(SLICE)] + F.sum(_WEIGHT).over(so_far)
     return sliced.select(*rows.columns, running.alias(name)), starts[-1]

@@ -59,7 +59,7 @@ def revenue_by_period(
     time: str = "created_at",
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The measures per `grain` and `period_start`. All grains come from one pass over the orders."""
+    """The measures per `grain` and `period_start`. All grains come from a single scan."""
     hourly = revenue_by(orders, [utc_hour(time).alias("hour"), *keys])
     periods = (
         F.struct(F.lit(grain).alias("grain"), period_start("hour", grain).alias("period_start"))

@@ -33,7 +33,8 @@ def estimate_distinct(name: str) -> Column:
 def product_buyers(orders: DataFrame) -> DataFrame:
     """Each product's exact order count and its estimated number of different `buyers`."""
     return orders.groupBy("product_name").agg(
-        F.count("order_uuid").alias("total_orders"), estimate_distinct("customer_id").alias("buyers")
+        F.count("order_uuid").alias("total_orders"),
+        estimate_distinct("customer_id").alias("buyers"),
     )
 
 
@@ -62,7 +63,8 @@ def rolling_customers(sketches: DataFrame, spans: Sequence[int] = (1, 7, 28)) ->
 
 def price_levels(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Each product's exact price range and estimated percentiles, which are real prices of it."""
-    levels = F.percentile_approx("price", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    shares = [percent / 100 for percent in percents]
+    levels = F.percentile_approx("price", shares, _QUANTILE_ACCURACY)
     return (
         orders.where(F.col("price").isNotNull())
         .groupBy("product_name")
@@ -75,7 +77,9 @@ def price_levels(orders: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> D
     )
 
 
-def product_counters(orders: DataFrame, earlier: DataFrame | None = None, capacity: int = COUNTERS) -> DataFrame:
+def product_counters(
+    orders: DataFrame, earlier: DataFrame | None = None, capacity: int = COUNTERS
+) -> DataFrame:
     """Add orders to a Misra-Gries summary: at most `capacity` counters, and the exact total.
 
     The total is the `count` of the row without a product. If there are too many counters, all give
@@ -84,7 +88,8 @@ def product_counters(orders: DataFrame, earlier: DataFrame | None = None, capaci
     """
     counts = orders.where(F.col("product_name").isNotNull()).rollup("product_name").count()
     if earlier is not None:
-        counts = counts.unionByName(earlier).groupBy("product_name").agg(F.sum("count").alias("count"))
+        both = counts.unionByName(earlier)
+        counts = both.groupBy("product_name").agg(F.sum("count").alias("count"))
     largest_first = [F.desc("count"), F.asc_nulls_first("product_name")]
     largest = top(counts, largest_first, capacity + 2)
     fits = F.col("rank_no") <= capacity + 1
@@ -93,9 +98,15 @@ def product_counters(orders: DataFrame, earlier: DataFrame | None = None, capaci
     return largest.withColumn("count", F.col("count") - given_up).where(fits).drop("rank_no")
 
 
-def frequent_products(counters: DataFrame, share: float = 0.01, capacity: int = COUNTERS) -> DataFrame:
+def frequent_products(
+    counters: DataFrame, share: float = 0.01, capacity: int = COUNTERS
+) -> DataFrame:
     """The products of a summary that can have `share` of all orders. None that has it is missed."""
-    total = counters.where(F.col("product_name").isNull()).select("count").scalar()
-    return counters.where(F.col("product_name").isNotNull()).select(
-        "product_name", F.col("count").alias("estimated_orders"), total.alias("message_total")
-    ).where(F.col("estimated_orders") >= (share - 1 / (capacity + 1)) * F.col("message_total"))
+    is_total = F.col("product_name").isNull()
+    estimates = counters.where(~is_total).select(
+        "product_name",
+        F.col("count").alias("estimated_orders"),
+        counters.where(is_total).select("count").scalar().alias("message_total"),
+    )
+    least_share = share - 1 / (capacity + 1)
+    return estimates.where(F.col("estimated_orders") >= least_share * F.col("message_total"))

@@ -10,7 +10,6 @@ from orderflow.operators.order_lines import conform, raw_orders
 from orderflow.operators.ordered_groups import OrderedGroups
 from orderflow.operators.ranking import first_per_group
 from orderflow.schemas import PENDING
-from orderflow.sources.scratch import materialize
 
 UPDATE = "UPDATE"
 DELETE = "DELETE"
@@ -65,16 +64,12 @@ def net_changes(changes: DataFrame) -> DataFrame:
 
 
 def changed_rows(orders: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of `orders` that the changes touch, with `deleted`, `new_status` and `new_price`."""
+    """The rows that the changes touch, with `deleted` and a struct of `new` status and price."""
     effects = net_changes(changes).select(
-        "order_uuid", "deleted", F.col("status").alias("new_status"), F.col("price").alias("new_price")
-    )
-    return lookup(identified(orders), effects, ["order_uuid"]).withColumns(
-        {
-            "new_status": F.coalesce("new_status", "status"),
-            "new_price": F.coalesce("new_price", "price"),
-        }
+        "order_uuid", "deleted", F.struct("status", "price").alias("new")
     )
+    values = (F.coalesce(f"new.{name}", name).alias(name) for name in ("status", "price"))
+    return lookup(identified(orders), effects, ["order_uuid"]).withColumn("new", F.struct(*values))
 
 
 def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -87,14 +82,15 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
     updated = changes.where(F.col("change_kind") == UPDATE).select(
         "order_uuid", "status", F.col("changed_at").alias("valid_from"), "change_id"
     )
-    seen = identified(loaded.unionByName(updated, allowMissingColumns=True))
-    observations = first_per_group(
-        seen.where(F.col("status").isNotNull()),
-        ["order_uuid", "valid_from"],
-        [F.desc_nulls_last("change_id"), F.asc("status")],
-    )
+    seen = loaded.unionByName(updated, allowMissingColumns=True)
+    observations = identified(seen).where(F.col("status").isNotNull())
+
+    def one_per_time(rows: DataFrame) -> DataFrame:
+        precedence = [F.desc_nulls_last("change_id"), F.asc("status")]
+        return first_per_group(rows, ["order_uuid", "valid_from"], precedence)
+
     return (
-        OrderedGroups.of(materialize(observations, "observations"), ["order_uuid"], ["valid_from"])
+        OrderedGroups.of(observations, ["order_uuid"], ["valid_from"], one_per_time)
         .with_previous("earlier_status", "status")
         .where(~F.col("status").eqNullSafe(F.col("earlier_status")))
         .with_preceding("earlier_periods", F.sum, F.lit(1))

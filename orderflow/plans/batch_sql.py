@@ -72,7 +72,8 @@ WITH {LINES}, checks AS (
     SELECT CAST(landed_at AS DATE) AS landing_date, doc,
            unnest(['order_id', 'customer_id', 'product_name', 'price', 'status', 'created_at'])
                AS field_name,
-           unnest([true, customer_id NOTNULL, true, price NOTNULL, true, created_at NOTNULL]) AS fits
+           unnest([true, customer_id NOTNULL, true, price NOTNULL, true, created_at NOTNULL])
+               AS fits
     FROM lines
 )
 SELECT landing_date, field_name,

@@ -24,7 +24,7 @@ def utc(time: str) -> str:
 def wire_time(text: str) -> str:
     """The text as a time, if it is a real one in the wire format."""
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMP) END"
+    return f"TRY_CAST(if(regexp_full_match({text}, '{pattern}'), {text}, NULL) AS TIMESTAMP)"
 
 
 def _json_object(text: str) -> str:

@@ -8,7 +8,7 @@ from orderflow.plans.deliveries import captured_messages, catch_up
 from orderflow.sources import shop
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import FolderTopic
-from orderflow.streaming import demand, orders, revenue, traffic
+from orderflow.streaming import confirmations, demand, orders, revenue, traffic
 from orderflow.streaming.sinks import UNTIL_CAUGHT_UP
 
 
@@ -69,7 +69,7 @@ def stream_match_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic orders with the files that confirm them within an hour, or with none."""
     messages = shop.stream(spark, data_dir, "order_messages")
     files = shop.stream(spark, data_dir, "order_files")
-    return catch_up(orders.track_confirmations, messages, files)
+    return catch_up(confirmations.track_confirmations, messages, files)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

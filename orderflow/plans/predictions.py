@@ -14,7 +14,9 @@ from orderflow.sources import shop
 HELD_OUT_FROM = date(2026, 6, 1)
 
 
-def cancellation_risk(spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM) -> DataFrame:
+def cancellation_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = HELD_OUT_FROM
+) -> DataFrame:
     """The chance that each new order is cancelled, beside its actual status."""
     scored = score_cancellations(shop.order_history(spark, data_dir), cutoff)
     return scored.select("order_uuid", "created_at", "status", "cancel_probability")

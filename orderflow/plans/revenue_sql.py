@@ -102,7 +102,8 @@ FROM daily
 
 DAILY_TOP_PRODUCTS = f"""
 SELECT order_date,
-       CAST(row_number() OVER (PARTITION BY order_date ORDER BY {BEST_FIRST}) AS INTEGER) AS rank_no,
+       CAST(row_number() OVER (PARTITION BY order_date ORDER BY {BEST_FIRST}) AS INTEGER)
+           AS rank_no,
        product_name, total_revenue, total_orders
 FROM ({DAILY_PRODUCT_REVENUE}) WHERE order_date IS NOT NULL QUALIFY rank_no <= 3
 """

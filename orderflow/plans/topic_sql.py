@@ -58,7 +58,8 @@ FROM order_messages QUALIFY missing_count > 0
 HOURLY_LAG = f"""
 WITH {MESSAGES}, hours AS (
     SELECT date_trunc('hour', broker_time) AS hour_start, count(*) AS n,
-           list_sort(list(date_diff('second', ordered_at, date_trunc('second', broker_time)))) AS lags
+           list_sort(list(date_diff('second', ordered_at, date_trunc('second', broker_time))))
+               AS lags
     FROM messages WHERE ordered_at IS NOT NULL GROUP BY ALL
 )
 SELECT hour_start, n AS order_count, lags[(50 * n + 99) // 100] AS p50_lag,

@@ -71,7 +71,8 @@ def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's status history as periods of validity."""
-    periods = status_periods(shop.order_history(spark, data_dir), shop.order_changes(spark, data_dir))
+    orders = shop.order_history(spark, data_dir)
+    periods = status_periods(orders, shop.order_changes(spark, data_dir))
     return replace_table(periods, Lake.scratch(spark).path("silver/status_periods"))
 
 

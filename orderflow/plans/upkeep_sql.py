@@ -75,7 +75,8 @@ WITH {HISTORY}, seen AS (
     SELECT order_uuid, status, {utc("changed_at")}, change_id
     FROM order_changes WHERE change_kind = 'UPDATE'
 ), observations AS (
-    SELECT order_uuid, valid_from, first(status ORDER BY change_id DESC NULLS LAST, status) AS status
+    SELECT order_uuid, valid_from,
+           first(status ORDER BY change_id DESC NULLS LAST, status) AS status
     FROM seen WHERE order_uuid IS NOT NULL AND status IS NOT NULL GROUP BY order_uuid, valid_from
 ), starts AS (
     SELECT * FROM observations
@@ -119,7 +120,8 @@ WITH batch AS (
 ), stream AS (
     SELECT order_id, count(*) AS n FROM streamed_orders GROUP BY ALL
 ), alike AS (
-    SELECT order_id, bool_or({money("b.price")} IS NOT DISTINCT FROM {money("s.price")}) AS same_price
+    SELECT order_id,
+           bool_or({money("b.price")} IS NOT DISTINCT FROM {money("s.price")}) AS same_price
     FROM order_history b JOIN streamed_orders s
       ON order_uuid = order_id AND b.product_name IS NOT DISTINCT FROM s.product_name
     GROUP BY ALL

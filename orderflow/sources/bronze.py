@@ -37,7 +37,7 @@ def read_raw_orders(
 
 
 def read_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """One row per file, with `file_name`, `landed_at` and `body`, for jobs that cite their input."""
+    """Each file's `file_name`, `landed_at` and `body`, for jobs that need a line's origin."""
     files = _reader(spark, stream).text(path, wholetext=True)
     return files.select(
         F.col("_metadata.file_name").alias("file_name"),

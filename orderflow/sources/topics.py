@@ -87,7 +87,7 @@ class FolderTopic:
         return self.feed.read()
 
     def publish(self, messages: DataFrame) -> None:
-        """Add each `payload`. Every task fills one partition, with offsets above all earlier ones."""
+        """Add each `payload`. A task fills one partition, with offsets above all earlier ones."""
         # Spark's row ids count a task's rows in their lower 33 bits.
         rows_per_task = 1 << 33
         position = F.monotonically_increasing_id().bitwiseAND(rows_per_task - 1)
@@ -104,7 +104,9 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession, address: str, options: Mapping[str, str] | None = None
+) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or in the folder that `address` names."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(spark, address, options)

@@ -149,7 +149,7 @@ class VersionedTable:
         return rows.select(*schema.names)
 
     def _combine(self, layers: list[str]) -> list[str]:
-        """Fold the changes into one layer; rewrite the base only once they are a fair part of it."""
+        """Fold the changes into one layer, and into the base once they are a quarter of it."""
         base, *changes = layers
         changed_bytes = sum(self._layers.size(layer) for layer in changes)
         if len(changes) > 1 and 4 * changed_bytes < self._layers.size(base):

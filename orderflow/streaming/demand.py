@@ -69,24 +69,24 @@ def track_demand_spikes(
     state of a product and day counts the hours of that day and of the one before, which is all
     that the day's alerts depend on.
     """
-    order_day = time_slot("ordered_at", DAY)
+    order_day, hour = time_slot("ordered_at", DAY), F.col("hour")
+    hourly_counts = F.array(*(F.count_if(hour == number) for number in range(-_HOURS, _HOURS)))
     days = (
         _product_orders(messages)
         .withColumn("day", F.explode(F.array(order_day, order_day + 1)))
         .withColumn("hour", time_slot("ordered_at", HOUR) - F.col("day") * _HOURS)
         .groupBy("product_name", "day")
-        .agg(F.array(*(F.count_if(F.col("hour") == h) for h in range(-_HOURS, _HOURS))).alias("counts"))
+        .agg(hourly_counts.alias("counts"))
     )
     own_hours = F.posexplode(F.slice("counts", _HOURS + 1, _HOURS)).alias("hour", "order_count")
-    earlier = F.aggregate(
-        F.slice("counts", F.col("hour") + 1, _HOURS), F.lit(0).cast("bigint"), lambda a, b: a + b
-    )
+    hours_before = F.slice("counts", hour + 1, _HOURS)
+    earlier = F.aggregate(hours_before, F.lit(0).cast("bigint"), lambda total, count: total + count)
     alerts = (
         days.select("*", own_hours)
         .where(F.col("order_count") >= min_orders)
         .select(
             "product_name",
-            F.timestamp_seconds(F.col("day") * DAY + F.col("hour") * HOUR).alias("hour_start"),
+            F.timestamp_seconds(F.col("day") * DAY + hour * HOUR).alias("hour_start"),
             "order_count",
             earlier.alias("earlier_count"),
         )

@@ -3,30 +3,17 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.customers import SESSION_GAP, join_sessions, session_pieces
-from orderflow.operators.matching import MATCH_TOLERANCE, match_landings
-from orderflow.operators.messages import decode_messages
-from orderflow.operators.order_lines import raw_orders
 from orderflow.operators.versions import net_changes
-from orderflow.schemas import MESSAGE_POSITION, Field
-from orderflow.sources.scratch import cached
-from orderflow.streaming.sinks import (
-    UNTIL_STOPPED,
-    Trigger,
-    batch_load,
-    for_each_batch,
-    merge_stream,
-    open_stream_table,
-)
+from orderflow.streaming.sinks import UNTIL_STOPPED, Trigger, merge_stream
 
 
 def track_order_state(
     changes: DataFrame, table: str, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
 ) -> StreamingQuery:
-    """Keep each order's current status and price, from changes that repeat and come out of order."""
+    """Keep each order's current status and price, however its changes repeat or overtake."""
     return merge_stream(net_changes(changes), table, ["order_uuid"], checkpoint, trigger)
 
 
@@ -41,75 +28,14 @@ def track_sessions(
 
     Spark's session windows emit a session only once a watermark has closed it. Here the stored
     sessions are the state, so the newest ones show at once and a late order can still join two.
+    A batch rewrites the sessions of its own customers only.
     """
-    sessions = open_stream_table(orders.sparkSession, table, ["customer_id"], checkpoint)
 
-    def extend(batch: DataFrame, number: int) -> None:
-        if sessions.holds(batch_load(number)):
-            return
-        with cached(session_pieces(batch, gap)) as pieces:
-            if sessions.exists():
-                pieces = sessions.read().join(pieces, "customer_id", "left_semi").unionByName(pieces)
-            sessions.merge(join_sessions(pieces, gap), batch_load(number))
+    def extend(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+        pieces = session_pieces(batch, gap)
+        if stored is not None:
+            customers = batch.select("customer_id").distinct()
+            pieces = stored.join(customers, "customer_id", "left_semi").unionByName(pieces)
+        return join_sessions(pieces, gap)
 
-    return for_each_batch(orders, extend, checkpoint, trigger)
-
-
-def track_confirmations(
-    messages: DataFrame,
-    files: DataFrame,
-    table: str,
-    checkpoint: str,
-    trigger: Trigger = UNTIL_STOPPED,
-    tolerance: timedelta = MATCH_TOLERANCE,
-) -> StreamingQuery:
-    """Keep each topic order paired with the file lines of its id that landed within `tolerance`.
-
-    A message shows at once, without a file, and that row gives way when one confirms it. An outer
-    stream join would hold such rows back until its watermark passes, and drop what comes late. So
-    both kinds of arrival are logged in the checkpoint folder, and each batch matches anew the
-    messages of its ids and its span of time.
-    """
-    spark = messages.sparkSession
-    matches = open_stream_table(spark, table, MESSAGE_POSITION, checkpoint)
-    log = open_stream_table(spark, f"{checkpoint}/arrivals", [], checkpoint)
-    margin = tolerance // timedelta(microseconds=1)
-
-    def rematch(batch: DataFrame, number: int) -> None:
-        load = batch_load(number)
-        if matches.holds(load):
-            return
-        if not log.holds(load):
-            log.merge(batch.withColumn("batch_no", F.lit(number).cast("bigint")), load)
-        new = log.read().where(F.col("batch_no") == number)
-        arrived = F.unix_micros("arrived_at")
-        first, last = new.agg(F.zeroifnull(F.min(arrived)), F.zeroifnull(F.max(arrived))).first()
-
-        def logged_within(reach: int) -> DataFrame:
-            span = (F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last + reach))
-            return log.read().where(F.col("arrived_at").between(*span))
-
-        affected = (
-            logged_within(margin)
-            .where(F.col("file_name").isNull())
-            .join(new, "order_id", "left_semi")
-            .select(*MESSAGE_POSITION, "order_id", F.col("arrived_at").alias("broker_time"))
-        )
-        lines = logged_within(2 * margin).where(F.col("file_name").isNotNull())
-        landings = lines.withColumnRenamed("arrived_at", "landed_at")
-        matches.merge(match_landings(affected, landings, tolerance), load)
-
-    return for_each_batch(_arrivals(messages, files), rematch, checkpoint, trigger)
-
-
-def _arrivals(messages: DataFrame, files: DataFrame) -> DataFrame:
-    """The order ids of both flows as one stream. Only lines have a `file_name`."""
-    sent = decode_messages(messages, [*MESSAGE_POSITION, "broker_time"], {"order_id": "string"})
-    landed = raw_orders(files, [Field("order_id", "order_id")]).select(
-        "order_id", "file_name", F.col("landed_at").alias("arrived_at")
-    )
-    return (
-        sent.withColumnRenamed("broker_time", "arrived_at")
-        .unionByName(landed, allowMissingColumns=True)
-        .where(F.col("order_id").isNotNull())
-    )
+    return merge_stream(orders, table, ["customer_id"], checkpoint, trigger, extend)

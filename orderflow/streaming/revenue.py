@@ -26,7 +26,7 @@ from orderflow.streaming.sinks import (
 def track_product_revenue(
     messages: DataFrame, silver: str, gold: str, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
 ) -> StreamingQuery:
-    """Append each batch to silver in a `batch_no` folder, then add those rows to the gold report."""
+    """Append each batch to silver in a `batch_no` folder, then add those rows to gold."""
     report = open_stream_table(messages.sparkSession, gold, REVENUE_KEYS, checkpoint)
 
     def load(batch: DataFrame, number: int) -> None:
@@ -43,7 +43,8 @@ def track_hourly_revenue(
     """Keep revenue and order count per product and UTC hour of the order."""
     orders = timed_orders(messages).withColumn("hour_start", utc_hour("ordered_at"))
     keys = ["hour_start", "product_name"]
-    return merge_stream(revenue_by(orders, keys, order_id="order_id"), gold, keys, checkpoint, trigger)
+    totals = revenue_by(orders, keys, order_id="order_id")
+    return merge_stream(totals, gold, keys, checkpoint, trigger)
 
 
 def track_category_revenue(

@@ -42,6 +42,9 @@ def track_unique_orders(
     hours = (
         decode_messages(messages, keep=["broker_time"])
         .groupBy(utc_hour("broker_time").alias("hour_start"))
-        .agg(F.count("*").alias("message_count"), estimate_distinct("order_id").alias("unique_orders"))
+        .agg(
+            F.count("*").alias("message_count"),
+            estimate_distinct("order_id").alias("unique_orders"),
+        )
     )
     return merge_stream(hours, table, ["hour_start"], checkpoint, trigger)

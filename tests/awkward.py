@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderflow.operators.ordered_groups import HOT_GROUP_SETTING
+from orderflow.operators.hot_keys import HOT_KEY_SETTING
 from orderflow.sources.shop import TABLES
 
 # No broadcasts, many small tasks, almost every group hot, and a zone far from UTC.
@@ -22,7 +22,7 @@ HOSTILE_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.ansi.enabled": "false",
-    HOT_GROUP_SETTING: "5",
+    HOT_KEY_SETTING: "5",
 }
 
 PRODUCTS = [
@@ -33,8 +33,8 @@ PRODUCTS = [
 PRICES = [None, 0.0, -30.0, 0.1, 0.2, 0.3, 10.0, 10.0, 30.0, 30.01, 90.0, 1999.99, 12345678.9]
 STATUSES = [None, "", "COMPLETED", "COMPLETED", "PENDING", "PENDING", "CANCELLED", "pending"]
 ODD_TIMES = [
-    *(None, "", "unknown", "2026-02-30 00:00:00", "03/07/2026 10:00", "2026-07-03", "2026", "10:30"),
-    *("2026-07-03T23:30:00Z", "2026-07-03T03:00:00+07:00", "1970-01-01 00:00:00"),
+    *(None, "", "unknown", "2026-02-30 00:00:00", "03/07/2026 10:00", "2026", "10:30"),
+    *("2026-07-03", "2026-07-03T23:30:00Z", "2026-07-03T03:00:00+07:00", "1970-01-01 00:00:00"),
 ]
 BROKEN_JSON = ["ping", "null", "12", '"text"', "{", "}", '  "price": 5,', '{"order_id": "x", "pri']
 MISSING = object()

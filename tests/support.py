@@ -141,7 +141,7 @@ def fail_once(monkeypatch, owner, name, after=0):
 
 
 def forget_last_commit(checkpoint):
-    """Leave a checkpoint as a crash does that comes after a batch's output but before its commit."""
+    """Leave a checkpoint as a crash between a batch's output and its commit would."""
     commits = Path(checkpoint, "commits")
     last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
     (commits / str(last)).unlink()

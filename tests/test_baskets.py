@@ -28,7 +28,7 @@ def subset_counts(contents, size):
 @pytest.fixture(scope="module")
 def contents():
     dice = random.Random(2)
-    names = ["", "～", "\U0001f33f", *(f"p{number}" for number in range(120))]
+    names = ["", "\uff5e", "\U0001f33f", *(f"p{number}" for number in range(120))]
     weights = [1 / rank for rank in range(1, len(names) + 1)]
     sizes = [dice.randint(1, 4) for _ in range(300)] + [30] * 8
     return [set(dice.choices(names, weights, k=size)) for size in sizes]

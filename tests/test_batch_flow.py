@@ -31,7 +31,7 @@ SILVER_ROWS = {
     "not\rjson": NOTHING,
     "null": NOTHING,
 }
-BODY = "\n".join([*SILVER_ROWS, "", " \t", " ", ""])
+BODY = "\n".join([*SILVER_ROWS, "", " \t", "\u00a0", ""])
 
 
 def test_silver_has_one_typed_row_per_non_blank_line(spark, lake):
@@ -47,7 +47,8 @@ def test_captured_files_decode_like_files_in_bronze(spark):
 def test_without_a_run_time_all_rows_get_one_reading_of_the_clock(spark, lake):
     bronze.land_files(files(spark, *[line()] * 20).repartition(4), lake.bronze)
     before = datetime.now()
-    [(stamp,)] = jobs.build_silver(spark, lake.bronze, lake.silver)[["processed_at"]].distinct().collect()
+    silver = jobs.build_silver(spark, lake.bronze, lake.silver)
+    [(stamp,)] = silver.select("processed_at").distinct().collect()
     assert before <= stamp <= datetime.now()
 
 
@@ -106,7 +107,7 @@ def test_reconciliation_fails_while_any_layer_lags(spark, lake):
 
 
 def test_landed_orders_load_back_unchanged(spark, lake):
-    orders = [order(product=' "café",\\\n\U0001f33f'), order(product=""), order(*NOTHING)]
+    orders = [order(product=' "caf\u00e9",\\\n\U0001f33f'), order(product=""), order(*NOTHING)]
     for _ in range(2):
         bronze.land_orders(history(spark, *orders), lake.bronze)
     silver = jobs.build_silver(spark, f"{lake.bronze}/*.json", lake.silver, at("2026-04-01 11:00"))
@@ -121,4 +122,5 @@ def test_a_scan_without_a_schema_infers_one(spark, lake):
 
 def test_whole_files_come_with_their_names(spark, lake):
     Path(lake.path("order_1.json")).write_text("one\n\ntwo")
-    assert_rows(bronze.read_files(spark, lake.root).drop("landed_at"), [("order_1.json", "one\n\ntwo")])
+    found = bronze.read_files(spark, lake.root)
+    assert_rows(found.drop("landed_at"), [("order_1.json", "one\n\ntwo")])

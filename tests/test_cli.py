@@ -21,7 +21,8 @@ def run(spark, lake, configure):
 @pytest.fixture
 def table(spark, lake):
     """Stores a few small inputs, and then reads any table by name."""
-    history(spark, order("a"), order("b", product="desk", price=25.0)).write.parquet(lake.path("orders"))
+    orders = history(spark, order("a"), order("b", product="desk", price=25.0))
+    orders.write.parquet(lake.path("orders"))
     inputs = {
         "changes": (schemas.ORDER_CHANGES, (1, "b", "DELETE", None, None, at("2026-07-01"))),
         "streamed": (schemas.STREAMED_ORDERS, ("a", "lamp", 10.0, 2, "2026-07-01 10:00:00")),

@@ -95,13 +95,13 @@ def test_the_first_broken_rule_is_named(spark):
 
 
 def test_blank_means_white_space_only(spark):
-    expected = {"": True, " \t\r": True, " ": True, " x": False}
+    expected = {"": True, " \t\r": True, "\u00a0": True, " x": False}
     assert results(spark, is_blank("value"), expected) == expected
 
 
 def test_clean_names_agree_with_python(spark):
-    names = ["  CAFÉ  au\tLait ", "Å", "한", "Iİ", "ﬁ"]
-    names += ["ậ", "ậ", "　", "", "null", "x" * 5000 + " Y"]
+    names = ["  CAFE\u0301\u00a0 au\tLait ", "\u212b", "\u1112\u1161\u11ab", "I\u0130", "\ufb01"]
+    names += ["a\u0323\u0302", "a\u0302\u0323", "\u3000", "", "null", "x" * 5000 + "\u2003Y"]
     expected = {
         name: re.sub(r"\s+", " ", unicodedata.normalize("NFC", name).lower()).strip() or None
         for name in names
@@ -111,7 +111,7 @@ def test_clean_names_agree_with_python(spark):
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_money_adds_up_exactly(spark, partitions):
-    amounts = spark.range(30_000, numPartitions=partitions).select((F.col("id") / 100).alias("price"))
+    amounts = spark.range(30_000, numPartitions=partitions).withColumn("price", F.col("id") / 100)
     assert amounts.agg(money_sum("price")).first()[0] == 4_499_850.0
 
 

@@ -69,7 +69,8 @@ def test_cancellations_are_ranked_and_calibrated(spark, sample_dir):
 def test_every_new_order_is_scored_whatever_its_status(spark, awkward_dir):
     orders = shop.order_history(spark, awkward_dir)
     scored = score_cancellations(orders, JUNE)
-    assert_rows(scored.drop("cancel_probability"), orders.where(F.col("created_at") >= midnight(JUNE)))
+    new_orders = orders.where(F.col("created_at") >= midnight(JUNE))
+    assert_rows(scored.drop("cancel_probability"), new_orders)
     assert all(0 < row.cancel_probability < 1 for row in scored.collect())
     other = with_other_future(orders, JUNE, status="CANCELLED", processed_at=at("2027-01-01"))
     rescored = score_cancellations(other, JUNE)
@@ -118,7 +119,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     for category, day, actual, forecast in rows:
         assert actual == pytest.approx(revenue[category, day])
         error += abs(forecast - actual)
-        naive_error += abs(revenue[category, start + timedelta((day - start).days % 7 - 7)] - actual)
+        same_weekday = start + timedelta((day - start).days % 7 - 7)
+        naive_error += abs(revenue[category, same_weekday] - actual)
     assert error < 0.8 * naive_error
 
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.gaps import missing_ranges
-from orderflow.operators.ordered_groups import HOT_GROUP_SETTING, OrderedGroups
+from orderflow.operators.hot_keys import HOT_KEY_SETTING
+from orderflow.operators.ordered_groups import OrderedGroups
 from orderflow.operators.quantiles import exact_percentiles
 from orderflow.operators.ranking import best_first, ranked
 from tests.support import assert_rows, frame
@@ -16,7 +17,7 @@ from tests.support import assert_rows, frame
 
 @pytest.fixture(autouse=True)
 def many_slices(configure):
-    configure({HOT_GROUP_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({HOT_KEY_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture
@@ -54,7 +55,8 @@ def test_sliced_windows_equal_plain_ones(spark, rows, in_blocks):
             earlier = [value for *_, value in group[:index] if value is not None]
             later = [value for *_, value in group[index + 1 :] if value is not None]
             previous = group[index - 1][2] if index else None
-            expected.append((*row, sum(earlier) if earlier else None, min(later, default=None), previous))
+            total = sum(earlier) if earlier else None
+            expected.append((*row, total, min(later, default=None), previous))
     if in_blocks:
         groups = OrderedGroups.in_blocks(as_frame(spark, rows), ["key"], "position")
     else:

@@ -18,7 +18,7 @@ from orderflow.sources.feeds import FolderFeed
 from orderflow.sources.folders import Folder
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import FolderTopic
-from orderflow.streaming import demand, ingest, orders, revenue, traffic
+from orderflow.streaming import confirmations, demand, ingest, orders, revenue, traffic
 from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, every, running
 from tests.support import (
     assert_matches_sql,
@@ -76,7 +76,7 @@ FINAL_TABLES = {
     demand.track_demand_spikes: (TOPIC, live_sql.DEMAND_SPIKES),
     orders.track_order_state: (["order_changes"], live_sql.ORDER_STATES),
     orders.track_sessions: (["order_history"], live_sql.CUSTOMER_SESSIONS),
-    orders.track_confirmations: ([*TOPIC, "order_files"], live_sql.CONFIRMED_MESSAGES),
+    confirmations.track_confirmations: ([*TOPIC, "order_files"], live_sql.CONFIRMED_MESSAGES),
 }
 
 
@@ -91,7 +91,8 @@ def test_shuffled_arrival_and_a_repeated_batch_give_the_same_table(spark, lake,
     runs = Runs(spark, lake, job, [shop.TABLES[name] for name in names], arguments.get(job, ()))
     tables = [shop.read(spark, awkward_dir, name) for name in names]
     for third in range(3):
-        result = runs.after(*(rows.where(F.pmod(F.hash(*rows.columns), 3) == third) for rows in tables))
+        deliveries = (rows.where(F.pmod(F.hash(*rows.columns), 3) == third) for rows in tables)
+        result = runs.after(*deliveries)
         if third == 1:
             forget_last_commit(lake.checkpoint)
     with connect(awkward_dir) as connection:
@@ -196,8 +197,8 @@ def test_late_orders_withdraw_a_spike_alert(spark, lake):
     assert_rows(runs.after(burst), [("lamp", at("2026-07-02"), 5, 0)])
     just_inside, just_outside = "2026-07-01 00:00:00", "2026-06-30 23:59:59"
     late = [payload(timestamp=just_inside)] * 29 + [payload(timestamp=just_outside)]
-    earlier_alert = ("lamp", at("2026-07-01"), 29, 1)
-    assert_rows(runs.after(messages(spark, *late)), [earlier_alert, ("lamp", at("2026-07-02"), 5, 29)])
+    alerts = [("lamp", at("2026-07-01"), 29, 1), ("lamp", at("2026-07-02"), 5, 29)]
+    assert_rows(runs.after(messages(spark, *late)), alerts)
     assert_rows(runs.after(messages(spark, late[0])), [("lamp", at("2026-07-01"), 30, 1)])
 
 
@@ -211,7 +212,7 @@ def test_a_late_order_joins_two_sessions(spark, lake):
 
 def test_a_file_replaces_the_row_of_an_unconfirmed_message(spark, lake, monkeypatch):
     inputs = [schemas.ORDER_MESSAGES, schemas.ORDER_FILES]
-    runs = Runs(spark, lake, orders.track_confirmations, inputs)
+    runs = Runs(spark, lake, confirmations.track_confirmations, inputs)
     message = messages(spark, payload(), received="2026-07-01 11:00")
     too_late = files(spark, line(), landed="2026-07-01 12:00:00.000001", prefix="late")
     assert_rows(runs.after(message, too_late).select("file_name"), [(None,)])
