@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import money_sum
+from orderflow.operators.joins import lookup
 from orderflow.operators.revenue import daily_revenue, measures, revenue_by, summed_measures
 from orderflow.operators.versions import changed_rows
+from orderflow.sources.scratch import materialize
 from orderflow.sources.versioned import REMOVED, Load, VersionedTable
 
 # The keys with which to open the table of each report.
@@ -70,12 +72,12 @@ def correct_status_report(
     differences = (
         changed_rows(orders, changes)
         .select("product_name", F.inline(entries))
-        .select(
-            *STATUS_KEYS,
-            (sign * F.col("price")).alias("total_revenue"),
-            sign.alias("total_orders"),
-            sign.alias("row_count"),
-            F.when(F.col("price").isNotNull(), sign).otherwise(0).alias("priced_rows"),
+        .groupBy(*STATUS_KEYS)
+        .agg(
+            money_sum(sign * F.col("price")).alias("total_revenue"),
+            F.sum(sign).alias("total_orders"),
+            F.sum(sign).alias("row_count"),
+            F.sum(F.when(F.col("price").isNotNull(), sign).otherwise(0)).alias("priced_rows"),
         )
     )
     totals = [
@@ -89,10 +91,11 @@ def correct_status_report(
 def _added_to(
     table: VersionedTable, additions: DataFrame, keys: Sequence[str], totals: Sequence[Column]
 ) -> DataFrame:
-    """The `totals` over the stored rows and the additions, for the keys that have additions."""
+    """The `totals` over the additions, one for each key, and the stored rows of those keys."""
     rows = additions.withColumn(_IS_NEW, F.lit(True))
     if table.exists():
-        stored = table.read().select(*additions.columns)
-        rows = rows.unionByName(stored.withColumn(_IS_NEW, F.lit(False)))
-    summed = rows.groupBy(*keys).agg(*totals, F.bool_or(_IS_NEW).alias("touched"))
-    return summed.where("touched").drop("touched")
+        # Once their size is known, few keys are broadcast and the report needs no shuffle.
+        rows = materialize(rows, "additions")
+        touched = lookup(table.read().select(*additions.columns), rows.select(*keys), keys)
+        rows = rows.unionByName(touched.withColumn(_IS_NEW, F.lit(False)))
+    return rows.groupBy(*keys).agg(*totals)

@@ -52,10 +52,11 @@ class Baskets:
         items = materialize(dated.select(*BASKET, "product_name").distinct(), "basket-items")
         counted = items.groupBy("product_name").agg(F.count("*").alias("baskets"))
         products = materialize(with_ids(counted, "product_name", "product"), "products")
-        sizes = items.groupBy(*BASKET).count()
-        is_wide = F.col("count") > narrow_limit
-        count, wide_count = sizes.agg(F.count("*"), F.count_if(is_wide)).first()
-        wide = materialize(sizes.where(is_wide).select(*BASKET), "wide") if wide_count else None
+        # One row for each wide basket, and one that counts all the narrow ones.
+        if_wide = F.when(F.col("count") > narrow_limit, F.struct(*BASKET)).alias("wide")
+        census = materialize(items.groupBy(*BASKET).count().groupBy(if_wide).count(), "census")
+        count, wide_count = census.agg(F.zeroifnull(F.sum("count")), F.count("wide")).first()
+        wide = census.dropna().select("wide.*") if wide_count else None
         return cls(items, products, wide, count, narrow_limit)
 
     def members(self, products: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators.joins import shuffle_partitions
+
 # The session setting for the number of rows from which a key is worth handling apart.
 HOT_KEY_SETTING = "spark.orderflow.hotKeyRows"
 _HOT_KEY_ROWS = 200_000
 
-_BUCKETS = 4096
+_MIN_BUCKETS = 4096
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -23,9 +25,10 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     This reads the key columns once. It counts hash buckets, not keys, so it shuffles next to
     nothing. An ordinary key that shares a hot one's bucket is treated as hot, which does no harm.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    buckets = max(_MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = hot_key_rows(rows.sparkSession) + 2 * sum(sizes.values()) / _BUCKETS
+    limit = hot_key_rows(rows.sparkSession) + 2 * sum(sizes.values()) / buckets
     overfull = [number for number, size in sizes.items() if size > limit]
     if not overfull:
         return rows, None

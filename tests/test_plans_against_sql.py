@@ -1,5 +1,7 @@
 """Every plan with a fixed result gives the rows that DuckDB computes from its SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderflow.plans import (
@@ -87,25 +89,34 @@ STATEMENTS = {
     live.stream_order_state: live_sql.ORDER_STATES,
 }
 
-each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
-
 
 def check(spark, plan, data_dir):
     with connect(data_dir) as connection:
         assert_matches_sql(plan(spark, data_dir), connection, STATEMENTS[plan])
 
 
-@each_plan
-def test_on_sample_data(spark, sample_dir, plan):
-    check(spark, plan, sample_dir)
-
-
-@each_plan
-def test_on_awkward_data_with_hostile_settings(spark, awkward_dir, configure, plan):
-    configure(HOSTILE_SETTINGS)
-    check(spark, plan, awkward_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, awkward_dir, empty_dir):
+    """Runs the selected checks side by side, since each is too small to fill the machine."""
+    hostile = spark.newSession()
+    for key, value in HOSTILE_SETTINGS.items():
+        hostile.conf.set(key, value)
+    inputs = {
+        "sample": (spark, sample_dir),
+        "awkward": (hostile, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    pool, started = ThreadPoolExecutor(max_workers=6), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            plan, data = item.callspec.params["plan"], item.callspec.params["data"]
+            session, data_dir = inputs[data]
+            started[plan, data] = pool.submit(check, session, plan, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@each_plan
-def test_on_empty_tables(spark, empty_dir, plan):
-    check(spark, plan, empty_dir)
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_plan_matches_its_sql(checks, data, plan):
+    checks[plan, data].result()
