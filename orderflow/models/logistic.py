@@ -25,14 +25,24 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     """
     names = [f"feature_{index}" for index in range(len(features))]
     on_grid = (F.rint(feature / _STEP) * _STEP for feature in features)
-    cells = examples.select(*on_grid, outcome.cast("int")).toDF(*names, "label")
-    counts = materialize(cells.groupBy(*cells.columns).count(), "examples")
-    totals = dict(counts.groupBy("label").sum("count").collect())
-    if len(totals) < 2:
-        return F.lit((totals.get(1, 0) + 1) / (sum(totals.values()) + 2))
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=_PENALTY, tol=1e-3
+    cells = materialize(
+        examples.select(*on_grid, outcome)
+        .toDF(*names, "outcome")
+        .groupBy(*names)
+        .agg(F.count("*").alias("trials"), F.count_if("outcome").alias("successes")),
+        "examples",
     )
-    model = regression.fit(counts.withColumn("features", array_to_vector(F.array(*names))))
+    trials, successes = cells.agg(F.sum("trials"), F.sum("successes")).fillna(0).first()
+    if successes in (0, trials):
+        return F.lit((successes + 1) / (trials + 2))
+    training = cells.select(
+        array_to_vector(F.array(*names)).alias("features"),
+        (F.col("successes") / F.col("trials")).alias("label"),
+        # Large weights would make the solver's first guess so extreme that it can diverge.
+        (F.col("trials") / trials).alias("weight"),
+    )
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=_PENALTY, tol=1e-3
+    ).fit(training)
     terms = (weight * feature for weight, feature in zip(model.coefficients.tolist(), features))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

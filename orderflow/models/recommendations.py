@@ -73,13 +73,15 @@ def _offers_from_own_categories(
     depth = F.size("owned") + count
     liking = F.size("owned") / F.col("category_buyers") + prior
     offer = _offer(_first_new(F.slice("shelf", 1, depth), count), liking)
+    bar = F.zeroifnull(F.try_element_at("shelf_buyers", depth) * liking)
     return (
         lookup(tastes, shelves, ["category"])
+        .select("customer_id", "owned", offer.alias("offer"), bar.alias("bar"))
         .groupBy("customer_id")
         .agg(
             F.flatten(F.collect_list("owned")).alias("owned"),
-            F.collect_list(offer).alias("offers"),
-            F.zeroifnull(F.max(F.try_element_at("shelf_buyers", depth) * liking)).alias("bar"),
+            F.collect_list("offer").alias("offers"),
+            F.max("bar").alias("bar"),
         )
     )
 

@@ -13,6 +13,7 @@ from orderflow import schemas
 from orderflow.functions.times import midnight
 from orderflow.models.cancellation import score_cancellations
 from orderflow.models.forecast import forecast_revenue
+from orderflow.models.logistic import fit_probability
 from orderflow.models.recommendations import PRIOR_PRODUCTS, recommend
 from orderflow.models.repeat_purchase import score_repeat_purchases
 from orderflow.models.segments import segment_customers
@@ -57,6 +58,14 @@ def lists_of(recommendations):
     return lists
 
 
+def test_the_fit_recovers_known_rates_from_very_many_examples(spark):
+    examples = spark.range(20_000_000).withColumn("flag", F.col("id") % 2)
+    outcome = F.floor(F.col("id") / 2) % 100 < 5 + 25 * F.col("flag")
+    chance = fit_probability(examples, [F.col("flag")], outcome)
+    chances = dict(examples.where("id < 2").select("flag", chance).collect())
+    assert chances == pytest.approx({0: 0.05, 1: 0.3}, abs=0.002)
+
+
 def test_cancellations_are_ranked_and_calibrated(spark, sample_dir):
     scored = predictions.cancellation_risk(spark, sample_dir)
     settled = scored.where("status IN ('COMPLETED', 'CANCELLED')").collect()
