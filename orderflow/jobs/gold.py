@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.money import money_sum
 from orderflow.operators.joins import lookup
+from orderflow.operators.order_versions import changed_rows
 from orderflow.operators.revenue import daily_revenue, measures, revenue_by, summed_measures
-from orderflow.operators.versions import changed_rows
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import cached
 from orderflow.sources.versioned import REMOVED, Load, VersionedTable
 
 # The keys with which to open the table of each report.
@@ -28,8 +28,7 @@ def add_to_revenue(
 ) -> None:
     """Add a load of orders to the revenue per product, writing only the products that it holds."""
     if not report.holds(load):
-        additions = revenue_by(orders, REVENUE_KEYS, order_id=order_id)
-        report.merge(_added_to(report, additions, REVENUE_KEYS, summed_measures()), load)
+        _add(report, revenue_by(orders, REVENUE_KEYS, order_id=order_id), summed_measures(), load)
 
 
 def restate_days(report: VersionedTable, orders: DataFrame, load: Load) -> None:
@@ -39,9 +38,9 @@ def restate_days(report: VersionedTable, orders: DataFrame, load: Load) -> None:
     """
     if not report.holds(load):
         earlier = money_sum(F.when(~F.col(_IS_NEW), F.col("total_revenue")))
-        totals = [earlier.alias("earlier_revenue"), *summed_measures()]
-        days = _added_to(report, daily_revenue(orders), DAILY_KEYS, totals)
-        report.merge(days.withColumn("last_load", F.lit(load.name)), load)
+        last_load = F.lit(load.name).alias("last_load")
+        totals = [earlier.alias("earlier_revenue"), *summed_measures(), last_load]
+        _add(report, daily_revenue(orders), totals, load)
 
 
 def build_status_report(report: VersionedTable, orders: DataFrame) -> None:
@@ -85,17 +84,20 @@ def correct_status_report(
         *(F.sum(name).alias(name) for name in ("total_orders", "row_count", "priced_rows")),
         (F.sum("row_count") == 0).alias(REMOVED),
     ]
-    report.merge(_added_to(report, differences, STATUS_KEYS, totals), feed)
+    _add(report, differences, totals, feed)
 
 
-def _added_to(
-    table: VersionedTable, additions: DataFrame, keys: Sequence[str], totals: Sequence[Column]
-) -> DataFrame:
-    """The `totals` over the additions, one for each key, and the stored rows of those keys."""
+def _add(
+    report: VersionedTable, additions: DataFrame, totals: Sequence[Column], load: Load
+) -> None:
+    """Merge in the `totals` over the additions, one for each key, and those keys' stored rows."""
     rows = additions.withColumn(_IS_NEW, F.lit(True))
-    if table.exists():
-        # Once their size is known, few keys are broadcast and the report needs no shuffle.
-        rows = materialize(rows, "additions")
-        touched = lookup(table.read().select(*additions.columns), rows.select(*keys), keys)
-        rows = rows.unionByName(touched.withColumn(_IS_NEW, F.lit(False)))
-    return rows.groupBy(*keys).agg(*totals)
+    if not report.exists():
+        report.merge(rows.groupBy(*report.keys).agg(*totals), load)
+        return
+    with cached(rows):
+        # Once their size is known, few additions are broadcast and the report needs no shuffle.
+        rows.count()
+        touched = lookup(report.read(), rows.select(*report.keys), report.keys)
+        both = rows.unionByName(touched.select(*additions.columns, F.lit(False).alias(_IS_NEW)))
+        report.merge(both.groupBy(*report.keys).agg(*totals), load)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import parse_wire_time, utc_date
 from orderflow.operators.messages import decode_keeping_damage
 from orderflow.operators.order_lines import conform, raw_orders, stamp, validate_lines
-from orderflow.operators.versions import changed_rows, last_landed_orders, latest_versions
+from orderflow.operators.order_versions import changed_rows, last_landed_orders, latest_versions
 from orderflow.schemas import ORDER_FIELDS, Field
 from orderflow.sources.bronze import read_raw_orders
 from orderflow.sources.scratch import cached

@@ -1,10 +1,12 @@
-"""Checks on the silver tables: repeated orders, and differences between the two flows."""
+"""Checks on the silver tables: repeats, overstated revenue, and differences between the flows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import cents, money_sum
-from orderflow.operators.versions import identified
+from orderflow.functions.times import utc_month
+from orderflow.operators.order_versions import identified, latest_versions, net_changes
+from orderflow.schemas import COMPLETED
 
 
 def repeated_orders(orders: DataFrame) -> DataFrame:
@@ -31,6 +33,29 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each month's revenue, step by step from the reported figure to what was really earned.
+
+    `reported_revenue` counts every row. `latest_revenue` counts only the latest version of each
+    order with an id, `corrected_revenue` those after updates and deletes, and `completed_revenue`
+    those of them that ended up completed.
+    """
+    month = utc_month("created_at").alias("order_month")
+    effects = net_changes(changes).withColumnsRenamed({"status": "to_status", "price": "to_price"})
+    corrected = F.when(~F.col("deleted").eqNullSafe(True), F.coalesce("to_price", "price"))
+    is_completed = F.coalesce("to_status", "status") == COMPLETED
+    steps = latest_versions(orders).join(effects, "order_uuid", "left").select(
+        month,
+        F.col("price").alias("latest_revenue"),
+        corrected.alias("corrected_revenue"),
+        F.when(is_completed, corrected).alias("completed_revenue"),
+    )
+    reported = orders.select(month, F.col("price").alias("reported_revenue"))
+    amounts = reported.unionByName(steps, allowMissingColumns=True)
+    sums = (F.zeroifnull(money_sum(name)).alias(name) for name in amounts.columns[1:])
+    return amounts.groupBy("order_month").agg(*sums)
+
+
 def compare_flows(orders: DataFrame, streamed: DataFrame) -> DataFrame:
     """For each order id, its rows in either flow and a `verdict` on how well the best two agree.
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.times import DAY, HOUR, MINUTE, utc_hour
+from orderflow.functions.times import DAY, HOUR, MINUTE, utc_date, utc_hour
 from orderflow.operators.gaps import missing_ranges
-from orderflow.operators.messages import plausibly_timed_orders, timed_orders
+from orderflow.operators.messages import decode_messages, plausibly_timed_orders, timed_orders
 from orderflow.operators.ordered_groups import OrderedGroups
 from orderflow.operators.quantiles import exact_percentiles
 from orderflow.schemas import MESSAGE_POSITION
@@ -53,3 +53,30 @@ def disorder(messages: DataFrame) -> DataFrame:
             F.max(delay).alias("max_delay"),
         )
     )
+
+
+def retries(messages: DataFrame) -> DataFrame:
+    """Per day of first arrival, the order ids that came again, and how many seconds later at most.
+
+    `altered_orders` came again with other content, so it matters which copy is kept.
+    """
+    content = F.xxhash64(F.to_json(F.struct("product_name", "price", "quantity", "timestamp")))
+    orders = (
+        decode_messages(messages, keep=["broker_time"])
+        .where(F.col("order_id").isNotNull())
+        .withColumn("content", content)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("broker_time").alias("first_at"),
+            F.max("broker_time").alias("last_at"),
+            (F.min("content") < F.max("content")).alias("altered"),
+        )
+    )
+    return orders.groupBy(utc_date("first_at").alias("arrival_date")).agg(
+        F.count("*").alias("order_count"),
+        F.count_if(F.col("copies") > 1).alias("repeated_orders"),
+        F.count_if("altered").alias("altered_orders"),
+        F.sum(F.col("copies") - 1).alias("extra_messages"),
+        F.max(F.unix_seconds("last_at") - F.unix_seconds("first_at")).alias("max_retry_delay"),
+    )

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from orderflow.lake import Lake
 from orderflow.operators import revenue
+from orderflow.operators.order_versions import pending_by_age
 from orderflow.operators.ranking import best_first, ranked, top_per_group
-from orderflow.operators.versions import pending_by_age
 from orderflow.sources import shop
 from orderflow.sources.tables import replace_table
 

@@ -95,6 +95,11 @@ def topic_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.disorder(shop.order_messages(spark, data_dir))
 
 
+def topic_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders were sent again, day by day, how much later, and how many of them altered."""
+    return topic_health.retries(shop.order_messages(spark, data_dir))
+
+
 def _stored_orders_as_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = shop.streamed_orders(spark, data_dir)
     return encode_messages(orders.withColumnRenamed("order_time", "timestamp"))

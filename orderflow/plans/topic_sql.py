@@ -80,3 +80,16 @@ SELECT msg_partition, count(*) AS order_count, count(*) FILTER (delay > 60) AS o
        max(delay) AS max_delay
 FROM delays GROUP BY ALL
 """
+
+DAILY_RETRIES = f"""
+WITH {MESSAGES}, ids AS (
+    SELECT CAST(min(broker_time) AS DATE) AS arrival_date, count(*) AS copies,
+           count(DISTINCT ({MESSAGE_COLUMNS})) AS contents,
+           date_diff('second', min(broker_time), max(broker_time)) AS delay
+    FROM messages WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT arrival_date, count(*) AS order_count, count(*) FILTER (copies > 1) AS repeated_orders,
+       count(*) FILTER (contents > 1) AS altered_orders,
+       CAST(sum(copies - 1) AS BIGINT) AS extra_messages, max(delay) AS max_retry_delay
+FROM ids GROUP BY ALL
+"""

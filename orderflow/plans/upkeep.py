@@ -9,8 +9,8 @@ from orderflow.jobs import gold, silver
 from orderflow.lake import Lake
 from orderflow.operators import audits
 from orderflow.operators.order_lines import conform, raw_orders
+from orderflow.operators.order_versions import status_periods
 from orderflow.operators.revenue import measures
-from orderflow.operators.versions import status_periods
 from orderflow.plans.deliveries import captured_files, split_at
 from orderflow.schemas import ORDER_FIELDS, Field
 from orderflow.sources import shop
@@ -126,6 +126,12 @@ def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeated_orders(shop.order_history(spark, data_dir))
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's reported revenue, and what is left after repeats, changes and cancellations."""
+    orders = shop.order_history(spark, data_dir)
+    return audits.revenue_bridge(orders, shop.order_changes(spark, data_dir))
+
+
 def _stored_history(spark: SparkSession, data_dir: str) -> VersionedTable:
     table = silver.open_orders_table(spark, Lake.scratch(spark).silver)
     table.replace(shop.order_history(spark, data_dir))

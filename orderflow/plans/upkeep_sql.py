@@ -144,3 +144,21 @@ SELECT order_uuid, count(*) AS row_count,
        min(processed_at) AS first_processed_at, max(processed_at) AS last_processed_at
 FROM history WHERE order_uuid IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
+
+REVENUE_BRIDGE = f"""
+WITH {NET_CHANGES}, latest AS ({LATEST_ORDERS}), corrected AS (
+    SELECT created_at, coalesce(new_price, price) AS price, coalesce(new_status, status) AS status
+    FROM latest LEFT JOIN net USING (order_uuid) WHERE deleted IS NOT TRUE
+), steps AS (
+    SELECT 1 AS step, {utc("created_at")} AS created_at, price FROM order_history
+    UNION ALL SELECT 2, created_at, price FROM latest
+    UNION ALL SELECT 3, created_at, price FROM corrected
+    UNION ALL SELECT 4, created_at, price FROM corrected WHERE status = 'COMPLETED'
+)
+SELECT CAST(date_trunc('month', created_at) AS DATE) AS order_month,
+       coalesce({money_sum("if(step = 1, price, 0)")}, 0) AS reported_revenue,
+       coalesce({money_sum("if(step = 2, price, 0)")}, 0) AS latest_revenue,
+       coalesce({money_sum("if(step = 3, price, 0)")}, 0) AS corrected_revenue,
+       coalesce({money_sum("if(step = 4, price, 0)")}, 0) AS completed_revenue
+FROM steps GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from orderflow.functions.json_text import READ_OPTIONS, REJECTED_TEXT, WRITE_OPTIONS, read_schema
 from orderflow.functions.text import is_blank
 from orderflow.schemas import ORDER_FIELDS, Field
-from orderflow.sources.feeds import ANY_FILE_AGE
+from orderflow.sources.file_streams import file_stream_reader
 from orderflow.sources.versioned import VersionedTable
 
 
@@ -74,5 +74,5 @@ def land_new_files(files: DataFrame, path: str) -> None:
 
 
 def _reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if stream else spark.read
+    reader = file_stream_reader(spark) if stream else spark.read
     return reader.option("recursiveFileLookup", True)

@@ -5,11 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.sources.file_streams import file_stream_reader
 from orderflow.sources.folders import Folder
 
-# A file stream ignores files that are this much older than the newest; by default only a week.
-ANY_FILE_AGE = "36500d"
-
 _DELIVERY = "delivery"
 
 # Small row groups let several tasks share the decoding of one file.
@@ -19,7 +17,8 @@ _ROW_GROUP_BYTES = 4 << 20
 class FolderFeed:
     """Rows that arrive in deliveries from one sender at a time.
 
-    `options` go to Spark's file source; `maxFilesPerTrigger` or `maxBytesPerTrigger` bound a batch.
+    A delivery's files are in no order, so a batch takes all that is there. Where order does not
+    matter, bound it with `maxFilesPerTrigger` or `maxBytesPerTrigger` in the source's `options`.
     """
 
     def __init__(
@@ -28,7 +27,7 @@ class FolderFeed:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, {_DELIVERY} bigint"
-        self._options = {"maxFileAge": ANY_FILE_AGE, **(options or {})}
+        self._options = options or {}
 
     def last_delivery(self) -> int:
         """The number of the newest delivery, counted from 1; 0 if there is none."""
@@ -47,5 +46,6 @@ class FolderFeed:
     def stream(self, after: int = 0) -> DataFrame:
         """The present and future deliveries with a number above `after`; the others stay unread."""
         self._folder.create()
-        reader = self._spark.readStream.schema(self._schema).options(**self._options)
-        return reader.parquet(self._folder.path).where(F.col(_DELIVERY) > after).drop(_DELIVERY)
+        reader = file_stream_reader(self._spark, bounded_batches=False).options(**self._options)
+        rows = reader.schema(self._schema).parquet(self._folder.path)
+        return rows.where(F.col(_DELIVERY) > after).drop(_DELIVERY)

@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import lru_cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,17 @@ from orderflow.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder that each application has made for itself in each shared folder.
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused location in the cluster's shared folder. It lasts until the application ends."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    shared = _shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).new_temporary_folder("orderflow")
+    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -49,8 +55,3 @@ def _shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
     return context.getCheckpointDir()
-
-
-@lru_cache(maxsize=16)
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    return Folder(spark, shared_folder).new_temporary_folder("orderflow")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.sources.feeds import ANY_FILE_AGE
+from orderflow.sources.file_streams import file_stream_reader
 from orderflow.sources.versioned import VersionedTable
 
 
@@ -19,8 +19,7 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
 
 def stream_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The present and future rows of a table that is only appended to, as a stream."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(path)
+    return file_stream_reader(spark).schema(schema or spark.read.parquet(path).schema).parquet(path)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

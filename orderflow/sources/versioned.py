@@ -64,14 +64,19 @@ class VersionedTable:
         self._version = _Version(0, {}, list(keys), [], {})
         if files := self._versions.names():
             self._version = _Version(**json.loads(self._versions.read_text(files[-1])))
-        if keys and list(keys) != self._version.keys:
-            raise ValueError(f"{path} is keyed by {self._version.keys}, not by {list(keys)}")
+        if keys and list(keys) != self.keys:
+            raise ValueError(f"{path} is keyed by {self.keys}, not by {list(keys)}")
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
         return self._version.number
 
+    @property
+    def keys(self) -> list[str]:
+        """The columns by which rows are replaced."""
+        return self._version.keys
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return self.version > 0
@@ -139,22 +144,26 @@ class VersionedTable:
             for position, layer in enumerate(layers)
         ]
         rows = reduce(DataFrame.unionByName, parts)
-        keys = self._version.keys
-        if keys and len(parts) > 1:
+        if self.keys and len(parts) > 1:
             layer, last = F.col(_LAYER), len(parts) - 1
-            newest = rows.where(layer > 0).groupBy(*keys).agg(F.max(layer).alias(_LAYER))
+            newest = rows.where(layer > 0).groupBy(*self.keys).agg(F.max(layer).alias(_LAYER))
             older = rows.where(layer < last).alias("row")
-            rows = older.join(newest.alias("newest"), _is_hidden(keys), "left_anti")
+            rows = older.join(newest.alias("newest"), _is_hidden(self.keys), "left_anti")
             rows = rows.unionByName(parts[last])
         return rows.select(*schema.names)
 
     def _combine(self, layers: list[str]) -> list[str]:
-        """Fold the changes into one layer, and into the base once they are a quarter of it."""
-        base, *changes = layers
-        changed_bytes = sum(self._layers.size(layer) for layer in changes)
-        if len(changes) > 1 and 4 * changed_bytes < self._layers.size(base):
-            return [base, self._write(self._newest_rows(changes))]
-        return [self._write(_present(self._newest_rows(layers)))]
+        """Fold the newest layers into one, sparing any that is over four times their size.
+
+        So a row is rewritten only a logarithmic number of times, however many changes follow it.
+        """
+        sizes = [self._layers.size(layer) for layer in layers]
+        first = len(layers) - 2
+        while first > 0 and sizes[first - 1] <= 4 * sum(sizes[first:]):
+            first -= 1
+        rows = self._newest_rows(layers[first:])
+        # Deletions are kept for as long as an older layer has rows for them to hide.
+        return [*layers[:first], self._write(rows if first > 0 else _present(rows))]
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         layer = self._layers.new_name("layer")

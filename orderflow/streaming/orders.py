@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators.customers import SESSION_GAP, join_sessions, session_pieces
-from orderflow.operators.versions import net_changes
+from orderflow.operators.order_versions import net_changes
 from orderflow.streaming.sinks import UNTIL_STOPPED, Trigger, merge_stream
 
 

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators import messages, order_lines, revenue, versions
+from orderflow.operators import messages, order_lines, order_versions, revenue
 from orderflow.operators.joins import lookup
 from orderflow.operators.ranking import best_first, ranked, top
+from orderflow.session import get_session
 from orderflow.sources import shop
 from orderflow.sources.bronze import land_files, read_raw_orders
 from orderflow.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
@@ -52,7 +53,7 @@ def test_a_full_ranking_gathers_nothing_in_one_task(orders):
 
 
 def test_copies_of_an_order_are_dropped_before_the_shuffle(orders):
-    before_shuffle = executed_plan(versions.latest_versions(orders)).split("Exchange")[1]
+    before_shuffle = executed_plan(order_versions.latest_versions(orders)).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle
 
 
@@ -78,6 +79,12 @@ def test_a_lookup_splits_its_hot_key(spark, configure):
     assert "skew=true" in executed_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+def test_the_session_defaults_yield_to_the_deployment(spark, configure):
+    configure({"spark.sql.session.timeZone": "Europe/Oslo"})
+    assert get_session().conf.get("spark.sql.session.timeZone") == "Europe/Oslo"
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get(SHARED_FOLDER_SETTING) in file

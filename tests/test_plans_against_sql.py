@@ -44,6 +44,7 @@ STATEMENTS = {
     topic.topic_offset_gaps: topic_sql.OFFSET_GAPS,
     topic.ingest_lag_by_hour: topic_sql.HOURLY_LAG,
     topic.topic_disorder_profile: topic_sql.PARTITION_DISORDER,
+    topic.topic_retry_audit: topic_sql.DAILY_RETRIES,
     upkeep.silver_validate_quarantine: upkeep_sql.QUARANTINED_LINES,
     upkeep.silver_incremental_load: upkeep_sql.ORDERS_BY_LOAD,
     upkeep.silver_schema_evolution: upkeep_sql.REVENUE_BY_CHANNEL,
@@ -57,6 +58,7 @@ STATEMENTS = {
     upkeep.daily_gold_restatement: upkeep_sql.RESTATED_DAYS,
     upkeep.flow_reconciliation: upkeep_sql.FLOW_VERDICTS,
     upkeep.duplicate_order_audit: upkeep_sql.REPEATED_ORDERS,
+    upkeep.monthly_revenue_bridge: upkeep_sql.REVENUE_BRIDGE,
     revenue.revenue_ranked: revenue_sql.RANKED_REVENUE,
     revenue.revenue_over_time: revenue_sql.REVENUE_BY_PERIOD,
     revenue.product_daily_revenue: revenue_sql.DAILY_PRODUCT_REVENUE,

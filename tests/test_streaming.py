@@ -15,8 +15,9 @@ from orderflow.plans import live, live_sql, topic_sql
 from orderflow.plans.common_sql import MESSAGES
 from orderflow.sources import shop
 from orderflow.sources.feeds import FolderFeed
+from orderflow.sources.file_streams import BATCH_BYTES_SETTING
 from orderflow.sources.folders import Folder
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import append_table, read_table
 from orderflow.sources.topics import FolderTopic
 from orderflow.streaming import confirmations, demand, ingest, orders, revenue, traffic
 from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, every, running
@@ -121,6 +122,17 @@ def test_a_running_ingest_picks_up_what_is_published_later(spark, lake):
     assert read_table(spark, lake.silver).count() == 4
 
 
+def test_a_large_backlog_is_taken_in_several_batches(spark, lake, configure):
+    configure({BATCH_BYTES_SETTING: "1"})
+    for _ in range(3):
+        append_table(messages(spark, payload()), shop.table_path(lake.root, "order_messages"))
+    backlog = shop.stream(spark, lake.root, "order_messages")
+    query = revenue.track_hourly_revenue(backlog, lake.gold, lake.checkpoint, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
+    assert [batch["numInputRows"] for batch in query.recentProgress] == [1, 1, 1]
+    assert_rows(read_table(spark, lake.gold), [(at("2026-07-01 10:00"), "lamp", 30.0, 3)])
+
+
 def test_files_that_the_sink_never_logged_stay_unseen(spark, lake):
     runs = Runs(spark, lake, ingest.ingest_orders)
     runs.after(messages(spark, payload(order_id="a")))
