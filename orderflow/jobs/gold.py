@@ -12,7 +12,7 @@ from orderflow.functions.money import money_sum
 from orderflow.operators.joins import lookup
 from orderflow.operators.order_versions import changed_rows
 from orderflow.operators.revenue import daily_revenue, measures, revenue_by, summed_measures
-from orderflow.sources.scratch import cached
+from orderflow.sources.scratch import staged
 from orderflow.sources.versioned import REMOVED, Load, VersionedTable
 
 # The keys with which to open the table of each report.
@@ -95,9 +95,8 @@ def _add(
     if not report.exists():
         report.merge(rows.groupBy(*report.keys).agg(*totals), load)
         return
-    with cached(rows):
-        # Once their size is known, few additions are broadcast and the report needs no shuffle.
-        rows.count()
+    # Once their size is known, few additions are broadcast and the report needs no shuffle.
+    with staged(rows) as rows:
         touched = lookup(report.read(), rows.select(*report.keys), report.keys)
         both = rows.unionByName(touched.select(*additions.columns, F.lit(False).alias(_IS_NEW)))
         report.merge(both.groupBy(*report.keys).agg(*totals), load)

@@ -2,23 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import shuffle_partitions
-
-# The session setting for the number of rows from which a key is worth handling apart.
-HOT_KEY_SETTING = "spark.orderflow.hotKeyRows"
-_HOT_KEY_ROWS = 200_000
+from orderflow.settings import hot_key_rows, shuffle_partitions
 
 _MIN_BUCKETS = 4096
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task should get."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(_HOT_KEY_ROWS)))
-
-
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any.
 

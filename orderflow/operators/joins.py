@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.settings import shuffle_partitions
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows with a table that has one row per key. Null matches null.
@@ -18,11 +20,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The most tasks that the session lets share a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share few rows that will each cause much work among all tasks.
 

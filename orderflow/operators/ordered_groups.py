@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName, as_column
-from orderflow.operators.hot_keys import hot_key_rows, split_hot_keys
+from orderflow.operators.hot_keys import split_hot_keys
 from orderflow.operators.ranking import SLICE, in_slices
+from orderflow.settings import hot_key_rows
 
 _SEED = "_seed"
 

@@ -31,9 +31,9 @@ def read_raw_orders(
     lines = reader.options(**READ_OPTIONS).json(path, lineSep="\n")
     # The parser salvages fields from some broken lines; those are not to be trusted.
     intact = F.col(REJECTED_TEXT).isNull()
-    return lines.where(intact | ~is_blank(REJECTED_TEXT)).select(
-        *(F.when(intact, F.col(name)).alias(name) for name in names)
-    )
+    # Naming a field too keeps `count()` legal: Spark refuses to scan for rejected texts alone.
+    blank = ~intact & F.col(names[0]).isNull() & is_blank(REJECTED_TEXT)
+    return lines.where(~blank).select(*(F.when(intact, F.col(name)).alias(name) for name in names))
 
 
 def read_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:

@@ -3,9 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# The session setting for the most input that one batch takes from a backlog of files.
-BATCH_BYTES_SETTING = "spark.orderflow.batchBytes"
-_BATCH_BYTES = 256 << 30
+from orderflow.settings import batch_bytes
 
 # Spark ignores files that are this much older than the newest; by default after only a week.
 _ANY_FILE_AGE = "36500d"
@@ -14,7 +12,4 @@ _ANY_FILE_AGE = "36500d"
 def file_stream_reader(spark: SparkSession, bounded_batches: bool = True) -> DataStreamReader:
     """A reader that misses no file for its age, and can take a backlog in several batches."""
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-    if not bounded_batches:
-        return reader
-    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-    return reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.option("maxBytesPerTrigger", batch_bytes(spark)) if bounded_batches else reader

@@ -7,21 +7,16 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.settings import SHARED_FOLDER, runs_on_one_machine
 from orderflow.sources.folders import Folder
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 # The folder that each application has made for itself in each shared folder.
 _own_folders: dict[tuple[str, str], str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused location in the cluster's shared folder. It lasts until the application ends."""
-    shared = _shared_folder(spark)
-    owner = spark.sparkContext.applicationId, shared
-    if owner not in _own_folders:
-        _own_folders[owner] = Folder(spark, shared).new_temporary_folder("orderflow")
-    return f"{_own_folders[owner]}/{label}-{uuid4().hex}"
+    return f"{_own_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -30,10 +25,17 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts the lineage and tells the planner the true size, so that it broadcasts the result
     only if it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the block. For steps that a stream repeats without end."""
+    folder = Folder(rows.sparkSession, _own_folder(rows.sparkSession))
+    try:
+        yield _store(rows, folder.child(folder.new_name("staged")))
+    finally:
+        folder.discard_own(keep=set())
 
 
 @contextmanager
@@ -46,12 +48,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        _own_folders[owner] = Folder(spark, shared).new_temporary_folder("orderflow")
+    return _own_folders[owner]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    if not runs_on_one_machine(spark):
+        raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
     return context.getCheckpointDir()

@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schemas import ORDER_MESSAGES
+from orderflow.settings import kafka_client_options
 from orderflow.sources.feeds import FolderFeed
 from orderflow.sources.folders import Folder
 
 STARTING_POSITIONS = ("latest", "earliest")
 
-# Session settings with this prefix are passed to the Kafka client, such as its credentials.
-KAFKA_SETTINGS = "spark.orderflow.kafka."
-
 _KAFKA_SCHEME = "kafka://"
 _START_FILE = "topic-start"
 
@@ -113,12 +111,7 @@ def open_topic(
     servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/topic, got {address!r}")
-    client = {
-        "kafka." + key.removeprefix(KAFKA_SETTINGS): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(KAFKA_SETTINGS)
-    }
-    return KafkaTopic(spark, servers, name, {**client, **(options or {})})
+    return KafkaTopic(spark, servers, name, {**kafka_client_options(spark), **(options or {})})
 
 
 def _check_position(starting: str) -> None:

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from orderflow.settings import SHUFFLE_PARTITIONS, shuffle_partitions, stream_partitions
 from orderflow.sources.folders import Folder
 from orderflow.sources.versioned import Load, VersionedTable
 
@@ -15,6 +17,8 @@ Trigger = Mapping[str, str | bool]
 UNTIL_STOPPED: Trigger = {"processingTime": "0 seconds"}
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
+_starting = Lock()
+
 
 def every(interval: str) -> Trigger:
     """Run until stopped, with one batch per interval such as `5 minutes`, for fewer files."""
@@ -44,8 +48,8 @@ def append_stream(
     spark = rows.sparkSession
     if Folder(spark, path).names("_spark_metadata"):
         require_progress(spark, checkpoint, path)
-    writer = rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
-    return writer.start(path, format="parquet", outputMode="append")
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", path)
+    return _start(spark, writer, checkpoint, trigger)
 
 
 def for_each_batch(
@@ -55,8 +59,8 @@ def for_each_batch(
 
     After a stop the last batch can come again, with the same number and rows.
     """
-    writer = rows.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
-    return writer.outputMode("update").foreachBatch(handle).start()
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+    return _start(rows.sparkSession, writer, checkpoint, trigger)
 
 
 def merge_stream(
@@ -109,3 +113,16 @@ def require_progress(spark: SparkSession, checkpoint: str, path: str) -> None:
     """
     if not Folder(spark, checkpoint).names("offsets"):
         raise ValueError(f"{path} was written under another checkpoint than {checkpoint}")
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start a query with its own number of partitions, which it copies from the session."""
+    with _starting:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS, stream_partitions(spark))
+        try:
+            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderflow.operators.hot_keys import HOT_KEY_SETTING
+from orderflow.settings import HOT_KEY_ROWS
 from orderflow.sources.shop import TABLES
 
 # No broadcasts, many small tasks, almost every group hot, and a zone far from UTC.
@@ -22,7 +22,7 @@ HOSTILE_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.ansi.enabled": "false",
-    HOT_KEY_SETTING: "5",
+    HOT_KEY_ROWS: "5",
 }
 
 PRODUCTS = [

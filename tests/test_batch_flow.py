@@ -38,6 +38,7 @@ def test_silver_has_one_typed_row_per_non_blank_line(spark, lake):
     bronze.land_files(files(spark, BODY, ""), lake.bronze)
     silver = jobs.build_silver(spark, lake.bronze, lake.silver, at("2026-07-15"))
     assert_rows(silver, [(*row, at("2026-07-15")) for row in SILVER_ROWS.values()])
+    assert bronze.read_raw_orders(spark, lake.bronze).count() == len(SILVER_ROWS)
 
 
 def test_captured_files_decode_like_files_in_bronze(spark):

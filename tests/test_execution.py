@@ -9,9 +9,11 @@ from orderflow.operators import messages, order_lines, order_versions, revenue
 from orderflow.operators.joins import lookup
 from orderflow.operators.ranking import best_first, ranked, top
 from orderflow.session import get_session
+from orderflow.settings import SHARED_FOLDER
 from orderflow.sources import shop
 from orderflow.sources.bronze import land_files, read_raw_orders
-from orderflow.sources.scratch import SHARED_FOLDER_SETTING, materialize, scratch_path
+from orderflow.sources.folders import Folder
+from orderflow.sources.scratch import materialize, scratch_path, staged
 from tests.support import executed_plan
 
 
@@ -87,10 +89,19 @@ def test_the_session_defaults_yield_to_the_deployment(spark, configure):
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert spark.conf.get(SHARED_FOLDER_SETTING) in file
+    assert spark.conf.get(SHARED_FOLDER) in file
+
+
+def test_staged_rows_are_removed_after_their_block_and_nothing_else_is(spark):
+    kept = materialize(spark.range(3))
+    with staged(spark.range(1, numPartitions=1)) as rows:
+        [file] = rows.inputFiles()
+        assert Folder(spark, file).exists()
+    assert not Folder(spark, file).exists()
+    assert kept.count() == 3
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "rows")

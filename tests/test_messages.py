@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from orderflow.operators.messages import decode_keeping_damage, decode_messages, encode_messages
 from orderflow.plans.topic import publish_order_messages
 from orderflow.schemas import MESSAGE_FIELDS
+from orderflow.settings import KAFKA_PREFIX
 from orderflow.sources import shop
-from orderflow.sources.topics import KAFKA_SETTINGS, FolderTopic, KafkaTopic, open_topic
+from orderflow.sources.topics import FolderTopic, KafkaTopic, open_topic
 from tests.support import assert_rows, at, frame, messages, payload
 
 TEN = "2026-07-01 10:00:00"
@@ -78,7 +79,7 @@ def test_an_unknown_starting_position_is_refused(spark, tmp_path):
 
 
 def test_a_broker_address_takes_client_settings_from_the_session(spark, configure):
-    configure({KAFKA_SETTINGS + "security.protocol": "SASL_SSL"})
+    configure({KAFKA_PREFIX + "security.protocol": "SASL_SSL"})
     topic = open_topic(spark, "kafka://one:9092,two:9092/orders", {"minPartitions": "64"})
     assert (topic.servers, topic.name) == ("one:9092,two:9092", "orders")
     assert topic.options == {"kafka.security.protocol": "SASL_SSL", "minPartitions": "64"}

@@ -8,16 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.gaps import missing_ranges
-from orderflow.operators.hot_keys import HOT_KEY_SETTING
 from orderflow.operators.ordered_groups import OrderedGroups
 from orderflow.operators.quantiles import exact_percentiles
 from orderflow.operators.ranking import best_first, ranked
+from orderflow.settings import HOT_KEY_ROWS
 from tests.support import assert_rows, frame
 
 
 @pytest.fixture(autouse=True)
 def many_slices(configure):
-    configure({HOT_KEY_SETTING: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({HOT_KEY_ROWS: "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 @pytest.fixture

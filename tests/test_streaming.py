@@ -13,9 +13,9 @@ from orderflow import schemas
 from orderflow.operators.sketches import frequent_products
 from orderflow.plans import live, live_sql, topic_sql
 from orderflow.plans.common_sql import MESSAGES
+from orderflow.settings import BATCH_BYTES, SHUFFLE_PARTITIONS, STREAM_PARTITIONS
 from orderflow.sources import shop
 from orderflow.sources.feeds import FolderFeed
-from orderflow.sources.file_streams import BATCH_BYTES_SETTING
 from orderflow.sources.folders import Folder
 from orderflow.sources.tables import append_table, read_table
 from orderflow.sources.topics import FolderTopic
@@ -39,7 +39,7 @@ from tests.support import (
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
+    configure({STREAM_PARTITIONS: "2"})
 
 
 class Runs:
@@ -123,7 +123,7 @@ def test_a_running_ingest_picks_up_what_is_published_later(spark, lake):
 
 
 def test_a_large_backlog_is_taken_in_several_batches(spark, lake, configure):
-    configure({BATCH_BYTES_SETTING: "1"})
+    configure({BATCH_BYTES: "1"})
     for _ in range(3):
         append_table(messages(spark, payload()), shop.table_path(lake.root, "order_messages"))
     backlog = shop.stream(spark, lake.root, "order_messages")
@@ -133,6 +133,13 @@ def test_a_large_backlog_is_taken_in_several_batches(spark, lake, configure):
     assert_rows(read_table(spark, lake.gold), [(at("2026-07-01 10:00"), "lamp", 30.0, 3)])
 
 
+def test_a_stream_has_its_own_number_of_partitions(spark, lake):
+    runs = Runs(spark, lake, revenue.track_hourly_revenue)
+    runs.after(messages(spark, payload()))
+    assert runs.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == "8"
+
+
 def test_files_that_the_sink_never_logged_stay_unseen(spark, lake):
     runs = Runs(spark, lake, ingest.ingest_orders)
     runs.after(messages(spark, payload(order_id="a")))
