@@ -1,4 +1,7 @@
-"""Encoding, decoding and carrying messages. The broken payloads are made up for the tests."""
+"""Encoding, decoding and carrying messages.
+
+The broken payloads and the broker addresses are made up for the tests.
+"""
 
 import json
 from types import SimpleNamespace

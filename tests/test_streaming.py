@@ -1,4 +1,4 @@
-"""Streaming jobs under any arrival order, any batching, and crashes."""
+"""Streaming jobs under any arrival order, any batching, and crashes. All payloads are made up."""
 
 import random
 from collections import Counter
