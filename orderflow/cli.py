@@ -18,7 +18,7 @@ from orderflow.jobs import refresh as refresh_jobs
 from orderflow.jobs import silver as silver_jobs
 from orderflow.lake import Lake
 from orderflow.operators.messages import encode_messages
-from orderflow.plans.index import all_plans
+from orderflow.plans.index import all_plans, parse_parameters
 from orderflow.session import get_session
 from orderflow.sources.bronze import land_orders, read_files
 from orderflow.sources.tables import read_table, replace_table, stream_table
@@ -41,6 +41,7 @@ _OPTIONS = {
     "topic": {"help": "kafka://host:port/name, or a folder"},
     "name": {"choices": all_plans(), "metavar": "NAME", "help": "one of: %(choices)s"},
     "data": {"help": "folder of the data set"},
+    "parameter": {"action": "append", "metavar": "KEY=VALUE", "help": "such as cutoff=2026-06-01"},
     "output": {"help": "table to replace with the result; without it the first rows are shown"},
     "checkpoint": {"help": "folder for the stream's progress; it belongs to one table for good"},
     "every": {"help": "time between batches, such as '5 minutes'"},
@@ -63,8 +64,8 @@ class StreamRun(NamedTuple):
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """The messages of the topic at this address."""
-        options = dict(pair.split("=", 1) for pair in self.option or ())
-        return open_topic(spark, topic, options).subscribe(self.checkpoint, self.starting)
+        source = open_topic(spark, topic, _pairs(self.option))
+        return source.subscribe(self.checkpoint, self.starting)
 
     def wait_for(self, job: Callable[..., StreamingQuery], *arguments: DataFrame | str) -> None:
         """Start the job with its inputs and tables, and return when it ends."""
@@ -280,15 +281,20 @@ def live_order_state(spark, run, changes, table):
 
 
 @command
-def plan(spark, name, data, output=None, count=20):
+def plan(spark, name, data, parameter=None, output=None, count=20):
     """Run a report, a model or a whole flow over a data set."""
-    result = all_plans()[name](spark, data)
+    chosen = all_plans()[name]
+    result = chosen(spark, data, **parse_parameters(chosen, _pairs(parameter)))
     if output:
         replace_table(result, output)
     else:
         result.show(count, truncate=40)
 
 
+def _pairs(assignments: list[str] | None) -> dict[str, str]:
+    return dict(assignment.split("=", 1) for assignment in assignments or ())
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
         if name == "run":

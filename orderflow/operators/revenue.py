@@ -118,14 +118,21 @@ def units_revenue(streamed: DataFrame) -> DataFrame:
 
 def both_flows_daily(orders: DataFrame, streamed: DataFrame) -> DataFrame:
     """Daily revenue per product over both flows. An id in both counts as the batch flow has it."""
-    batch_ids = orders.select(F.col("order_uuid").alias("order_id")).dropna().distinct()
+    shared_ids = (
+        streamed.select("order_id", F.lit(False).alias("in_batch"))
+        .union(orders.select("order_uuid", F.lit(True)))
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg((F.min("in_batch") != F.max("in_batch")).alias("in_both"))
+        .where("in_both")
+    )
     from_batch = orders.select(
         utc_date("created_at").alias("order_date"),
         "product_name",
         F.col("price").alias("amount"),
         "order_uuid",
     )
-    from_stream = lookup(streamed, batch_ids, ["order_id"], "left_anti").select(
+    from_stream = lookup(streamed, shared_ids, ["order_id"], "left_anti").select(
         utc_date(parse_wire_time("order_time")).alias("order_date"),
         "product_name",
         (F.col("price") * F.col("quantity")).alias("amount"),

@@ -1,7 +1,8 @@
-"""Finding plans by name."""
+"""Finding plans, and their parameters, by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from orderflow.plans import batch, customers, live, predictions, products, reven
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
+_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of the plan modules."""
@@ -20,3 +23,15 @@ def all_plans() -> dict[str, Plan]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def parse_parameters(plan: Plan, texts: Mapping[str, str]) -> dict[str, object]:
+    """Keyword arguments for the plan, each of the same type as its default."""
+    defaults = {
+        name: parameter.default
+        for name, parameter in inspect.signature(plan).parameters.items()
+        if parameter.default is not parameter.empty
+    }
+    if unknown := texts.keys() - defaults.keys():
+        raise ValueError(f"{plan.__name__} takes {sorted(defaults)}, not {sorted(unknown)}")
+    return {name: _PARSERS[type(defaults[name])](text) for name, text in texts.items()}

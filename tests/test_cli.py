@@ -1,11 +1,13 @@
 """The commands, chained as an operator would."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from orderflow import schemas
 from orderflow.cli import main
+from orderflow.plans.index import all_plans
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import FolderTopic
 from tests.support import assert_rows, at, frame, history, line, messages, order, payload
@@ -109,6 +111,20 @@ def test_a_plan_is_shown_or_stored(spark, lake, run, sample_dir, capsys):
     assert "missed_hours" in capsys.readouterr().out
 
 
+def test_a_plan_takes_parameters(spark, lake, run, sample_dir):
+    command = f"plan --name revenue_forecast --data {sample_dir} --output ~/forecast --parameter"
+    run(f"{command} start=2026-05-01")
+    days = read_table(spark, lake.path("forecast")).select("forecast_date").collect()
+    assert min(days) == (date(2026, 5, 1),)
+    with pytest.raises(ValueError, match="takes"):
+        run(f"{command} begin=2026-05-01")
+
+
+def test_the_documentation_lists_every_plan():
+    listed = (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+    assert [name for name in all_plans() if f"`{name}`" not in listed] == []
+
+
 def test_a_missing_option_is_named(capsys):
     with pytest.raises(SystemExit):
         main(["build-gold", "--silver", "orders"])
