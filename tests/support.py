@@ -3,6 +3,7 @@
 import itertools
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -152,3 +153,18 @@ def executed_plan(result):
     """The physical plan as adaptive execution finally ran it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def side_by_side(request, work):
+    """Run `work` for the parameters of each selected test that uses the requesting fixture.
+
+    One case is too small to fill the machine. The returned function takes a test's parameters and
+    gives that case's result, or raises its error.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        cases = {
+            frozenset(test.callspec.params.items()): pool.submit(work, **test.callspec.params)
+            for test in tests
+        }
+    return lambda **parameters: cases[frozenset(parameters.items())].result()

@@ -75,7 +75,12 @@ def test_families(baskets, contents):
 
 
 def test_huge_baskets_count_without_their_pairs_being_listed(spark):
-    names = [f"p{number:05d}" for number in range(40_000)]
-    couples = [names[index : index + 2] for index in range(0, len(names), 2)]
-    pairs = pairs_with_lift(Baskets.of(as_orders(spark, [names, names, *couples])))
-    assert_rows(pairs.select("product_a", "product_b", "pair_baskets"), [(*c, 3) for c in couples])
+    # Two customers buy all 40,000 products, and 20,000 others one couple each.
+    orders = spark.range(40_000).selectExpr(
+        "explode(array(-1, -2, id DIV 2)) AS customer_id",
+        "format_string('p%05d', id) AS product_name",
+        "TIMESTAMP '2026-04-01' AS created_at",
+    )
+    couples = [(f"p{first:05d}", f"p{first + 1:05d}", 3) for first in range(0, 40_000, 2)]
+    pairs = pairs_with_lift(Baskets.of(orders))
+    assert_rows(pairs.select("product_a", "product_b", "pair_baskets"), couples)

@@ -1,5 +1,6 @@
 """The commands, chained as an operator would."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -99,10 +100,14 @@ def test_every_live_command_fills_its_table(spark, lake, run, table):
         "live-sessions --orders ~/orders --table",
         "live-order-state --changes ~/changes --table",
     ]
-    for number, command in enumerate(commands):
+
+    def fills_its_table(number, command):
         run(f"{command} ~/out-{number} --checkpoint ~/seen-{number} --starting earliest --catch-up")
         assert not table(f"out-{number}").isEmpty(), command
 
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        list(pool.map(fills_its_table, range(len(commands)), commands))
+
 
 def test_a_plan_is_shown_or_stored(spark, lake, run, sample_dir, capsys):
     run(f"plan --name top_products_report --data {sample_dir} --output ~/top")

@@ -1,7 +1,5 @@
 """Every plan with a fixed result gives the rows that DuckDB computes from its SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from orderflow.plans import (
@@ -21,7 +19,7 @@ from orderflow.plans import (
     upkeep_sql,
 )
 from tests.awkward import HOSTILE_SETTINGS
-from tests.support import assert_matches_sql, connect
+from tests.support import assert_matches_sql, connect, side_by_side
 
 STATEMENTS = {
     batch.land_orders_json: batch_sql.LANDED_ORDERS,
@@ -92,14 +90,8 @@ STATEMENTS = {
 }
 
 
-def check(spark, plan, data_dir):
-    with connect(data_dir) as connection:
-        assert_matches_sql(plan(spark, data_dir), connection, STATEMENTS[plan])
-
-
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dir, awkward_dir, empty_dir):
-    """Runs the selected checks side by side, since each is too small to fill the machine."""
+def compared(request, spark, sample_dir, awkward_dir, empty_dir):
     hostile = spark.newSession()
     for key, value in HOSTILE_SETTINGS.items():
         hostile.conf.set(key, value)
@@ -108,17 +100,16 @@ def checks(request, spark, sample_dir, awkward_dir, empty_dir):
         "awkward": (hostile, awkward_dir),
         "empty": (spark, empty_dir),
     }
-    pool, started = ThreadPoolExecutor(max_workers=6), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            plan, data = item.callspec.params["plan"], item.callspec.params["data"]
-            session, data_dir = inputs[data]
-            started[plan, data] = pool.submit(check, session, plan, data_dir)
-    yield started
-    pool.shutdown(cancel_futures=True)
+
+    def compare(data, plan):
+        session, data_dir = inputs[data]
+        with connect(data_dir) as connection:
+            assert_matches_sql(plan(session, data_dir), connection, STATEMENTS[plan])
+
+    return side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 @pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_plan_matches_its_sql(checks, data, plan):
-    checks[plan, data].result()
+def test_plan_matches_its_sql(compared, data, plan):
+    compared(data=data, plan=plan)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderflow import schemas
+from orderflow.lake import Lake
 from orderflow.operators.sketches import frequent_products
 from orderflow.plans import live, live_sql, topic_sql
 from orderflow.plans.common_sql import MESSAGES
@@ -34,6 +35,7 @@ from tests.support import (
     messages,
     order,
     payload,
+    side_by_side,
 )
 
 
@@ -81,23 +83,34 @@ FINAL_TABLES = {
 }
 
 
+@pytest.fixture(scope="module")
+def replayed(request, spark, awkward_dir, tmp_path_factory):
+    """A job's table after three deliveries in no time order, the second of which runs twice."""
+    root = tmp_path_factory.mktemp("replays")
+
+    def replay(job):
+        lake, names = Lake(str(root / job.__name__)), FINAL_TABLES[job][0]
+        arguments = {
+            ingest.ingest_valid_orders: [lake.stream_silver],
+            revenue.track_product_revenue: [lake.stream_silver],
+            revenue.track_category_revenue: [shop.product_catalog(spark, awkward_dir)],
+        }
+        runs = Runs(spark, lake, job, [shop.TABLES[name] for name in names], arguments.get(job, ()))
+        tables = [shop.read(spark, awkward_dir, name) for name in names]
+        for third in range(3):
+            deliveries = (rows.where(F.pmod(F.hash(*rows.columns), 3) == third) for rows in tables)
+            result = runs.after(*deliveries)
+            if third == 1:
+                forget_last_commit(lake.checkpoint)
+        return result.drop("payload", "batch_no")
+
+    return side_by_side(request, replay)
+
+
 @pytest.mark.parametrize("job", FINAL_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_arrival_and_a_repeated_batch_give_the_same_table(spark, lake, awkward_dir, job):
-    names, sql = FINAL_TABLES[job]
-    arguments = {
-        ingest.ingest_valid_orders: [lake.stream_silver],
-        revenue.track_product_revenue: [lake.stream_silver],
-        revenue.track_category_revenue: [shop.product_catalog(spark, awkward_dir)],
-    }
-    runs = Runs(spark, lake, job, [shop.TABLES[name] for name in names], arguments.get(job, ()))
-    tables = [shop.read(spark, awkward_dir, name) for name in names]
-    for third in range(3):
-        deliveries = (rows.where(F.pmod(F.hash(*rows.columns), 3) == third) for rows in tables)
-        result = runs.after(*deliveries)
-        if third == 1:
-            forget_last_commit(lake.checkpoint)
+def test_shuffled_arrival_and_a_repeated_batch_give_the_same_table(replayed, awkward_dir, job):
     with connect(awkward_dir) as connection:
-        assert_matches_sql(result.drop("payload", "batch_no"), connection, sql)
+        assert_matches_sql(replayed(job=job), connection, FINAL_TABLES[job][1])
 
 
 @pytest.mark.parametrize("starting, expected", [("latest", "bc"), ("earliest", "abc")])
