@@ -1,5 +1,8 @@
 """The session settings that the library reads. None of them changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -50,5 +53,21 @@ def kafka_client_options(spark: SparkSession) -> dict[str, str]:
     }
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of the block."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _number(spark: SparkSession, key: str, default: int) -> int:
     return int(spark.conf.get(key, str(default)))
