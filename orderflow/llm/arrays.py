@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # 2^64 divided by the golden ratio: the usual multiplier of multiplicative hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -53,7 +53,7 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
 def mix(state: np.ndarray | int, values: np.ndarray) -> np.ndarray:
     """Fold values into 64-bit hashes, of which the high bits are the good ones."""
     state = np.asarray(state, np.uint64)
-    return ((state ^ (state >> np.uint64(29))) + values.astype(np.uint64, copy=False)) * _GOLDEN
+    return ((state ^ (state >> np.uint64(29))) + values.astype(np.uint64, copy=False)) * GOLDEN
 
 
 def high_bits(hashes: np.ndarray, bits: int) -> np.ndarray:

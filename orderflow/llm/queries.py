@@ -8,12 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.columns import fold_of
+from orderflow.llm.decontamination import find_contamination
 from orderflow.llm.language_id import identify_language, learn_languages
+from orderflow.llm.language_model import score_texts, train_language_model
 from orderflow.llm.line_rules import clean_lines
+from orderflow.llm.main_text import extract_main_text
 from orderflow.llm.mixing import Mix, plan_mix
 from orderflow.llm.personal_data import KINDS
+from orderflow.llm.repeats import remove_repeats
 from orderflow.llm.resampling import learn_log_ratios, resample
 from orderflow.llm.sanitising import sanitise
+from orderflow.llm.simhash import near_duplicate_groups
 from orderflow.sources.shop import table_path
 
 
@@ -50,6 +55,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read(spark, data_dir, "documents")).by_document()
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability, by a model that never saw the held-out tenth."""
+    docs = read(spark, data_dir, "documents")
+    held_out = fold_of(F.col("doc_id"), 10).eqNullSafe(0)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: measures of its words and lines, the lines removed, and whether it is kept."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
@@ -64,6 +85,12 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its fingerprint in hex, and the smallest id in its group of near duplicates."""
+    groups = near_duplicate_groups(read(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how much it resembles those labelled good and not toxic, and if it is drawn.
 
@@ -77,3 +104,33 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     target = docs.join(labels.where(is_good), "doc_id", "left_semi")
     sample = resample(docs, learn_log_ratios(target, docs), round(good_share * docs.count()))
     return sample.withColumn("score", F.col("log_weight") / F.greatest("n_features", F.lit(1)))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in benchmark passages, and of which items."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return find_contamination(docs.select("doc_id", "text"), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the bytes that go because an earlier one has them, and a digest of the rest."""
+    return remove_repeats(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text and the length of that."""
+    texts = extract_main_text(read(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
