@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.arrays import chunks, owners_of, ranges, run_offsets
+from orderflow.llm.components import spanning_forest
 from orderflow.operators.joins import spread
 from orderflow.sources.scratch import materialize
 
@@ -150,16 +151,5 @@ def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[p
             distance = np.bitwise_count((guests ^ hosts).view(np.uint64))
             near = (distance > 0) & (distance <= max_distance)
             if near.any():
-                links = _spanning_forest(np.hstack([links, [guests[near], hosts[near]]]))
+                links = spanning_forest(np.hstack([links, [guests[near], hosts[near]]]))
         yield pa.record_batch({"a": links[0], "b": links[1]})
-
-
-def _spanning_forest(links: np.ndarray) -> np.ndarray:
-    """Links from each node to the smallest that the given links connect it with."""
-    nodes, ends = np.unique(links, return_inverse=True)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-    return np.array([nodes, nodes[root]])[:, nodes != nodes[root]]

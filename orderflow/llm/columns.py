@@ -18,6 +18,13 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_of(text: Column) -> Column:
+    """The matches of `WORD`, found several times faster than by the pattern."""
+    for white_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(white_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def fold_of(doc_id: Column, folds: int) -> Column:
     """The fold, from 0, that a document belongs to when some are held out; null without an id."""
     return F.crc32(doc_id.cast("string")) % folds

@@ -3,12 +3,13 @@
 Everything is a column expression over one row, so nothing is shuffled and no Python runs.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.columns import WORD, let, matches, total, whole_text, with_fields
+from orderflow.llm.columns import WORD, let, matches, total, whole_text, with_fields, words_of
 
 RULES = ("navigation", "boilerplate", "punctuation")
 
@@ -117,7 +118,7 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
             .when(~line.rlike(_SENTENCE_END) | is_noise, "punctuation")
         )
 
-    return let(count(WORD), decide)
+    return let(F.size(words_of(line)), decide)
 
 
 def _measures(text: Column) -> Column:
@@ -133,32 +134,43 @@ def _measures(text: Column) -> Column:
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in measures.items()))
 
-    return let(matches(text, WORD), measure)
+    return let(words_of(text), measure)
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sort the three-word windows, so that equal ones are neighbours, and count what they cover."""
-    windows = F.transform(
+    """How many words lie in a three-word window that occurs twice or more.
+
+    Sorting makes equal windows neighbours. Plain numbers, a hash above a position, sort fast, and
+    only the few windows that share a hash are then sorted by their words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
+
+    def spelled(entry: Column) -> Column:
+        at = entry.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("at"))
+
+    hashed = F.transform(
         F.sequence(F.lit(0), F.size(words) - 3),
-        lambda at: F.struct(
-            F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("words"), at.alias("at")
-        ),
+        lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at,
     )
+    suspects = _with_twins(hashed, lambda entry: F.shiftright(entry, 32))
+    repeats = _with_twins(F.transform(suspects, spelled), lambda entry: entry["words"])
+    covered = F.transform(repeats["at"], lambda at: F.array(at, at + 1, at + 2))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
-    def covered(ordered: Column) -> Column:
-        repeats = F.filter(
-            F.sequence(F.lit(1), F.size(ordered) - 1),
-            lambda rank: ordered[rank]["words"] == ordered[rank - 1]["words"],
-        )
-        positions = F.transform(
-            repeats,
-            lambda rank: F.array(
-                *(ordered[rank - back]["at"] + step for back in range(2) for step in range(3))
-            ),
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key, by which they sort, another one has too."""
+
+    def among(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
         )
-        return F.size(F.array_distinct(F.flatten(positions)))
 
-    return let(F.sort_array(windows), covered)
+    return let(F.sort_array(entries), among)
 
 
 def _count(values: Column, wanted: str) -> Column:

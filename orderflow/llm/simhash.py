@@ -12,7 +12,7 @@ from orderflow.llm.anchors import links_within
 from orderflow.llm.arrays import offsets_of, ranges
 from orderflow.llm.batches import Words, joined_bytes, per_text
 from orderflow.llm.columns import document_key, unused_name, whole_text
-from orderflow.operators.graphs import connected_components
+from orderflow.llm.components import label_components
 from orderflow.operators.joins import lookup
 from orderflow.operators.ranking import first_per_group
 from orderflow.sources.scratch import materialize
@@ -59,7 +59,7 @@ def drop_near_duplicates(
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     bits = fingerprint(whole_text(), shingle_words).alias("fingerprint")
     prints = materialize(docs.select(document_key().alias("key"), bits), "fingerprints")
-    components = connected_components(links_within(prints, max_distance))
+    components = label_components(links_within(prints, max_distance))
     groups = materialize(components.toDF("fingerprint", "group"), "groups")
     group = F.coalesce("group", "fingerprint")
     return lookup(prints, groups, ["fingerprint"], "left").withColumn("group", group)
