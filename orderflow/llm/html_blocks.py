@@ -37,13 +37,24 @@ _UNPARSABLE = re.compile(r"(?<=&#)0{8,}(?=[0-9])|(?<=&#[1-9][0-9]{7})[0-9]+|(?<=
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element: its parent's number, its tag, and its class, id and role attributes."""
+    """A block-level element: its parent's number, its tag, and its class, id and role attributes.
+
+    The other fields sum up what lies in and around it. `prose` is the length of its text outside
+    headings and links; `has_main` says that it is or holds a `main`, or an `article` with a title.
+    """
 
     parent: int
     tag: str
     classes: str = ""
     name: str = ""
     role: str = ""
+    first_block: int = 0
+    n_blocks: int = 0
+    prose: int = 0
+    child_tags: set[str] = field(default_factory=set)
+    has_title: bool = False
+    has_main: bool = False
+    in_article: bool = False
 
 
 @dataclass(slots=True)
@@ -69,9 +80,31 @@ def parse_page(html: str) -> Page:
     reader.feed(_UNPARSABLE.sub("", html) if "&#" in html or "<![" in html else html)
     reader.close()
     reader.end_block()
+    _sum_up(reader.page)
     return reader.page
 
 
+def _sum_up(page: Page) -> None:
+    elements = page.elements
+    for block in page.blocks:
+        element = elements[block.element]
+        element.n_blocks += 1
+        element.prose += 0 if element.tag in HEADINGS else len(block.unlinked)
+    for element in elements[1:]:
+        element.has_title = element.tag == "h1"
+        element.has_main = "main" in (element.tag, element.role)
+        is_article = element.has_main or element.tag == "article"
+        element.in_article = is_article or elements[element.parent].in_article
+    for element in reversed(elements[1:]):
+        parent = elements[element.parent]
+        element.has_main |= element.tag == "article" and element.has_title
+        parent.child_tags.add(element.tag)
+        parent.n_blocks += element.n_blocks
+        parent.prose += element.prose
+        parent.has_title |= element.has_title
+        parent.has_main |= element.has_main
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -98,7 +131,7 @@ class _Reader(HTMLParser):
         if tag in _BLOCK and not hidden:
             self.end_block()
             marks = (values.get(name, "") for name in ("class", "id", "role"))
-            self.page.elements.append(Element(element, tag, *marks))
+            self.page.elements.append(Element(element, tag, *marks, len(self.page.blocks)))
             element = len(self.page.elements) - 1
         self._open.append((tag, element, linked or tag == "a" and "href" in values, hidden))
         self._n_open[tag] += 1

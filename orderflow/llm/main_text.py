@@ -17,28 +17,20 @@ nothing. Each page is judged on its own, so nothing is shuffled.
 import re
 from dataclasses import dataclass
 from math import sqrt
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderflow.llm.batches import per_text
 from orderflow.llm.columns import whole_text, with_fields
+from orderflow.llm.furniture import find_furniture
 from orderflow.llm.html_blocks import HEADINGS, Block, Element, Page, parse_page
 
-# Tags, roles, and words in a class or id that mark the furniture around an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disclaimer discussion foot footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share side sidebar signup social sponsor sponsored subscribe "
-    "teaser toolbar topbar widget".split()
-)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _SENTENCE_MARKS = ".,;:!?。，、；！？،؟।"
+_RUNNING_TEXT = frozenset("blockquote dl ol p pre ul".split())
+_SERIAL_NUMBER = re.compile(r"[-_][0-9]+")
+_BYLINE_LENGTH = 60
 
 
 @dataclass(frozen=True)
@@ -46,14 +38,16 @@ class PathSettings:
     """How paths are judged.
 
     Figures shrink by `decay` for each level that they rise. A path is content from `threshold`
-    times the best score, and one of its blocks unless over `max_link_share` of it is in links. If
-    the page has an `article` or `main` element with text, paths outside weigh `outside_weight`.
+    times the best score, and each of its blocks unless over `max_link_share` of it is in links.
+    Figures count `outside_article` times outside the page's `article` or `main` elements, if it
+    has any, and otherwise `away_from_title` times outside the text under its title.
     """
 
     decay: float = 0.3
     threshold: float = 0.45
     max_link_share: float = 0.7
-    outside_weight: float = 0.1
+    outside_article: float = 0.01
+    away_from_title: float = 0.5
 
 
 def extract_main_text(pages: DataFrame, settings: PathSettings = PathSettings()) -> DataFrame:
@@ -72,125 +66,126 @@ def extract_main_text(pages: DataFrame, settings: PathSettings = PathSettings())
 def main_text(html: str, settings: PathSettings = PathSettings()) -> str:
     """The main text of one page."""
     page = parse_page(html)
-    is_furniture = _furniture(page)
+    is_furniture = find_furniture(page)
     paths, path_of = _paths(page)
 
-    def is_heading(block: Block) -> bool:
-        return page.elements[block.element].tag in HEADINGS
+    def tag(block: Block) -> str:
+        return page.elements[block.element].tag
 
     def is_prose(block: Block) -> bool:
         few_links = len(block.unlinked) >= (1 - settings.max_link_share) * len(block.text)
-        return few_links or page.elements[block.element].tag == "h1"
+        return few_links or tag(block) == "h1"
 
     blocks = [block for block in page.blocks if not is_furniture[block.element] and is_prose(block)]
+    weights = _weights(page, blocks, settings)
     for block in blocks:
-        paths[path_of[block.element]].add(block.unlinked)
-    scores = _scores(paths, settings)
+        path, text = paths[path_of[block.element]], block.unlinked
+        own = _Figures(1, len(text), sum(map(text.count, _SENTENCE_MARKS)))
+        path.figures = path.figures.plus(own, weights[block.element] * path.share)
+    scores = _smoothed_scores(paths, settings.decay)
     bar = settings.threshold * max(scores)
 
     content, follows = [], False
     for block in reversed(blocks):
         # A heading belongs to the content that it leads into, wherever it stands in the tree.
-        leads_in = follows and is_heading(block) and bool(block.unlinked)
-        passes = scores[path_of[block.element]] >= bar > 0
-        if passes or leads_in:
+        leads_in = follows and tag(block) in HEADINGS and bool(block.unlinked)
+        is_content = leads_in or scores[path_of[block.element]] >= bar > 0
+        if is_content:
             content.append(block.text)
-        follows = (passes or leads_in) and page.elements[block.element].tag != "h1"
+        follows = is_content and tag(block) != "h1"
     return "\n\n".join(reversed(content))
 
 
+class _Figures(NamedTuple):
+    n_blocks: float = 0
+    length: float = 0
+    marks: float = 0
+
+    def plus(self, other: "_Figures", weight: float = 1) -> "_Figures":
+        return _Figures(
+            self.n_blocks + weight * other.n_blocks,
+            self.length + weight * other.length,
+            self.marks + weight * other.marks,
+        )
+
+    def fused(self) -> float:
+        """The geometric mean of both totals, times a root of its ratio to the number of blocks."""
+        if not self.n_blocks:
+            return 0.0
+        amount = sqrt(self.length * (self.marks + self.length / 200))
+        return amount * (amount / self.n_blocks) ** 0.25
+
+
 @dataclass(slots=True)
 class _Path:
     parent: int
     tag: str
-    in_article: bool
-    n_blocks: int = 0
-    length: int = 0
-    marks: int = 0
+    n_elements: int = 0
+    n_posts: int = 0
+    share: float = 1.0
+    figures: _Figures = _Figures()
 
-    def add(self, text: str) -> None:
-        self.n_blocks += 1
-        self.length += len(text)
-        self.marks += sum(map(text.count, _SENTENCE_MARKS))
+    def is_thread(self) -> bool:
+        """Whether its elements are separate posts, such as comments, rather than parts of one."""
+        return self.n_posts == self.n_elements > 1
 
 
 def _paths(page: Page) -> tuple[list[_Path], list[int]]:
-    """The distinct paths, parents first, and that of each element. Classes tell containers apart."""
-    paths, path_of, known = [_Path(0, "", False)], [0], {}
+    """The distinct paths, parents first, and that of each element.
+
+    A step of a path is a tag with its name and the tags directly inside, which tells the columns
+    of a layout apart. The figures of a thread count per post.
+    """
+    paths, path_of, known = [_Path(0, "")], [0], {}
     for element in page.elements[1:]:
-        parent = path_of[element.parent]
-        step = parent, element.tag, *_NAME_PART.findall(element.classes or element.name)[:2]
+        parent, name = path_of[element.parent], element.classes or element.name
+        step = parent, element.tag, _SERIAL_NUMBER.sub("", name), frozenset(element.child_tags)
         if step not in known:
             known[step] = len(paths)
-            paths.append(_Path(parent, element.tag, paths[parent].in_article or _is_main(element)))
+            paths.append(_Path(parent, element.tag))
         path_of.append(known[step])
+        paths[known[step]].n_elements += 1
+        paths[known[step]].n_posts += _is_post(element, page.blocks)
+    for path in paths[1:]:
+        path.share = paths[path.parent].share / (path.n_elements if path.is_thread() else 1)
     return paths, path_of
 
 
-def _scores(paths: list[_Path], settings: PathSettings) -> list[float]:
-    has_article = any(path.in_article and path.length for path in paths)
-    own = []
-    for path in paths:
-        weight = settings.outside_weight if has_article and not path.in_article else 1
-        own.append((weight * path.n_blocks, weight * path.length, weight * path.marks))
+def _is_post(element: Element, blocks: list[Block]) -> bool:
+    """Whether the element is an article, or a division that opens with something like a byline."""
+    if element.tag not in ("div", "section") or element.n_blocks < 2:
+        return element.tag == "article"
+    opening = blocks[element.first_block].text
+    is_label = len(opening) <= _BYLINE_LENGTH and opening[-1] not in ".!?"
+    return is_label and element.child_tags.isdisjoint(("h1", "h2", "h3"))
 
-    below = [(0.0, 0.0, 0.0)] * len(paths)
-    for number in range(len(paths) - 1, 0, -1):
-        parent = paths[number].parent
-        decay = 1 if paths[parent].tag == "article" else settings.decay
-        parts = zip(below[parent], own[number], below[number])
-        below[parent] = tuple(so_far + near + decay * far for so_far, near, far in parts)
 
-    # The root is around everything, so it passes its figures on to running text only.
-    around, at_root = [0.0], _fuse(*below[0])
-    for number, path in enumerate(paths[1:], 1):
-        flows = path.parent == 0 and path.tag in ("p", "ul", "ol", "blockquote", "pre")
-        around.append(max(at_root if flows else around[path.parent], _fuse(*below[number])))
-    return [max(_fuse(*figures), inherited) for figures, inherited in zip(own, around)]
-
-
-def _fuse(n_blocks: float, length: float, marks: float) -> float:
-    """The geometric mean of both totals, times a root of that of their ratios to the blocks."""
-    if not length:
-        return 0.0
-    amount = sqrt(length * (marks + length / 200))
-    return amount * (amount / n_blocks) ** 0.25
-
-
-def _furniture(page: Page) -> list[bool]:
-    """For each element, whether it lies in a part that the markup sets apart from the content."""
+def _weights(page: Page, blocks: list[Block], settings: PathSettings) -> list[float]:
+    """How much each element's text counts, by where the page says that its article is."""
     elements = page.elements
-    length, has_title = [0] * len(elements), [element.tag == "h1" for element in elements]
-    has_main = [element.tag == "main" or element.role == "main" for element in elements]
-    for block in page.blocks:
-        if elements[block.element].tag not in HEADINGS:
-            length[block.element] += len(block.unlinked)
-    for number in range(len(elements) - 1, 0, -1):
-        parent = elements[number].parent
-        has_main[number] |= elements[number].tag == "article" and has_title[number]
-        length[parent] += length[number]
-        has_title[parent] |= has_title[number]
-        has_main[parent] |= has_main[number]
-
-    cues, in_article = [frozenset()], [False]
-    for number, element in enumerate(elements[1:], 1):
-        # A form or a "has-sidebar" around the article is layout, not furniture.
-        wraps = has_main[number] or has_title[number] and 2 * length[number] > length[0]
-        inherited = cues[element.parent]
-        if inherited == {"header"} and in_article[element.parent] and element.tag in HEADINGS:
-            inherited = frozenset()
-        cues.append(inherited if wraps else inherited | _cues(element))
-        in_article.append(in_article[element.parent] or _is_main(element))
-    return [bool(found) for found in cues]
-
-
-def _cues(element: Element) -> frozenset[str]:
-    found = _FURNITURE_TAGS & {element.tag}
-    if element.classes or element.name or element.role:
-        words = map(str.lower, _NAME_PART.findall(f"{element.classes} {element.name}"))
-        found |= _FURNITURE_WORDS.intersection(words) | _FURNITURE_ROLES & {element.role}
-    return found - {"header"} if element.tag in HEADINGS else found
-
-
-def _is_main(element: Element) -> bool:
-    return element.tag in ("article", "main") or element.role == "main"
+    if any(elements[block.element].in_article for block in blocks):
+        return [1 if element.in_article else settings.outside_article for element in elements]
+    titled = [False]
+    for element in elements[1:]:
+        titled.append(titled[element.parent] or "h1" in element.child_tags)
+    return [1 if is_titled else settings.away_from_title for is_titled in titled]
+
+
+def _smoothed_scores(paths: list[_Path], decay: float) -> list[float]:
+    # An element has the figures of the paths that end in it, and a part of its richest branch's.
+    near, far = [_Figures()] * len(paths), [(0.0, _Figures())] * len(paths)
+    richness = [0.0] * len(paths)
+    for number in reversed(range(len(paths))):
+        path = paths[number]
+        inside = near[number].plus(far[number][1], 1 if path.tag == "article" else decay)
+        richness[number] = inside.fused()
+        near[path.parent] = near[path.parent].plus(path.figures)
+        far[path.parent] = max(far[path.parent], (richness[number], inside))
+
+    # The root is around everything, so it passes its figures on to running text only.
+    around = [0.0]
+    for path, own in zip(paths[1:], richness[1:]):
+        flows = path.parent == 0 and path.tag in _RUNNING_TEXT
+        inherited = richness[0] if flows else 0.0 if path.is_thread() else around[path.parent]
+        around.append(max(own, inherited))
+    return [max(path.figures.fused(), inherited) for path, inherited in zip(paths, around)]
