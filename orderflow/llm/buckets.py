@@ -1,27 +1,34 @@
-"""Shuffling many small records as a few rows of lists, which Spark moves at a fraction of the cost."""
+"""Shuffling many small records as few rows of lists, which costs Spark far less time and disk."""
 
 from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 
 from orderflow.llm.arrays import run_offsets
-from orderflow.llm.batches import lists
+from orderflow.llm.batches import binary_array, joined_bytes, lists
 
 
 def dealt_schema(fields: Mapping[str, str]) -> str:
     """The schema of what `deal` makes of records with these fields and types."""
-    return ", ".join(["bucket bigint", *(f"{name} array<{kind}>" for name, kind in fields.items())])
+    packed = {"binary": "struct<sizes: array<smallint>, data: binary>"}
+    columns = (f"{name} {packed.get(kind, f'array<{kind}>')}" for name, kind in fields.items())
+    return ", ".join(["bucket bigint", *columns])
 
 
 def deal(records: pa.RecordBatch, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row for each bucket that the hashes name, with a list of its records' values per field."""
+    """One row for each bucket that the hashes name, with its records' values packed per field.
+
+    Binary values, of up to 32,767 bytes, are compressed together. Spark's own codec is built for
+    speed and gains almost nothing on short pieces of text.
+    """
     buckets = (hashes % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = buckets.argsort(kind="stable")
     runs = run_offsets(buckets[order])
-    columns = {name: lists(runs, records[name].take(order)) for name in records.schema.names}
+    columns = {name: _pack(records[name].take(order), runs) for name in records.schema.names}
     return pa.record_batch({"bucket": buckets[order[runs[:-1]]].astype(np.int64), **columns})
 
 
@@ -30,9 +37,27 @@ def per_bucket(
 ) -> DataFrame:
     """Apply `work` to all records of each bucket. The caller sees to it that buckets are small."""
 
-    def unpack(rows):
-        names = [name for name in rows.schema.names if name != "bucket"]
-        records = {name: pc.list_flatten(rows[name]).combine_chunks() for name in names}
-        return pa.Table.from_batches([work(pa.record_batch(records))])
+    def apply(rows):
+        fields = [name for name in rows.schema.names if name != "bucket"]
+        records = pa.record_batch({name: _unpack(rows[name].combine_chunks()) for name in fields})
+        return pa.Table.from_batches([work(records)])
+
+    return dealt.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(apply, schema)
+
+
+def _pack(values: pa.Array, runs: np.ndarray) -> pa.Array:
+    if not pa.types.is_binary(values.type):
+        return lists(runs, values)
+    data, offsets = joined_bytes(values)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    packed = pa.array([compress(data[a:b]) for a, b in pairwise(offsets[runs])], pa.binary())
+    sizes = lists(runs, pa.array(np.diff(offsets), pa.int16()))
+    return pa.StructArray.from_arrays([sizes, packed], ["sizes", "data"])
+
 
-    return dealt.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
+def _unpack(column: pa.Array) -> pa.Array:
+    if not pa.types.is_struct(column.type):
+        return column.flatten()
+    sizes, packed = column.flatten()
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()))
+    return binary_array(data, sizes.flatten().to_numpy())

@@ -15,7 +15,7 @@ windows are dealt one by one, by a hash of all their bytes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +38,15 @@ _REMOVED = "doc_id bigint, spans array<struct<digest: int, start: int, end: int>
 
 # At most so many keys count as hot, 16 MB of them. A larger corpus raises the bar instead.
 _MAX_HOT_KEYS = 1 << 22
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 50, bucket_bytes: int = 1 << 23, hot_documents: int = 5000
+    docs: DataFrame,
+    length: int = 50,
+    bucket_bytes: int = 1 << 24,
+    hot_documents: int = 2000,
+    passes: int = 2,
 ) -> DataFrame:
     """Remove each byte inside `length` bytes that also occur in a document with a smaller id.
 
@@ -52,7 +56,8 @@ def remove_repeats(
 
     A null text is empty. Rows with the same id are not earlier than each other, and a row without
     an id is compared with none. The other parameters change no result: a task's bucket stands for
-    `bucket_bytes` of the corpus, and a key in more than `hot_documents` is hot.
+    `bucket_bytes` of the corpus, and a key in more than `hot_documents` is hot. The shards are
+    worked off in `passes`, which divide the disk space that their segments need.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     corpus_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -60,24 +65,31 @@ def remove_repeats(
     sizes = {"length": length, "n_buckets": n_buckets}
 
     keys = texts.where(F.col("doc_id").isNotNull()).mapInArrow(
-        partial(_deal_keys, block_bytes=bucket_bytes, **sizes), dealt_schema(_KEYS)
+        partial(_deal_keys, block_bytes=bucket_bytes // 2, **sizes), dealt_schema(_KEYS)
     )
     find_shared = partial(_shared_keys, hot=max(hot_documents, corpus_bytes // _MAX_HOT_KEYS))
-    with overridden(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        shared = per_bucket(keys, n_buckets, find_shared, "doc_id bigint, key int")
-        shared = materialize(shared, "shared-keys")
+    shared = _stored(per_bucket(keys, n_buckets, find_shared, "doc_id bigint, key int"))
     hot_keys = shared.where(F.col("doc_id").isNull()).toArrow()["key"].to_numpy()
     hot_keys = docs.sparkSession.sparkContext.broadcast(np.sort(hot_keys))
 
-    by_document = shared.dropna().groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-    dealt = (
-        texts.join(by_document, "doc_id", "left")
-        .withColumn("digest", F.hash("text"))
-        .mapInArrow(partial(_deal_segments, hot=hot_keys, **sizes), dealt_schema(segments.SEGMENT))
-    )
-    spans = per_bucket(dealt, n_buckets, partial(_find, **sizes), dealt_schema(segments.SPAN))
-    removed = per_bucket(spans, n_buckets, _by_document, _REMOVED)
-    return _cut(texts.join(removed, "doc_id", "left"))
+    def spans_of(part: int) -> DataFrame:
+        own = shared.where(F.pmod("key", F.lit(passes)) == part)
+        by_document = own.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("key"))
+        candidates = texts.join(by_document.toDF("doc_id", "keys"), "doc_id")
+        dealt = candidates.withColumn("digest", F.hash("text")).mapInArrow(
+            partial(_deal_segments, hot=hot_keys, **sizes), dealt_schema(segments.SEGMENT)
+        )
+        find = partial(_find, **sizes)
+        return _stored(per_bucket(dealt, n_buckets, find, dealt_schema(segments.SPAN)))
+
+    spans = reduce(DataFrame.union, map(spans_of, range(passes)))
+    return _cut(texts.join(per_bucket(spans, n_buckets, _by_document, _REMOVED), "doc_id", "left"))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store the rows, and free the disk space of the shuffles that led to them at once."""
+    with overridden(rows.sparkSession, {_FREE_SHUFFLE_FILES: "true"}):
+        return materialize(rows, "repeats")
 
 
 def _deal_keys(
