@@ -1,5 +1,6 @@
 """Daily revenue forecasts per category."""
 
+import json
 from datetime import date, timedelta
 
 import numpy as np
@@ -10,79 +11,96 @@ from orderflow.functions.money import money_sum
 from orderflow.functions.times import midnight, utc_date
 from orderflow.sources.scratch import materialize
 
+# A day that is off by more than this share of its expected total pulls no harder for it.
+_USUAL_DEVIATION = 0.05
+
+# How strongly weekdays are drawn towards being alike, and the trend towards being flat.
+_RHYTHM_PRIOR = 0.1
+_TREND_PRIOR = 300.0
+
+_ITERATIONS = 60
+
 
 def forecast_revenue(
-    orders: DataFrame, catalog: DataFrame, start: date, days: int = 14, history_weeks: int = 16
+    orders: DataFrame, catalog: DataFrame, start: date, days: int = 14, half_life_days: int = 84
 ) -> DataFrame:
     """Forecast each category's revenue for `days` from `start`, beside the actual revenue.
 
     The shop as a whole gives the weekly rhythm and the trend, as a single category is too noisy for
-    them, and each category has its usual share of that. All of it rests on medians and quartiles of
-    the weeks before `start`, which peak days and mistyped prices do not move.
+    them, and each category has its usual share of that. Every earlier day is learned from, with a
+    weight that halves each `half_life_days`, so clocks stuck in 1970 do no harm. Peak days and
+    mistyped prices have a bounded pull.
     """
-    history = 7 * history_weeks
-    first_day = start - timedelta(days=history)
-    revenue = materialize(_daily_revenue(orders, catalog, first_day, history + days), "daily")
-    past = revenue.where(F.col("day") < history)
-    totals = dict(past.groupBy("day").agg(money_sum("revenue")).collect())
-    curve = _expected_totals(np.array([totals.get(day, 0.0) for day in range(history)]), days)
-
-    expected = F.lit(curve.tolist())[F.col("day")]
-    quartiles = F.percentile(F.try_divide("revenue", expected), [0.25, 0.5, 0.75])
+    categories = catalog.select("product_name", "category").dropna()
+    sales = materialize(_daily_sales(orders, categories, start, days), "daily")
+    totals = dict(sales.where("day < 0").groupBy("day").agg(money_sum("revenue")).collect())
+    calendar = F.from_json(
+        F.lit(json.dumps(_calendar(totals, days, half_life_days))),
+        "array<struct<day: int, expected: double, weight: bigint>>",
+    )
+    revenue = (
+        categories.select("category")
+        .distinct()
+        .select("category", F.inline(calendar))
+        .join(sales, ["category", "day"], "left")
+        .fillna(0.0, "revenue")
+    )
+    quartiles = F.percentile(F.try_divide("revenue", "expected"), [0.25, 0.5, 0.75], F.col("weight"))
     usual_share = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
-    shares = past.groupBy("category").agg(usual_share.alias("share"))
+    shares = revenue.where("day < 0").groupBy("category").agg(usual_share.alias("share"))
     return (
-        revenue.where(F.col("day") >= history)
-        .join(shares, "category")
+        revenue.where("day >= 0")
+        .join(shares, "category", "left")
         .select(
             "category",
-            F.date_add(F.lit(first_day), "day").alias("forecast_date"),
+            F.date_add(F.lit(start), "day").alias("forecast_date"),
             F.col("revenue").alias("actual_revenue"),
-            F.greatest(F.col("share") * expected, F.lit(0.0)).alias("forecast_revenue"),
+            F.greatest(F.col("share") * F.col("expected"), F.lit(0.0)).alias("forecast_revenue"),
         )
     )
 
 
-def _daily_revenue(orders: DataFrame, catalog: DataFrame, first_day: date, days: int) -> DataFrame:
-    """The `revenue` of every category on every `day`, counted from 0; zero without orders."""
-    categories = catalog.select("product_name", "category").dropna()
-    created_at = F.col("created_at")
-    start, end = midnight(first_day), midnight(first_day + timedelta(days))
-    sales = (
-        orders.where((created_at >= start) & (created_at < end))
-        .groupBy("product_name", F.datediff(utc_date(created_at), F.lit(first_day)).alias("day"))
+def _daily_sales(orders: DataFrame, categories: DataFrame, start: date, days: int) -> DataFrame:
+    """The `revenue` of each category and `day` with orders. `start` is day 0."""
+    return (
+        orders.where(F.col("created_at") < midnight(start + timedelta(days)))
+        .groupBy("product_name", F.datediff(utc_date("created_at"), F.lit(start)).alias("day"))
         .agg(money_sum("price").alias("revenue"))
         .join(categories, "product_name")
-        .drop("product_name")
-    )
-    every_day = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
-    zeros = categories.select("category").distinct().withColumn("day", every_day)
-    return (
-        sales.unionByName(zeros.withColumn("revenue", F.lit(0.0)))
         .groupBy("category", "day")
         .agg(money_sum("revenue").alias("revenue"))
     )
 
 
-def _expected_totals(totals: np.ndarray, days_ahead: int) -> np.ndarray:
-    """A weekly rhythm times a straight trend, through the daily totals and `days_ahead` beyond.
+def _calendar(totals: dict[int, float | None], days_ahead: int, half_life_days: int) -> list[dict]:
+    """The shop's `expected` total and a whole `weight` for each past and coming `day`.
 
-    Days before the first sale are left out of the fit and expect nothing.
+    A day without sales counts as zero if the shop was open, that is, sold in the week before.
     """
-    all_days = np.arange(len(totals) + days_ahead)
-    open_days = np.flatnonzero(np.cumsum(totals > 0))
-    if len(open_days) == 0:
-        return np.zeros(len(all_days))
-    is_open = all_days >= open_days[0]
-    if len(open_days) < 14:
-        return is_open * max(totals[open_days].mean(), 0.0)
-    rhythm = np.array([np.median(totals[open_days[open_days % 7 == day]]) for day in range(7)])
-    usable = open_days[rhythm[open_days % 7] > 0]
-    if len(usable) == 0:
-        return np.zeros(len(all_days))
-    levels = totals[usable] / rhythm[usable % 7]
-    # The Theil-Sen line: the median of the slopes between any two days.
-    earlier, later = np.triu_indices(len(usable), k=1)
-    slope = np.median((levels[later] - levels[earlier]) / (usable[later] - usable[earlier]))
-    trend = np.median(levels - slope * usable) + slope * all_days
-    return is_open * trend.clip(min=0) * rhythm[all_days % 7].clip(min=0)
+    past = np.array(sorted({day + n for day in totals for n in range(7) if day + n < 0}), int)
+    days = np.concatenate([past, np.arange(days_ahead)])
+    weights = 0.5 ** ((max(past, default=0) - days).clip(min=0) / half_life_days)
+    expected = np.zeros(len(days))
+    if len(past):
+        sold = np.array([totals.get(day) or 0.0 for day in past.tolist()])
+        expected = _rhythm_times_trend(days, sold.clip(min=0), weights[: len(past)])
+    return [
+        {"day": int(day), "expected": total, "weight": int(1000 * weight) + 1}
+        for day, total, weight in zip(days, expected, weights)
+    ]
+
+
+def _rhythm_times_trend(days: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A weekly rhythm times a straight line, fitted to the totals of the first days by Huber's loss."""
+    past, weekday = days[: len(totals)], days[: len(totals)] % 7
+    rhythm, trend = np.ones(7), np.full(len(days), np.average(totals, weights=weights))
+    for _ in range(_ITERATIONS):
+        level = trend[: len(totals)].clip(min=0.01)
+        deviation = np.abs(totals / (level * rhythm[weekday]) - 1)
+        trust = weights / np.maximum(deviation / _USUAL_DEVIATION, 1)
+        rhythm = np.bincount(weekday, trust * totals / level, 7) + _RHYTHM_PRIOR
+        rhythm /= np.bincount(weekday, trust, 7) + _RHYTHM_PRIOR
+        levels, centre = totals / rhythm[weekday], np.average(past, weights=trust)
+        slope = trust * (past - centre) @ levels / (trust @ (past - centre) ** 2 + _TREND_PRIOR)
+        trend = np.average(levels, weights=trust) + slope * (days - centre)
+    return trend.clip(min=0) * rhythm[days % 7]

@@ -12,21 +12,17 @@ from orderflow.sources.scratch import materialize
 # Just enough of a penalty to keep the weights finite when a few examples separate perfectly.
 _PENALTY = 1e-3
 
-# Examples whose features agree to one step of this size are learned from as one, with a weight.
-_STEP = 0.25
-
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Learn how likely the boolean `outcome` is, and return that chance as an expression.
 
-    Features are flags or logarithms, and never null. The examples are read once and counted on a
-    grid, so the iterations cost the same however many there are. Without examples of both outcomes
-    the chance is a constant, by Laplace's rule of succession.
+    Features are never null. The examples are read once, and those with equal features are learned
+    from as one, with a weight. Without examples of both outcomes the chance is a constant, by
+    Laplace's rule of succession.
     """
     names = [f"feature_{index}" for index in range(len(features))]
-    on_grid = (F.rint(feature / _STEP) * _STEP for feature in features)
     cells = materialize(
-        examples.select(*on_grid, outcome)
+        examples.select(*(feature.cast("double") for feature in features), outcome)
         .toDF(*names, "outcome")
         .groupBy(*names)
         .agg(F.count("*").alias("trials"), F.count_if("outcome").alias("successes")),

@@ -10,9 +10,6 @@ from orderflow.models.logistic import fit_probability
 from orderflow.operators.customers import attributable
 from orderflow.sources.scratch import materialize
 
-# Older orders count as this many days old, so that a clock stuck in 1970 does no harm.
-_OLDEST_DAYS = 365
-
 
 def score_repeat_purchases(orders: DataFrame, cutoff: date, horizon_days: int = 30) -> DataFrame:
     """For each customer known before `cutoff`, the chance of an order in the days from then on.
@@ -47,7 +44,7 @@ def score_repeat_purchases(orders: DataFrame, cutoff: date, horizon_days: int =
 def _standing(start: int, horizon_days: int) -> Column:
     """Aggregate over a customer's active days: their record before day `start`, and the outcome."""
     days_ago = start - F.col("day")
-    past = F.when(days_ago > 0, F.least(days_ago, F.lit(_OLDEST_DAYS)))
+    past = F.when(days_ago > 0, days_ago)
     return F.struct(
         F.count(past).alias("visits"),
         F.count_if(days_ago.between(1, horizon_days)).alias("recent_visits"),
