@@ -65,6 +65,8 @@ def frequent_sets(
     occurrences = _single_occurrences(baskets, levels[0])
     while len(levels) + 1 < max_size:
         occurrences = _extend(occurrences, levels[-1])
+        if len(levels) + 2 < max_size:
+            occurrences = materialize(occurrences, "occurrences")
         counts = (
             occurrences.select("prefix", F.explode("rest").alias("last"), "copies")
             .groupBy("prefix", "last")
@@ -102,26 +104,40 @@ def _single_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
         .groupBy("rest")
         .agg(F.count("*").alias("copies"))
     )
-    return (
-        spread(materialize(contents, "baskets"), "rest")
-        .withColumn("first", F.explode("rest"))
-        .select(F.array("first").alias("prefix"), "rest", "copies")
-    )
+    no_prefix = F.array().cast("array<bigint>")
+    return _branch(spread(materialize(contents, "baskets"), "rest").withColumn("prefix", no_prefix))
 
 
 def _extend(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """Lengthen each occurrence by every product of its `rest` that makes it a frequent set."""
     endings = frequent.groupBy("prefix").agg(F.collect_list("last").alias("endings"))
-    narrowed = F.array_intersect("rest", "endings")
-    longer = (
-        occurrences.join(endings, "prefix")
-        .select("prefix", narrowed.alias("rest"), "copies")
-        .withColumn("next", F.explode("rest"))
-        .select(F.array_append("prefix", F.col("next")).alias("prefix"), "rest", "copies")
+    endings = materialize(endings, "endings")
+
+    def narrowed(rows: DataFrame, key: str, needed: int) -> DataFrame:
+        # Exploding an array of one keeps the filter from intersecting a second time.
+        rest = F.explode(F.array(F.array_intersect("rest", "endings"))).alias("rest")
+        return (
+            lookup(rows, endings.toDF(key, "endings"), [key])
+            .select("prefix", rest, "copies")
+            .where(F.size("rest") >= needed)
+        )
+
+    # Occurrences are dealt anew before they branch, so that no wide basket stays in one task.
+    distinct = (
+        spread(narrowed(occurrences, "prefix", needed=2), "prefix", "rest")
+        .groupBy("prefix", "rest")
+        .agg(F.sum("copies").alias("copies"))
     )
     # A further product must also be frequent together with all but the first of the prefix.
-    return (
-        longer.withColumn("suffix", F.slice("prefix", 2, F.size("prefix")))
-        .join(endings.withColumnRenamed("prefix", "suffix"), "suffix")
-        .select("prefix", narrowed.alias("rest"), "copies")
+    longer = _branch(distinct).withColumn("suffix", F.slice("prefix", 2, F.size("prefix")))
+    return narrowed(longer, "suffix", needed=1)
+
+
+def _branch(occurrences: DataFrame) -> DataFrame:
+    """Move each product of the sorted `rest` but the last to the prefix, leaving those after it."""
+    extenders = F.posexplode(F.slice("rest", 1, F.size("rest") - 1)).alias("place", "next")
+    return occurrences.select("*", extenders).select(
+        F.array_append("prefix", F.col("next")).alias("prefix"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "copies",
     )

@@ -102,33 +102,36 @@ class Baskets:
 def _whole_baskets(members: DataFrame) -> DataFrame:
     """Each narrow basket as one tile: its products against themselves."""
     baskets = members.groupBy(*BASKET).agg(F.collect_list("product").alias("left"))
-    return baskets.where(F.size("left") > 1).select("left", F.col("left").alias("right"))
+    sides = ["left", F.col("left").alias("right"), F.lit(True).alias("diagonal")]
+    return baskets.where(F.size("left") > 1).select(*sides)
 
 
 def _tiles(members: DataFrame, edge: int) -> DataFrame:
-    """Each basket cut into chunks of about `edge` products, with a tile for any two of them."""
+    """Each basket cut into chunks of about `edge` products, with one tile for any two of them."""
     chunk_counts = members.groupBy(*BASKET).agg(F.ceil(F.count("*") / edge).alias("chunks"))
     chunks = (
         lookup(members, chunk_counts, BASKET)
         .groupBy(*BASKET, "chunks", F.pmod(F.xxhash64("product"), "chunks").alias("chunk"))
         .agg(F.collect_list("product").alias("products"))
     )
-    copies = chunks.select(
-        *BASKET, "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)), "products"
-    )
+
+    def copies(first: Column, last: Column) -> DataFrame:
+        return chunks.select(*BASKET, "chunk", F.explode(F.sequence(first, last)), "products")
+
     tile = [*BASKET, "row", "column"]
-    left = copies.toDF(*BASKET, "row", "column", "left")
-    right = copies.toDF(*BASKET, "column", "row", "right")
-    return spread(left, *tile).join(spread(right, *tile), tile).select("left", "right")
+    left = copies(F.col("chunk"), F.col("chunks") - 1).toDF(*BASKET, "row", "column", "left")
+    right = copies(F.lit(0), F.col("chunk")).toDF(*BASKET, "column", "row", "right")
+    diagonal = (F.col("row") == F.col("column")).alias("diagonal")
+    return spread(left, *tile).join(spread(right, *tile), tile).select("left", "right", diagonal)
 
 
 def _count_pairs(tiles: DataFrame) -> DataFrame:
     """Count the pairs of each tile's two sides. Tasks add them up before anything is shuffled."""
     return (
-        tiles.select(F.explode("left").alias("a"), "right")
-        .select("a", F.explode("right").alias("b"))
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
+        tiles.select(F.explode("left").alias("a"), "right", "diagonal")
+        .select("a", F.explode("right").alias("b"), "diagonal")
+        .where(~F.col("diagonal") | (F.col("a") < F.col("b")))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("pair_baskets"))
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.functions import ColumnOrName
 from orderflow.settings import shuffle_partitions
 
 
@@ -20,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Share few rows that will each cause much work among all tasks.
 
     Adaptive execution sizes tasks by their input bytes, and would give such rows to a single one.
