@@ -13,8 +13,9 @@ _DECIMAL_NUMBER = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*"
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """A decimal number as a double. A bare cast would also take `NaN`, `inf` and `3d`."""
-    return F.when(matches(text, _DECIMAL_NUMBER), as_column(text).try_cast("double"))
+    """A finite decimal number as a double. A bare cast would also take `NaN`, `inf` and `3d`."""
+    number = as_column(text).try_cast("double")
+    return F.when(matches(text, _DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def convert(text: ColumnOrName, data_type: str) -> Column:

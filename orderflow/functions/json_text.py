@@ -53,7 +53,7 @@ def parse_as_array(text: ColumnOrName, fields: Mapping[str, str], labels: Sequen
     quoted = F.from_json(F.regexp_replace(text, bare_number, '$1"$2"'), schema, READ_OPTIONS)
 
     def as_written(record: Column) -> Column:
-        respelled = reduce(or_, (_is_fraction(record[name]) for name in labels))
+        respelled = reduce(or_, (_may_be_respelled(record[name]) for name in labels))
         return F.when(respelled, quoted).otherwise(record)
 
     return F.transform(parsed, as_written)
@@ -64,5 +64,5 @@ def is_object(text: ColumnOrName) -> Column:
     return as_column(text).rlike(r"\A\s*\{") & F.try_parse_json(text).isNotNull()
 
 
-def _is_fraction(text: Column) -> Column:
-    return text.contains(".") & matches(text, _NUMBER)
+def _may_be_respelled(text: Column) -> Column:
+    return (text == "0") | (text.contains(".") & matches(text, _NUMBER))

@@ -1,8 +1,7 @@
 """Money arithmetic that gives the same result however the rows are partitioned.
 
-A plain sum of doubles depends on the order of its terms. Whole cents held in a double add up
-exactly to 90 trillion, at the speed of a primitive sum. Beyond that they lose their last digits
-instead of overflowing, so one absurd price cannot fail a job.
+A plain sum of doubles depends on the order of its terms, so amounts are added as whole cents in
+a decimal of 38 digits.
 """
 
 from pyspark.sql import Column
@@ -10,14 +9,24 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName, as_column
 
-EXACT_UP_TO = 2**53 / 100
-
 
 def cents(amount: ColumnOrName) -> Column:
-    """The amount in whole cents."""
-    return F.rint(as_column(amount) * 100)
+    """The amount in whole cents, as a decimal; null if that takes more than 28 digits."""
+    rounded = F.rint(as_column(amount) * 100)
+    # By way of a long, the conversion does not go through text.
+    return F.coalesce(rounded.try_cast("bigint"), rounded.try_cast("decimal(28, 0)"))
+
+
+def from_cents(whole_cents: Column) -> Column:
+    """Cents as an amount, a double."""
+    return whole_cents.cast("double") / 100
 
 
 def money_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum to the cent. Nulls are skipped; a sum of nothing is null."""
-    return F.sum(cents(amount)) / 100
+    """Aggregate: the sum to the cent. Nulls are skipped; a sum of nothing is null.
+
+    An absurd amount that `cents` cannot hold is added as a double, so that it fails no job.
+    """
+    exact = from_cents(F.sum(cents(amount)))
+    absurd = F.sum(F.when(cents(amount).isNull(), as_column(amount)))
+    return F.coalesce(exact + absurd, exact, absurd)

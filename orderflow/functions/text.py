@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName, as_column
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _WHITE_SPACE = r"\p{IsWhite_Space}"
 
 

@@ -19,8 +19,11 @@ GRAINS = ("hour", "day", "week", "month", "quarter", "year")
 
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _WIRE_TIME = _DATE + r" \d\d:\d\d:\d\d"
-_ISO_TIME = _DATE + r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+# ISO 8601, with or without separators: year to second, fraction, and the zone's hour and minute.
+_ISO_TIME = (
+    r"(?!0000)(\d{4})-?(\d\d)-?(\d\d)T(\d\d):?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?"
+    r"(?:Z|([+-]\d\d)(?::?(\d\d))?)?"
+)
 
 
 def parse_wire_time(text: ColumnOrName) -> Column:
@@ -33,16 +36,23 @@ def parse_time(text: ColumnOrName) -> Column:
 
     Anything else is null. A bare cast would also take `2026`, `10:30` and other fragments.
     """
-    with_seconds = F.regexp_replace(text, r"^(.{16})(?!:)", "$1:00")
+    spelled_out = F.regexp_replace(text, _ISO_TIME, "$1-$2-$3T$4:$5:$6.$7\\0$8:$9")
+    # What the text left out is empty now: the zone, the seconds, or the zone's minutes.
+    with_zone = F.regexp_replace(spelled_out, r"(\.\d+):$", "$1Z")
     return (
         F.when(matches(text, _WIRE_TIME), _in_utc(text))
         .when(matches(text, _DATE), F.concat(text, F.lit("T00:00:00Z")))
-        .when(matches(text, _ISO_TIME + _ZONE), with_seconds)
-        .when(matches(text, _ISO_TIME), _in_utc(with_seconds))
+        .when(matches(text, _ISO_TIME), F.regexp_replace(with_zone, r":(?!\d)", ":00"))
         .try_cast("timestamp")
     )
 
 
+def wire_text(time: ColumnOrName) -> Column:
+    """The time in UTC, to the second, in the wire format."""
+    since_epoch = F.make_dt_interval(secs=F.unix_seconds(time))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).cast("string")
+
+
 def _in_utc(text: ColumnOrName) -> Column:
     return F.concat(text, F.lit("Z"))
 

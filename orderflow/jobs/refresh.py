@@ -1,20 +1,23 @@
 """The batch flow: bronze files to silver orders to the gold revenue report."""
 
-import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.money import EXACT_UP_TO
+from orderflow.functions.money import cents
 from orderflow.lake import Lake
 from orderflow.operators.order_lines import conform, stamp
 from orderflow.operators.ranking import best_first, top
 from orderflow.operators.revenue import measures, revenue_by, summed_measures
-from orderflow.sources.bronze import land_new_files, read_raw_orders
+from orderflow.schemas import REVENUE_FIELDS
+from orderflow.sources.bronze import finish_landing, land_new_files, read_raw_orders
 from orderflow.sources.scratch import materialize
 from orderflow.sources.tables import read_table, replace_table
 
+# The share of a sum that four roundings can lose, from cents to a stored double and back.
+_DOUBLE_ROUNDING = 4 * 2.0**-53
+
 
 class LayersDisagree(RuntimeError):
     """Bronze, silver and gold do not hold the same orders."""
@@ -43,7 +46,9 @@ def refresh(
     A step starts only when the one before has succeeded. After a stop at any point, the same call
     again gives the same gold table.
     """
-    if new_files is not None:
+    if new_files is None:
+        finish_landing(spark, lake.bronze)
+    else:
         land_new_files(new_files, lake.bronze)
     build_silver(spark, lake.bronze, lake.silver, run_time)
     return build_gold(spark, lake.silver, lake.gold)
@@ -55,28 +60,37 @@ def best_products(spark: SparkSession, gold: str, count: int = 20) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Measure each layer from its own files, and raise `LayersDisagree` unless they agree."""
+    """Measure each layer from its own files, and raise `LayersDisagree` unless they agree.
+
+    Bronze and silver must agree to the cent. Gold may differ by no more than its doubles can have
+    lost in rounding, which is nothing for a product with less than 20 trillion.
+    """
 
-    def measured(layer: str, rows: DataFrame, totals: list[Column]) -> DataFrame:
-        counted = rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("row_count"), *totals)
-        return counted.fillna(0, "total_orders")
+    def measured(layer: str, rows: DataFrame, amount: str, totals: list[Column]) -> DataFrame:
+        return rows.agg(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            *totals,
+            F.sum(cents(amount)).alias("cents"),
+            F.sum(F.floor(F.abs(amount) * 100 * _DOUBLE_ROUNDING).cast("double")).alias("rounding"),
+        ).fillna(0, ["total_orders", "rounding"])
 
+    raw = conform(read_raw_orders(spark, lake.bronze, REVENUE_FIELDS), REVENUE_FIELDS)
     report = materialize(
-        measured("bronze", conform(read_raw_orders(spark, lake.bronze)), measures())
-        .unionByName(measured("silver", read_table(spark, lake.silver), measures()))
-        .unionByName(measured("gold", read_table(spark, lake.gold), summed_measures())),
+        measured("bronze", raw, "price", measures())
+        .union(measured("silver", read_table(spark, lake.silver), "price", measures()))
+        .union(measured("gold", read_table(spark, lake.gold), "total_revenue", summed_measures())),
         "reconciliation",
     )
     layers = {row.layer: row for row in report.collect()}
     bronze, silver, gold = layers["bronze"], layers["silver"], layers["gold"]
-    same_totals = _same_totals(bronze, silver) and _same_totals(silver, gold)
+    same_totals = _same_totals(bronze, silver, 0) and _same_totals(silver, gold, gold.rounding)
     if bronze.row_count != silver.row_count or not same_totals:
         raise LayersDisagree(f"in {lake.root}: {bronze}, {silver}, {gold}")
-    return report
+    return report.drop("cents", "rounding")
 
 
-def _same_totals(one: Row, other: Row) -> bool:
-    revenues = one.total_revenue, other.total_revenue
-    if None not in revenues and abs(revenues[0]) > EXACT_UP_TO:
-        return one.total_orders == other.total_orders and math.isclose(*revenues)
-    return one.total_orders == other.total_orders and revenues[0] == revenues[1]
+def _same_totals(one: Row, other: Row, allowed_cents: float) -> bool:
+    if None in (one.cents, other.cents):
+        return (one.total_orders, one.cents) == (other.total_orders, other.cents)
+    return one.total_orders == other.total_orders and abs(one.cents - other.cents) <= allowed_cents

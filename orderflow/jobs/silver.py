@@ -13,7 +13,7 @@ from orderflow.operators.order_versions import changed_rows, last_landed_orders,
 from orderflow.schemas import ORDER_FIELDS, Field
 from orderflow.sources.bronze import read_raw_orders
 from orderflow.sources.scratch import cached
-from orderflow.sources.tables import append_table, replace_table
+from orderflow.sources.tables import append_table, publish_table, replace_table
 from orderflow.sources.versioned import REMOVED, Load, VersionedTable
 from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, append_stream
 
@@ -92,10 +92,5 @@ def compact_by_day(streamed: DataFrame, target: str, time: str = "timestamp") ->
     after their row count has been found equal to that of the input.
     """
     dated = streamed.withColumn("order_date", utc_date(parse_wire_time(time)))
-    table = VersionedTable(streamed.sparkSession, target)
-    table.replace(
-        dated.hint("rebalance", "order_date"),
-        partition_by=["order_date"],
-        expected_rows=streamed.count(),
-    )
-    return table.read()
+    by_day = dated.hint("rebalance", "order_date")
+    return publish_table(by_day, target, "order_date", expected_rows=streamed.count())

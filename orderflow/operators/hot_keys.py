@@ -10,8 +10,10 @@ from orderflow.settings import hot_key_rows, shuffle_partitions
 _MIN_BUCKETS = 4096
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any.
+def split_hot_keys(
+    rows: DataFrame, keys: Sequence[str], most_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of keys with over `most_rows` if there are any.
 
     This reads the key columns once. It counts hash buckets, not keys, so it shuffles next to
     nothing. An ordinary key that shares a hot one's bucket is treated as hot, which does no harm.
@@ -19,7 +21,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     buckets = max(_MIN_BUCKETS, shuffle_partitions(rows.sparkSession))
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets))
     sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = hot_key_rows(rows.sparkSession) + 2 * sum(sizes.values()) / buckets
+    limit = (most_rows or hot_key_rows(rows.sparkSession)) + 2 * sum(sizes.values()) / buckets
     overfull = [number for number, size in sizes.items() if size > limit]
     if not overfull:
         return rows, None

@@ -1,11 +1,15 @@
 """Confirming topic orders by the order files that land at about the same time."""
 
 from datetime import timedelta
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import time_slot
+from orderflow.operators.hot_keys import split_hot_keys
+from orderflow.operators.joins import spread
+from orderflow.settings import hot_key_rows
 
 MATCH_TOLERANCE = timedelta(hours=1)
 
@@ -16,8 +20,9 @@ def match_landings(
     """Pair each message with every line of its `order_id` that landed within `tolerance` of it.
 
     A message without such a line gets one row with a null `file_name` and `landed_at`. The time
-    slot is part of the join key, so the copies of a much repeated id are spread over tasks and
-    meet only those of the neighbouring slots.
+    slot is part of the join key, so the copies of an id meet only those of the neighbouring slots.
+    Repeats multiply, so the messages of a much repeated id are also cut into lots, which different
+    tasks pair with its lines.
     """
     seconds = int(tolerance.total_seconds())
     landing_slot = time_slot("landed_at", seconds)
@@ -33,4 +38,20 @@ def match_landings(
         time_slot("broker_time", seconds) == F.col("slot"),
         distance <= seconds * 1_000_000,
     ]
-    return messages.join(candidates, confirms, "left").drop("landed_id", "slot")
+    columns = [*messages.columns, "file_name", "landed_at"]
+    lot_size = isqrt(hot_key_rows(messages.sparkSession))
+    ordinary, hot = split_hot_keys(messages, ["order_id"], lot_size)
+    pairs = ordinary.join(candidates, confirms, "left").select(*columns)
+    if hot is None:
+        return pairs
+
+    counts = hot.groupBy("order_id").agg(F.ceil(F.count("*") / lot_size).alias("lots"))
+    lot = F.pmod(F.xxhash64(*messages.columns), "lots")
+    in_lots = hot.join(counts, "order_id").select(*messages.columns, lot.alias("own_lot"))
+    for_lots = candidates.join(counts.toDF("landed_id", "lots"), "landed_id").withColumn(
+        "lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+    )
+    hot_pairs = spread(in_lots, "order_id", time_slot("broker_time", seconds), "own_lot").join(
+        for_lots, [*confirms, F.col("own_lot") == F.col("lot")], "left"
+    )
+    return pairs.union(hot_pairs.select(*columns))

@@ -46,15 +46,21 @@ def decode_keeping_damage(messages: DataFrame) -> DataFrame:
     )
 
 
-def timed_orders(messages: DataFrame) -> DataFrame:
-    """The decoded messages that state a real time in the wire format, as `ordered_at`."""
-    orders = decode_messages(messages, keep=[*MESSAGE_POSITION, "broker_time"])
+def decode_fields(messages: DataFrame, *names: str) -> DataFrame:
+    """Each message's position, broker time and the named order fields. No other is built."""
+    fields = {name: MESSAGE_FIELDS[name] for name in names}
+    return decode_messages(messages, [*MESSAGE_POSITION, "broker_time"], fields)
+
+
+def timed_orders(messages: DataFrame, *names: str) -> DataFrame:
+    """The messages that state a real time in the wire format, as `ordered_at`, with named fields."""
+    orders = decode_fields(messages, "timestamp", *names)
     return orders.withColumn("ordered_at", parse_wire_time("timestamp")).dropna(subset="ordered_at")
 
 
-def plausibly_timed_orders(messages: DataFrame) -> DataFrame:
+def plausibly_timed_orders(messages: DataFrame, *names: str) -> DataFrame:
     """`timed_orders` without those from clocks that run ahead of the broker's."""
-    return timed_orders(messages).where(F.col("ordered_at") <= F.col("broker_time"))
+    return timed_orders(messages, *names).where(F.col("ordered_at") <= F.col("broker_time"))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:

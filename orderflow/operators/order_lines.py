@@ -3,27 +3,37 @@
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.conversion import convert, first_failure
-from orderflow.functions.text import is_blank, is_filled
+from orderflow.functions.text import BYTE_ORDER_MARK, is_blank, is_filled
 from orderflow.operators.decoding import with_json_fields
 from orderflow.schemas import ORDER_FIELDS, STATUSES, Field
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank line of `body`, as `raw_line`. `line_no` counts all lines from 1."""
-    lines = files.select("*", F.posexplode(F.split("body", "\n")).alias("line_no", "raw_line"))
-    numbered = lines.drop("body").withColumn("line_no", F.col("line_no") + 1)
-    return numbered.where(~is_blank("raw_line"))
+    """One row per non-blank line of `body`, as `raw_line`. `line_no` counts all lines from 1.
+
+    Files that come as lines already only lose the blank ones.
+    """
+    if "body" in files.columns:
+        lines = files.select("*", F.posexplode(F.split("body", "\n")).alias("line_no", "raw_line"))
+        files = lines.drop("body").withColumn("line_no", F.col("line_no") + 1)
+    return files.where(F.col("raw_line").startswith("{") | ~is_blank(_unmarked_line()))
 
 
 def raw_orders(files: DataFrame, fields: Sequence[Field] = ORDER_FIELDS) -> DataFrame:
     """The files' lines with their order fields as text, and whether they are `malformed`."""
     as_text = {field.source: "string" for field in fields}
     labels = [field.source for field in fields if field.type == "string"]
-    return with_json_fields(split_lines(files), "raw_line", as_text, labels)
+    return with_json_fields(split_lines(files), _unmarked_line(), as_text, labels)
+
+
+def _unmarked_line() -> Column:
+    """The line without a byte order mark, which packing can move to the middle of a file."""
+    line = F.col("raw_line")
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.substr(line, F.lit(2))).otherwise(line)
 
 
 def conform(

@@ -1,6 +1,6 @@
 """Orders that occur more than once: their latest version, their changes and their history."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import money_sum
@@ -78,12 +78,7 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
     Loads and updates both show a status. Of those at one time, the update with the highest id
     counts, or else the smallest status. The current period has no end.
     """
-    loaded = orders.select("order_uuid", "status", F.col("processed_at").alias("valid_from"))
-    updated = changes.where(F.col("change_kind") == UPDATE).select(
-        "order_uuid", "status", F.col("changed_at").alias("valid_from"), "change_id"
-    )
-    seen = loaded.unionByName(updated, allowMissingColumns=True)
-    observations = identified(seen).where(F.col("status").isNotNull())
+    observations = _observations(orders, changes)
 
     def one_per_time(rows: DataFrame) -> DataFrame:
         precedence = [F.desc_nulls_last("change_id"), F.asc("status")]
@@ -101,6 +96,31 @@ def status_periods(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def pending_by_day(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each UTC day from the first observation to the last, the orders pending at its end.
+
+    A pending period adds one on its first day and takes it away on its last. Those steps are summed
+    per day, so the running total has only as many rows as the calendar.
+    """
+    pending = status_periods(orders, changes).where(F.col("status") == PENDING)
+    ends = F.stack(F.lit(2), utc_date("valid_from"), F.lit(1), utc_date("valid_to"), F.lit(-1))
+    span = F.sequence(utc_date(F.min("valid_from")), utc_date(F.max("valid_from"))).alias("days")
+    every_day = _observations(orders, changes).agg(span).select(F.explode("days"), F.lit(0))
+    steps = pending.select(ends.alias("report_date", "step")).dropna().union(every_day)
+    so_far = F.sum("step").over(Window.orderBy("report_date"))
+    by_day = steps.groupBy("report_date").agg(F.sum("step").alias("step"))
+    return by_day.select("report_date", so_far.alias("open_orders"))
+
+
+def _observations(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    loaded = orders.select("order_uuid", "status", F.col("processed_at").alias("valid_from"))
+    updated = changes.where(F.col("change_kind") == UPDATE).select(
+        "order_uuid", "status", F.col("changed_at").alias("valid_from"), "change_id"
+    )
+    seen = loaded.unionByName(updated, allowMissingColumns=True)
+    return identified(seen).where(F.col("status").isNotNull())
+
+
 def pending_by_age(orders: DataFrame) -> DataFrame:
     """Number and amount of the open orders per `age_band`, as of the table's latest load.
 

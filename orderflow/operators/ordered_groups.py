@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName, as_column
 from orderflow.operators.hot_keys import split_hot_keys
+from orderflow.operators.joins import lookup
 from orderflow.operators.ranking import SLICE, in_slices
 from orderflow.settings import hot_key_rows
+from orderflow.sources.scratch import materialize
 
 _SEED = "_seed"
 
@@ -35,6 +37,7 @@ class OrderedGroups:
     order: Sequence[str]
     whole: DataFrame | None = None
     sliced: DataFrame | None = None
+    has_folds: bool = False
 
     @classmethod
     def of(
@@ -84,6 +87,13 @@ class OrderedGroups:
         latest = self.with_preceding(name, F.max, placed)
         return latest._map(lambda rows: rows.withColumn(name, F.col(name)["_value"]))
 
+    def with_total(self, name: str, fold: Fold, value: ColumnOrName) -> OrderedGroups:
+        """Add the fold of `value` over the whole group. This sorts nothing anew."""
+        return self._map(
+            lambda rows: rows.withColumn(name, fold(value).over(Window.partitionBy(*self.keys))),
+            lambda rows: lookup(rows, rows.groupBy(*self.keys).agg(fold(value).alias(name)), self.keys),
+        )
+
     def _map(self, step: _Step, sliced_step: _Step | None = None) -> OrderedGroups:
         return replace(
             self,
@@ -100,6 +110,8 @@ class OrderedGroups:
             return rows.withColumn(name, fold(value).over(_earlier(self.keys, order)))
 
         def over_slices(rows: DataFrame) -> DataFrame:
+            # The slices are read twice, which would double the work of all earlier folds.
+            rows = materialize(rows, "slices") if self.has_folds else rows
             seeds = (
                 rows.groupBy(*self.keys, SLICE)
                 .agg(fold(value).alias(name))
@@ -116,7 +128,7 @@ class OrderedGroups:
                 .drop(_SEED)
             )
 
-        return self._map(over_whole_groups, over_slices)
+        return replace(self._map(over_whole_groups, over_slices), has_folds=True)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:

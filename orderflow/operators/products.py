@@ -76,7 +76,7 @@ def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
     ahead = F.col("cumulative") - own
     return cumulative.select(
         *earning.columns,
-        (F.col("cumulative") / total).alias("cumulative_share"),
+        (F.col("cumulative").cast("double") / float(total)).alias("cumulative_share"),
         F.when(100 * ahead < a_percent * total, "A")
         .when(100 * ahead < b_percent * total, "B")
         .otherwise("C")

@@ -24,11 +24,10 @@ def exact_percentiles(
     placed = (
         OrderedGroups.of(histogram, keys, ["value"])
         .with_preceding("below", F.sum, "count")
-        .with_following("above", F.sum, "count")
+        .with_total("total", F.sum, "count")
         .rows()
     )
-    reached = F.zeroifnull("below") + F.col("count")
-    total = reached + F.zeroifnull("above")
+    reached, total = F.zeroifnull("below") + F.col("count"), F.col("total")
     return placed.groupBy(*keys).agg(
         F.sum("count").alias("value_count"),
         *(

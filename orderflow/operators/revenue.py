@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName
-from orderflow.functions.money import cents, money_sum
+from orderflow.functions.money import cents, from_cents, money_sum
 from orderflow.functions.times import (
     month_number,
     parse_wire_time,
@@ -164,14 +164,14 @@ def category_growth(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("category", "order_month")
         .agg(*summed_measures())
     )
-    revenue = cents("total_revenue")
+    revenue = F.sum(cents("total_revenue"))
     months = Window.partitionBy("category").orderBy(month_number("order_month"))
     month_before = months.rangeBetween(-1, -1)
     whole_month = Window.partitionBy("order_month")
     return by_category.select(
         "*",
-        F.try_divide(revenue, F.sum(revenue).over(whole_month)).alias("month_share"),
-        F.try_divide(revenue, F.sum(revenue).over(month_before)).alias("growth_factor"),
+        F.try_divide("total_revenue", from_cents(revenue.over(whole_month))).alias("month_share"),
+        F.try_divide("total_revenue", from_cents(revenue.over(month_before))).alias("growth_factor"),
     )
 
 
@@ -184,7 +184,7 @@ def moving_revenue(orders: DataFrame) -> DataFrame:
     days = Window.partitionBy("product_name").orderBy(F.unix_date("order_date"))
 
     def revenue_since(first_day: int) -> Column:
-        return F.sum(cents("total_revenue")).over(days.rangeBetween(first_day, 0)) / 100
+        return from_cents(F.sum(cents("total_revenue")).over(days.rangeBetween(first_day, 0)))
 
     return daily.select(
         "product_name",

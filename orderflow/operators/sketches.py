@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.times import utc_date
 from orderflow.operators.customers import attributable
 from orderflow.operators.ranking import top
+from orderflow.settings import SKETCHES_IN_MEMORY, overridden, where_unset
+from orderflow.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers: at most 16 KB for a sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -30,6 +32,13 @@ def estimate_distinct(name: str) -> Column:
     return F.hll_sketch_estimate(distinct_sketch(name))
 
 
+def computed_in_memory(summaries: DataFrame) -> DataFrame:
+    """Compute an aggregate of sketches now. Spark would sort the input beyond 128 groups a task."""
+    spark = summaries.sparkSession
+    with overridden(spark, where_unset(spark, SKETCHES_IN_MEMORY)):
+        return materialize(summaries, "sketches")
+
+
 def product_buyers(orders: DataFrame) -> DataFrame:
     """Each product's exact order count and its estimated number of different `buyers`."""
     return orders.groupBy("product_name").agg(

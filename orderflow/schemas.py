@@ -21,6 +21,11 @@ ORDER_FIELDS = (
     Field("created_at", "created_at", "timestamp"),
 )
 
+# Those that the revenue report needs. Parsing fewer fields is faster.
+REVENUE_FIELDS = tuple(
+    field for field in ORDER_FIELDS if field.source in ("order_id", "product_name", "price")
+)
+
 # The fields of an order message. They keep their names and types in silver.
 MESSAGE_FIELDS = {
     "order_id": "string",

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from orderflow.settings import SKETCHES_IN_MEMORY, STATE_ON_DISK, where_unset
+
 # Results do not depend on any of these, so the library also runs in a session made elsewhere.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -11,11 +13,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this type has statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Jobs that accept arbitrarily late orders keep their state off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
+    **SKETCHES_IN_MEMORY,
 }
 
 
@@ -25,7 +24,6 @@ def get_session(name: str = "orderflow", settings: Mapping[str, str] | None = No
     The master, object-store endpoints and credentials always come from the deployment.
     """
     spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in where_unset(spark, SQL_DEFAULTS).items():
+        spark.conf.set(key, value)
     return spark

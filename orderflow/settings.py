@@ -1,4 +1,4 @@
-"""The session settings that the library reads. None of them changes a result."""
+"""The session settings that the library reads."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -12,6 +12,23 @@ BATCH_BYTES = "spark.orderflow.batchBytes"
 HOT_KEY_ROWS = "spark.orderflow.hotKeyRows"
 KAFKA_PREFIX = "spark.orderflow.kafka."
 
+# Where the deployment wants the live ingest to read and write, and whether it ends when caught up.
+INGEST_TOPIC = "spark.orderflow.ingest.topic"
+INGEST_TABLE = "spark.orderflow.ingest.table"
+INGEST_CHECKPOINT = "spark.orderflow.ingest.checkpoint"
+INGEST_CATCH_UP = "spark.orderflow.ingest.catchUp"
+
+# Jobs that accept arbitrarily late orders keep their state off the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A task keeps this many sketches, some 32 MB, before it falls back to sorting its input.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048"}
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session is in local mode."""
@@ -69,5 +86,10 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+def where_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults on which the deployment is silent."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+
+
 def _number(spark: SparkSession, key: str, default: int) -> int:
     return int(spark.conf.get(key, str(default)))

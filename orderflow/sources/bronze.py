@@ -1,21 +1,36 @@
-"""The bronze folder: raw order files with one JSON object on each line."""
+"""The bronze folder: raw order files, named `*.json`, with one JSON object on each line.
+
+Captured files are landed many to a pack. A delivery is first put together out of sight, and its
+packs then move into the folder, so nothing that a load has seen is ever taken back:
+
+    00000007-part-*.packed.json  the texts of many files
+    _deliveries/00000007/files   the same files one by one, with their names and landing times
+    _deliveries/00000007/packs   packs that have yet to move; normally none
+
+The folder has one writer of deliveries at a time.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from orderflow.functions.json_text import READ_OPTIONS, REJECTED_TEXT, WRITE_OPTIONS, read_schema
-from orderflow.functions.text import is_blank
-from orderflow.schemas import ORDER_FIELDS, Field
+from orderflow.functions.json_text import WRITE_OPTIONS
+from orderflow.operators.order_lines import raw_orders, split_lines
+from orderflow.schemas import ORDER_FIELDS, ORDER_FILES, Field
 from orderflow.sources.file_streams import file_stream_reader
-from orderflow.sources.versioned import VersionedTable
+from orderflow.sources.folders import Folder
+from orderflow.sources.scratch import materialize
+
+_DELIVERIES = "_deliveries"
+_DELIVERED_FILES = f"{_DELIVERIES}/*/files"
+_PACKED = ".packed.json"
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a folder or glob of JSON lines. Without a schema, Spark infers one in an extra pass."""
-    return _reader(spark, stream=False).json(path, schema=schema, lineSep="\n")
+    return _json_files(spark, stream=False).json(path, schema=schema)
 
 
 def read_raw_orders(
@@ -26,24 +41,32 @@ def read_raw_orders(
     Fixed text columns need no inference pass, tolerate a field that no file has, and keep quoted
     numbers, which a typed schema would lose. With `stream`, each file is delivered once.
     """
-    names = [field.source for field in fields]
-    reader = _reader(spark, stream).schema(read_schema(dict.fromkeys(names, "string")))
-    lines = reader.options(**READ_OPTIONS).json(path, lineSep="\n")
-    # The parser salvages fields from some broken lines; those are not to be trusted.
-    intact = F.col(REJECTED_TEXT).isNull()
-    # Naming a field too keeps `count()` legal: Spark refuses to scan for rejected texts alone.
-    blank = ~intact & F.col(names[0]).isNull() & is_blank(REJECTED_TEXT)
-    return lines.where(~blank).select(*(F.when(intact, F.col(name)).alias(name) for name in names))
-
-
-def read_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Each file's `file_name`, `landed_at` and `body`, for jobs that need a line's origin."""
-    files = _reader(spark, stream).text(path, wholetext=True)
-    return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.col("value").alias("body"),
-    )
+    lines = _json_files(spark, stream).text(path).select(F.col("value").alias("raw_line"))
+    return raw_orders(lines, fields).select(*(field.source for field in fields))
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_name`, `landed_at` and whole `body` of each small file that a producer has left."""
+    files = _json_files(spark, stream=False).text(path, wholetext=True)
+    return _with_origin(files).withColumnRenamed("raw_line", "body")
+
+
+def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `raw_line` with its `line_no`, and the `file_name` and `landed_at` of the stored file."""
+    return _numbered(_json_files(spark, stream=False).text(path))
+
+
+def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Like `read_stored_lines`, but a packed line has the origin of the file that it came in.
+
+    A stream has no `line_no`.
+    """
+    if not stream and not Folder(spark, path).has_match(_DELIVERED_FILES):
+        return read_stored_lines(spark, path)
+    is_pack = F.col("_metadata.file_name").endswith(_PACKED)
+    loose = _json_files(spark, stream).text(path).where(~is_pack)
+    lines = _with_origin(loose) if stream else _numbered(loose)
+    return lines.union(split_lines(_delivered_files(spark, path, stream)).select(*lines.columns))
 
 
 def land_orders(orders: DataFrame, path: str, fields: Sequence[Field] = ORDER_FIELDS) -> None:
@@ -56,23 +79,67 @@ def land_orders(orders: DataFrame, path: str, fields: Sequence[Field] = ORDER_FI
 
 
 def land_files(files: DataFrame, path: str) -> None:
-    """Add the `body` texts of captured files to bronze unchanged, many to a file."""
-    files.select("body").write.mode("append").text(path)
+    """Add the `body` texts of captured files to bronze unchanged, many to a pack.
+
+    If the files come with their `file_name` and `landed_at`, those are kept for `read_lines`.
+    """
+    spark = files.sparkSession
+    finish_landing(spark, path)
+    deliveries = Folder(spark, f"{path}/{_DELIVERIES}")
+    with deliveries.drafting(f"{int(max(deliveries.names(), default=0)) + 1:08d}") as draft:
+        if "file_name" in files.columns:
+            files.select("file_name", "landed_at", "body").write.parquet(f"{draft}/files")
+            files = spark.read.schema(ORDER_FILES).parquet(f"{draft}/files")
+        files.select("body").write.text(f"{draft}/packs", compression="none")
+    finish_landing(spark, path)
 
 
 def land_new_files(files: DataFrame, path: str) -> None:
-    """Like `land_files`, but skip every `file_name` that this function has landed before.
+    """Like `land_files`, but skip every `file_name` that has been landed before.
 
-    Names enter a ledger only once their texts are stored. An attempt that stops short of that
-    leaves its delivery number unused, so the next attempt replaces what it wrote.
+    Names alone are compared with those of earlier deliveries. Usually none is known, and the texts
+    are then joined with nothing.
     """
-    ledger = VersionedTable(files.sparkSession, f"{path}/_ledger")
-    if ledger.exists():
-        files = files.join(ledger.read(), "file_name", "left_anti")
-    files.select("body").write.mode("overwrite").text(f"{path}/delivery-{ledger.version + 1:08d}")
-    ledger.merge(files.select("file_name"))
+    spark = files.sparkSession
+    if Folder(spark, path).has_match(_DELIVERED_FILES):
+        landed = _delivered_files(spark, path, stream=False).select("file_name")
+        known = materialize(landed.join(files.select("file_name"), "file_name", "left_semi"))
+        if not known.isEmpty():
+            files = files.join(known, "file_name", "left_anti")
+    land_files(files, path)
+
+
+def finish_landing(spark: SparkSession, path: str) -> None:
+    """Move into bronze those packs of the last delivery that are not there yet."""
+    bronze = Folder(spark, path)
+    for delivery in bronze.names(_DELIVERIES)[-1:]:
+        own = f"{_DELIVERIES}/{delivery}"
+        suffix = _PACKED if bronze.exists(f"{own}/files") else ".json"
+        for pack in bronze.names(f"{own}/packs"):
+            bronze.rename(f"{own}/packs/{pack}", f"{delivery}-{pack.removesuffix('.txt')}{suffix}")
+
+
+def _json_files(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
+    reader = file_stream_reader(spark) if stream else spark.read
+    return reader.options(recursiveFileLookup=True, pathGlobFilter="*.json", lineSep="\n")
 
 
-def _reader(spark: SparkSession, stream: bool) -> DataFrameReader | DataStreamReader:
+def _delivered_files(spark: SparkSession, path: str, stream: bool) -> DataFrame:
     reader = file_stream_reader(spark) if stream else spark.read
-    return reader.option("recursiveFileLookup", True)
+    return reader.schema(ORDER_FILES).parquet(f"{path}/{_DELIVERED_FILES}")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Several tasks may read one file, each a block of it in order."""
+    placed = lines.select("value", "_metadata", F.monotonically_increasing_id().alias("row"))
+    in_file = Window.partitionBy("_metadata.file_path").orderBy("_metadata.file_block_start", "row")
+    return _with_origin(placed.withColumn("line_no", F.row_number().over(in_file)), "line_no")
+
+
+def _with_origin(texts: DataFrame, *others: str) -> DataFrame:
+    return texts.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        *others,
+        F.col("value").alias("raw_line"),
+    )

@@ -17,8 +17,7 @@ _ROW_GROUP_BYTES = 4 << 20
 class FolderFeed:
     """Rows that arrive in deliveries from one sender at a time.
 
-    A delivery's files are in no order, so a batch takes all that is there. Where order does not
-    matter, bound it with `maxFilesPerTrigger` or `maxBytesPerTrigger` in the source's `options`.
+    A stream takes a backlog in batches of bounded size. `options` go to its file source.
     """
 
     def __init__(
@@ -43,9 +42,13 @@ class FolderFeed:
         """All rows delivered so far."""
         return self._spark.read.schema(self._schema).parquet(self._folder.path).drop(_DELIVERY)
 
-    def stream(self, after: int = 0) -> DataFrame:
-        """The present and future deliveries with a number above `after`; the others stay unread."""
+    def stream(self, after: int = 0, in_order: bool = False) -> DataFrame:
+        """The present and future deliveries with a number above `after`; the others stay unread.
+
+        A delivery's files are in no order, so a job that needs it `in_order` gets it in one batch.
+        """
         self._folder.create()
-        reader = file_stream_reader(self._spark, bounded_batches=False).options(**self._options)
+        bounded = not in_order and "maxFilesPerTrigger" not in self._options
+        reader = file_stream_reader(self._spark, bounded).options(**self._options)
         rows = reader.schema(self._schema).parquet(self._folder.path)
         return rows.where(F.col(_DELIVERY) > after).drop(_DELIVERY)

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,10 @@ class Folder:
         """Whether the entry, or without a name the folder itself, exists."""
         return self._fs.exists(self._at(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry matches the glob."""
+        return bool(self._fs.globStatus(self._at(pattern)))
+
     def create(self) -> None:
         """Make the folder, unless it exists."""
         if not self.exists():
@@ -60,6 +66,22 @@ class Folder:
             raise FileExistsError(self.child(name))
         self._made.add(name)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry within the folder, replacing nothing."""
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(self.child(new_name))
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A hidden location to fill in the block. If that succeeds, it becomes the entry `name`."""
+        draft = self.new_name("_draft")
+        try:
+            yield self.child(f"{draft}/content")
+            self.rename(f"{draft}/content", name)
+            self._made.add(name)
+        finally:
+            self.discard_own(keep=self._made - {draft})
+
     def new_name(self, prefix: str) -> str:
         """A name for a new entry that nobody else can be using."""
         name = f"{prefix}-{uuid4().hex}"

@@ -62,11 +62,9 @@ def _own_folder(spark: SparkSession) -> str:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.sources.file_streams import file_stream_reader
+from orderflow.sources.folders import Folder
 from orderflow.sources.versioned import VersionedTable
 
 
@@ -32,6 +33,30 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def publish_table(rows: DataFrame, path: str, partition_by: str, expected_rows: int) -> DataFrame:
+    """Replace a partitioned table, but only with files that are found to hold `expected_rows`.
+
+    They are written beside the table and counted. A new table then just gets their name; one that
+    exists is replaced with their rows.
+    """
+    spark = rows.sparkSession
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    folder = Folder(spark, f"{parent}{slash}.")
+    draft = f"{folder.new_name('_draft')}/table"
+    try:
+        rows.write.parquet(folder.child(draft), partitionBy=partition_by)
+        written = spark.read.schema(rows.schema).parquet(folder.child(draft))
+        if (found := written.count()) != expected_rows:
+            raise RuntimeError(f"wrote {found} rows for {path}, not {expected_rows}")
+        if folder.exists(name):
+            written.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+        else:
+            folder.rename(draft, name)
+    finally:
+        folder.discard_own(keep=set())
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def append_table(rows: DataFrame, path: str) -> None:
     """Add the rows to a table, leaving its files as they are."""
     rows.write.parquet(path, mode="append")

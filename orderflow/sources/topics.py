@@ -33,8 +33,10 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def subscribe(self, checkpoint: str, starting: str = "latest") -> DataFrame:
-        """The messages as a stream. The connector itself notes the start in the checkpoint."""
+    def subscribe(
+        self, checkpoint: str, starting: str = "latest", in_order: bool = False
+    ) -> DataFrame:
+        """The messages as a stream, always in order. The connector itself notes the start."""
         _check_position(starting)
         return self._load(self.spark.readStream, starting)
 
@@ -67,8 +69,10 @@ class FolderTopic:
         self.spark = spark
         self.feed = FolderFeed(spark, path, ORDER_MESSAGES, options)
 
-    def subscribe(self, checkpoint: str, starting: str = "latest") -> DataFrame:
-        """The messages as a stream.
+    def subscribe(
+        self, checkpoint: str, starting: str = "latest", in_order: bool = False
+    ) -> DataFrame:
+        """The messages as a stream; `in_order` is for jobs with a watermark.
 
         `starting` counts on the first start only. It is noted in the checkpoint folder, so that
         a restart does not skip what arrived during the stop.
@@ -78,7 +82,7 @@ class FolderTopic:
         if not progress.exists(_START_FILE):
             skipped = self.feed.last_delivery() if starting == "latest" else 0
             progress.create_text(_START_FILE, str(skipped))
-        return self.feed.stream(after=int(progress.read_text(_START_FILE)))
+        return self.feed.stream(int(progress.read_text(_START_FILE)), in_order)
 
     def read(self) -> DataFrame:
         """Everything that the topic holds now."""

@@ -26,6 +26,9 @@ from orderflow.sources.folders import Folder
 REMOVED = "_removed"
 _LAYER = "_layer"
 
+# The keys of a larger change may be too many to broadcast, so that every read would shuffle.
+_LARGE_LAYER_BYTES = 64 << 20
+
 
 class Load(NamedTuple):
     """Identifies a change: a one-off by its name, or step `number` of a named series."""
@@ -39,7 +42,8 @@ class _Version(NamedTuple):
     schema: dict
     keys: list[str]
     layers: list[str]
-    loads: dict[str, int]
+    # For each name, the first and last number of each unbroken run of committed loads.
+    loads: dict[str, list[list[int]]]
 
     @property
     def file_name(self) -> str:
@@ -51,14 +55,21 @@ class VersionedTable:
 
     Rows with equal `keys` are replaced together; null is a key value like any other. Without keys
     the table only grows. Beyond `max_layers` the layers are combined, which keeps reads fast.
+    A layer has a folder for each value of the columns in `partition_by`.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_layers: int = 10
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str] = (),
+        max_layers: int = 10,
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self._max_layers = max_layers
+        self._partition_by = partition_by
         self._layers = Folder(spark, f"{path}/_layers")
         self._versions = Folder(spark, f"{path}/_versions")
         self._version = _Version(0, {}, list(keys), [], {})
@@ -83,30 +94,22 @@ class VersionedTable:
 
     def holds(self, load: Load) -> bool:
         """Whether the load has been committed."""
-        return self._version.loads.get(load.name, -1) >= load.number
+        return any(a <= load.number <= b for a, b in self._version.loads.get(load.name, ()))
 
-    def read(self) -> DataFrame:
-        """The rows as of the moment this object was opened or last written through."""
+    def read(self, of_keys: Column | None = None) -> DataFrame:
+        """The rows as of the moment this object was opened or last written through.
+
+        `of_keys` is a condition on key columns, which is applied to each layer before any join.
+        """
         if not self.exists():
             raise FileNotFoundError(f"no versioned table at {self.path}")
-        return _present(self._newest_rows(self._version.layers))
+        return _present(self._newest_rows(self._version.layers, of_keys))
 
-    def replace(
-        self,
-        rows: DataFrame,
-        load: Load | None = None,
-        partition_by: Sequence[str] = (),
-        expected_rows: int | None = None,
-    ) -> None:
-        """Make the rows the whole table, unless their stored number is not `expected_rows`."""
+    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Make the rows the whole table."""
         if not self.exists() and Folder(self.spark, self.path).names():
             raise FileExistsError(f"{self.path} holds files, but no versioned table")
-        layer = self._write(rows, partition_by)
-        if expected_rows is not None:
-            found = self.spark.read.schema(rows.schema).parquet(self._layers.child(layer)).count()
-            if found != expected_rows:
-                raise RuntimeError(f"wrote {found} rows for {self.path}, not {expected_rows}")
-        self._commit([layer], rows.schema.jsonValue(), load)
+        self._commit([self._write(rows)], rows.schema.jsonValue(), load)
 
     def merge(self, changes: DataFrame, load: Load | None = None) -> None:
         """Replace the stored rows of every key in `changes`, and add those of new keys.
@@ -124,6 +127,8 @@ class VersionedTable:
         layers = [*self._version.layers, self._write(changes)]
         if len(layers) > self._max_layers:
             layers = self._combine(layers)
+        elif self.keys and self._layers.size(layers[-1]) > _LARGE_LAYER_BYTES:
+            layers = self._combine(layers, at_least=1)
         self._commit(layers, self._version.schema, load)
 
     def unused_layers(self) -> list[str]:
@@ -134,12 +139,13 @@ class VersionedTable:
     def _schema(self) -> StructType:
         return StructType.fromJson(self._version.schema)
 
-    def _newest_rows(self, layers: Sequence[str]) -> DataFrame:
+    def _newest_rows(self, layers: Sequence[str], of_keys: Column | None = None) -> DataFrame:
         """The rows and deletions that no later layer hides."""
         schema = self._schema().add(REMOVED, "boolean")
         parts = [
             self.spark.read.schema(schema)
             .parquet(self._layers.child(layer))
+            .where(F.lit(True) if of_keys is None else of_keys)
             .withColumn(_LAYER, F.lit(position))
             for position, layer in enumerate(layers)
         ]
@@ -152,27 +158,30 @@ class VersionedTable:
             rows = rows.unionByName(parts[last])
         return rows.select(*schema.names)
 
-    def _combine(self, layers: list[str]) -> list[str]:
+    def _combine(self, layers: list[str], at_least: int = 2) -> list[str]:
         """Fold the newest layers into one, sparing any that is over four times their size.
 
         So a row is rewritten only a logarithmic number of times, however many changes follow it.
         """
         sizes = [self._layers.size(layer) for layer in layers]
-        first = len(layers) - 2
+        first = len(layers) - at_least
         while first > 0 and sizes[first - 1] <= 4 * sum(sizes[first:]):
             first -= 1
+        if first == len(layers) - 1:
+            return layers
         rows = self._newest_rows(layers[first:])
         # Deletions are kept for as long as an older layer has rows for them to hide.
         return [*layers[:first], self._write(rows if first > 0 else _present(rows))]
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, rows: DataFrame) -> str:
         layer = self._layers.new_name("layer")
-        rows.write.partitionBy(*partition_by).parquet(self._layers.child(layer))
+        rows = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        rows.write.partitionBy(*self._partition_by).parquet(self._layers.child(layer))
         return layer
 
     def _commit(self, layers: list[str], schema: dict, load: Load | None) -> None:
         previous = self._version
-        loads = {**previous.loads, load.name: load.number} if load else previous.loads
+        loads = _with_load(previous.loads, load) if load else previous.loads
         version = _Version(previous.number + 1, schema, previous.keys, layers, loads)
         self._versions.create_text(version.file_name, json.dumps(version._asdict()))
         self._version = version
@@ -182,6 +191,16 @@ class VersionedTable:
             self._versions.discard_own(keep={previous.file_name, version.file_name})
 
 
+def _with_load(loads: dict[str, list[list[int]]], load: Load) -> dict[str, list[list[int]]]:
+    runs: list[list[int]] = []
+    for first, last in sorted([*loads.get(load.name, ()), [load.number, load.number]]):
+        if runs and first <= runs[-1][1] + 1:
+            runs[-1][1] = max(runs[-1][1], last)
+        else:
+            runs.append([first, last])
+    return {**loads, load.name: runs}
+
+
 def _present(rows: DataFrame) -> DataFrame:
     return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED)
 

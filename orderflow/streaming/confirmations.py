@@ -2,21 +2,24 @@
 
 A message shows at once, without a file, and that row gives way when a file confirms it. An outer
 stream join would hold such rows back until its watermark passes, and drop whatever comes late. So
-both kinds of arrival are logged in the checkpoint folder instead, and each batch looks up the part
-of the log that lies near it in time.
+both kinds of arrival are logged in the checkpoint folder instead, by the hour, and each batch
+looks up its own order ids in the hours next to its own.
 """
 
 from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.operators.joins import lookup
+from orderflow.functions.times import HOUR, time_slot
 from orderflow.operators.matching import MATCH_TOLERANCE, match_landings
-from orderflow.operators.messages import decode_messages
+from orderflow.operators.messages import decode_fields
 from orderflow.operators.order_lines import raw_orders
 from orderflow.schemas import MESSAGE_POSITION, Field
+from orderflow.sources.scratch import staged
+from orderflow.sources.versioned import VersionedTable
 from orderflow.streaming.sinks import (
     UNTIL_STOPPED,
     Trigger,
@@ -37,43 +40,50 @@ def track_confirmations(
     """Keep each topic order paired with the file lines of its id that landed within `tolerance`."""
     spark = messages.sparkSession
     matches = open_stream_table(spark, table, MESSAGE_POSITION, checkpoint)
-    log = open_stream_table(spark, f"{checkpoint}/arrivals", [], checkpoint)
+    log = open_stream_table(spark, f"{checkpoint}/arrivals", [], checkpoint, ["hour"])
 
     def match_batch(batch: DataFrame, number: int) -> None:
         load = batch_load(number)
-        if not log.holds(load):
-            log.merge(batch.withColumn("batch_no", F.lit(number).cast("bigint")), load)
-        if not matches.holds(load):
-            matches.merge(_revised_matches(log.read(), number, tolerance), load)
+        if matches.holds(load):
+            return
+        hour = time_slot(F.coalesce("broker_time", "landed_at"), HOUR)
+        with staged(batch.withColumn("hour", hour)) as new:
+            if not log.holds(load):
+                log.merge(new.withColumn("batch_no", F.lit(number).cast("bigint")), load)
+            matches.merge(_revised_matches(new, log, number, tolerance), load)
 
     return for_each_batch(_arrivals(messages, files), match_batch, checkpoint, trigger)
 
 
 def _arrivals(messages: DataFrame, files: DataFrame) -> DataFrame:
     """The order ids of both flows as one stream, with either a broker or a landing time."""
-    sent = decode_messages(messages, [*MESSAGE_POSITION, "broker_time"], {"order_id": "string"})
+    sent = decode_fields(messages, "order_id")
     lines = raw_orders(files, [Field("order_id", "order_id")])
     landed = lines.select("order_id", "file_name", "landed_at")
     return sent.unionByName(landed, allowMissingColumns=True).where(F.col("order_id").isNotNull())
 
 
-def _revised_matches(log: DataFrame, number: int, tolerance: timedelta) -> DataFrame:
+def _revised_matches(
+    new: DataFrame, log: VersionedTable, number: int, tolerance: timedelta
+) -> DataFrame:
     """All rows of the batch's messages, and of the earlier ones that its lines can confirm."""
-    new, earlier = log.where(F.col("batch_no") == number), log.where(F.col("batch_no") < number)
-    messages = new.where(F.col("broker_time").isNotNull())
-    lines = new.where(F.col("landed_at").isNotNull())
+    is_message = F.col("broker_time").isNotNull()
+    messages, lines = new.where(is_message), new.where(~is_message)
     if number > 0:
-        arrived = F.unix_micros(F.coalesce("broker_time", "landed_at"))
-        first, last = new.agg(F.zeroifnull(F.min(arrived)), F.zeroifnull(F.max(arrived))).first()
+        reach = ceil(tolerance / timedelta(hours=1))
+        hours = new.select("hour", is_message).distinct().collect()
 
-        def near_batch(time: str, reach: timedelta) -> Column:
-            margin = reach // timedelta(microseconds=1)
-            start, end = F.lit(first - margin), F.lit(last + margin)
-            return F.col(time).between(F.timestamp_micros(start), F.timestamp_micros(end))
+        def around(own: set[int]) -> set[int]:
+            return {hour + step for hour in own for step in range(-reach, reach + 1)}
 
-        waiting = earlier.where(near_batch("broker_time", tolerance))
-        landed_ids = lines.select("order_id").distinct()
-        messages = messages.unionByName(lookup(waiting, landed_ids, ["order_id"]))
-        lines = log.where(near_batch("landed_at", 2 * tolerance))
+        def logged(wanted: set[int], arrivals: DataFrame) -> DataFrame:
+            rows = log.read(F.col("hour").isin(sorted(wanted)))
+            return rows.join(arrivals.select("order_id"), "order_id", "left_semi")
+
+        confirmable = around({hour for hour, of_message in hours if not of_message})
+        waiting = logged(confirmable, lines).where(is_message & (F.col("batch_no") < number))
+        messages = messages.unionByName(waiting.drop("batch_no"))
+        confirming = around(confirmable | {hour for hour, of_message in hours if of_message})
+        lines = logged(confirming, new).where(~is_message)
     sent = messages.select(*MESSAGE_POSITION, "order_id", "broker_time")
     return match_landings(sent, lines, tolerance)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.times import DAY, HOUR, time_slot
-from orderflow.operators.messages import decode_messages, timed_orders
+from orderflow.operators.messages import decode_fields, timed_orders
 from orderflow.operators.ranking import best_first, top_per_group
 from orderflow.operators.sketches import COUNTERS, product_counters
 from orderflow.sources.versioned import REMOVED
@@ -110,8 +110,9 @@ def track_frequent_products(
     def summarize(orders: DataFrame, earlier: DataFrame | None) -> DataFrame:
         return product_counters(orders, earlier, capacity)
 
-    return merge_stream(decode_messages(messages), table, [], checkpoint, trigger, summarize)
+    products = decode_fields(messages, "product_name")
+    return merge_stream(products, table, [], checkpoint, trigger, summarize)
 
 
 def _product_orders(messages: DataFrame) -> DataFrame:
-    return timed_orders(messages).where(F.col("product_name").isNotNull())
+    return timed_orders(messages, "product_name").where(F.col("product_name").isNotNull())

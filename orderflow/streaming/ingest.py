@@ -17,10 +17,12 @@ from orderflow.streaming.sinks import (
     Trigger,
     append_stream,
     for_each_batch,
-    merge_stream,
     require_progress,
 )
 
+# The partition column of unique orders: when their batch began, in epoch milliseconds.
+FIRST_SEEN = "first_seen"
+
 
 def ingest_orders(
     messages: DataFrame,
@@ -52,17 +54,56 @@ def ingest_unique_orders(
 
     `dropDuplicates` would keep whichever copy it meets first, which depends on the batching. A
     retry can come at any later time, so the state holds one entry for every id.
+
+    Silver is plain Parquet, with a folder for each batch that is named by its start time. A retry
+    writes nothing. Only when a message turns out to precede the stored one is that folder redone.
     """
+    spark = messages.sparkSession
+    if Folder(spark, silver).names():
+        require_progress(spark, checkpoint, silver)
     arrival = ["broker_time", *MESSAGE_POSITION]
     details = [name for name in MESSAGE_FIELDS if name != "order_id"]
     firsts = (
         decode_messages(messages, keep=arrival)
         .where(F.col("order_id").isNotNull())
+        # Spark logs each batch's clock reading, and repeats it if the batch comes again.
+        .withColumn("seen", F.unix_millis(F.current_timestamp()))
         .groupBy("order_id")
-        .agg(F.min(F.struct(*arrival, *details)).alias("first"))
-        .select("order_id", *(f"first.{name}" for name in details))
+        .agg(
+            F.min(F.struct(*arrival, "seen", *details)).alias("first"),
+            F.min("seen").alias(FIRST_SEEN),
+            F.max("seen").alias("now"),
+        )
+        .where(F.col("first.seen") == F.col("now"))
+        .select("order_id", *(f"first.{name}" for name in details), FIRST_SEEN, "now")
     )
-    return merge_stream(firsts, silver, ["order_id"], checkpoint, trigger)
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            folders = batch.select(FIRST_SEEN, "now").distinct().collect()
+            if number == 0 and not folders:
+                replace_table(batch.select(*MESSAGE_FIELDS), f"{silver}/{FIRST_SEEN}=0")
+            for first_seen, now in folders:
+                orders = batch.where(F.col(FIRST_SEEN) == first_seen).select(*MESSAGE_FIELDS)
+                path = f"{silver}/{FIRST_SEEN}={first_seen}"
+                if first_seen == now:
+                    replace_table(orders, path)
+                else:
+                    _correct(path, orders, f"{checkpoint}/corrections", f"{number}-{first_seen}")
+
+    return for_each_batch(firsts, store, checkpoint, trigger)
+
+
+def _correct(path: str, orders: DataFrame, journal: str, name: str) -> None:
+    """Put the orders in place of the stored ones, by way of a copy that outlasts a crash."""
+    spark = orders.sparkSession
+    copies, reader = Folder(spark, journal), spark.read.schema(orders.schema)
+    if not copies.exists(name):
+        others = reader.parquet(path).join(orders, "order_id", "left_anti")
+        with copies.drafting(name) as draft:
+            others.unionByName(orders).write.parquet(draft)
+    replace_table(reader.parquet(copies.child(name)), path)
+    copies.discard_own(keep=set())
 
 
 def ingest_valid_orders(

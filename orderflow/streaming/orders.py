@@ -3,11 +3,25 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.functions.times import utc_date
 from orderflow.operators.customers import SESSION_GAP, join_sessions, session_pieces
 from orderflow.operators.order_versions import net_changes
-from orderflow.streaming.sinks import UNTIL_STOPPED, Trigger, merge_stream
+from orderflow.sources.scratch import staged
+from orderflow.sources.versioned import REMOVED, VersionedTable
+from orderflow.streaming.sinks import (
+    UNTIL_STOPPED,
+    Trigger,
+    batch_load,
+    for_each_batch,
+    merge_stream,
+    open_stream_table,
+)
+
+# The UTC days on which a stored session begins and ends.
+SESSION_DAYS = ("first_day", "last_day")
 
 
 def track_order_state(
@@ -28,14 +42,37 @@ def track_sessions(
 
     Spark's session windows emit a session only once a watermark has closed it. Here the stored
     sessions are the state, so the newest ones show at once and a late order can still join two.
-    A batch rewrites the sessions of its own customers only.
+    They are partitioned by `SESSION_DAYS`. A batch reads only the days that it comes near, and
+    rewrites only its own customers' sessions of those days.
     """
+    keys = ["customer_id", "session_start", *SESSION_DAYS]
+    sessions = open_stream_table(orders.sparkSession, table, keys, checkpoint, SESSION_DAYS)
+
+    def extend(batch: DataFrame, number: int) -> None:
+        pieces, load = session_pieces(batch, gap), batch_load(number)
+        if not sessions.exists():
+            sessions.merge(_with_days(join_sessions(pieces, gap)), load)
+        elif not sessions.holds(load):
+            with staged(pieces) as pieces:
+                sessions.merge(_revised_sessions(sessions, pieces, gap), load)
+
+    return for_each_batch(orders, extend, checkpoint, trigger)
+
+
+def _revised_sessions(sessions: VersionedTable, pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Removals of the stored sessions near the pieces, and the sessions that both make together."""
+    within_reach = F.sequence(
+        utc_date(F.col("session_start") - F.lit(gap)), utc_date(F.col("session_end") + F.lit(gap))
+    )
+    days = [day for (day,) in pieces.select(F.explode(within_reach)).distinct().collect()]
+    is_near = F.exists(
+        F.lit(days).cast("array<date>"), lambda day: day.between(*map(F.col, SESSION_DAYS))
+    )
+    near = sessions.read(is_near).join(pieces.select("customer_id"), "customer_id", "left_semi")
+    revised = _with_days(join_sessions(near.drop(*SESSION_DAYS).unionByName(pieces), gap))
+    return revised.unionByName(near.withColumn(REMOVED, F.lit(True)), allowMissingColumns=True)
 
-    def extend(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-        pieces = session_pieces(batch, gap)
-        if stored is not None:
-            customers = batch.select("customer_id").distinct()
-            pieces = stored.join(customers, "customer_id", "left_semi").unionByName(pieces)
-        return join_sessions(pieces, gap)
 
-    return merge_stream(orders, table, ["customer_id"], checkpoint, trigger, extend)
+def _with_days(sessions: DataFrame) -> DataFrame:
+    days = map(utc_date, ["session_start", "session_end"])
+    return sessions.withColumns(dict(zip(SESSION_DAYS, days)))

@@ -41,7 +41,8 @@ def track_hourly_revenue(
     messages: DataFrame, gold: str, checkpoint: str, trigger: Trigger = UNTIL_STOPPED
 ) -> StreamingQuery:
     """Keep revenue and order count per product and UTC hour of the order."""
-    orders = timed_orders(messages).withColumn("hour_start", utc_hour("ordered_at"))
+    orders = timed_orders(messages, "order_id", "product_name", "price")
+    orders = orders.withColumn("hour_start", utc_hour("ordered_at"))
     keys = ["hour_start", "product_name"]
     totals = revenue_by(orders, keys, order_id="order_id")
     return merge_stream(totals, gold, keys, checkpoint, trigger)
@@ -57,7 +58,7 @@ def track_category_revenue(
     """Keep orders, units and price times quantity per day and catalog category, null if unknown."""
     keys = ["order_date", "category"]
     totals = (
-        timed_orders(messages)
+        timed_orders(messages, "product_name", "price", "quantity")
         .join(catalog.select("product_name", "category"), "product_name", "left")
         .withColumn("order_date", utc_date("ordered_at"))
         .groupBy(*keys)

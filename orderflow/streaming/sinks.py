@@ -7,7 +7,13 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from orderflow.settings import SHUFFLE_PARTITIONS, shuffle_partitions, stream_partitions
+from orderflow.settings import (
+    SHUFFLE_PARTITIONS,
+    STATE_ON_DISK,
+    overridden,
+    stream_partitions,
+    where_unset,
+)
 from orderflow.sources.folders import Folder
 from orderflow.sources.versioned import Load, VersionedTable
 
@@ -97,10 +103,14 @@ def batch_load(number: int) -> Load:
 
 
 def open_stream_table(
-    spark: SparkSession, path: str, keys: Sequence[str], checkpoint: str
+    spark: SparkSession,
+    path: str,
+    keys: Sequence[str],
+    checkpoint: str,
+    partition_by: Sequence[str] = (),
 ) -> VersionedTable:
     """The versioned table that the stream with this checkpoint writes."""
-    table = VersionedTable(spark, path, keys)
+    table = VersionedTable(spark, path, keys, partition_by=partition_by)
     if table.exists():
         require_progress(spark, checkpoint, path)
     return table
@@ -118,11 +128,8 @@ def require_progress(spark: SparkSession, checkpoint: str, path: str) -> None:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a query with its own number of partitions, which it copies from the session."""
+    """Start a query with its own partitions and state store, which it copies from the session."""
     with _starting:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(SHUFFLE_PARTITIONS, stream_partitions(spark))
-        try:
+        own = {SHUFFLE_PARTITIONS: str(stream_partitions(spark)), **where_unset(spark, STATE_ON_DISK)}
+        with overridden(spark, own):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.times import utc_hour
-from orderflow.operators.messages import decode_messages, plausibly_timed_orders
+from orderflow.operators.messages import decode_fields, plausibly_timed_orders
 from orderflow.operators.sketches import estimate_distinct
 from orderflow.streaming.sinks import UNTIL_STOPPED, Trigger, append_stream, merge_stream
 
@@ -40,7 +40,7 @@ def track_unique_orders(
     The state is one counter and one sketch of bounded size per hour.
     """
     hours = (
-        decode_messages(messages, keep=["broker_time"])
+        decode_fields(messages, "order_id")
         .groupBy(utc_hour("broker_time").alias("hour_start"))
         .agg(
             F.count("*").alias("message_count"),
