@@ -13,14 +13,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderflow.functions.times import GRAINS
 from orderflow.jobs import gold as gold_jobs
 from orderflow.jobs import refresh as refresh_jobs
 from orderflow.jobs import silver as silver_jobs
+from orderflow.jobs.archive import archive_files
+from orderflow.jobs.dead_letters import replay_dead_letters
+from orderflow.jobs.export import export_reports
+from orderflow.jobs.star import load_star
 from orderflow.lake import Lake
 from orderflow.operators.messages import encode_messages
+from orderflow.operators.ranking import best_first
+from orderflow.operators.revenue import revenue_by_period
 from orderflow.plans.index import all_plans, parse_parameters
 from orderflow.session import get_session
-from orderflow.sources.bronze import land_orders, read_files
+from orderflow.sources.bronze import land_orders, read_files, read_lines
 from orderflow.sources.tables import read_table, replace_table, stream_table
 from orderflow.sources.topics import STARTING_POSITIONS, open_topic
 from orderflow.sources.versioned import Load, VersionedTable
@@ -36,6 +43,9 @@ _OPTIONS = {
     "inbox": {"help": "folder of order files to land first; files landed before are skipped"},
     "run_time": {"type": datetime.fromisoformat, "help": "processed_at, in UTC; by default now"},
     "count": {"type": int, "help": "number of rows to show"},
+    "grain": {"choices": GRAINS, "help": "length of a period, in UTC"},
+    "pack_mb": {"type": int, "help": "size to aim at for each packed file"},
+    "journal": {"help": "folder that records the replays of these tables"},
     "load_no": {"type": int, "help": "number with which to mark this run's rows"},
     "load": {"help": "unique name of this input; a name seen before is skipped"},
     "topic": {"help": "kafka://host:port/name, or a folder"},
@@ -62,10 +72,10 @@ class StreamRun(NamedTuple):
     starting: str = "latest"
     option: list[str] | None = None
 
-    def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
+    def subscribe(self, spark: SparkSession, topic: str, in_order: bool = False) -> DataFrame:
         """The messages of the topic at this address."""
         source = open_topic(spark, topic, _pairs(self.option))
-        return source.subscribe(self.checkpoint, self.starting)
+        return source.subscribe(self.checkpoint, self.starting, in_order)
 
     def wait_for(self, job: Callable[..., StreamingQuery], *arguments: DataFrame | str) -> None:
         """Start the job with its inputs and tables, and return when it ends."""
@@ -117,6 +127,37 @@ def top(spark, gold, count=20):
     refresh_jobs.best_products(spark, gold, count).show(count, truncate=False)
 
 
+@command
+def report(spark, gold, output):
+    """Store the whole gold report in order, from the best product to the worst."""
+    replace_table(read_table(spark, gold).orderBy(*best_first()), output)
+
+
+@command
+def revenue_by_time(spark, silver, grain="day", output=None, count=20):
+    """Report a silver table's revenue and orders per period."""
+    periods = revenue_by_period(read_table(spark, silver), [grain]).orderBy("period_start")
+    _store_or_show(periods, output, count)
+
+
+@command
+def export_csv(spark, silver, target, grain="day"):
+    """Export the whole product ranking and the revenue per period as sorted CSV files."""
+    export_reports(spark, silver, target, grain)
+
+
+@command
+def star(spark, orders, catalog, target, load_no):
+    """Add a load of orders to a fact table with product, customer and day dimensions."""
+    load_star(read_table(spark, orders), read_table(spark, catalog), target, load_no)
+
+
+@command
+def archive(spark, bronze, target, pack_mb=256):
+    """Pack the order files that are new to an archive into a few for each landing day."""
+    archive_files(read_lines(spark, bronze), target, pack_mb << 20)
+
+
 @command
 def load_new(spark, bronze, silver, checkpoint, load_no):
     """Append to silver the bronze files that no earlier run loaded."""
@@ -126,7 +167,7 @@ def load_new(spark, bronze, silver, checkpoint, load_no):
 @command
 def validate(spark, bronze, silver, quarantine, run_time=None):
     """Replace silver with the valid orders, and the quarantine with all other lines."""
-    silver_jobs.load_validated(read_files(spark, bronze), silver, quarantine, run_time)
+    silver_jobs.load_validated(read_lines(spark, bronze), silver, quarantine, run_time)
 
 
 @command
@@ -145,7 +186,7 @@ def make_mergeable(spark, orders, silver):
 def upsert(spark, bronze, silver):
     """Merge order files into silver: replace known orders and add new ones."""
     table = silver_jobs.open_orders_table(spark, silver)
-    silver_jobs.upsert_files(table, read_files(spark, bronze))
+    silver_jobs.upsert_files(table, read_lines(spark, bronze))
 
 
 @command
@@ -206,6 +247,12 @@ def ingest(spark, run, topic, silver, dead_letters=None):
         run.wait_for(ingest_orders, run.subscribe(spark, topic), silver)
 
 
+@command
+def replay(spark, silver, dead_letters, journal):
+    """Repair the dead letters of a stopped ingest, and move those that are then good to silver."""
+    replay_dead_letters(spark, silver, dead_letters, journal).groupBy("repaired").count().show()
+
+
 @command
 def ingest_unique(spark, run, topic, silver):
     """Stream the topic into a silver table that holds each order once."""
@@ -234,7 +281,7 @@ def live_category_revenue(spark, run, topic, catalog, table):
 @command
 def live_closed_hours(spark, run, topic, table):
     """Publish each hour's order count for good."""
-    run.wait_for(traffic.publish_closed_hours, run.subscribe(spark, topic), table)
+    run.wait_for(traffic.publish_closed_hours, run.subscribe(spark, topic, in_order=True), table)
 
 
 @command
@@ -264,7 +311,7 @@ def live_frequent(spark, run, topic, table):
 @command
 def live_confirmations(spark, run, topic, bronze, table):
     """Keep topic orders paired with the order files that confirm them."""
-    files = read_files(spark, bronze, stream=True)
+    files = read_lines(spark, bronze, stream=True)
     run.wait_for(track_confirmations, run.subscribe(spark, topic), files, table)
 
 
@@ -285,6 +332,12 @@ def plan(spark, name, data, parameter=None, output=None, count=20):
     """Run a report, a model or a whole flow over a data set."""
     chosen = all_plans()[name]
     result = chosen(spark, data, **parse_parameters(chosen, _pairs(parameter)))
+    if "rank_no" in result.columns and not output:
+        result = result.orderBy(result.columns[: result.columns.index("rank_no") + 1])
+    _store_or_show(result, output, count)
+
+
+def _store_or_show(result: DataFrame, output: str | None, count: int) -> None:
     if output:
         replace_table(result, output)
     else:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.times import utc_hour
+from orderflow.jobs.archive import archive_files, read_archive
+from orderflow.jobs.export import REPORTS, export_reports, read_report
 from orderflow.jobs.refresh import best_products, build_gold, build_silver, reconcile, refresh
 from orderflow.lake import Lake
 from orderflow.operators import bronze_health
@@ -36,7 +38,7 @@ def bronze_to_silver(
 ) -> DataFrame:
     """Land all order files and build the typed silver table from them."""
     lake = Lake.scratch(spark)
-    bronze.land_files(shop.order_files(spark, data_dir), lake.bronze)
+    bronze.land_files(shop.order_files(spark, data_dir).select("body"), lake.bronze)
     return build_silver(spark, lake.bronze, lake.silver, run_time)
 
 
@@ -52,6 +54,16 @@ def top_products_report(spark: SparkSession, data_dir: str, count: int = 20) ->
     return best_products(spark, lake.gold, count)
 
 
+def gold_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the whole product ranking and the daily revenue as sorted CSV, and read them back."""
+    export = Lake.scratch(spark).path("export")
+    export_reports(spark, shop.table_path(data_dir, "order_history"), export)
+    by_product, by_time = (
+        read_report(spark, export, name).select(F.lit(name).alias("report"), "*") for name in REPORTS
+    )
+    return by_product.union(by_time)
+
+
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after two hourly runs: one before the last hour's files landed, and one after."""
     lake = Lake.scratch(spark)
@@ -71,6 +83,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(spark, lake)
 
 
+def bronze_daily_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack the order files into a few per landing day, and list each line with its origin."""
+    archive = Lake.scratch(spark).path("bronze/archive")
+    archive_files(shop.order_files(spark, data_dir), archive)
+    return read_archive(spark, archive)
+
+
 def bronze_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that the order files really have, and when each first appeared."""
     return bronze_health.discover_fields(shop.order_files(spark, data_dir))

@@ -93,3 +93,16 @@ SELECT lag(gap_end) OVER (ORDER BY gap_end) + INTERVAL 1 HOUR AS gap_start, gap_
        date_diff('hour', gap_start, gap_end) AS missed_hours, files_after
 FROM busy QUALIFY gap_start < gap_end
 """
+
+EXPORTED_REPORTS = f"""
+WITH {HISTORY}, {PRODUCT_REPORT}, days AS (
+    SELECT CAST(created_at AS DATE) AS day, {measures()} FROM history GROUP BY day
+)
+SELECT 'product' AS report, row_number() OVER (ORDER BY {BEST_FIRST}) AS record_no,
+       product_name AS label, total_revenue, total_orders
+FROM report
+UNION ALL
+SELECT 'time', row_number() OVER (ORDER BY day NULLS LAST), CAST(day AS VARCHAR),
+       total_revenue, total_orders
+FROM days
+"""

@@ -24,7 +24,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's customers, and estimate from them 1, 7 and 28 days' actives."""
     daily = sketches.daily_customer_sketches(shop.order_history(spark, data_dir))
-    stored = replace_table(daily, Lake.scratch(spark).path("gold/customer_sketches"))
+    path = Lake.scratch(spark).path("gold/customer_sketches")
+    stored = replace_table(sketches.computed_in_memory(daily), path)
     return sketches.rolling_customers(stored)
 
 

@@ -36,7 +36,7 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.scratch(spark)
     topic = FolderTopic(spark, lake.topic)
-    messages = topic.subscribe(lake.checkpoint)
+    messages = topic.subscribe(lake.checkpoint, in_order=True)
     for delivery in captured_messages(spark, data_dir):
         topic.feed.deliver(delivery)
         query = traffic.publish_closed_hours(messages, lake.gold, lake.checkpoint, UNTIL_CAUGHT_UP)
@@ -74,7 +74,8 @@ def stream_match_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shopping sessions, which end at a pause of more than 30 minutes."""
-    return catch_up(orders.track_sessions, shop.stream(spark, data_dir, "order_history"))
+    sessions = catch_up(orders.track_sessions, shop.stream(spark, data_dir, "order_history"))
+    return sessions.drop(*orders.SESSION_DAYS)
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:

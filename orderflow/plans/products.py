@@ -31,7 +31,7 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price range and estimated median and upper price levels."""
-    return sketches.price_levels(shop.order_history(spark, data_dir))
+    return sketches.computed_in_memory(sketches.price_levels(shop.order_history(spark, data_dir)))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's order count and estimated number of different customers."""
-    return sketches.product_buyers(shop.order_history(spark, data_dir))
+    return sketches.computed_in_memory(sketches.product_buyers(shop.order_history(spark, data_dir)))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

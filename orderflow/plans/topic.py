@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.jobs.dead_letters import replay_dead_letters
 from orderflow.jobs.silver import backfill_topic
 from orderflow.lake import Lake
 from orderflow.operators import topic_health
 from orderflow.operators.messages import decode_messages, encode_messages
 from orderflow.plans.deliveries import captured_messages, catch_up
-from orderflow.schemas import MESSAGE_POSITION
+from orderflow.schemas import MESSAGE_FIELDS, MESSAGE_POSITION
+from orderflow.settings import INGEST_CATCH_UP, INGEST_CHECKPOINT, INGEST_TABLE, INGEST_TOPIC
 from orderflow.sources import shop
 from orderflow.sources.tables import read_table
-from orderflow.sources.topics import FolderTopic
+from orderflow.sources.topics import FolderTopic, open_topic
 from orderflow.streaming import ingest
-from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, running
+from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, UNTIL_STOPPED, running
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,23 +51,33 @@ def stream_ingest_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def broker_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the endless ingest: it keeps running while the captured topic arrives.
+    """Ingest the deployment's live topic into its silver table, and return the table once stopped.
 
-    A folder stands in for the broker. In production the same job gets a `KafkaTopic` and a
-    table on an object store, with credentials from the deployment's Spark settings.
+    Topic, table and checkpoint are the `spark.orderflow.ingest.*` settings, and the credentials of
+    broker and object store are Spark settings too. Where no topic is set, the same job is rehearsed
+    on a folder, and runs for as long as the captured messages are arriving there.
     """
-    lake = Lake.scratch(spark)
     keep = [*MESSAGE_POSITION, "broker_time"]
-    topic = FolderTopic(spark, lake.topic)
-    with running(ingest.follow_topic(topic, lake.stream_silver, lake.checkpoint, keep=keep)):
+    if address := spark.conf.get(INGEST_TOPIC, None):
+        silver, checkpoint = spark.conf.get(INGEST_TABLE), spark.conf.get(INGEST_CHECKPOINT)
+        ends = spark.conf.get(INGEST_CATCH_UP, "false").lower() == "true"
+        trigger = UNTIL_CAUGHT_UP if ends else UNTIL_STOPPED
+        topic = open_topic(spark, address)
+        ingest.follow_topic(topic, silver, checkpoint, trigger, keep=keep).awaitTermination()
+        return read_table(spark, silver)
+
+    lake = Lake.scratch(spark)
+    rehearsal = FolderTopic(spark, lake.topic)
+    with running(ingest.follow_topic(rehearsal, lake.stream_silver, lake.checkpoint, keep=keep)):
         for messages in captured_messages(spark, data_dir):
-            topic.feed.deliver(messages)
+            rehearsal.feed.deliver(messages)
     return read_table(spark, lake.stream_silver)
 
 
 def stream_dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a silver table that holds each order once."""
-    return catch_up(ingest.ingest_unique_orders, shop.stream(spark, data_dir, "order_messages"))
+    messages = shop.stream(spark, data_dir, "order_messages")
+    return catch_up(ingest.ingest_unique_orders, messages).drop(ingest.FIRST_SEEN)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +87,16 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return letters.select(*MESSAGE_POSITION, "broker_time", "reason")
 
 
+def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic, replay into silver the dead letters that can be repaired, and list all."""
+    lake = Lake.scratch(spark)
+    tables = lake.stream_silver, lake.path("silver/dead_letters")
+    messages = shop.stream(spark, data_dir, "order_messages")
+    ingest.ingest_valid_orders(messages, *tables, lake.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    outcome = replay_dead_letters(spark, *tables, lake.path("checkpoints/replays"))
+    return outcome.select(*MESSAGE_POSITION, "repaired", *MESSAGE_FIELDS)
+
+
 def topic_backfill_with_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the whole topic in one batch, keeping the bytes of damaged messages."""
     return backfill_topic(shop.order_messages(spark, data_dir), Lake.scratch(spark).stream_silver)

@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.jobs import gold, silver
+from orderflow.jobs import gold, silver, star
 from orderflow.lake import Lake
 from orderflow.operators import audits
 from orderflow.operators.order_lines import conform, raw_orders
-from orderflow.operators.order_versions import status_periods
+from orderflow.operators.order_versions import pending_by_day, status_periods
 from orderflow.operators.revenue import measures
 from orderflow.plans.deliveries import captured_files, split_at
-from orderflow.schemas import ORDER_FIELDS, Field
+from orderflow.schemas import ORDER_FIELDS, REVENUE_FIELDS, Field
 from orderflow.sources import shop
 from orderflow.sources.bronze import land_files
 from orderflow.sources.tables import read_table, replace_table
@@ -76,6 +76,11 @@ def order_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return replace_table(periods, Lake.scratch(spark).path("silver/status_periods"))
 
 
+def open_orders_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each past day, the number of orders that were pending at its end."""
+    return pending_by_day(shop.order_history(spark, data_dir), shop.order_changes(spark, data_dir))
+
+
 def streamed_orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stream flow's silver table into a few files per order day."""
     streamed = shop.streamed_orders(spark, data_dir)
@@ -86,7 +91,10 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each week's files to the history's revenue report; offer the second week twice."""
     report = VersionedTable(spark, Lake.scratch(spark).gold, gold.REVENUE_KEYS)
     gold.add_to_revenue(report, shop.order_history(spark, data_dir), Load("history"))
-    first, second = (conform(raw_orders(files)) for files in captured_files(spark, data_dir))
+    first, second = (
+        conform(raw_orders(files, REVENUE_FIELDS), REVENUE_FIELDS)
+        for files in captured_files(spark, data_dir)
+    )
     for week, orders in ((1, first), (2, second), (2, second)):
         gold.add_to_revenue(report, orders, Load("files", week))
     return report.read()
@@ -115,6 +123,20 @@ def daily_gold_restatement(
     return days.drop("last_load")
 
 
+def gold_star_schema(
+    spark: SparkSession, data_dir: str, second_load: date = date(2026, 4, 1)
+) -> DataFrame:
+    """Build order facts and their dimensions in two loads, and return them joined."""
+    path, catalog = Lake.scratch(spark).path("gold/star"), shop.product_catalog(spark, data_dir)
+    loads = split_at(shop.order_history(spark, data_dir), "processed_at", second_load)
+    for load_no, orders in enumerate(loads, start=1):
+        star.load_star(orders, catalog, path, load_no)
+    keys, described = star.DIMENSIONS.values(), ["product_name", "category", "customer_id"]
+    return star.read_star(spark, path).select(
+        "order_uuid", *keys, "price", "status", *described, "first_order_date"
+    )
+
+
 def flow_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the silver tables of the two flows order by order."""
     orders = shop.order_history(spark, data_dir)

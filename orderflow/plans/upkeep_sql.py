@@ -162,3 +162,20 @@ SELECT CAST(date_trunc('month', created_at) AS DATE) AS order_month,
        coalesce({money_sum("if(step = 4, price, 0)")}, 0) AS completed_revenue
 FROM steps GROUP BY ALL
 """
+
+PENDING_BY_DAY = f"""
+WITH periods AS ({STATUS_PERIODS}), observed AS (
+    SELECT CAST({utc("processed_at")} AS DATE) AS day FROM order_history
+    WHERE order_uuid IS NOT NULL AND status IS NOT NULL
+    UNION
+    SELECT CAST({utc("changed_at")} AS DATE) FROM order_changes
+    WHERE change_kind = 'UPDATE' AND status IS NOT NULL
+), days AS (
+    SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS report_date
+    FROM observed
+)
+SELECT report_date, count(order_uuid) AS open_orders
+FROM days LEFT JOIN (SELECT * FROM periods WHERE status = 'PENDING')
+    ON valid_from < report_date + 1 AND coalesce(valid_to, 'infinity') >= report_date + 1
+GROUP BY report_date
+"""
