@@ -165,8 +165,13 @@ def write_data_set(folder, rows, seed=7):
         "order_changes": draw(dice.change, repeats=rows // 10),
         "product_catalog": _catalog() if rows else [],
     }
-    for name, content in tables.items():
+    return write_tables(folder, tables)
+
+
+def write_tables(folder, tables):
+    """Write the rows of the given tables, and all others empty, and return the folder."""
+    for name in TABLES:
         schema = to_arrow_schema(StructType.fromDDL(TABLES[name]))
-        records = [dict(zip(schema.names, row, strict=True)) for row in content]
+        records = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

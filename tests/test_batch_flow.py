@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from orderflow.jobs import refresh as jobs
+from orderflow.jobs import silver as silver_jobs
 from orderflow.operators.order_lines import conform, raw_orders
 from orderflow.sources import bronze
-from orderflow.sources.tables import read_table
-from orderflow.sources.versioned import VersionedTable
+from orderflow.sources.folders import Folder
+from orderflow.sources.tables import read_table, replace_table
+from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, append_stream
 from tests.support import assert_rows, at, fail_once, files, history, line, order
 
 TEN = at("2026-04-01 10:00:00")
@@ -27,6 +29,8 @@ SILVER_ROWS = {
     ),
     '{"order_id": 1.50, "status": 1e3, "Price": 5}': ("1.50", None, None, None, "1e3", None),
     '{"status": "\\u00e", "price": 5}': NOTHING,
+    '\ufeff{"status": -0}': (None, None, None, None, "-0", None),
+    '{"status": {"a": 1.50}}': (None, None, None, None, '{"a":1.5}', None),
     line()[:-1]: NOTHING,
     "not\rjson": NOTHING,
     "null": NOTHING,
@@ -82,7 +86,7 @@ def test_a_refresh_lands_each_file_once(spark, lake):
 
 
 @pytest.mark.parametrize(
-    "owner, step", [(VersionedTable, "merge"), (jobs, "build_silver"), (jobs, "build_gold")]
+    "owner, step", [(Folder, "rename"), (jobs, "build_silver"), (jobs, "build_gold")]
 )
 def test_a_refresh_that_stopped_at_any_step_can_be_run_again(spark, lake, monkeypatch, owner, step):
     jobs.refresh(spark, lake, files(spark, line(), prefix="old"))
@@ -107,6 +111,49 @@ def test_reconciliation_fails_while_any_layer_lags(spark, lake):
     assert_rows(jobs.reconcile(spark, lake), expected)
 
 
+def test_reconciliation_notices_one_cent_in_a_hundred_trillion(spark, lake):
+    jobs.refresh(spark, lake, files(spark, *[line(price=1e12)] * 100, line(price=0.01)))
+    assert jobs.reconcile(spark, lake).count() == 3
+    replace_table(history(spark, *[order(price=1e12)] * 100, order(price=0.02)), lake.silver)
+    with pytest.raises(jobs.LayersDisagree):
+        jobs.reconcile(spark, lake)
+
+
+@pytest.mark.parametrize("renames, counted", [(0, 1.0), (1, 11.0)])
+def test_a_delivery_that_was_counted_is_never_taken_back(spark, lake, monkeypatch, renames, counted):
+    bronze.land_new_files(files(spark, line(price=1), prefix="first"), lake.bronze)
+    fail_once(monkeypatch, Folder, "rename", after=renames)
+    with pytest.raises(InterruptedError):
+        bronze.land_new_files(files(spark, line(price=10), prefix="second"), lake.bronze)
+    assert jobs.refresh(spark, lake).first().total_revenue == counted
+    third = files(spark, line(price=100), prefix="third")
+    assert jobs.refresh(spark, lake, third).first().total_revenue == counted + 100
+
+
+def test_packed_lines_keep_their_origin_and_so_their_precedence(spark, lake):
+    newer = files(spark, "\n" + line(), landed="2026-07-02", prefix="a")
+    older = files(spark, line(status="PENDING"), landed="2026-07-01", prefix="b")
+    bronze.land_files(newer.union(older).coalesce(1), lake.bronze)
+    Path(lake.bronze, "loose.json").write_text("{}\n{}")
+    lines = bronze.read_lines(spark, lake.bronze)
+    origins = [("a-0.json", 2), ("b-0.json", 1), ("loose.json", 1), ("loose.json", 2)]
+    assert_rows(lines.select("file_name", "line_no"), origins)
+    table = silver_jobs.open_orders_table(spark, lake.silver)
+    silver_jobs.upsert_files(table, lines)
+    assert_rows(table.read().select("status", "processed_at"), [("COMPLETED", at("2026-07-02"))])
+
+    stream = bronze.read_lines(spark, lake.bronze, stream=True).select("file_name")
+    append_stream(stream, lake.gold, lake.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    assert_rows(read_table(spark, lake.gold), [origin[:1] for origin in origins])
+
+
+def test_bronze_is_its_json_files_and_nothing_else(spark, lake):
+    bronze.land_new_files(files(spark, line()), lake.bronze)
+    Path(lake.bronze, "manifest.csv").write_text("name,lines\nfile-0.json,1\n")
+    for path in (lake.bronze, f"{lake.bronze}/*.json"):
+        assert bronze.read_raw_orders(spark, path).count() == 1
+
+
 def test_landed_orders_load_back_unchanged(spark, lake):
     orders = [order(product=' "caf\u00e9",\\\n\U0001f33f'), order(product=""), order(*NOTHING)]
     for _ in range(2):

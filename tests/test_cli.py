@@ -46,6 +46,10 @@ def test_the_batch_flow(run, table, capsys):
     run("top --gold ~/report --count 1")
     shown = capsys.readouterr().out
     assert "desk" in shown and "lamp" not in shown
+    run("report --gold ~/report --output ~/sorted")
+    assert [row.product_name for row in table("sorted").collect()] == ["desk", "lamp"]
+    run("revenue-by-time --silver ~/typed --grain month --output ~/months")
+    assert_rows(table("months"), [("month", at("2026-04-01"), 35.0, 2)])
 
     run("refresh --lake ~ --inbox ~/inbox")
     run("reconcile --lake ~")
@@ -56,6 +60,15 @@ def test_the_batch_flow(run, table, capsys):
     assert_rows(table("rejects"), [("order_1.json", 2, "order_id", "{}")])
 
 
+def test_outputs_for_other_tools(run, table, lake):
+    run("export-csv --silver ~/orders --target ~/csv")
+    run("archive --bronze ~/inbox --target ~/archive")
+    run("star --orders ~/orders --catalog ~/catalog --target ~/star --load-no 1")
+    assert len(list(Path(lake.root).glob("csv/*/*.csv"))) == 2
+    assert [it.read_text().count("\n") for it in Path(lake.root).glob("archive/*/*.json")] == [2]
+    assert (table("star/facts").count(), table("star/products").count()) == (2, 3)
+
+
 def test_merges(run, table):
     run("keep-latest --orders ~/orders --silver ~/latest --unidentified ~/aside")
     run("make-mergeable --orders ~/latest --silver ~/merged")

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators import messages, order_lines, order_versions, revenue
+from orderflow.operators import messages, order_lines, order_versions, revenue, sketches
 from orderflow.operators.joins import lookup
+from orderflow.operators.quantiles import exact_percentiles
 from orderflow.operators.ranking import best_first, ranked, top
 from orderflow.session import get_session
-from orderflow.settings import SHARED_FOLDER
+from orderflow.settings import HOT_KEY_ROWS, SHARED_FOLDER, SKETCHES_IN_MEMORY
 from orderflow.sources import shop
 from orderflow.sources.bronze import land_files, read_raw_orders
 from orderflow.sources.folders import Folder
@@ -62,10 +63,33 @@ def test_copies_of_an_order_are_dropped_before_the_shuffle(orders):
 def test_filters_on_decoded_fields_do_not_repeat_the_parse(spark, sample_dir):
     topic = shop.order_messages(spark, sample_dir)
     plain = executed_plan(messages.decode_messages(topic))
-    filtered = executed_plan(messages.plausibly_timed_orders(topic).where("price > 0"))
+    filtered = executed_plan(messages.plausibly_timed_orders(topic, "price").where("price > 0"))
     assert filtered.count("from_json") == plain.count("from_json")
 
 
+def test_only_the_fields_that_a_job_needs_are_parsed(spark, sample_dir):
+    plan = executed_plan(messages.timed_orders(shop.order_messages(spark, sample_dir), "price"))
+    assert "StructField(price" in plan and "product_name" not in plan
+
+
+def test_percentiles_sort_each_group_once(orders):
+    plan = executed_plan(exact_percentiles(orders, ["product_name"], "price", {"median": 50}))
+    assert plan.count("Sort [") == 1
+
+
+def test_hot_groups_are_not_computed_again_for_each_window(spark, orders, sample_dir, configure):
+    configure({HOT_KEY_ROWS: "1"})
+    periods = order_versions.status_periods(orders, shop.order_changes(spark, sample_dir))
+    assert 2 < executed_plan(periods).count("FileScan") <= 4
+
+
+def test_sketches_get_room_in_any_session_and_leave_it_as_it_was(spark, monkeypatch):
+    plain, [setting] = spark.newSession(), SKETCHES_IN_MEMORY
+    monkeypatch.setattr(sketches, "materialize", lambda *_: plain.conf.get(setting))
+    assert sketches.computed_in_memory(plain.range(1)) == "2048"
+    assert plain.conf.get(setting) == "128"
+
+
 def test_a_lookup_splits_its_hot_key(spark, configure):
     configure(
         {

@@ -33,6 +33,9 @@ def test_times_are_read_in_the_three_accepted_forms(spark):
         "2026-07-03T10:00:00.25Z": at("2026-07-03 10:00:00.250"),
         "2026-07-03T03:00:00+07:00": at("2026-07-02 20:00:00"),
         "2026-07-03T03:00-0130": at("2026-07-03 04:30:00"),
+        "20260703T100000Z": at("2026-07-03 10:00:00"),
+        "2026-07-03T10:00:00,5+02": at("2026-07-03 08:00:00.500"),
+        "2026-07-03T10:00": at("2026-07-03 10:00:00"),
         "1969-12-31 23:59:59": at("1969-12-31 23:59:59"),
     }
     assert results(spark, parse_time("value"), expected) == expected
@@ -41,6 +44,7 @@ def test_times_are_read_in_the_three_accepted_forms(spark):
 def test_other_time_texts_are_null(spark):
     texts = [None, "", "now", "2026", "10:30", "03/07/2026 10:00", "2026-02-30", "0000-01-01"]
     texts += ["2026-07-03 24:00:00", "2026-07-03 10:00:60", "2026-07-03 10:00:00 soon"]
+    texts += ["2026-07-03 10:00", "2026-02-30T10:00:00Z"]
     assert results(spark, parse_time("value"), texts) == dict.fromkeys(texts)
 
 
@@ -79,6 +83,7 @@ def test_days_before_the_epoch_are_cut_downwards(spark):
 def test_only_decimal_numbers_convert_to_prices(spark):
     expected = {"12.50": 12.5, "-3": -3.0, "1e3": 1000.0}
     expected |= dict.fromkeys([None, "", "tbd", "$1,250.00", "12,50", "NaN", "inf", "3d", "0x1p3"])
+    expected |= dict.fromkeys(["1e999", "-1e999"])
     assert results(spark, convert("value", "double"), expected) == expected
 
 
@@ -115,6 +120,13 @@ def test_money_adds_up_exactly(spark, partitions):
     assert amounts.agg(money_sum("price")).first()[0] == 4_499_850.0
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_cents_still_count_beside_a_quadrillion(spark, partitions):
+    price = F.when(F.col("id") < 1000, 1e12).otherwise(0.01)
+    amounts = spark.range(1000 + 6400, numPartitions=partitions).withColumn("price", price)
+    assert amounts.agg(money_sum("price")).first()[0] == 1e15 + 64
+
+
 def test_an_absurd_price_does_not_fail_the_sum(spark):
     amounts = frame(spark, "price double", [(1e30,), (1.0,), (None,)])
     assert amounts.agg(money_sum("price")).first()[0] == pytest.approx(1e30)

@@ -1,6 +1,6 @@
 """Encoding, decoding and carrying messages.
 
-The broken payloads and the broker addresses are made up for the tests.
+The broken payloads, the broker addresses and the credentials are made up for the tests.
 """
 
 import json
@@ -10,8 +10,9 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow import settings
 from orderflow.operators.messages import decode_keeping_damage, decode_messages, encode_messages
-from orderflow.plans.topic import publish_order_messages
+from orderflow.plans.topic import broker_live_ingest, publish_order_messages
 from orderflow.schemas import MESSAGE_FIELDS
 from orderflow.settings import KAFKA_PREFIX
 from orderflow.sources import shop
@@ -113,6 +114,29 @@ def test_kafka_records_are_requested_and_renamed(spark):
     session.read.load.assert_called_once_with(**asked, startingOffsets="earliest")
 
 
+def test_the_live_ingest_goes_where_the_deployment_says(spark, lake, configure, monkeypatch):
+    record = "value binary, partition int, offset bigint, timestamp timestamp"
+    frame(spark, record, [(payload(), 3, 7, at("2026-07-10"))]).write.parquet(lake.topic)
+    load = MagicMock(return_value=spark.readStream.schema(record).parquet(lake.topic))
+    monkeypatch.setattr("pyspark.sql.streaming.DataStreamReader.load", load)
+    configure(
+        {
+            settings.INGEST_TOPIC: "kafka://one:9092/orders",
+            settings.INGEST_TABLE: lake.stream_silver,
+            settings.INGEST_CHECKPOINT: lake.checkpoint,
+            settings.INGEST_CATCH_UP: "true",
+            KAFKA_PREFIX + "sasl.jaas.config": "made up",
+        }
+    )
+    broker_live_ingest(spark, "no data set is needed")
+    connection = {"kafka.bootstrap.servers": "one:9092", "kafka.sasl.jaas.config": "made up"}
+    load.assert_called_once_with(
+        format="kafka", subscribe="orders", startingOffsets="latest", **connection
+    )
+    stored = spark.read.parquet(lake.stream_silver)
+    assert_rows(stored, [(3, 7, at("2026-07-10"), "a", "lamp", 10.0, 2, TEN)])
+
+
 def test_kafka_gets_values_without_keys(spark, monkeypatch):
     saved = {}
 

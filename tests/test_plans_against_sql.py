@@ -31,6 +31,7 @@ STATEMENTS = {
     batch.bronze_schema_inference: batch_sql.DISCOVERED_FIELDS,
     batch.bronze_field_quality: batch_sql.FIELD_QUALITY,
     batch.landing_gaps: batch_sql.LANDING_GAPS,
+    batch.gold_report_export: batch_sql.EXPORTED_REPORTS,
     topic.publish_and_ingest: topic_sql.REPLAYED_ORDERS,
     topic.stream_ingest: topic_sql.DECODED_ORDERS,
     topic.stream_ingest_restart: topic_sql.POSITIONED_ORDERS,
@@ -50,6 +51,7 @@ STATEMENTS = {
     upkeep.silver_upsert_landed: upkeep_sql.UPSERTED_ORDERS,
     upkeep.silver_apply_changes: upkeep_sql.CHANGED_ORDERS,
     upkeep.order_status_periods: upkeep_sql.STATUS_PERIODS,
+    upkeep.open_orders_by_day: upkeep_sql.PENDING_BY_DAY,
     upkeep.streamed_orders_compaction: upkeep_sql.DATED_STREAM_ORDERS,
     upkeep.gold_incremental_merge: upkeep_sql.REVENUE_OF_HISTORY_AND_FILES,
     upkeep.gold_apply_changes: upkeep_sql.CHANGED_REVENUE_BY_STATUS,

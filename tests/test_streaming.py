@@ -20,6 +20,7 @@ from orderflow.sources.feeds import FolderFeed
 from orderflow.sources.folders import Folder
 from orderflow.sources.tables import append_table, read_table
 from orderflow.sources.topics import FolderTopic
+from orderflow.sources.versioned import VersionedTable
 from orderflow.streaming import confirmations, demand, ingest, orders, revenue, traffic
 from orderflow.streaming.sinks import UNTIL_CAUGHT_UP, every, running
 from tests.support import (
@@ -102,7 +103,7 @@ def replayed(request, spark, awkward_dir, tmp_path_factory):
             result = runs.after(*deliveries)
             if third == 1:
                 forget_last_commit(lake.checkpoint)
-        return result.drop("payload", "batch_no")
+        return result.drop("payload", "batch_no", ingest.FIRST_SEEN, *orders.SESSION_DAYS)
 
     return side_by_side(request, replay)
 
@@ -239,7 +240,60 @@ def test_a_late_order_joins_two_sessions(spark, lake):
     first, middle, last = "2026-04-01 10:00", "2026-04-01 10:30", "2026-04-01 11:00"
     assert runs.after(history(spark, order(created=first), order(created=last))).count() == 2
     joined = runs.after(history(spark, order(created=middle)))
-    assert_rows(joined, [(1, at(first), at(last), 30.0, 3)])
+    assert_rows(joined.drop(*orders.SESSION_DAYS), [(1, at(first), at(last), 30.0, 3)])
+
+
+def spoil(folder, pattern):
+    """Make stored files unreadable, so that a job fails if it so much as opens them."""
+    spoiled = list(Path(folder).rglob(f"{pattern}/*.parquet"))
+    assert spoiled
+    for file in spoiled:
+        file.write_bytes(b"spoiled on purpose")
+
+
+def test_a_batch_reads_and_writes_only_the_sessions_near_it(spark, lake):
+    runs = Runs(spark, lake, orders.track_sessions, [schemas.ORDER_HISTORY])
+    runs.after(history(spark, *(order(created=f"2026-{day} 23:50") for day in ("03-01", "04-01"))))
+    spoil(lake.gold, "last_day=2026-03-01")
+    sessions = runs.after(history(spark, order(created="2026-04-02 00:20")))
+    assert sum("2026-03-01" in file for file in sessions.inputFiles()) == 1
+    april = VersionedTable(spark, lake.gold).read(F.month("last_day") == 4)
+    assert_rows(april.select("session_end", "total_orders"), [(at("2026-04-02 00:20"), 2)])
+
+
+def test_a_late_arrival_reads_only_the_hours_next_to_it(spark, lake):
+    inputs = [schemas.ORDER_MESSAGES, schemas.ORDER_FILES]
+    runs = Runs(spark, lake, confirmations.track_confirmations, inputs)
+    runs.after(messages(spark, payload(), received="2026-07-05"), files(spark, line()))
+    spoil(lake.checkpoint, f"hour={int(at('2026-07-05').timestamp()) // 3600}")
+    late = messages(spark, payload(), received="2026-07-01 12:30", first_offset=1)
+    matches = runs.after(late, files(spark, line(), landed="2026-07-09", prefix="new"))
+    assert_rows(matches.select("msg_offset", "file_name"), [(0, None), (1, "file-0.json")])
+
+
+def test_unique_orders_are_plain_parquet_even_after_a_crash_in_a_correction(spark, lake, monkeypatch):
+    runs = Runs(spark, lake, ingest.ingest_unique_orders)
+    stored = runs.after(messages(spark, payload(), payload(order_id="b"))).inputFiles()
+    assert runs.after(messages(spark, payload(quantity=5), first_offset=5)).inputFiles() == stored
+
+    def cut_short(rows, path):
+        monkeypatch.undo()
+        rows.limit(0).write.parquet(path, mode="overwrite")
+        raise InterruptedError
+
+    monkeypatch.setattr(ingest, "replace_table", cut_short)
+    with pytest.raises(StreamingQueryException):
+        runs.after(messages(spark, payload(quantity=9), received="2026-07-01", first_offset=9))
+    runs.after()
+    assert_rows(spark.read.parquet(lake.gold).select("order_id", "quantity"), [("a", 9), ("b", 2)])
+
+
+def test_state_is_kept_on_disk_in_a_plain_session_too(spark, lake):
+    plain = spark.newSession()
+    runs = Runs(plain, lake, revenue.track_hourly_revenue)
+    runs.after(messages(plain, payload()))
+    assert "rocksdbGetCount" in runs.query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert "RocksDB" not in plain.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_file_replaces_the_row_of_an_unconfirmed_message(spark, lake, monkeypatch):

@@ -17,6 +17,7 @@ from orderflow.sources.versioned import Load, VersionedTable
 from tests.support import (
     assert_rows,
     at,
+    executed_plan,
     fail_once,
     files,
     forget_last_commit,
@@ -166,3 +167,5 @@ def test_compaction_leaves_one_file_per_day_and_can_be_repeated(spark, lake):
         "order_date=2026-06-04",
         "order_date=__HIVE_DEFAULT_PARTITION__",
     ]
+    one_day = spark.read.parquet(lake.path("compacted")).where("order_date = '2026-06-03'")
+    assert one_day.count() == 10 and "PartitionFilters: [isnotnull(order_date" in executed_plan(one_day)
