@@ -49,7 +49,7 @@ def test_the_story_is_found_in_any_layout(layout):
         ("<p><b>open<p>never</i> closed</div>", "open\n\nnever closed"),
         ("<p>See <a href='/x'>this page</a> for more.</p>", "See this page for more."),
         ("<p>&amp;amp; 1 < 2</p>", "&amp; 1 < 2"),
-        ("<p>a<![odd[ b ]]>&#" + "9" * 5000 + ";</p>", "a�"),
+        ("<p>a<![odd[ b ]]>&#" + "9" * 5000 + ";</p>", "a\ufffd"),
         ("<div id='a'>Same size.</div><div id='b'>Also size.</div>", "Same size.\n\nAlso size."),
         ("plain words", "plain words"),
         (f"<nav>{LINKS}</nav><footer>{BLURB}</footer>", ""),
