@@ -54,7 +54,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """
     n_chars = F.when(F.size("spans") > 0, F.length("sanitised")).otherwise(F.col("n_chars"))
     hidden = sanitise(docs.select(DOCUMENT_COLUMNS))
-    return hidden.withColumns({"text": F.col("sanitised"), "n_chars": n_chars}).select(DOCUMENT_COLUMNS)
+    changes = {"text": F.col("sanitised"), "n_chars": n_chars}
+    return hidden.withColumns(changes).select(DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def links_within(prints: DataFrame, max_distance: int, cell_residents: int = 204
     ways = _ways_to_anchors(prints.sparkSession, max_distance)
     grids = materialize(_grids(points, ways, cell_residents), "grids")
 
-    residents = points.select("fingerprint", _home().alias("anchor"), F.lit(False).alias("visiting"))
+    at_home = [_home().alias("anchor"), F.lit(False).alias("visiting")]
+    residents = points.select("fingerprint", *at_home)
     # Of two neighbours only one needs to travel: the one whose home is the smaller.
     visitors = _visits(points, ways).where(F.col("anchor") >= F.col("home"))
     present = residents.union(visitors.select("fingerprint", "anchor", F.lit(True)))

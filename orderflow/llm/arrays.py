@@ -62,6 +62,6 @@ def high_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """At each position, the next eight bytes as a number that sorts as they do; zeros pad the end."""
+    """At each position, the next eight bytes, padded with zeros, as a number that sorts alike."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)

@@ -37,7 +37,7 @@ def per_text(
     fields = list(to_arrow_schema(struct))
 
     def as_struct(columns: Sequence) -> pa.Array:
-        typed = [pa.array(values, field.type) for values, field in zip(columns, fields, strict=True)]
+        typed = [pa.array(own, field.type) for own, field in zip(columns, fields, strict=True)]
         return pa.StructArray.from_arrays(typed, fields=fields)
 
     def over_blocks(texts):

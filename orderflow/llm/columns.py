@@ -68,7 +68,7 @@ def running_totals(numbers: Column) -> Column:
 
     def widen(sums: Column, step: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), step)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sums, lambda it, at: it + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
     def scan(values: Column) -> Column:
         last_step = F.log2(F.greatest(F.size(values), F.lit(1))).cast("int")

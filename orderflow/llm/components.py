@@ -30,7 +30,7 @@ def label_components(links: DataFrame, last_links: int = 1 << 16) -> DataFrame:
             .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         )
         links = materialize(between_groups.distinct(), "links")
-    labels = materialize(links.coalesce(1).mapInArrow(_join, "node bigint, component bigint"), "rest")
+    labels = materialize(links.coalesce(1).mapInArrow(_join, "node bigint, component bigint"))
     for move in reversed(moves):
         labels = move.join(labels.toDF("component", "final"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")

@@ -57,7 +57,7 @@ def find_contamination(
 
 
 def remove_passages(found: DataFrame) -> DataFrame:
-    """The result of `find_contamination` with the `spans` cut out of each `text`; null stays null."""
+    """Cut the `spans` of `find_contamination` out of each `text`; null stays null."""
     rest = F.array_join(between_spans(whole_text(), F.col("spans")), "")
     return found.withColumn("text", F.when(F.size("spans") > 0, rest).otherwise(F.col("text")))
 
@@ -107,7 +107,8 @@ def _search(
     words = Words.of(texts, SEPARATORS)
     coded = words.strings().dictionary_encode()
     first_symbol = _END_OF_TEXT + 1
-    index = FMIndex(np.insert(coded.indices.to_numpy() + first_symbol, words.offsets[1:], _END_OF_TEXT))
+    numbers = coded.indices.to_numpy() + first_symbol
+    index = FMIndex(np.insert(numbers, words.offsets[1:], _END_OF_TEXT))
     symbols = pc.add(pc.index_in(vocabulary, coded.dictionary), first_symbol).fill_null(ABSENT)
     # PADDING, being -1, picks the appended last entry.
     hit, starts = index.find(np.append(symbols.to_numpy(), PADDING).astype(np.int32)[windows])
@@ -145,7 +146,7 @@ def _spans(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         "first_word": first_word - words.offsets[text],
         "end_word": end_word - words.offsets[text],
     }
-    spans = pa.StructArray.from_arrays([it.astype(np.int32) for it in fields.values()], list(fields))
+    spans = pa.StructArray.from_arrays([it.astype(np.int32) for it in fields.values()], [*fields])
     return lists(np.searchsorted(text, np.arange(len(words.offsets))), spans)
 
 

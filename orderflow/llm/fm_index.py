@@ -44,7 +44,7 @@ class WaveletTree:
             symbols = np.concatenate([zeros, ones])
 
     def leaf_rank(self, at: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
-        """Where positions end up among the leaves, with the given symbols or else with their own."""
+        """Where positions end up among the leaves, with the given symbols or else their own."""
         for level, (bits, n_zeros) in enumerate(self._levels):
             goes_right = bits.get(at) if symbols is None else (symbols >> level & 1) != 0
             ones = bits.rank(at)

@@ -75,7 +75,7 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Read any text as HTML. References are decoded and white space in a block becomes one space."""
+    """Read any text as HTML, decoding references and making a block's white space one space."""
     reader = _Reader()
     reader.feed(_UNPARSABLE.sub("", html) if "&#" in html or "<![" in html else html)
     reader.close()

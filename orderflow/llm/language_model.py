@@ -99,7 +99,8 @@ def train_language_model(
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_updates)) == part)
         maxent.weights += averaged_update(own, examples, maxent, rate, delay)
     tail = counts.where(F.col("count") <= tail_count)
-    return LanguageModel(n_tokens, n_words, head, np.append(head_counts, 0), subclasses, tail, maxent)
+    head_counts = np.append(head_counts, 0)
+    return LanguageModel(n_tokens, n_words, head, head_counts, subclasses, tail, maxent)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,7 +143,8 @@ def _score_with_head(docs: DataFrame, model: LanguageModel) -> DataFrame:
         head, head_counts, subclasses, weights, masses = shared.value
         tokens, numbers, offsets = _tokens(texts, head)
         own = subclasses[numbers]
-        chances = MaxEnt(weights, masses).log10_probabilities(context_features(numbers, offsets), own)
+        features = context_features(numbers, offsets)
+        chances = MaxEnt(weights, masses).log10_probabilities(features, own)
         rare = (numbers == len(head)).nonzero()[0]
         rare_offsets = np.searchsorted(rare, offsets)
         return (
@@ -173,7 +175,7 @@ def _tokens(texts: pa.Array, head: pa.Array) -> tuple[pa.Array, np.ndarray, np.n
 
 
 def _subclasses(masses: np.ndarray) -> np.ndarray:
-    """A subclass each for the first words, bins of equal mass for the rest, and the last one last."""
+    """A subclass for each of the first words and for the last, and bins of equal mass between."""
     n_alone = min(N_SUBCLASSES - _SHARED_SUBCLASSES, len(masses) - 1)
     sharing = masses[n_alone:-1]
     bins = (np.cumsum(sharing) - sharing) * (_SHARED_SUBCLASSES - 1) // max(sharing.sum(), 1)

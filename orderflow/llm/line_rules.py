@@ -108,7 +108,7 @@ def _failed_rule(line: Column, rules: QualityRules) -> Column:
         is_menu = count(_MENU_SEPARATOR) > rules.max_separator_share * n_words
         is_notice = short & let(
             F.lower(line),
-            lambda lower: F.exists(phrases(rules.boilerplate_phrases), lambda it: lower.contains(it)),
+            lambda own: F.exists(phrases(rules.boilerplate_phrases), lambda it: own.contains(it)),
         )
         is_noise = count(_SYMBOL) + count(_STACKED_MARKS) > 1 + rules.max_noise_share * n_words
         return (
@@ -167,7 +167,7 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     def among(ordered: Column) -> Column:
         return F.filter(
             ordered,
-            lambda entry, at: key(entry).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
+            lambda it, at: key(it).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
         )
 
     return let(F.sort_array(entries), among)

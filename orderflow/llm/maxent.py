@@ -65,8 +65,10 @@ class MaxEnt:
             result[at] += np.log10(chances.ravel()[truth])
         return result
 
-    def learn(self, features: np.ndarray, subclasses: np.ndarray, rate: float, delay: float) -> None:
-        """Climb the log likelihood in mini-batches. A row seen n times steps by rate / (delay + n)."""
+    def learn(
+        self, features: np.ndarray, subclasses: np.ndarray, rate: float, delay: float
+    ) -> None:
+        """Climb the log likelihood in batches. A row seen n times steps by rate / (delay + n)."""
         # Scattered additions are the cost here. Seen as complex numbers, two weights take one.
         width = BRANCHES // 2
         lanes = np.tile(np.arange(width), _BATCH_TOKENS)
@@ -87,7 +89,8 @@ class MaxEnt:
                 chosen_so_far, branch = np.divmod(path, BRANCHES)
                 bits = self.weights.shape[2].bit_length() - 1
                 rows = high_bits(mix(features[:, at], chosen_so_far), bits)
-                logits = sum(table.take(row, axis=0) for table, row in zip(self.weights[level], rows))
+                tables = self.weights[level]
+                logits = sum(table.take(row, axis=0) for table, row in zip(tables, rows))
                 chances = np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits))
                 chances *= self._priors[level].take(chosen_so_far, axis=0)
                 chances /= np.einsum("ij->i", chances)[:, None]
@@ -118,11 +121,12 @@ def averaged_update(
             units = np.rint((own.weights - shared.value) / _UPDATE_UNIT).clip(-32768, 32767)
             changes = [part.tobytes() for part in units.astype(np.int16).reshape(_UPDATE_PARTS, -1)]
             tokens = [n_tokens] * _UPDATE_PARTS
-            yield pa.record_batch({"part": range(_UPDATE_PARTS), "tokens": tokens, "units": changes})
+            yield pa.record_batch({"part": range(len(changes)), "tokens": tokens, "units": changes})
 
     changes = texts.mapInArrow(train, "part bigint, tokens bigint, units binary")
     update = np.zeros_like(model.weights)
-    for part, mean in spread(changes, "part").mapInArrow(_mean, "part bigint, mean binary").collect():
+    means = spread(changes, "part").mapInArrow(_mean, "part bigint, mean binary")
+    for part, mean in means.collect():
         update.reshape(_UPDATE_PARTS, -1)[part] = np.frombuffer(mean, np.float32)
     shared.destroy()
     return update

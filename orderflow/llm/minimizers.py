@@ -16,7 +16,7 @@ _BLOCK_BYTES = 1 << 16
 
 
 class Runs(NamedTuple):
-    """Runs of `n_windows` windows with one `key`, the first at byte `start` of text number `text`."""
+    """Runs of `n_windows` windows with one `key`, from byte `start` of text number `text`."""
 
     key: np.ndarray
     text: np.ndarray

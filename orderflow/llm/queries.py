@@ -91,7 +91,9 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def importance_sample(spark: SparkSession, data_dir: str, max_targets: int = 1_000_000) -> DataFrame:
+def importance_sample(
+    spark: SparkSession, data_dir: str, max_targets: int = 1_000_000
+) -> DataFrame:
     """Per document: how much it resembles those labelled good and not toxic, and if it is drawn.
 
     The sample is as large a share of the corpus as such documents are of all with a quality label;

@@ -110,7 +110,9 @@ def _deal_keys(
             weight[alike[:-1]] = np.diff(alike)
             records = {"key": key.view(np.int64), "doc_id": doc_id, "weight": weight}
             route = np.where(weight > 0, _scattered(key), _scattered(doc_id))
-            by_document = runs.text[order].astype(np.min_scalar_type(len(batch))).argsort(stable=True)
+            text = runs.text[order].astype(np.min_scalar_type(len(batch)))
+            # Runs of equal ids compress well.
+            by_document = text.argsort(kind="stable")
             yield deal(pa.record_batch(records).take(by_document), route[by_document], n_buckets)
 
 

@@ -190,7 +190,9 @@ def _spans(text: Column, mentions: Column, risks: Column, policy: DisclosurePoli
 
 def _replacement(term: Column, risk: Column, policy: DisclosurePolicy) -> Column:
     shape = (
-        F.when(term.rlike(r"\p{N}"), "number").when(term.rlike(r"^\p{Lu}"), "name").otherwise("word")
+        F.when(term.rlike(r"\p{N}"), "number")
+        .when(term.rlike(r"^\p{Lu}"), "name")
+        .otherwise("word")
     )
     broader = _bracketed(F.coalesce(risk["broader"], shape))
     return F.when(risk["disclosure"] >= policy.remove_at, "").otherwise(broader)

@@ -41,7 +41,8 @@ def with_shared_keys(docs: pa.RecordBatch, length: int) -> pa.RecordBatch:
     sizes = runs.n_windows[chosen] + length - 1
     data, offsets = joined_bytes(docs["text"])
     pieces = _pieces(data, offsets[text] + start, sizes)
-    return _segments(docs.select(["doc_id", "digest"]).take(text), start, sizes, key[chosen], pieces)
+    origins = docs.select(["doc_id", "digest"]).take(text)
+    return _segments(origins, start, sizes, key[chosen], pieces)
 
 
 def relieve_hot_keys(
@@ -146,7 +147,8 @@ def _windows(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
     n_windows = np.diff(offsets) - length + 1
     owner, at = owners_of(offsets_of(n_windows)), ranges(offsets[:-1], n_windows)
     key = window_hashes(np.frombuffer(data, np.uint8), length)[at].astype(np.int32)
-    start, sizes = segments["start"].to_numpy()[owner] + at - offsets[owner], np.full(len(at), length)
+    start = segments["start"].to_numpy()[owner] + at - offsets[owner]
+    sizes = np.full(len(at), length)
     owners = segments.select(["doc_id", "digest"]).take(owner)
     return _segments(owners, start, sizes, key, _pieces(data, at, sizes))
 

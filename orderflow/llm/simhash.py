@@ -48,7 +48,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`: that with the smallest id, null last."""
+    """Exactly one row of each of the `near_duplicate_groups`: the first by id, null last."""
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     key = unused_name(docs, "key")
     keepers = _members(docs, shingle_words, max_distance).groupBy("group").agg(first.alias(key))

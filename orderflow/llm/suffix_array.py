@@ -18,7 +18,7 @@ from orderflow.llm.arrays import eight_bytes, offsets_of, run_offsets
 
 
 def sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """The suffix array of strings of bytes that each end in a 0. Equal suffixes keep their order."""
+    """The suffix array of byte strings that each end in a 0. Equal suffixes keep their order."""
     return _emit(*_group_by_lyndon_prefix(text, previous_smaller(text)))
 
 

@@ -91,5 +91,6 @@ def test_the_corpus_is_indexed_once_and_not_shuffled(spark, sample_dir):
 
 def test_either_table_may_be_empty(spark):
     assert find_contamination(documents(spark, []), frame(spark, ITEM, ITEMS)).collect() == []
-    found = find_contamination(documents(spark, [doc(1, "a b"), doc(2, "")]), frame(spark, ITEM, []))
+    docs = documents(spark, [doc(1, "a b"), doc(2, "")])
+    found = find_contamination(docs, frame(spark, ITEM, []))
     assert_rows(found.select("n_words", "n_hit", "item_ids"), [(2, 0, []), (0, 0, [])])

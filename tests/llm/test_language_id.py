@@ -37,7 +37,8 @@ def test_the_whole_text_decides_whatever_its_case_symbols_or_label(spark, profil
 def test_odd_rows_all_get_an_answer(spark, profiles):
     found = predictions(spark, profiles, ODD_ROWS)
     assert len(found) == len(ODD_ROWS)
-    assert {row.doc_id for row in found if row.lang_pred == "und"} == {None, 900, 901, 902, 903, 909}
+    undetermined = {row.doc_id for row in found if row.lang_pred == "und"}
+    assert undetermined == {None, 900, 901, 902, 903, 909}
     assert all((row.score == 0) == (row.lang_pred == "und") and row.score <= 1 for row in found)
 
 

@@ -56,7 +56,8 @@ def test_a_word_is_foreseen_across_a_random_one(spark):
         return " ".join(f"a{n} x{dice.randrange(2000)} b{(n + shift) % 10}" for n in openers)
 
     model = train_language_model(documents(spark, [doc(n, text(0)) for n in range(900)] + ODD_ROWS))
-    usual, unusual = sorted(score_texts(documents(spark, [doc(0, text(0)), doc(1, text(1))]), model).collect())
+    unseen = documents(spark, [doc(0, text(0)), doc(1, text(1))])
+    usual, unusual = sorted(score_texts(unseen, model).collect())
     assert usual.score > usual.base_score + 100
     assert usual.score - usual.base_score > unusual.score - unusual.base_score + 100
 

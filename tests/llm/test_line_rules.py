@@ -66,8 +66,9 @@ def test_labelled_junk_goes_and_good_text_stays_without_shuffle_or_python(spark,
     judged = clean_lines(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     judged = judged.select("doc_id", "n_words", "kept")
     assert not re.search("Exchange|Python|Arrow", executed_plan(judged))
-    quality = {row[0]: row[1] for row in spark.read.parquet(f"{sample_dir}/labels.parquet").collect()}
-    agrees = [kept == quality[n] for n, size, kept in judged.collect() if n in quality and size >= 50]
+    quality = dict(row[:2] for row in spark.read.parquet(f"{sample_dir}/labels.parquet").collect())
+    long_enough = judged.where("n_words >= 50").collect()
+    agrees = [kept == quality[doc_id] for doc_id, _, kept in long_enough if doc_id in quality]
     assert sum(agrees) >= 0.99 * len(agrees) > 0
 
 

@@ -14,14 +14,16 @@ REMARKS = "".join(f"<div><b>Reader {n}</b><p>{prose(n, 70)}</p></div>" for n in
 BLURB = f"<p>{prose(4, 25)}</p>"
 
 LAYOUTS = {
-    "semantic": f"""<head><title>Site</title><style>p {{}}</style></head><header><h1>Site</h1></header>
+    "semantic": f"""<head><title>Site</title><style>p {{}}</style></head>
+        <header><h1>Site</h1></header>
         <nav>{LINKS}</nav><main><article>{STORY}<footer>{BLURB}</footer></article>
         <aside>{BLURB}</aside><section id="comments">{REMARKS}</section></main><footer>{BLURB}""",
     "named divisions": f"""<div class="cookieNotice">{BLURB}</div><div class="page has-sidebar">
         <div id="story">{STORY}<div class="ad-slot">{BLURB}</div><form>{BLURB}</form></div>
         <div class="sidebar">{BLURB * 20}</div><div class="comment-list">{REMARKS}</div></div>""",
     "meaningless names": f"""<div class="xa">{LINKS}</div><div class="xb"><div class="xc">{STORY}
-        </div><div class="xd"><h3>More</h3>{BLURB}{LINKS}</div></div><div class="xe">{BLURB}</div>""",
+        </div><div class="xd"><h3>More</h3>{BLURB}{LINKS}</div></div>
+        <div class="xe">{BLURB}</div>""",
     "numbered names": f"""<div class="c1">{BLURB}</div><div class="c2">{STORY}</div>
         <div class="c3">{BLURB}</div>""",
     "no names": f"""<div>{LINKS}</div><div>{BLURB}</div><div>{STORY}</div><div><h3>More</h3>{BLURB}
@@ -44,7 +46,7 @@ def test_the_story_is_found_in_any_layout(layout):
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<p> a&amp;b &lt;c&gt;\n\t&#233;&#x1F33F; <b>bo</b>ld<br>next </p>", "a&b <c> é🌿 bold next"),
+        ("<p> a&amp;b &lt;c&gt;\n\t&#233;&#x1F33F; <b>bo</b>ld<br>on </p>", "a&b <c> é🌿 bold on"),
         ("<p>a<script>'</p>'</script><!-- no --><span hidden>no</span>b</p>", "ab"),
         ("<p><b>open<p>never</i> closed</div>", "open\n\nnever closed"),
         ("<p>See <a href='/x'>this page</a> for more.</p>", "See this page for more."),
@@ -66,5 +68,6 @@ def test_odd_pages_each_get_a_text(spark):
     texts = {None: "", "": "", "<p>Twice.": "Twice.", "<p>" + "<p>".join(long): "\n\n".join(long)}
     rows = [(None, html, "in the way", "in the way") for html in [*texts, "<p>Twice."]]
     pages = frame(spark, "page_id bigint, html string, text string, result string", rows)
-    assert_rows(extract_main_text(pages).select("html", "text"), [(it[1], texts[it[1]]) for it in rows])
+    expected = [(html, texts[html]) for _, html, _, _ in rows]
+    assert_rows(extract_main_text(pages).select("html", "text"), expected)
     assert extract_main_text(pages.where("page_id = 1")).collect() == []

@@ -46,7 +46,8 @@ def test_sources_meet_their_reshared_targets_without_python(mix):
     for row in rows:
         taken[row.source] += row.taken
         assert row.taken in (0, row.size, 2 * row.size)
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     assert taken == pytest.approx(targets, abs=2 * LARGEST)
     assert taken.total() == pytest.approx(1.5 * sizes.total(), abs=LARGEST / 2)
 

@@ -35,7 +35,8 @@ def remembered(rows, length):
 def test_suffixes_come_out_sorted(alphabet):
     dice = random.Random(alphabet)
     for _ in range(150):
-        roots = (bytes(dice.choices(alphabet, k=dice.randrange(12))) for _ in range(dice.randrange(7)))
+        sizes = dice.choices(range(12), k=dice.randrange(7))
+        roots = (bytes(dice.choices(alphabet, k=size)) for size in sizes)
         text = b"".join(root * dice.randint(1, 5) + b"\0" for root in roots)
         expected = sorted(range(len(text)), key=lambda at: text[at : text.index(0, at)])
         assert sort_suffixes(np.frombuffer(text, np.uint8)).tolist() == expected

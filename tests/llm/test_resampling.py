@@ -25,7 +25,8 @@ def test_weights_are_the_ratio_of_two_counted_models(spark):
 
     def log_ratio(feature):
         raw = (in_raw[feature] + 1) / (in_raw.total() + buckets)
-        target = (in_target[feature] + prior * buckets * raw) / (in_target.total() + prior * buckets)
+        added = prior * buckets
+        target = (in_target[feature] + added * raw) / (in_target.total() + added)
         return math.log(target / raw)
 
     docs = documents(spark, rows)
@@ -59,11 +60,12 @@ def test_odd_rows_are_ranked_alike_however_they_are_partitioned(spark):
         for rows in (docs, docs.repartition(5))
     )
     assert one == other
-    assert [(row.rank_no, row.selected) for row in one] == [(n + 1, True) for n in range(len(ODD_ROWS))]
+    assert [row.rank_no for row in one if row.selected] == list(range(1, len(ODD_ROWS) + 1))
     assert resample(documents(spark, []), log_ratios, 5).collect() == []
 
 
 def test_labelled_junk_is_seldom_drawn(spark, sample_dir):
     drawn = importance_sample(spark, sample_dir).join(read(spark, sample_dir, "labels"), "doc_id")
-    shares = dict(drawn.selectExpr("quality", "int(selected) AS n").groupBy("quality").avg("n").collect())
+    counted = drawn.selectExpr("quality", "int(selected) AS n")
+    shares = dict(counted.groupBy("quality").avg("n").collect())
     assert shares[1] > 0.9 and shares[0] < 0.2

@@ -39,7 +39,7 @@ def plain_spans(text):
 
 def test_mentions_equal_the_plain_patterns(spark):
     dice = random.Random(4)
-    pieces = ["a", "_", "@", "@x.y", ".", ".", "-", " ", "+1", "(", "🌿", "é", "1", "0255", "256", "\n"]
+    pieces = [*"a_@..- (🌿é1\n", "@x.y", "+1", "0255", "256"]
     pieces += ["1.2.3", "4111 1111 1111 1111", "555-0100", "+4222222222222"]
     texts = ["".join(dice.choices(pieces, k=dice.randint(1, 40))) for _ in range(1500)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "1.2.3.4@5.6"]

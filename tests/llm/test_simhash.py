@@ -55,7 +55,8 @@ def test_a_dense_cloud_is_split_into_cells_and_loses_no_link(spark, configure):
     dice = random.Random(9)
     prints = [dice.getrandbits(25) << 32 | dice.getrandbits(2) for _ in range(600)]
     rows = frame(spark, "fingerprint bigint", [(it,) for it in prints])
-    assert groups(links_within(rows, 4, cell_residents=16).collect()) == groups(near_pairs(prints, 4))
+    links = links_within(rows, 4, cell_residents=16)
+    assert groups(links.collect()) == groups(near_pairs(prints, 4))
 
 
 def test_long_paths_and_large_stars_are_contracted_over_several_passes(spark):
