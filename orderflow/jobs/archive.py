@@ -1,6 +1,6 @@
 """Packing the many small order files into a few per day, without losing any line's origin.
 
-An archive is itself a bronze folder. Each run adds one subfolder, which appears whole or not at all:
+An archive is itself a bronze folder. Each run adds a subfolder that appears whole or not at all:
 
     run-0003/0003-2026-07-01-0.json   raw lines and nothing else
     run-0003/origins/*.parquet        where each of those lines came from
@@ -38,17 +38,18 @@ def archive_files(files: DataFrame, archive: str, pack_bytes: int = 256 << 20) -
     if runs and not n_lines:
         return
 
-    with staged(_packed(lines, number, pack_bytes)) as packed, folder.drafting(f"run-{number}") as run:
+    name = f"run-{number}"
+    with staged(_packed(lines, number, pack_bytes)) as packed, folder.drafting(name) as run:
         _write_packs(packed, Folder(spark, run))
         is_marked = F.col("raw_line").startswith(BYTE_ORDER_MARK).alias("is_marked")
-        origins = packed.select("*", is_marked, F.lit(f"run-{number}").alias("run")).drop("raw_line")
+        origins = packed.select("*", is_marked, F.lit(name).alias("run")).drop("raw_line")
         origins.write.parquet(f"{run}/{_ORIGINS}")
         if (found := read_raw_orders(spark, run).count()) != n_lines:
             raise RuntimeError(f"the packs for {archive} hold {found} orders, not {n_lines}")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Each archived `raw_line` with its origin, and as `pack_name` and `pack_line` its place now."""
+    """Each archived `raw_line` with its origin, and its place as `pack_name` and `pack_line`."""
     stored = read_stored_lines(spark, archive).select(
         F.col("file_name").alias("pack"), F.col("line_no").alias("pack_line"), "raw_line"
     )

@@ -36,7 +36,8 @@ def export_reports(spark: SparkSession, silver: str, export: str, grain: str = "
     _write(by_product, F.col("product_name"), f"{export}/product")
     by_period = revenue_by(orders, [period]).orderBy(F.asc_nulls_last("period"))
     start = wire_text("period")
-    _write(by_period, start if grain == "hour" else F.substring_index(start, " ", 1), f"{export}/time")
+    label = start if grain == "hour" else F.substring_index(start, " ", 1)
+    _write(by_period, label, f"{export}/time")
 
 
 def read_report(spark: SparkSession, export: str, report: str) -> DataFrame:
@@ -44,7 +45,8 @@ def read_report(spark: SparkSession, export: str, report: str) -> DataFrame:
     # Spark reads an empty field as the null value. Were that empty too, so would be two quotes.
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=uuid4().hex)
     records = reader.csv(f"{export}/{report}", _RECORD)
-    placed = records.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("row"))
+    row = F.monotonically_increasing_id().alias("row")
+    placed = records.select("*", "_metadata.file_name", row)
     numbered = ranked(placed, [F.asc("file_name"), F.asc("row")])
     return numbered.select(F.col("rank_no").alias("record_no"), *records.columns)
 

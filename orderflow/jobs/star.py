@@ -51,7 +51,8 @@ def load_star(orders: DataFrame, catalog: DataFrame, star: str, load_no: int) ->
     with_product = lookup(dated, stored["products"], ["product_name"], "left")
     facts = lookup(with_product, stored["customers"], ["customer_id"], "left")
     with loads.drafting(name) as draft:
-        _check(replace_table(facts.withColumn("date_key", _date_key()).select(_FACT), draft), stored)
+        written = replace_table(facts.withColumn("date_key", _date_key()).select(_FACT), draft)
+        _check(written, stored)
 
 
 def read_star(spark: SparkSession, star: str) -> DataFrame:

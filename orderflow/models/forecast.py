@@ -45,7 +45,8 @@ def forecast_revenue(
         .join(sales, ["category", "day"], "left")
         .fillna(0.0, "revenue")
     )
-    quartiles = F.percentile(F.try_divide("revenue", "expected"), [0.25, 0.5, 0.75], F.col("weight"))
+    share = F.try_divide("revenue", "expected")
+    quartiles = F.percentile(share, [0.25, 0.5, 0.75], F.col("weight"))
     usual_share = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
     shares = revenue.where("day < 0").groupBy("category").agg(usual_share.alias("share"))
     return (
@@ -91,7 +92,7 @@ def _calendar(totals: dict[int, float | None], days_ahead: int, half_life_days:
 
 
 def _rhythm_times_trend(days: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """A weekly rhythm times a straight line, fitted to the totals of the first days by Huber's loss."""
+    """A weekly rhythm times a straight line, fitted by Huber's loss to the first days' totals."""
     past, weekday = days[: len(totals)], days[: len(totals)] % 7
     rhythm, trend = np.ones(7), np.full(len(days), np.average(totals, weights=weights))
     for _ in range(_ITERATIONS):

@@ -53,7 +53,7 @@ def decode_fields(messages: DataFrame, *names: str) -> DataFrame:
 
 
 def timed_orders(messages: DataFrame, *names: str) -> DataFrame:
-    """The messages that state a real time in the wire format, as `ordered_at`, with named fields."""
+    """The named fields of the messages with a real time in the wire format, as `ordered_at`."""
     orders = decode_fields(messages, "timestamp", *names)
     return orders.withColumn("ordered_at", parse_wire_time("timestamp")).dropna(subset="ordered_at")
 

@@ -91,7 +91,9 @@ class OrderedGroups:
         """Add the fold of `value` over the whole group. This sorts nothing anew."""
         return self._map(
             lambda rows: rows.withColumn(name, fold(value).over(Window.partitionBy(*self.keys))),
-            lambda rows: lookup(rows, rows.groupBy(*self.keys).agg(fold(value).alias(name)), self.keys),
+            lambda rows: lookup(
+                rows, rows.groupBy(*self.keys).agg(fold(value).alias(name)), self.keys
+            ),
         )
 
     def _map(self, step: _Step, sliced_step: _Step | None = None) -> OrderedGroups:

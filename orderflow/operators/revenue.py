@@ -166,12 +166,12 @@ def category_growth(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     revenue = F.sum(cents("total_revenue"))
     months = Window.partitionBy("category").orderBy(month_number("order_month"))
-    month_before = months.rangeBetween(-1, -1)
+    revenue_before = from_cents(revenue.over(months.rangeBetween(-1, -1)))
     whole_month = Window.partitionBy("order_month")
     return by_category.select(
         "*",
         F.try_divide("total_revenue", from_cents(revenue.over(whole_month))).alias("month_share"),
-        F.try_divide("total_revenue", from_cents(revenue.over(month_before))).alias("growth_factor"),
+        F.try_divide("total_revenue", revenue_before).alias("growth_factor"),
     )
 
 

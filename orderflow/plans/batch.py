@@ -59,7 +59,8 @@ def gold_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Lake.scratch(spark).path("export")
     export_reports(spark, shop.table_path(data_dir, "order_history"), export)
     by_product, by_time = (
-        read_report(spark, export, name).select(F.lit(name).alias("report"), "*") for name in REPORTS
+        read_report(spark, export, name).select(F.lit(name).alias("report"), "*")
+        for name in REPORTS
     )
     return by_product.union(by_time)
 

@@ -92,7 +92,8 @@ def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     tables = lake.stream_silver, lake.path("silver/dead_letters")
     messages = shop.stream(spark, data_dir, "order_messages")
-    ingest.ingest_valid_orders(messages, *tables, lake.checkpoint, UNTIL_CAUGHT_UP).awaitTermination()
+    query = ingest.ingest_valid_orders(messages, *tables, lake.checkpoint, UNTIL_CAUGHT_UP)
+    query.awaitTermination()
     outcome = replay_dead_letters(spark, *tables, lake.path("checkpoints/replays"))
     return outcome.select(*MESSAGE_POSITION, "repaired", *MESSAGE_FIELDS)
 

@@ -52,7 +52,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_stored_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each `raw_line` with its `line_no`, and the `file_name` and `landed_at` of the stored file."""
+    """Each `raw_line` with its `line_no`, and the stored file's `file_name` and `landed_at`."""
     return _numbered(_json_files(spark, stream=False).text(path))
 
 

@@ -130,6 +130,7 @@ def _start(
 ) -> StreamingQuery:
     """Start a query with its own partitions and state store, which it copies from the session."""
     with _starting:
-        own = {SHUFFLE_PARTITIONS: str(stream_partitions(spark)), **where_unset(spark, STATE_ON_DISK)}
+        own = where_unset(spark, STATE_ON_DISK)
+        own[SHUFFLE_PARTITIONS] = str(stream_partitions(spark))
         with overridden(spark, own):
             return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

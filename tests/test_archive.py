@@ -43,7 +43,11 @@ def test_a_stopped_or_repeated_run_loses_and_repeats_no_line(spark, lake, monkey
         archive.archive_files(files(spark, *bodies), lake.root)
     assert_rows(
         archive.read_archive(spark, lake.root).select("file_name", "line_no", "raw_line"),
-        [("file-0.json", 1, f"\ufeff{line()}\r"), ("file-0.json", 3, "ping"), ("file-1.json", 1, line())],
+        [
+            ("file-0.json", 1, f"\ufeff{line()}\r"),
+            ("file-0.json", 3, "ping"),
+            ("file-1.json", 1, line()),
+        ],
     )
 
 

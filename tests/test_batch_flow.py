@@ -120,7 +120,7 @@ def test_reconciliation_notices_one_cent_in_a_hundred_trillion(spark, lake):
 
 
 @pytest.mark.parametrize("renames, counted", [(0, 1.0), (1, 11.0)])
-def test_a_delivery_that_was_counted_is_never_taken_back(spark, lake, monkeypatch, renames, counted):
+def test_a_counted_delivery_is_never_taken_back(spark, lake, monkeypatch, renames, counted):
     bronze.land_new_files(files(spark, line(price=1), prefix="first"), lake.bronze)
     fail_once(monkeypatch, Folder, "rename", after=renames)
     with pytest.raises(InterruptedError):

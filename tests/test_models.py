@@ -151,14 +151,17 @@ def test_the_forecast_learns_from_old_months_and_from_a_single_day(spark, sample
     orders, catalog = shop.order_history(spark, sample_dir), shop.product_catalog(spark, sample_dir)
 
     def total(rows):
-        return forecast_revenue(rows, catalog, date(2026, 6, 17)).agg(F.sum("forecast_revenue")).first()[0]
+        forecast = forecast_revenue(rows, catalog, date(2026, 6, 17))
+        return forecast.agg(F.sum("forecast_revenue")).first()[0]
 
     assert total(orders.where("month(created_at) > 1")) != pytest.approx(total(orders), rel=1e-4)
     assert total(orders.where("date(created_at) = '2026-06-16'")) > 0
 
 
 def test_years_of_silence_count_for_more_than_one(spark, sample_dir):
-    away = history(spark, order(customer=-1, created="2025-01-01"), order(customer=-2, created="2021-01-01"))
+    away = history(
+        spark, order(customer=-1, created="2025-01-01"), order(customer=-2, created="2021-01-01")
+    )
     scored = score_repeat_purchases(shop.order_history(spark, sample_dir).union(away), JUNE)
     longer, shorter = sorted(scored.where("customer_id IN (-1, -2)").collect())
     assert longer.repeat_probability < shorter.repeat_probability

@@ -271,7 +271,7 @@ def test_a_late_arrival_reads_only_the_hours_next_to_it(spark, lake):
     assert_rows(matches.select("msg_offset", "file_name"), [(0, None), (1, "file-0.json")])
 
 
-def test_unique_orders_are_plain_parquet_even_after_a_crash_in_a_correction(spark, lake, monkeypatch):
+def test_unique_orders_stay_plain_parquet_through_a_crashed_correction(spark, lake, monkeypatch):
     runs = Runs(spark, lake, ingest.ingest_unique_orders)
     stored = runs.after(messages(spark, payload(), payload(order_id="b"))).inputFiles()
     assert runs.after(messages(spark, payload(quantity=5), first_offset=5)).inputFiles() == stored

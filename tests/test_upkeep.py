@@ -168,4 +168,5 @@ def test_compaction_leaves_one_file_per_day_and_can_be_repeated(spark, lake):
         "order_date=__HIVE_DEFAULT_PARTITION__",
     ]
     one_day = spark.read.parquet(lake.path("compacted")).where("order_date = '2026-06-03'")
-    assert one_day.count() == 10 and "PartitionFilters: [isnotnull(order_date" in executed_plan(one_day)
+    assert one_day.count() == 10
+    assert "PartitionFilters: [isnotnull(order_date" in executed_plan(one_day)

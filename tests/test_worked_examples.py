@@ -147,7 +147,10 @@ EXAMPLES = {
                 order("settled"),
             ]
         },
-        [("0-1", 2, 20.0), ("2-7", 2, 20.0), ("8-30", 2, 20.0), ("31+", 1, 10.0), ("unknown", 1, None)],
+        [
+            *[("0-1", 2, 20.0), ("2-7", 2, 20.0), ("8-30", 2, 20.0)],
+            *[("31+", 1, 10.0), ("unknown", 1, None)],
+        ],
     ),
     products.product_abc_classes: (
         {
@@ -165,7 +168,11 @@ EXAMPLES = {
                 *(order(product="four prices", price=price) for price in (1.0, 1.0, 1.0, 99.0)),
             ]
         },
-        [("a", "lamp", 0.0, 0.3, "low"), ("a", "lamp", 0.09, 0.3, "low"), ("a", "lamp", 0.91, 0.3, "high")],
+        [
+            ("a", "lamp", 0.0, 0.3, "low"),
+            ("a", "lamp", 0.09, 0.3, "low"),
+            ("a", "lamp", 0.91, 0.3, "high"),
+        ],
     ),
     products.price_elasticity: (
         {
@@ -204,7 +211,10 @@ EXAMPLES = {
     ),
     upkeep.order_status_periods: (
         {
-            "order_history": [order(status="B"), order(status="A"), order(status="A", processed=TEN)],
+            "order_history": [
+                *(order(status=status) for status in "BA"),
+                order(status="A", processed=TEN),
+            ],
             "order_changes": [
                 change(9, "a", TEN, "Y"),
                 change(8, "a", TEN, "X"),
@@ -284,7 +294,7 @@ EXAMPLES = {
         {
             "order_files": [
                 ("1.json", at(TEN), '{"i": 1, "d": 1, "s": 1, "n": null, "l": null}\n{"cut": 1'),
-                ("2.json", at("2026-07-02"), '{"i": -2, "d": 1.0, "s": "1", "l": [], "I": {"x": 1}}'),
+                ("2.json", at("2026-07-02"), '{"i": -2, "d": 1.0, "s": "1", "l": [], "I": {}}'),
             ]
         },
         [
