@@ -45,7 +45,8 @@ def links_within(prints: DataFrame, max_distance: int, cell_residents: int = 204
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
     mask = (1 << _CODE_BITS) - 1
     values = [F.shiftright("fingerprint", shift).bitwiseAND(mask) for shift in (0, 32)]
-    distinct = spread(prints.select("fingerprint").distinct(), "fingerprint")
+    # By another key than that of `distinct`, whose few tasks Spark would otherwise just go on with.
+    distinct = spread(prints.select("fingerprint").distinct(), F.xxhash64("fingerprint"))
     # The bit above the code tells the two halves, and so their anchors, apart.
     points = distinct.withColumn("point", F.explode(F.array(values[0], values[1] + mask + 1)))
     ways = _ways_to_anchors(prints.sparkSession, max_distance)
