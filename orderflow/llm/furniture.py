@@ -17,6 +17,8 @@ _WORDS = frozenset(
     "teaser toolbar topbar widget".split()
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "no-sidebar" or "comments-open" state an option, not what the element is.
+_OPTION = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+|\b\w+-(?:enabled|free|open)\b")
 
 
 def find_furniture(page: Page) -> list[bool]:
@@ -26,7 +28,7 @@ def find_furniture(page: Page) -> list[bool]:
         inherited = cues[element.parent]
         if inherited == {"header"} and element.in_article and element.tag in HEADINGS:
             inherited = frozenset()
-        # A form or a "has-sidebar" around the article is layout, not furniture.
+        # A form or a "sidebar-layout" around the article is layout, not furniture.
         is_most = element.prose > (0.5 if element.has_title else 0.9) * all_prose
         wraps = element.has_main or is_most and (element.has_title or element.tag == "form")
         cues.append(inherited if wraps else inherited | _cues(element))
@@ -36,6 +38,7 @@ def find_furniture(page: Page) -> list[bool]:
 def _cues(element: Element) -> frozenset[str]:
     found = _TAGS & {element.tag}
     if element.classes or element.name or element.role:
-        words = map(str.lower, _NAME_PART.findall(f"{element.classes} {element.name}"))
+        names = _OPTION.sub("", f"{element.classes} {element.name}")
+        words = map(str.lower, _NAME_PART.findall(names))
         found |= _WORDS.intersection(words) | _ROLES & {element.role}
     return found - {"header"} if element.tag in HEADINGS else found

@@ -115,13 +115,16 @@ class _Reader(HTMLParser):
         self._n_open = Counter()
         self._text: list[str] = []
         self._unlinked: list[str] = []
+        self._after_break = False
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
-            if tag == "br":
-                self.handle_data(" ")
-            elif tag == "hr":
+            # One line break is white space; two in a row part paragraphs.
+            if tag == "hr" or tag == "br" and self._after_break:
                 self.end_block()
+            elif tag == "br":
+                self.handle_data(" ")
+                self._after_break = True
             return
         if tag in _BLOCK:
             self._end_implied(tag)
@@ -149,6 +152,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data):
         _, _, linked, hidden = self._open[-1]
         if not hidden:
+            self._after_break = self._after_break and data.isspace()
             self._text.append(data)
             if not linked:
                 self._unlinked.append(data)

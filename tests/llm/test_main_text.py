@@ -18,7 +18,7 @@ LAYOUTS = {
         <header><h1>Site</h1></header>
         <nav>{LINKS}</nav><main><article>{STORY}<footer>{BLURB}</footer></article>
         <aside>{BLURB}</aside><section id="comments">{REMARKS}</section></main><footer>{BLURB}""",
-    "named divisions": f"""<div class="cookieNotice">{BLURB}</div><div class="page has-sidebar">
+    "named divisions": f"""<div class="cookieNotice">{BLURB}</div><div class="page sidebar-layout">
         <div id="story">{STORY}<div class="ad-slot">{BLURB}</div><form>{BLURB}</form></div>
         <div class="sidebar">{BLURB * 20}</div><div class="comment-list">{REMARKS}</div></div>""",
     "meaningless names": f"""<div class="xa">{LINKS}</div><div class="xb"><div class="xc">{STORY}
@@ -53,11 +53,13 @@ def test_the_story_is_found_in_any_layout(layout):
         ("<p>&amp;amp; 1 < 2</p>", "&amp; 1 < 2"),
         ("<p>a<![odd[ b ]]>&#" + "9" * 5000 + ";</p>", "a\ufffd"),
         ("<div id='a'>Same size.</div><div id='b'>Also size.</div>", "Same size.\n\nAlso size."),
+        ("<div>One<br>line.<br> <br>Another.</div>", "One line.\n\nAnother."),
+        ("<div class='no-sidebar ad-free'>Text.</div><div class='ad'>Buy it.</div>", "Text."),
         ("plain words", "plain words"),
         (f"<nav>{LINKS}</nav><footer>{BLURB}</footer>", ""),
         ("<div>" * 20_000 + "Deep.", "Deep."),
     ],
-    ids=range(10),
+    ids=lambda value: value[:20],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html) == text
