@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.operators.baskets import BASKET, Baskets
 from orderflow.operators.graphs import connected_components
 from orderflow.operators.joins import lookup, spread
+from orderflow.settings import hot_key_rows
 from orderflow.sources.scratch import materialize
 
 
@@ -110,27 +111,30 @@ def _single_occurrences(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 
 def _extend(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """Lengthen each occurrence by every product of its `rest` that makes it a frequent set."""
-    endings = frequent.groupBy("prefix").agg(F.collect_list("last").alias("endings"))
-    endings = materialize(endings, "endings")
+    lots = F.ceil(F.sum("basket_count") / hot_key_rows(frequent.sparkSession))
+    by_prefix = [F.collect_list("last").alias("endings"), lots.alias("lots")]
+    endings = materialize(frequent.groupBy("prefix").agg(*by_prefix), "endings")
 
     def narrowed(rows: DataFrame, key: str, needed: int) -> DataFrame:
         # Exploding an array of one keeps the filter from intersecting a second time.
         rest = F.explode(F.array(F.array_intersect("rest", "endings"))).alias("rest")
         return (
-            lookup(rows, endings.toDF(key, "endings"), [key])
-            .select("prefix", rest, "copies")
+            lookup(rows, endings.withColumnRenamed("prefix", key), [key])
+            .select("prefix", rest, "copies", "lots")
             .where(F.size("rest") >= needed)
         )
 
-    # Occurrences are dealt anew before they branch, so that no wide basket stays in one task.
+    # Dealing by prefix takes a wide basket apart, and brings together what is to be counted
+    # together. The occurrences of a best seller are cut into lots.
+    lot = F.pmod(F.xxhash64("rest"), "lots")
     distinct = (
-        spread(narrowed(occurrences, "prefix", needed=2), "prefix", "rest")
-        .groupBy("prefix", "rest")
+        spread(narrowed(occurrences, "prefix", needed=2).withColumn("lot", lot), "prefix", "lot")
+        .groupBy("prefix", "lot", "rest")
         .agg(F.sum("copies").alias("copies"))
     )
     # A further product must also be frequent together with all but the first of the prefix.
     longer = _branch(distinct).withColumn("suffix", F.slice("prefix", 2, F.size("prefix")))
-    return narrowed(longer, "suffix", needed=1)
+    return narrowed(longer, "suffix", needed=1).drop("lots")
 
 
 def _branch(occurrences: DataFrame) -> DataFrame:
