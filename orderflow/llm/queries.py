@@ -92,24 +92,25 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_sample(
-    spark: SparkSession, data_dir: str, max_targets: int = 1_000_000
+    spark: SparkSession, data_dir: str, share: float | None = None, max_targets: int = 1_000_000
 ) -> DataFrame:
     """Per document: how much it resembles those labelled good and not toxic, and if it is drawn.
 
-    The sample is as large a share of the corpus as such documents are of all with a quality label;
-    without labels it is the whole corpus. `score` is the log weight per feature. The raw model
-    counts all documents. The target model is fitted on at most `max_targets` of the labelled ones,
-    picked by hash, whose ids are broadcast so that no text is shuffled.
+    The sample is that `share` of the corpus: by default as much as the labels say is of good
+    quality, and all without labels. `score` is the log weight per feature. The raw model counts
+    all documents. The target model is fitted on at most `max_targets` of the labelled ones, picked
+    by hash, whose ids are broadcast so that no text is shuffled.
     """
-    docs = read(spark, data_dir, "documents")
-    labels = read(spark, data_dir, "labels").where(F.col("quality").isNotNull())
-    is_good = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    n_good, n_labelled = labels.agg(F.count_if(is_good), F.count("*")).first()
-    good_share = n_good / n_labelled if n_labelled else 1
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    has_quality = F.col("quality") == 1
+    is_good = has_quality & ~F.col("toxic").eqNullSafe(1)
+    n_good, quality_share = labels.agg(F.count_if(is_good), F.avg(has_quality.cast("int"))).first()
+    if share is None:
+        share = 1 if quality_share is None else quality_share
     is_picked = F.pmod(F.xxhash64("doc_id"), F.lit(max(n_good, 1))) < max_targets
     ids = labels.where(is_good & is_picked).select("doc_id").orderBy("doc_id").limit(max_targets)
     target = docs.join(F.broadcast(ids), "doc_id", "left_semi")
-    sample = resample(docs, learn_log_ratios(target, docs), round(good_share * docs.count()))
+    sample = resample(docs, learn_log_ratios(target, docs), round(share * docs.count()))
     return sample.withColumn("score", F.col("log_weight") / F.greatest("n_features", F.lit(1)))
 
 

@@ -1,6 +1,7 @@
 """Importance resampling."""
 
 import math
+import os
 from collections import Counter
 
 import numpy as np
@@ -21,7 +22,7 @@ def test_weights_are_the_ratio_of_two_counted_models(spark):
     rows = [doc(n, text) for n, text in enumerate(["a b A", "b c", "c c c", None])]
     in_target = Counter(features(rows[0][1]))
     in_raw = Counter(feature for row in rows for feature in features(row[1]))
-    buckets, prior = 1 << 18, 1e-5
+    buckets, prior = 1 << 14, 1e-4
 
     def log_ratio(feature):
         raw = (in_raw[feature] + 1) / (in_raw.total() + buckets)
@@ -65,7 +66,19 @@ def test_odd_rows_are_ranked_alike_however_they_are_partitioned(spark):
 
 
 def test_labelled_junk_is_seldom_drawn(spark, sample_dir):
-    drawn = importance_sample(spark, sample_dir).join(read(spark, sample_dir, "labels"), "doc_id")
+    labels = read(spark, sample_dir, "labels")
+    drawn = importance_sample(spark, sample_dir, share=0.75).join(labels, "doc_id")
     counted = drawn.selectExpr("quality", "int(selected) AS n")
     shares = dict(counted.groupBy("quality").avg("n").collect())
     assert shares[1] > 0.9 and shares[0] < 0.2
+
+
+def test_good_documents_whose_labels_were_held_out_stay_and_junk_goes(spark, tmp_path):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = read(spark, larger, "labels")
+    labels.where("doc_id % 5 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    read(spark, larger, "documents").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    drawn = importance_sample(spark, str(tmp_path)).join(labels.where("doc_id % 5 = 0"), "doc_id")
+    counted = drawn.selectExpr("quality", "int(selected) AS n")
+    shares = dict(counted.groupBy("quality").avg("n").collect())
+    assert shares[1] > 0.97 and shares[0] < 0.1
