@@ -17,7 +17,7 @@ MAX_CELLS = 1 << 25
 
 
 class SparseCounts(NamedTuple):
-    """A block's matrix of texts by buckets, as its non-zero entries."""
+    """A block's matrix of texts by buckets, as non-zero entries. Those of one cell add up."""
 
     n_texts: int
     text: np.ndarray

@@ -20,6 +20,9 @@ UNDETERMINED = "und"
 _SPACE = ord(" ")
 _BLOCK_BYTES = 1 << 16
 
+# The n-grams of a very long text are counted for so many characters at a time.
+_PIECE = 1 << 20
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -94,13 +97,19 @@ def character_ngrams(texts: pa.Array, longest: int, bits: int) -> SparseCounts:
     kept = wanted.nonzero()[0]
     points, owners = points[kept], owners_of(np.searchsorted(kept, offsets))
 
-    hashes = mix(0, points)
-    found = [(owners, hashes)]
-    for reach in range(1, longest):
-        hashes = mix(hashes[:-1], points[reach:])
-        in_one_text = owners[reach:] == owners[:-reach]
-        found.append((owners[reach:][in_one_text], hashes[in_one_text]))
-    return sparse_counts(len(texts), found, bits)
+    def starting_in_piece(start: int) -> SparseCounts:
+        own, owner = (values[start : start + _PIECE + longest - 1] for values in (points, owners))
+        hashes = mix(0, own)
+        found = [(owner[:_PIECE], hashes[:_PIECE])]
+        for reach in range(1, longest):
+            hashes = mix(hashes[:-1], own[reach:])
+            counts = owner[reach:] == owner[:-reach]
+            counts[_PIECE:] = False
+            found.append((owner[reach:][counts], hashes[counts]))
+        return sparse_counts(len(texts), found, bits)
+
+    pieces = [starting_in_piece(start)[1:] for start in range(0, len(points), _PIECE)]
+    return SparseCounts(len(texts), *map(np.concatenate, zip(*pieces)))
 
 
 def _letters(points: np.ndarray) -> np.ndarray:

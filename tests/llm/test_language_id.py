@@ -1,5 +1,6 @@
 """Naive Bayes language identification."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -64,3 +65,11 @@ def test_ngrams_stay_within_their_text():
     assert together.sizes().tolist() == [6 + 5, 1, 6 + 5]
     for text in (0, 2):
         assert together.bucket[together.text == text].tolist() == alone.bucket.tolist()
+
+
+def test_counting_a_long_text_in_pieces_changes_nothing(monkeypatch):
+    texts, weights = pa.array([prose(1), "", prose(2)]), np.arange(1 << 17)
+    whole = character_ngrams(texts, longest=4, bits=17)
+    monkeypatch.setattr("orderflow.llm.language_id._PIECE", 7)
+    in_pieces = character_ngrams(texts, longest=4, bits=17)
+    assert in_pieces.dot(weights).tolist() == whole.dot(weights).tolist()
