@@ -78,7 +78,9 @@ def parse_page(html: str) -> Page:
     """Read any text as HTML, decoding references and making a block's white space one space."""
     reader = _Reader()
     reader.feed(_UNPARSABLE.sub("", html) if "&#" in html or "<![" in html else html)
-    reader.close()
+    # The space ends the last text. A tag or comment that is still open is dropped, as browsers do;
+    # closing the parser would try it again from each "<", in quadratic time.
+    reader.feed(" ")
     reader.end_block()
     _sum_up(reader.page)
     return reader.page

@@ -55,6 +55,8 @@ def test_the_story_is_found_in_any_layout(layout):
         ("<div id='a'>Same size.</div><div id='b'>Also size.</div>", "Same size.\n\nAlso size."),
         ("<div>One<br>line.<br> <br>Another.</div>", "One line.\n\nAnother."),
         ("<div class='no-sidebar ad-free'>Text.</div><div class='ad'>Buy it.</div>", "Text."),
+        ("<p>Cut short." + "<a " * 20_000, "Cut short."),
+        ("<p>Q&A", "Q&A"),
         ("plain words", "plain words"),
         (f"<nav>{LINKS}</nav><footer>{BLURB}</footer>", ""),
         ("<div>" * 20_000 + "Deep.", "Deep."),
