@@ -1,7 +1,6 @@
 """Money arithmetic that gives the same result however the rows are partitioned.
 
-A plain sum of doubles depends on the order of its terms, so amounts are added as whole cents in
-a decimal of 38 digits.
+A plain sum of doubles depends on the order of its terms, so amounts are added as whole cents.
 """
 
 from pyspark.sql import Column
@@ -9,12 +8,18 @@ from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName, as_column
 
+_BUNDLE = 2.0**13
+
 
 def cents(amount: ColumnOrName) -> Column:
-    """The amount in whole cents, as a decimal; null if that takes more than 28 digits."""
-    rounded = F.rint(as_column(amount) * 100)
+    """The amount in whole cents, as a double."""
+    return F.rint(as_column(amount) * 100)
+
+
+def decimal_cents(amount: ColumnOrName) -> Column:
+    """The amount in whole cents, as a decimal whose sums have 38 digits; null beyond 28 digits."""
     # By way of a long, the conversion does not go through text.
-    return F.coalesce(rounded.try_cast("bigint"), rounded.try_cast("decimal(28, 0)"))
+    return F.coalesce(cents(amount).try_cast("bigint"), cents(amount).try_cast("decimal(28, 0)"))
 
 
 def from_cents(whole_cents: Column) -> Column:
@@ -25,8 +30,9 @@ def from_cents(whole_cents: Column) -> Column:
 def money_sum(amount: ColumnOrName) -> Column:
     """Aggregate: the sum to the cent. Nulls are skipped; a sum of nothing is null.
 
-    An absurd amount that `cents` cannot hold is added as a double, so that it fails no job.
+    Whole bundles of cents and the few left over are added apart. Both sums are exact for two
+    trillion rows and a total of 7e17, at the speed of primitive numbers, and only the result is
+    rounded. An absurd price beyond that loses digits instead of failing the job.
     """
-    exact = from_cents(F.sum(cents(amount)))
-    absurd = F.sum(F.when(cents(amount).isNull(), as_column(amount)))
-    return F.coalesce(exact + absurd, exact, absurd)
+    bundles = F.rint(cents(amount) / _BUNDLE)
+    return from_cents(F.sum(bundles) * _BUNDLE + F.sum(cents(amount) - bundles * _BUNDLE))

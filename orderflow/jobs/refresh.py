@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.functions.money import cents
+from orderflow.functions.money import decimal_cents
 from orderflow.lake import Lake
 from orderflow.operators.order_lines import conform, stamp
 from orderflow.operators.ranking import best_first, top
@@ -71,7 +71,7 @@ def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
             F.lit(layer).alias("layer"),
             F.count("*").alias("row_count"),
             *totals,
-            F.sum(cents(amount)).alias("cents"),
+            F.sum(decimal_cents(amount)).alias("cents"),
             F.sum(F.floor(F.abs(amount) * 100 * _DOUBLE_ROUNDING).cast("double")).alias("rounding"),
         ).fillna(0, ["total_orders", "rounding"])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.money import cents
+from orderflow.functions.money import cents, decimal_cents
 from orderflow.functions.text import clean_name
 from orderflow.operators.graphs import chain_ends, page_rank
 from orderflow.operators.joins import lookup
@@ -71,7 +71,7 @@ def abc_classes(orders: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
     Class A lasts while that share is below `a_percent`, and class B while below `b_percent`.
     """
     earning = revenue_by(orders).where(F.col("total_revenue") > 0).drop("total_orders")
-    own = cents("total_revenue")
+    own = decimal_cents("total_revenue")
     cumulative, total = with_running_total(earning, best_first(), own, "cumulative")
     ahead = F.col("cumulative") - own
     return cumulative.select(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import ColumnOrName
-from orderflow.functions.money import cents, from_cents, money_sum
+from orderflow.functions.money import decimal_cents, from_cents, money_sum
 from orderflow.functions.times import (
     month_number,
     parse_wire_time,
@@ -164,7 +164,7 @@ def category_growth(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("category", "order_month")
         .agg(*summed_measures())
     )
-    revenue = F.sum(cents("total_revenue"))
+    revenue = F.sum(decimal_cents("total_revenue"))
     months = Window.partitionBy("category").orderBy(month_number("order_month"))
     revenue_before = from_cents(revenue.over(months.rangeBetween(-1, -1)))
     whole_month = Window.partitionBy("order_month")
@@ -184,7 +184,8 @@ def moving_revenue(orders: DataFrame) -> DataFrame:
     days = Window.partitionBy("product_name").orderBy(F.unix_date("order_date"))
 
     def revenue_since(first_day: int) -> Column:
-        return from_cents(F.sum(cents("total_revenue")).over(days.rangeBetween(first_day, 0)))
+        total = F.sum(decimal_cents("total_revenue"))
+        return from_cents(total.over(days.rangeBetween(first_day, 0)))
 
     return daily.select(
         "product_name",
