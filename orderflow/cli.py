@@ -20,6 +20,7 @@ from orderflow.jobs import silver as silver_jobs
 from orderflow.jobs.archive import archive_files
 from orderflow.jobs.dead_letters import replay_dead_letters
 from orderflow.jobs.export import export_reports
+from orderflow.jobs.purge import Stores, purge_orders
 from orderflow.jobs.star import load_star
 from orderflow.lake import Lake
 from orderflow.operators.messages import encode_messages
@@ -199,6 +200,12 @@ def apply_changes(spark, changes, silver, load, status_report=None):
     silver_jobs.apply_changes(table, feed, Load(load))
 
 
+@command
+def purge(spark, changes, bronze, silver, stream_silver, target):
+    """Write the three stores to a new lake without the deleted orders; the old ones stay."""
+    purge_orders(read_table(spark, changes), Stores(bronze, silver, stream_silver), Lake(target))
+
+
 @command
 def add_revenue(spark, orders, gold, load):
     """Add one load of orders to the revenue per product."""

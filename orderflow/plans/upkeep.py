@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.jobs import gold, silver, star
+from orderflow.jobs.purge import Stores, purge_orders
 from orderflow.lake import Lake
 from orderflow.operators import audits
 from orderflow.operators.order_lines import conform, raw_orders
@@ -69,6 +70,15 @@ def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def purge_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write bronze and both silver tables anew without the deleted orders; return the receipt."""
+    lake = Lake.scratch(spark)
+    land_files(shop.order_files(spark, data_dir).select("body"), lake.bronze)
+    replace_table(shop.order_history(spark, data_dir), lake.silver)
+    replace_table(shop.streamed_orders(spark, data_dir), lake.stream_silver)
+    return purge_orders(shop.order_changes(spark, data_dir), Stores.of(lake), Lake.scratch(spark))
+
+
 def order_status_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each order's status history as periods of validity."""
     orders = shop.order_history(spark, data_dir)

@@ -179,3 +179,15 @@ FROM days LEFT JOIN (SELECT * FROM periods WHERE status = 'PENDING')
     ON valid_from < report_date + 1 AND coalesce(valid_to, 'infinity') >= report_date + 1
 GROUP BY report_date
 """
+
+PURGE_RECEIPT = f"""
+WITH {LINES}, deleted AS (
+    SELECT order_uuid AS id, min({utc("changed_at")}) AS deleted_at
+    FROM order_changes WHERE change_kind = 'DELETE' GROUP BY order_uuid
+)
+SELECT id AS order_uuid, deleted_at,
+       (SELECT count(*) FROM lines WHERE lines.order_uuid = id) AS bronze_lines,
+       (SELECT count(*) FROM order_history WHERE order_history.order_uuid = id) AS batch_rows,
+       (SELECT count(*) FROM streamed_orders WHERE order_id = id) AS stream_rows
+FROM deleted
+"""

@@ -61,12 +61,28 @@ def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFram
 
     A stream has no `line_no`.
     """
-    if not stream and not Folder(spark, path).has_match(_DELIVERED_FILES):
+    if not stream and not has_delivered_files(spark, path):
         return read_stored_lines(spark, path)
-    is_pack = F.col("_metadata.file_name").endswith(_PACKED)
-    loose = _json_files(spark, stream).text(path).where(~is_pack)
+    loose = _outside_packs(spark, path, stream)
     lines = _with_origin(loose) if stream else _numbered(loose)
-    return lines.union(split_lines(_delivered_files(spark, path, stream)).select(*lines.columns))
+    delivered = split_lines(read_delivered_files(spark, path, stream))
+    return lines.union(delivered.select(*lines.columns))
+
+
+def has_delivered_files(spark: SparkSession, path: str) -> bool:
+    """Whether any delivery came with the names of its files."""
+    return Folder(spark, path).has_match(_DELIVERED_FILES)
+
+
+def read_delivered_files(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """The `file_name`, `landed_at` and `body` of each file that was delivered with its name."""
+    reader = file_stream_reader(spark) if stream else spark.read
+    return reader.schema(ORDER_FILES).parquet(f"{path}/{_DELIVERED_FILES}")
+
+
+def read_loose_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `raw_line` that is not in one of the `read_delivered_files`."""
+    return _outside_packs(spark, path, stream=False).select(F.col("value").alias("raw_line"))
 
 
 def land_orders(orders: DataFrame, path: str, fields: Sequence[Field] = ORDER_FIELDS) -> None:
@@ -101,8 +117,8 @@ def land_new_files(files: DataFrame, path: str) -> None:
     are then joined with nothing.
     """
     spark = files.sparkSession
-    if Folder(spark, path).has_match(_DELIVERED_FILES):
-        landed = _delivered_files(spark, path, stream=False).select("file_name")
+    if has_delivered_files(spark, path):
+        landed = read_delivered_files(spark, path).select("file_name")
         known = materialize(landed.join(files.select("file_name"), "file_name", "left_semi"))
         if not known.isEmpty():
             files = files.join(known, "file_name", "left_anti")
@@ -124,9 +140,9 @@ def _json_files(spark: SparkSession, stream: bool) -> DataFrameReader | DataStre
     return reader.options(recursiveFileLookup=True, pathGlobFilter="*.json", lineSep="\n")
 
 
-def _delivered_files(spark: SparkSession, path: str, stream: bool) -> DataFrame:
-    reader = file_stream_reader(spark) if stream else spark.read
-    return reader.schema(ORDER_FILES).parquet(f"{path}/{_DELIVERED_FILES}")
+def _outside_packs(spark: SparkSession, path: str, stream: bool) -> DataFrame:
+    is_pack = F.col("_metadata.file_name").endswith(_PACKED)
+    return _json_files(spark, stream).text(path).where(~is_pack)
 
 
 def _numbered(lines: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ STATEMENTS = {
     upkeep.silver_latest_orders: upkeep_sql.LATEST_ORDERS,
     upkeep.silver_upsert_landed: upkeep_sql.UPSERTED_ORDERS,
     upkeep.silver_apply_changes: upkeep_sql.CHANGED_ORDERS,
+    upkeep.purge_deleted_orders: upkeep_sql.PURGE_RECEIPT,
     upkeep.order_status_periods: upkeep_sql.STATUS_PERIODS,
     upkeep.open_orders_by_day: upkeep_sql.PENDING_BY_DAY,
     upkeep.streamed_orders_compaction: upkeep_sql.DATED_STREAM_ORDERS,
