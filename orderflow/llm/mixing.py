@@ -53,7 +53,9 @@ class Mix:
         Sorting by `position` gives the order in which to train on them.
         """
         key = unused_name(docs, "key")
-        keyed = docs.drop("epoch", "position").withColumn(key, document_key("source"))
+        # Stored fields are all nullable. A cast in the join would shuffle the texts a second time.
+        as_stored = document_key("source").cast(self.schedule.schema["key"].dataType)
+        keyed = docs.drop("epoch", "position").withColumn(key, as_stored)
         turns = self.schedule.select(F.col("key").alias(key), "epoch", "position")
         return first_per_group(keyed, [key], [F.col(key)]).join(turns, key).drop(key)
 

@@ -1,8 +1,10 @@
 """Small corpora. All their texts, names, addresses and numbers are made up for the tests."""
 
+import io
 import random
 import re
 import string
+from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
@@ -64,6 +66,13 @@ def with_clashes(docs):
     return docs.withColumns({name: F.lit("in the way") for name in CLASHING})
 
 
+def shuffles_of(column, rows):
+    """How many shuffles in the plan of the rows carry that column."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))
+
+
 def lower(text):
     return (text or "").translate(_TO_LOWER)
 

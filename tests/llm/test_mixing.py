@@ -7,7 +7,9 @@ from itertools import accumulate, cycle
 import pytest
 
 from orderflow.llm.mixing import plan_mix
-from tests.llm.corpora import ODD_ROWS, doc, documents, with_clashes, words
+from orderflow.settings import overridden
+from orderflow.sources.scratch import materialize
+from tests.llm.corpora import ODD_ROWS, doc, documents, shuffles_of, with_clashes, words
 from tests.support import assert_rows, executed_plan
 
 SOURCES = {"B": 40, "a": 900, "b": 300, "～": 250, "\U0001f33f": 200, None: 110}
@@ -76,6 +78,12 @@ def test_odd_rows_under_named_weights_and_too_large_a_budget(spark):
     assert_rows(mixed.select("doc_id", "text", "epoch"), expected)
 
 
+def test_the_texts_are_shuffled_once_when_nothing_can_be_broadcast(mix):
+    spark = mix.sizes.sparkSession
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffles_of("text", mix.documents(materialize(documents(spark, ROWS)))) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [doc(1, None)]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
     planned = plan_mix(documents(spark, rows), (1,), budget_share=1.5, max_epochs=2)
