@@ -48,12 +48,16 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Exactly one row of each of the `near_duplicate_groups`: the first by id, null last."""
+    """Exactly one row of each of the `near_duplicate_groups`: the first by id, null last.
+
+    The texts are shuffled once, by document, and each task sends one of a row's repeats.
+    """
     first = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
     key = unused_name(docs, "key")
     keepers = _members(docs, shingle_words, max_distance).groupBy("group").agg(first.alias(key))
-    once_each = first_per_group(docs.withColumn(key, document_key()), [key], [F.col(key)])
-    return once_each.join(keepers.select(key), key, "left_semi").drop(key)
+    # A cast in the join, or a semi join, which Spark moves ahead, would each add a shuffle.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    return first_per_group(keyed, [key], [F.col(key)]).join(keepers.select(key), key).drop(key)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

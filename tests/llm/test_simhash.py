@@ -9,7 +9,17 @@ import xxhash
 from orderflow.llm.anchors import links_within
 from orderflow.llm.components import label_components
 from orderflow.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpora import ODD_ROWS, doc, documents, lower, prose, with_clashes, words
+from orderflow.sources.scratch import materialize
+from tests.llm.corpora import (
+    ODD_ROWS,
+    doc,
+    documents,
+    lower,
+    prose,
+    shuffles_of,
+    with_clashes,
+    words,
+)
 from tests.support import assert_rows, frame
 
 
@@ -100,5 +110,14 @@ def test_exactly_one_row_of_each_group_stays(spark, expected):
     assert_rows(kept.select("doc_id"), [*{(name,) for _, _, name in expected}, (907,)])
 
 
+def test_the_texts_are_shuffled_once_when_nothing_can_be_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stay = [doc(0, "a text with very many copies"), doc(None, prose(1)), doc(-1, prose(2))]
+    copies = [doc(n, stay[0][1]) for n in range(5000)]
+    kept = drop_near_duplicates(materialize(documents(spark, [*stay, stay[1], *copies * 2])))
+    assert shuffles_of("text", kept) == 1
+    assert_rows(kept, stay)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
