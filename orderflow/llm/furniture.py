@@ -1,44 +1,63 @@
 """What a page's markup says about its parts: which are menus, adverts, notices or comments."""
 
-import re
-
 from orderflow.llm.html_blocks import HEADINGS, Element, Page
+from orderflow.llm.html_cues import is_caption, name_cues, name_words
 
-# Tags, roles, and words in a class or id that mark the furniture around an article.
-_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
-)
-_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments consent cookie cookies copyright disclaimer discussion foot footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
-    "promo related replies reply share side sidebar signup social sponsor sponsored subscribe "
-    "teaser toolbar topbar widget".split()
-)
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Names such as "no-sidebar" or "comments-open" state an option, not what the element is.
-_OPTION = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+|\b\w+-(?:enabled|free|open)\b")
+# Words by which a page names the box around all of its columns, and the narrow one among them.
+_BOXES = frozenset("container layout wrap wrapper".split())
+_COLUMNS = frozenset("side sidebar".split())
 
 
 def find_furniture(page: Page) -> list[bool]:
     """For each element, whether it lies in a part that the markup sets apart from the content."""
     cues, all_prose = [frozenset()], page.elements[0].prose
-    for element in page.elements[1:]:
+    for element, is_announced in zip(page.elements[1:], _announced(page)):
         inherited = cues[element.parent]
         if inherited == {"header"} and element.in_article and element.tag in HEADINGS:
             inherited = frozenset()
-        # A form or a "sidebar-layout" around the article is layout, not furniture.
-        is_most = element.prose > (0.5 if element.has_title else 0.9) * all_prose
-        wraps = element.has_main or is_most and (element.has_title or element.tag == "form")
-        cues.append(inherited if wraps else inherited | _cues(element))
+        own = _cues(element, page) | ({"caption"} if is_announced else set())
+        cues.append(inherited if _wraps_article(element, own, all_prose) else inherited | own)
     return [bool(found) for found in cues]
 
 
-def _cues(element: Element) -> frozenset[str]:
-    found = _TAGS & {element.tag}
-    if element.classes or element.name or element.role:
-        names = _OPTION.sub("", f"{element.classes} {element.name}")
-        words = map(str.lower, _NAME_PART.findall(names))
-        found |= _WORDS.intersection(words) | _ROLES & {element.role}
+def _cues(element: Element, page: Page) -> frozenset[str]:
+    found = element.cues
+    if element.name and not _is_named_after_heading(element, page):
+        found |= name_cues(element.name)
     return found - {"header"} if element.tag in HEADINGS else found
+
+
+def _is_named_after_heading(element: Element, page: Page) -> bool:
+    """Whether the id, like "side-effects", spells the heading of a section for links to it."""
+    if not element.n_blocks or element.tag != "section" and element.tag not in HEADINGS:
+        return False
+    words = name_words(element.name)
+    opening = page.blocks[element.first_block]
+    is_heading = page.elements[opening.element].tag in HEADINGS
+    return is_heading and len(words) > 1 and words == name_words(opening.text)
+
+
+def _announced(page: Page) -> list[bool]:
+    """For each element but the root, whether it is or follows a heading like "12 comments".
+
+    Such a heading rules over its later siblings, up to the next one of the same or a higher rank.
+    """
+    announced, ruling = [], {}
+    for element in page.elements[1:]:
+        if element.tag in HEADINGS and element.tag <= ruling.get(element.parent, "h6"):
+            ruling.pop(element.parent, None)
+            is_subheading = element.tag != "h1" and element.n_blocks > 0
+            if is_subheading and is_caption(page.blocks[element.first_block].text):
+                ruling[element.parent] = element.tag
+        announced.append(element.parent in ruling)
+    return announced
+
+
+def _wraps_article(element: Element, cues: frozenset[str], all_prose: int) -> bool:
+    """A form or a "sidebar-layout" around the article is layout, not furniture."""
+    if element.has_main or element.has_title:
+        return element.has_main or element.prose > 0.5 * all_prose
+    if not cues or element.prose <= 0.9 * all_prose:
+        return False
+    names = name_words(f"{element.classes} {element.name}")
+    return element.tag == "form" or cues <= _COLUMNS and not _BOXES.isdisjoint(names)

@@ -5,6 +5,8 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from orderflow.llm.html_cues import ADVERTS, markup_cues
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that start a new block of text. All others flow within their block.
@@ -17,9 +19,11 @@ _BLOCK = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not text to be read.
 _UNREAD = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg template "
-    "textarea title video".split()
+    "audio button canvas datalist iframe label noframes noscript object script select style svg "
+    "template textarea title video".split()
 )
+# Inline elements that are left out if they are named as adverts.
+_ADVERT_HOLDERS = frozenset("a ins small span".split())
 # Open elements that the start of another one ends.
 _ENDED_BY = {
     "li": ("li",),
@@ -37,7 +41,7 @@ _UNPARSABLE = re.compile(r"(?<=&#)0{8,}(?=[0-9])|(?<=&#[1-9][0-9]{7})[0-9]+|(?<=
 
 @dataclass(slots=True)
 class Element:
-    """A block-level element: its parent's number, its tag, and its class, id and role attributes.
+    """A block-level element: its parent's number, its tag, class, id, role and `markup_cues`.
 
     The other fields sum up what lies in and around it. `prose` is the length of its text outside
     headings and links; `has_main` says that it is or holds a `main`, or an `article` with a title.
@@ -48,6 +52,7 @@ class Element:
     classes: str = ""
     name: str = ""
     role: str = ""
+    cues: frozenset[str] = frozenset()
     first_block: int = 0
     n_blocks: int = 0
     prose: int = 0
@@ -111,13 +116,14 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.page = Page()
-        # For each open tag: its name, the element that text belongs to, whether that text is in a
-        # link, and whether it is hidden.
-        self._open = [("", 0, False, False)]
+        # For each open tag: its name, the element that text belongs to, and whether it is hidden.
+        self._open = [("", 0, False)]
         self._n_open = Counter()
         self._text: list[str] = []
         self._unlinked: list[str] = []
         self._after_break = False
+        # Links do not nest, so the end of one also ends any that was left open.
+        self._in_link = False
 
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
@@ -130,15 +136,21 @@ class _Reader(HTMLParser):
             return
         if tag in _BLOCK:
             self._end_implied(tag)
-        _, element, linked, hidden = self._open[-1]
+        _, element, hidden = self._open[-1]
         values = {name: value or "" for name, value in attrs}
-        hidden = hidden or tag in _UNREAD or bool(values) and _is_hidden(values)
-        if tag in _BLOCK and not hidden:
+        cues = markup_cues(tag, values)
+        is_block = tag in _BLOCK or "-" in tag and bool(cues)
+        is_inline_advert = tag in _ADVERT_HOLDERS and not ADVERTS.isdisjoint(cues)
+        hidden = hidden or is_inline_advert or tag in _UNREAD or bool(values) and _is_hidden(values)
+        if is_block and not hidden:
             self.end_block()
             marks = (values.get(name, "") for name in ("class", "id", "role"))
-            self.page.elements.append(Element(element, tag, *marks, len(self.page.blocks)))
+            self.page.elements.append(Element(element, tag, *marks, cues, len(self.page.blocks)))
             element = len(self.page.elements) - 1
-        self._open.append((tag, element, linked or tag == "a" and "href" in values, hidden))
+        elif tag == "a":
+            in_heading = self.page.elements[element].tag in HEADINGS
+            self._in_link = "href" in values and not (in_heading and values["href"][:1] == "#")
+        self._open.append((tag, element, hidden))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag):
@@ -150,13 +162,14 @@ class _Reader(HTMLParser):
                 self.end_block()
             closed = self._open.pop()[0]
             self._n_open[closed] -= 1
+            self._in_link = self._in_link and closed != "a"
 
     def handle_data(self, data):
-        _, _, linked, hidden = self._open[-1]
+        _, _, hidden = self._open[-1]
         if not hidden:
             self._after_break = self._after_break and data.isspace()
             self._text.append(data)
-            if not linked:
+            if not self._in_link:
                 self._unlinked.append(data)
 
     def end_block(self):
@@ -169,7 +182,7 @@ class _Reader(HTMLParser):
 
     def _end_implied(self, tag):
         """Close the elements whose end tags may be left out before this one."""
-        if not self._open[-1][3] or self._open[-1][0] == "p":
+        if not self._open[-1][2] or self._open[-1][0] == "p":
             self.handle_endtag("p")
         for ended in _ENDED_BY.get(tag, ()):
             if ended in (self._open[-1][0], self.page.elements[self._open[-1][1]].tag):

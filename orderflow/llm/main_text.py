@@ -26,9 +26,11 @@ from orderflow.llm.batches import per_text
 from orderflow.llm.columns import whole_text, with_fields
 from orderflow.llm.furniture import find_furniture
 from orderflow.llm.html_blocks import HEADINGS, Block, Element, Page, parse_page
+from orderflow.llm.html_cues import is_copyright_line
 
 _SENTENCE_MARKS = ".,;:!?。，、；！？،؟।"
 _RUNNING_TEXT = frozenset("blockquote dl ol p pre ul".split())
+_LINKABLE = frozenset("li p".split())
 _SERIAL_NUMBER = re.compile(r"[-_][0-9]+")
 _BYLINE_LENGTH = 60
 
@@ -38,9 +40,10 @@ class PathSettings:
     """How paths are judged.
 
     Figures shrink by `decay` for each level that they rise. A path is content from `threshold`
-    times the best score, and each of its blocks unless over `max_link_share` of it is in links.
-    Figures count `outside_article` times outside the page's `article` or `main` elements, if it
-    has any, and otherwise `away_from_title` times outside the text under its title.
+    times the best score. A block with over `max_link_share` of it in links adds no figures, and
+    stays only as a paragraph or list item between others of its path. Figures count
+    `outside_article` times outside the page's `article` or `main` elements, if it has any, and
+    otherwise `away_from_title` times outside the text under its title.
     """
 
     decay: float = 0.3
@@ -76,17 +79,27 @@ def main_text(html: str, settings: PathSettings = PathSettings()) -> str:
         few_links = len(block.unlinked) >= (1 - settings.max_link_share) * len(block.text)
         return few_links or tag(block) == "h1"
 
-    blocks = [block for block in page.blocks if not is_furniture[block.element] and is_prose(block)]
-    weights = _weights(page, blocks, settings)
-    for block in blocks:
+    blocks = [
+        block
+        for block in page.blocks
+        if not is_furniture[block.element]
+        and (page.elements[block.element].in_article or not is_copyright_line(block.text))
+    ]
+    prose = {place: block for place, block in enumerate(blocks) if is_prose(block)}
+    weights = _weights(page, list(prose.values()), settings)
+    for place, block in prose.items():
         path, text = paths[path_of[block.element]], block.unlinked
+        path.extent = range(path.extent.start if path.extent else place, place + 1)
         own = _Figures(1, len(text), sum(map(text.count, _SENTENCE_MARKS)))
         path.figures = path.figures.plus(own, weights[block.element] * path.share)
     scores = _smoothed_scores(paths, settings.decay)
     bar = settings.threshold * max(scores)
 
     content, follows = [], False
-    for block in reversed(blocks):
+    for place, block in reversed(list(enumerate(blocks))):
+        amid_prose = tag(block) in _LINKABLE and place in paths[path_of[block.element]].extent
+        if place not in prose and not amid_prose:
+            continue
         # A heading belongs to the content that it leads into, wherever it stands in the tree.
         leads_in = follows and tag(block) in HEADINGS and bool(block.unlinked)
         is_content = leads_in or scores[path_of[block.element]] >= bar > 0
@@ -124,6 +137,7 @@ class _Path:
     n_posts: int = 0
     share: float = 1.0
     figures: _Figures = _Figures()
+    extent: range = range(0)
 
     def is_thread(self) -> bool:
         """Whether its elements are separate posts, such as comments, rather than parts of one."""

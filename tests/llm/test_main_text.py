@@ -35,6 +35,18 @@ LAYOUTS = {
     "title apart": f"""<article><header><h1>The title</h1><p>By somebody</p></header>
         <div class="text">{BODY}</div></article><div>{REMARKS}</div>""",
     "unmarked comments": f"<div><div>{STORY}</div><div><h3>20 answers</h3>{REMARKS}</div></div>",
+    "link left open": f"<a href='/'>Logo<a href='/about'>About</a><div>{STORY}</div>",
+    "inline adverts": f"""<article>{STORY}<span class="advert">Buy it, now.</span>
+        <ins class="adsbygoogle">Or this.</ins><label>Your address</label><input></article>""",
+    "custom elements": f"""<app-sidebar-layout><article>{STORY}<cookie-banner>{BLURB}
+        </cookie-banner><comment-list>{BLURB}</comment-list></article></app-sidebar-layout>""",
+    "labelled parts": f"""<article>{STORY}<div aria-label="Advertisement">{BLURB}</div>
+        <div itemprop="comment">{BLURB}</div></article>""",
+    "comments under a heading": f"""<article>{STORY}<h2>2 Comments</h2><h4>Reader</h4>{BLURB}
+        <h4>Another</h4>{BLURB}</article>""",
+    "comments in a list": f"""<div>{STORY}</div>
+        <div><h3>Comments</h3><ul>{f"<li>{BLURB}" * 30}</ul></div>""",
+    "copyright line": f"{STORY}<p>Copyright 2026, a made-up firm. All rights reserved.</p>",
 }
 
 
@@ -43,6 +55,34 @@ def test_the_story_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(
+    "part, blocks",
+    [
+        ("<p><a href='/x'>All of it is a link.</a></p>", ["All of it is a link."]),
+        ("<h2 id='side-effects'>Side effects</h2>", ["Side effects"]),
+        ("<h2><a href='#part'>A part</a></h2>", ["A part"]),
+        (
+            "<section id='social-life'><h2>Social life</h2><p>None.</p></section>",
+            ["Social life", "None."],
+        ),
+        ("<section id='related-posts'><h2>Related posts</h2><p>None.</p></section>", []),
+        ("<h2>Advertisement</h2><p>Buy it.</p><h2>Going on</h2>", ["Going on"]),
+        ("<pre>x = 1 <span class='comment'># one</span></pre>", ["x = 1 # one"]),
+        ("<p>On <relative-time>Monday</relative-time>, yes.</p>", ["On Monday, yes."]),
+    ],
+)
+def test_parts_of_the_story_are_told_from_furniture_that_looks_alike(part, blocks):
+    first, last = prose(1, 60), prose(2, 60)
+    html = f"<article><p>{first}</p>{part}<p>{last}</p><p><a href='/'>Back home</a></p></article>"
+    assert main_text(html).split("\n\n") == [first, *blocks, last]
+
+
+def test_a_box_around_all_columns_is_no_sidebar():
+    columns = f"<div>{BODY}</div><div class='sidebar'>{BLURB}</div>"
+    html = f"<div class='content-sidebar-wrap'>{columns}</div>"
+    assert main_text(html).split("\n\n") == BLOCKS[1:]
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
