@@ -20,14 +20,15 @@ from orderflow.sources.scratch import materialize
 
 
 def learn_log_ratios(
-    target: DataFrame, raw: DataFrame, bits: int = 14, prior: float = 4.0
+    target: DataFrame, raw: DataFrame, bits: int = 14, prior: float = 16.0
 ) -> np.ndarray:
     """For each of 2^bits buckets, the log of its probability in target text over that in raw text.
 
     Both models are bags of hashed words and word pairs, counted over every `text`. The target's is
-    drawn towards the raw one by `prior` features per bucket, so a bucket with little evidence has
-    a ratio near 1, and an empty target makes all ratios 1. More buckets need a larger target, or
-    its own documents will be favoured over others that are just as good.
+    drawn towards the raw one: `prior` is added both to a bucket's count and to the count that raw
+    text of the target's size would have. So a bucket with little evidence has a ratio near 1, and
+    an empty target makes all ratios 1. More buckets need a larger target, or its own documents
+    will be favoured over others that are just as good.
     """
     texts = [
         docs.select(whole_text().alias("text"), F.lit(label).alias("label"))
@@ -38,7 +39,7 @@ def learn_log_ratios(
         texts[0].union(texts[1]), F.col("label"), 2, features, bits, BLOCK_BYTES
     )
     raw_model = (in_raw + 1) / (in_raw + 1).sum()
-    smoothed = in_target + prior * len(raw_model) * raw_model
+    smoothed = raw_model * (in_target + prior) / (raw_model * in_target.sum() + prior)
     return np.log(smoothed / smoothed.sum() / raw_model)
 
 

@@ -24,11 +24,16 @@ def test_weights_are_the_ratio_of_two_counted_models(spark):
     in_raw = Counter(feature for row in rows for feature in features(row[1]))
     buckets, prior = 1 << 14, 1e-4
 
+    def raw(feature):
+        return (in_raw[feature] + 1) / (in_raw.total() + buckets)
+
+    def target(feature):
+        expected = raw(feature) * in_target.total()
+        return raw(feature) * (in_target[feature] + prior) / (expected + prior)
+
     def log_ratio(feature):
-        raw = (in_raw[feature] + 1) / (in_raw.total() + buckets)
-        added = prior * buckets
-        target = (in_target[feature] + added * raw) / (in_target.total() + added)
-        return math.log(target / raw)
+        mass = sum(map(target, in_raw)) + (buckets - len(in_raw)) * target("unseen")
+        return math.log(target(feature) / mass / raw(feature))
 
     docs = documents(spark, rows)
     sample = resample(docs, learn_log_ratios(docs.where("doc_id = 0"), docs, prior=prior), 1)
@@ -36,6 +41,13 @@ def test_weights_are_the_ratio_of_two_counted_models(spark):
     assert dict(sample.select("doc_id", "log_weight").collect()) == pytest.approx(expected)
 
 
+def test_a_word_that_the_target_lacks_counts_against_a_text_only_if_it_is_common(spark):
+    docs = documents(spark, [doc(0, "fine " * 20_000), doc(1, "junk " * 20_000), doc(2, "rare")])
+    log_ratios = learn_log_ratios(docs.where("doc_id = 0"), docs)
+    fine, junk, rare = word_ngrams(pa.array(["fine", "junk", "rare"]), 14).dot(log_ratios)
+    assert fine > 0.5 and junk < -5 and abs(rare) < 0.25
+
+
 def test_unseen_texts_like_the_target_are_drawn(spark):
     target = documents(spark, [doc(n, prose(n, 400, "de")) for n in range(100, 140)])
     raw = documents(spark, [doc(n, prose(n, 400, "de" if n < 10 else "en")) for n in range(60)])
