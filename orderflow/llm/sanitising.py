@@ -7,7 +7,8 @@ discloses the share PMI(e; t) / IC(e) of an entity e, where
     IC(e) = -log p(e)    and    PMI(e; t) = log(p(e | t) / p(e)).
 
 The share is 1 if the term never occurs without the entity, and 0 if it says nothing about it. The
-probabilities are shares of all documents. Only DataFrame operations run.
+probabilities are shares of all documents. One shared document may be chance, so for such a pair
+p(e | t) is smoothed towards p(e). Only DataFrame operations run.
 """
 
 from dataclasses import dataclass
@@ -40,12 +41,13 @@ class DisclosurePolicy:
     """When a term counts as revealing.
 
     A term occurs with an entity if it is among the `context_terms` before or after a mention.
-    That is evidence once it has happened in `min_documents`. From a disclosure of `generalise_at`
-    the term gives way to a broader one, and from `remove_at` it is removed.
+    From a disclosure of `generalise_at` the term gives way to a broader one, and from `remove_at`
+    it is removed. For a pair seen once, p(e) has the weight `chance_weight` in p(e | t). By default
+    a term and an entity that occur only there are still revealing, from two documents on.
     """
 
     context_terms: int = 10
-    min_documents: int = 2
+    chance_weight: float = 0.25
     generalise_at: float = 0.8
     remove_at: float = 0.95
 
@@ -119,7 +121,6 @@ def _revealing_terms(docs: DataFrame, contexts: DataFrame, policy: DisclosurePol
         contexts.select("entity", F.explode("terms").alias("term"))
         .groupBy("entity", "term")
         .agg(F.count("*").alias("with_both"))
-        .where(F.col("with_both") >= policy.min_documents)
     )
     entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
     terms = (
@@ -127,15 +128,22 @@ def _revealing_terms(docs: DataFrame, contexts: DataFrame, policy: DisclosurePol
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    # An entity that every document mentions holds no information, so nothing discloses it.
-    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
+    disclosure = _disclosure(F.col("with_both"), docs.count(), policy).alias("disclosure")
     counted = lookup(lookup(together, entities, ["entity"]), terms, ["term"])
     lowest = min(policy.generalise_at, policy.remove_at)
     return counted.select("entity", "term", disclosure).where(F.col("disclosure") >= lowest)
 
 
+def _disclosure(with_both: Column, n_docs: int, policy: DisclosurePolicy) -> Column:
+    """The share disclosed, given the numbers of documents `with_entity` and `with_term`."""
+    prior = F.col("with_entity") / n_docs
+    chance = F.when(with_both == 1, policy.chance_weight).otherwise(0.0)
+    given_term = (1 - chance) * with_both / F.col("with_term") + chance * prior
+    information = -F.log(prior)
+    # An entity that every document mentions holds no information, so nothing discloses it.
+    return F.try_divide(information + F.log(given_term), information)
+
+
 def _risks_by_row(
     contexts: DataFrame, revealing: DataFrame, taxonomy: DataFrame | None
 ) -> DataFrame:

@@ -1,4 +1,6 @@
-"""The stages from raw documents to the mix. The address is made up for the test."""
+"""The stages from raw documents to the mix. The name and addresses are made up for the tests."""
+
+import re
 
 import pytest
 
@@ -30,13 +32,29 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, folde
     ]
     documents(spark, clean + planted).write.parquet(f"{folder}/documents.parquet")
     mixed = corpus_pipeline.run(spark, folder)
-    expected = [*clean, doc(24, f"{prose(25)} [email]")]
+    elsewhere = {term for row in clean for term in re.findall(r"\w+", row[1].lower())}
+
+    def hide_if_unique(term):
+        broader = "[name]" if term[0].istitle() else "[word]"
+        return term[0] if term[0].lower() in elsewhere else broader
+
+    expected = [*clean, doc(24, re.sub(r"\w+", hide_if_unique, prose(25)) + " [email]")]
     assert_rows(mixed.where("epoch = 1").select(corpus_pipeline.DOCUMENT_COLUMNS), expected)
     all_words = sum(len(words(row[1])) for row in expected)
     taken = sum(len(words(row.text)) for row in mixed.collect())
     assert taken == pytest.approx(1.5 * all_words, abs=450)
 
 
+def test_a_unique_name_beside_an_address_is_hidden_once_its_copies_are_gone(spark, folder):
+    clean = [doc(n, prose(n, 900, lang), lang) for n, lang in enumerate(["en", "de"] * 2)]
+    letters = [doc(n, f"{prose(0)} Quillon: qa@example.org") for n in (10, 11)]
+    docs = documents(spark, clean + letters)
+    for stage in STAGES.values():
+        docs = materialize(stage(spark, docs, folder))
+    kept = docs.where("epoch = 1 AND doc_id >= 10").select("doc_id", "text")
+    assert_rows(kept, [(10, f"{prose(0)} [name]: [email]")])
+
+
 @pytest.fixture(scope="module")
 def after(request, spark, folder):
     def run(stage, rows):

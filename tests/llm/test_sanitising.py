@@ -56,6 +56,7 @@ def test_mentions_equal_the_plain_patterns(spark):
 def letters(spark):
     # Of 64 documents two name the address, so it holds 5 bits. "Quillon" is in those two alone and
     # discloses all 5; "Ashby" is in four and discloses 4; "write" is in sixteen and discloses 2.
+    # "of", "says" and "once" are in one of the two and nowhere else: 4.6 bits after smoothing.
     texts = [
         "Quillon of Ashby: write to qa@example.org. QUILLON is in.",
         "🌿 write QA@example.org, says Quillon in Ashby once",
@@ -71,8 +72,8 @@ def test_revealing_terms_are_removed_or_generalised_without_python(letters):
     assert not re.search("Python|Arrow", executed_plan(result))
     changed = {row.doc_id: row.sanitised for row in result.collect() if row.sanitised != row.text}
     assert changed == {
-        0: " of [name]: write to [email].  is in.",
-        1: "🌿 write [email], says  in [name] once",
+        0: " [word] [name]: write to [email].  is in.",
+        1: "🌿 write [email], [word]  in [name] [word]",
     }
 
 
@@ -80,7 +81,14 @@ def test_thresholds_reach_and_taxonomy_are_the_callers(spark, letters):
     taxonomy = frame(spark, "term string, broader string", [("write", "contact")])
     policy = DisclosurePolicy(context_terms=2, generalise_at=0.39, remove_at=2)
     result = sanitise(letters, policy, taxonomy).where("doc_id = 1").first()
-    assert result.sanitised == "🌿 [contact] [email], says [name] in Ashby once"
+    assert result.sanitised == "🌿 [contact] [email], [word] [name] in Ashby once"
+
+
+def test_a_pair_seen_once_is_scored_and_a_weak_one_is_put_down_to_chance(spark):
+    # The address holds 6 bits. Unsmoothed, "Ashby" would disclose 5 of them; smoothed, it is 4.6.
+    texts = ["Quillon, Ashby: qa@example.org", "Ashby", *["a town"] * 62]
+    result = sanitise(documents(spark, [doc(n, text) for n, text in enumerate(texts)]))
+    assert result.where("doc_id = 0").first().sanitised == "[name], Ashby: [email]"
 
 
 def test_odd_rows_stay_as_they_are_and_long_lists_are_hidden_whole(spark):
