@@ -21,7 +21,6 @@ from orderflow.llm.columns import (
     let,
     matches,
     occurrences,
-    running_totals,
     unused_name,
     whole_text,
     with_fields,
@@ -40,13 +39,12 @@ _SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>
 class DisclosurePolicy:
     """When a term counts as revealing.
 
-    A term occurs with an entity if it is among the `context_terms` before or after a mention.
+    A term occurs with an entity if one document holds both, however far apart.
     From a disclosure of `generalise_at` the term gives way to a broader one, and from `remove_at`
     it is removed. For a pair seen once, p(e) has the weight `chance_weight` in p(e | t). By default
     a term and an entity that occur only there are still revealing, from two documents on.
     """
 
-    context_terms: int = 10
     chance_weight: float = 0.25
     generalise_at: float = 0.8
     remove_at: float = 0.95
@@ -61,7 +59,7 @@ def sanitise(
 
     A span has a `kind`, a `start` and `end` in code points, and its `replacement`. Personal data
     is always replaced by its kind, as in `[email]`. A revealing term gets spans of the kind `term`
-    throughout the documents in which it stands near the entity. It is generalised to `[name]`,
+    throughout all documents that mention the entity. It is generalised to `[name]`,
     `[number]` or `[word]`, or to what `taxonomy` (lower-case `term`, `broader`) says of it.
 
     Documents without personal data, null and empty ones included, come back unchanged and are
@@ -74,9 +72,10 @@ def sanitise(
     exposed = marked.where(has_mentions).withColumn(own, F.monotonically_increasing_id())
     exposed = materialize(exposed, "exposed")
 
-    contexts = _contexts(exposed, F.col(own), F.col(mentions), policy.context_terms)
-    revealing = _revealing_terms(docs, contexts, policy)
-    by_row = _risks_by_row(contexts, revealing, taxonomy).toDF(own, risks)
+    entities = _entities_by_row(exposed, F.col(own), F.col(mentions))
+    terms = _terms_by_row(docs, exposed, F.col(own), F.col(mentions))
+    revealing = _revealing_terms(entities, terms, docs.count(), policy)
+    by_row = _risks_by_row(revealing, taxonomy).toDF(own, risks)
     spans = _spans(F.col("text"), F.col(mentions), F.col(risks), policy)
     hidden = with_fields(exposed.join(by_row, own, "left"), let(spans, _with_sanitised_text))
     untouched = F.struct(F.array().cast(_SPANS).alias("spans"), F.col("text").alias("sanitised"))
@@ -88,50 +87,62 @@ def _terms(text: Column) -> Column:
     return matches(F.lower(text), _TERM)
 
 
-def _contexts(exposed: DataFrame, row: Column, mentions: Column, reach: int) -> DataFrame:
-    """For each `row` and each `entity` in it, the distinct `terms` within reach of its mentions."""
+def _entities_by_row(exposed: DataFrame, row: Column, mentions: Column) -> DataFrame:
+    """Each `row` with each `entity` in it, and the number of documents `with_entity`.
 
-    def around_mentions(pieces: Column) -> Column:
-        sizes = F.transform(F.slice(pieces, 1, F.size(mentions)), lambda terms: F.size(terms))
-
-        def surroundings(terms: Column, mention: Column, n_before: Column) -> Column:
-            skipped = F.greatest(n_before - reach, F.lit(0))
-            near = F.slice(terms, skipped + 1, n_before + reach - skipped)
-            return F.struct(mention["entity"].alias("entity"), near.alias("terms"))
-
-        return let(
-            F.flatten(pieces),
-            lambda terms: F.zip_with(
-                mentions, running_totals(sizes), lambda it, at: surroundings(terms, it, at)
-            ),
-        )
-
-    pieces = F.transform(between_spans(F.col("text"), mentions), _terms)
-    contexts = (
-        exposed.select(row.alias("row"), F.inline(let(pieces, around_mentions)))
-        .groupBy("row", "entity")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
+    Entities that are in just the same documents are disclosed alike by every term, so one stands
+    for them all. That keeps a list of n names and n addresses from making n² pairs.
+    """
+    found = exposed.select(
+        row.alias("row"), F.explode(F.array_distinct(mentions["entity"])).alias("entity")
     )
-    return materialize(contexts, "contexts")
-
-
-def _revealing_terms(docs: DataFrame, contexts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """The pairs of `entity` and `term` whose `disclosure` calls for action."""
-    together = (
-        contexts.select("entity", F.explode("terms").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"))
+    distinct = (
+        found.groupBy("entity")
+        .agg(
+            F.count("*").alias("with_entity"),
+            F.min("row").alias("first_row"),
+            F.bit_xor(F.xxhash64("row")).alias("rows_digest"),
+        )
+        .groupBy("with_entity", "first_row", "rows_digest")
+        .agg(F.min("entity").alias("entity"))
     )
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    terms = (
-        docs.select(F.explode(F.array_distinct(_terms(whole_text()))).alias("term"))
+    return lookup(found, distinct.select("entity", "with_entity"), ["entity"])
+
+
+def _terms_by_row(docs: DataFrame, exposed: DataFrame, row: Column, mentions: Column) -> DataFrame:
+    """Each `row` with each distinct `term` in it, and the number of all documents `with_term`."""
+    whole = F.array_distinct(_terms(whole_text()))
+    # A mention may cut a term short, as a card number does that follows a name without a space.
+    between = F.flatten(F.transform(between_spans(whole_text(), mentions), _terms))
+    found = exposed.select(row.alias("row"), whole.alias("whole"), between.alias("between"))
+    found = found.select("row", "whole", F.array_except("between", "whole").alias("cut"))
+    found = materialize(found, "terms")
+    counts = (
+        docs.select(F.explode(whole).alias("term"))
+        .union(found.select(F.explode("cut")))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
     )
-    disclosure = _disclosure(F.col("with_both"), docs.count(), policy).alias("disclosure")
-    counted = lookup(lookup(together, entities, ["entity"]), terms, ["term"])
+    terms = found.select("row", F.explode(F.concat("whole", "cut")).alias("term"))
+    return lookup(terms, counts, ["term"])
+
+
+def _revealing_terms(
+    entities: DataFrame, terms: DataFrame, n_docs: int, policy: DisclosurePolicy
+) -> DataFrame:
+    """Each `row` and `term` with every `disclosure` of an entity there that calls for action."""
     lowest = min(policy.generalise_at, policy.remove_at)
-    return counted.select("entity", "term", disclosure).where(F.col("disclosure") >= lowest)
+    # A pair shares one document at least, and at most all those of its rarer half.
+    extremes = F.lit(1), F.least("with_entity", "with_term")
+    at_most = F.greatest(*(_disclosure(with_both, n_docs, policy) for with_both in extremes))
+    pairs = materialize(terms.join(entities, "row").where(at_most >= lowest), "pairs")
+    revealing = (
+        pairs.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(_disclosure(F.count("*"), n_docs, policy).alias("disclosure"))
+        .where(F.col("disclosure") >= lowest)
+        .select("entity", "term", "disclosure")
+    )
+    return lookup(pairs.select("row", "entity", "term"), revealing, ["entity", "term"])
 
 
 def _disclosure(with_both: Column, n_docs: int, policy: DisclosurePolicy) -> Column:
@@ -144,12 +155,8 @@ def _disclosure(with_both: Column, n_docs: int, policy: DisclosurePolicy) -> Col
     return F.try_divide(information + F.log(given_term), information)
 
 
-def _risks_by_row(
-    contexts: DataFrame, revealing: DataFrame, taxonomy: DataFrame | None
-) -> DataFrame:
+def _risks_by_row(risks: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     """For each `row` with revealing terms, a map from them to their `disclosure` and `broader`."""
-    pairs = contexts.select("row", "entity", F.explode("terms").alias("term"))
-    risks = lookup(pairs, revealing, ["entity", "term"])
     if taxonomy is None:
         risks = risks.withColumn("broader", F.lit(None).cast("string"))
     else:

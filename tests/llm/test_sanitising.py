@@ -77,11 +77,11 @@ def test_revealing_terms_are_removed_or_generalised_without_python(letters):
     }
 
 
-def test_thresholds_reach_and_taxonomy_are_the_callers(spark, letters):
+def test_thresholds_and_taxonomy_are_the_callers(spark, letters):
     taxonomy = frame(spark, "term string, broader string", [("write", "contact")])
-    policy = DisclosurePolicy(context_terms=2, generalise_at=0.39, remove_at=2)
+    policy = DisclosurePolicy(generalise_at=0.39, remove_at=2)
     result = sanitise(letters, policy, taxonomy).where("doc_id = 1").first()
-    assert result.sanitised == "🌿 [contact] [email], [word] [name] in Ashby once"
+    assert result.sanitised == "🌿 [contact] [email], [word] [name] in [name] [word]"
 
 
 def test_a_pair_seen_once_is_scored_and_a_weak_one_is_put_down_to_chance(spark):
@@ -91,6 +91,29 @@ def test_a_pair_seen_once_is_scored_and_a_weak_one_is_put_down_to_chance(spark):
     assert result.where("doc_id = 0").first().sanitised == "[name], Ashby: [email]"
 
 
+def test_a_name_is_hidden_however_far_it_is_from_the_address(spark):
+    gap = "so " * 50
+    hidden = {
+        f"Quillon {gap}qa@example.org": f" {gap}[email]",
+        f"qa@example.org {gap}Quillon": f"[email] {gap}",
+        "Tarvek tv@example.org": " [email]",
+        "tv@example.org Tarvek": "[email] ",
+        f"Tarvek {gap}tv@example.org": f" {gap}[email]",
+        "Orlith4111111111111111": "[name][card]",
+    }
+    texts = [*hidden, *[gap] * 58]
+    result = sanitise(documents(spark, [doc(n, text) for n, text in enumerate(texts)]))
+    assert_rows(result.select("text", "sanitised"), [(it, hidden.get(it, it)) for it in texts])
+
+
+def test_every_name_in_a_repeated_directory_is_hidden(spark):
+    directory = " ".join(f"Name{n}x u{n}@example.org" for n in range(1000))
+    texts = [*[directory] * 2, *["so"] * 6]
+    result = sanitise(documents(spark, [doc(n, text) for n, text in enumerate(texts)]))
+    expected = " ".join([" [email]"] * 1000)
+    assert_rows(result.where("doc_id < 2").select("sanitised"), [(expected,)] * 2)
+
+
 def test_odd_rows_stay_as_they_are_and_long_lists_are_hidden_whole(spark):
     addresses = " ".join(f"u{n}@example.org" for n in range(5000))
     hostile = {
