@@ -5,7 +5,8 @@
 The first two factors are the hashed model of `maxent`. The most frequent words are subclasses of
 their own; the others share theirs in proportion to their smoothed counts. Those counts are a table
 with a row for every distinct word of the corpus. Only its head is broadcast, and rarer words are
-joined with it, so that no word is ever left out and no frequent word is ever a join key.
+joined with it, so that no word is ever left out and no frequent word is ever a join key. Contexts
+are hashed from the bytes of their words, so a rare word predicts like any other.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from orderflow.llm.maxent import (
     Examples,
     MaxEnt,
     averaged_update,
+    bits_for,
     context_features,
     zero_weights,
 )
@@ -60,7 +63,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     head_words: int = 1 << 17,
-    bits: int = 15,
+    bits: int | None = None,
     n_updates: int = 2,
     rate: float = 8.0,
     delay: float = 80.0,
@@ -69,7 +72,8 @@ def train_language_model(
 
     At most `head_words` words are broadcast. The texts are split into `n_updates` parts; on each,
     all tasks take gradient steps from the same weights, which are then averaged. `bits`, `rate` and
-    `delay` are explained in `maxent`. Without documents, every token has the probability 1.
+    `delay` are explained in `maxent`; by default `bits` follows the number of tokens. Without
+    documents, every token has the probability 1.
     """
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(_count_tokens, "word binary, count bigint")
@@ -86,14 +90,15 @@ def train_language_model(
     masses = head_counts + SMOOTHING
     masses = np.append(masses, n_tokens - head_counts.sum() + SMOOTHING * (n_words - len(head) + 1))
     subclasses = _subclasses(masses)
+    bits = bits_for(n_tokens) if bits is None else bits
     maxent = MaxEnt(zero_weights(bits), np.bincount(subclasses, masses, N_SUBCLASSES))
     shared = docs.sparkSession.sparkContext.broadcast((head, subclasses))
 
     def examples(batch: pa.Array) -> Iterator[Examples]:
         head, subclasses = shared.value
         for at in blocks(batch, _BLOCK_BYTES):
-            _, numbers, offsets = _tokens(batch[at], head)
-            yield context_features(numbers, offsets), subclasses[numbers]
+            _, hashes, numbers, offsets = _tokens(batch[at], head)
+            yield context_features(hashes, offsets), subclasses[numbers]
 
     for part in range(n_updates):
         own = texts.where(F.pmod(F.xxhash64("text"), F.lit(n_updates)) == part)
@@ -141,9 +146,9 @@ def _score_with_head(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(texts: pa.Array) -> tuple:
         head, head_counts, subclasses, weights, masses = shared.value
-        tokens, numbers, offsets = _tokens(texts, head)
+        tokens, hashes, numbers, offsets = _tokens(texts, head)
         own = subclasses[numbers]
-        features = context_features(numbers, offsets)
+        features = context_features(hashes, offsets)
         chances = MaxEnt(weights, masses).log10_probabilities(features, own)
         rare = (numbers == len(head)).nonzero()[0]
         rare_offsets = np.searchsorted(rare, offsets)
@@ -167,11 +172,15 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
-def _tokens(texts: pa.Array, head: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The tokens, their places in the head or else its length, and the boundaries of the texts."""
+def _tokens(texts: pa.Array, head: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens, their hashes, their places in the head or else its length, and text bounds."""
     words = Words.of(texts)
     tokens = words.strings(closed=True)
-    return tokens, pc.index_in(tokens, head).fill_null(len(head)).to_numpy(), words.closed_offsets()
+    coded = tokens.dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+    numbers = pc.index_in(coded.dictionary, head).fill_null(len(head)).to_numpy()
+    codes = coded.indices.to_numpy()
+    return tokens, hashes[codes], numbers[codes], words.closed_offsets()
 
 
 def _subclasses(masses: np.ndarray) -> np.ndarray:

@@ -22,6 +22,10 @@ N_SUBCLASSES = BRANCHES**LEVELS
 # How far back the words of each feature lie: a bigram, a trigram, and a skip over one word.
 FEATURES = ((1,), (2, 1), (2,))
 
+# The weights are broadcast, and each task reports a change to all of them: 48 MiB at most.
+_MIN_BITS, _MAX_BITS = 15, 17
+_TOKENS_PER_ROW = 16
+
 _BATCH_TOKENS = 4096
 _LOGIT_LIMIT = 25
 
@@ -33,7 +37,7 @@ Examples = tuple[np.ndarray, np.ndarray]
 
 
 def context_features(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A row of hashes per feature for word numbers from 0. No context reaches into another text."""
+    """A row of hashes per feature for hashed words. No context reaches into another text."""
     place = np.arange(len(words)) - offsets[owners_of(offsets)]
     features = np.zeros((len(FEATURES), len(words)), np.uint64)
     for hashes, distances in zip(features, FEATURES):
@@ -42,6 +46,11 @@ def context_features(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return features
 
 
+def bits_for(n_tokens: int) -> int:
+    """The `bits` that give a row to every few training tokens, within what may be broadcast."""
+    return min(max((n_tokens // _TOKENS_PER_ROW).bit_length(), _MIN_BITS), _MAX_BITS)
+
+
 def zero_weights(bits: int) -> np.ndarray:
     """The weights with which the model is its prior: 2^bits rows for each level and feature."""
     return np.zeros((LEVELS, len(FEATURES), 1 << bits, BRANCHES), np.float32)
@@ -118,8 +127,11 @@ def averaged_update(
                 own.learn(features, subclasses, rate, delay)
                 n_tokens += len(subclasses)
         if n_tokens:
-            units = np.rint((own.weights - shared.value) / _UPDATE_UNIT).clip(-32768, 32767)
-            changes = [part.tobytes() for part in units.astype(np.int16).reshape(_UPDATE_PARTS, -1)]
+            own.weights -= shared.value
+            changes = [
+                np.rint(part / _UPDATE_UNIT).clip(-32768, 32767).astype(np.int16).tobytes()
+                for part in own.weights.reshape(_UPDATE_PARTS, -1)
+            ]
             tokens = [n_tokens] * _UPDATE_PARTS
             yield pa.record_batch({"part": range(len(changes)), "tokens": tokens, "units": changes})
 

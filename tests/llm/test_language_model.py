@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from orderflow.llm.language_model import score_texts, train_language_model
-from orderflow.llm.maxent import N_SUBCLASSES, MaxEnt, context_features, zero_weights
+from orderflow.llm.maxent import N_SUBCLASSES, MaxEnt, bits_for, context_features, zero_weights
 from orderflow.llm.queries import language_model_scores
 from tests.llm.corpora import ODD_ROWS, doc, documents, lower, prose, with_clashes, words
 from tests.support import rows_of
@@ -62,6 +62,25 @@ def test_a_word_is_foreseen_across_a_random_one(spark):
     assert usual.score - usual.base_score > unusual.score - unusual.base_score + 100
 
 
+def test_words_outside_the_head_are_contexts_of_their_own(spark):
+    dice = random.Random(0)
+
+    def text(shift):
+        return " ".join(f"rare{n} b{(n + shift) % 4}" for n in dice.choices(range(200), k=100))
+
+    model = train_language_model(documents(spark, [doc(n, text(0)) for n in range(900)]), 5)
+    assert not any(word.startswith(b"rare") for word in model.head.to_pylist())
+    unseen = documents(spark, [doc(0, text(0)), doc(1, text(1))])
+    usual, unusual = sorted(score_texts(unseen, model).collect())
+    assert usual.score - usual.base_score > unusual.score - unusual.base_score + 50
+
+
+def test_the_weights_grow_with_the_corpus_up_to_their_bound(spark):
+    docs = documents(spark, [doc(n, "a " * 100_000) for n in range(6)])
+    assert train_language_model(docs, n_updates=0).maxent.weights.shape[2] == 1 << 16
+    assert zero_weights(bits_for(10**12)).nbytes == 48 << 20
+
+
 def test_held_out_text_is_likelier_than_by_word_counts(spark, sample_dir):
     held_out = language_model_scores(spark, sample_dir).where("held_out").collect()
     gain = sum(row.score - row.base_score for row in held_out)
