op5_predicted_languages: hash each distinct character window once

Symptom: Language ID took 489 CPU seconds a GB, 428 of them in Python.
Evidence: In a profile, hashing and sorting four n-grams per character took most of the time, though most four-character windows of a block recur.
Fix: Hash, count and weigh each distinct window once per block (now 128 KB, and of one label in training), with no sort. Counts and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 603 -> 288 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 4388 -> 1524 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 12.14 GB, longest task 60 -> 25 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 328 -> 193 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,11 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import high_bits, run_offsets
-from orderflow.llm.batches import blocks
+from orderflow.llm.arrays import chunks, high_bits, run_offsets
 from orderflow.llm.columns import whole_text
 
 # The largest table that is collected or broadcast: 128 MB as 32-bit floats.
@@ -32,11 +32,41 @@ class SparseCounts(NamedTuple):
         """The sum of the weights of each text's features."""
         return np.bincount(self.text, weights[self.bucket] * self.count, self.n_texts)
 
+    def add_to(self, totals: np.ndarray) -> None:
+        """Add the counts of all texts to the totals of the buckets."""
+        np.add.at(totals, self.bucket, self.count)
+
+
+class GroupedCounts(NamedTuple):
+    """The same matrix for features that come in recurring groups, each of which is listed once.
+
+    Text t has `groups[offsets[t]:offsets[t + 1]]`, at least one. These are rows of `members`.
+    """
+
+    offsets: np.ndarray
+    groups: np.ndarray
+    members: SparseCounts
+
+    def dot(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each text's features."""
+        return np.add.reduceat(self.members.dot(weights).take(self.groups), self.offsets[:-1])
+
+    def add_to(self, totals: np.ndarray) -> None:
+        """Add the counts of all texts to the totals of the buckets."""
+        times = np.bincount(self.groups)[self.members.text]
+        np.add.at(totals, self.members.bucket, self.members.count * times)
+
 
 def sparse_counts(
-    n_texts: int, features: Iterable[tuple[np.ndarray, np.ndarray]], bits: int
+    n_texts: int, features: Iterable[tuple[np.ndarray, np.ndarray]], bits: int, merge: bool = True
 ) -> SparseCounts:
-    """Count features that come as arrays of text numbers and of 64-bit hashes."""
+    """Count features that come as arrays of text numbers and of 64-bit hashes.
+
+    To `merge` the entries of each cell takes a sort, which is wasted if few of them repeat.
+    """
+    if not merge:
+        text, hashes = map(np.concatenate, zip(*features))
+        return SparseCounts(n_texts, text, high_bits(hashes, bits), np.broadcast_to(1, len(text)))
     cells = np.concatenate([text << bits | high_bits(hashes, bits) for text, hashes in features])
     cells = cells.astype(np.min_scalar_type(n_texts << bits))
     cells.sort()
@@ -49,7 +79,7 @@ def count_by_label(
     docs: DataFrame,
     label: Column,
     n_labels: int,
-    features: Callable[[pa.Array], SparseCounts],
+    features: Callable[[pa.Array], SparseCounts | GroupedCounts],
     bits: int,
     block_bytes: int,
 ) -> np.ndarray:
@@ -66,9 +96,11 @@ def count_by_label(
         counts = np.zeros(n_cells, np.int64)
         for batch in batches:
             texts, labels = batch["text"], batch["label"].to_numpy()
-            for at in blocks(texts, block_bytes):
-                found = features(texts[at])
-                np.add.at(counts, labels[at][found.text] << bits | found.bucket, found.count)
+            sizes = pc.binary_length(texts).to_numpy() + 1
+            for own in np.unique(labels):
+                rows = (labels == own).nonzero()[0]
+                for at in chunks(sizes[rows], block_bytes):
+                    features(texts.take(rows[at])).add_to(counts.reshape(n_labels, -1)[own])
         cells = counts.nonzero()[0]
         yield pa.record_batch({"cell": cells, "count": counts[cells]})
 

@@ -1,6 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,12 +14,20 @@ from pyspark.sql import functions as F
 from orderflow.llm.arrays import mix, offsets_of, owners_of
 from orderflow.llm.batches import joined_bytes, per_text
 from orderflow.llm.columns import whole_text, with_fields
-from orderflow.llm.hashed_features import MAX_CELLS, SparseCounts, count_by_label, sparse_counts
+from orderflow.llm.hashed_features import (
+    MAX_CELLS,
+    GroupedCounts,
+    SparseCounts,
+    count_by_label,
+    sparse_counts,
+)
 
 UNDETERMINED = "und"
 
-_SPACE = ord(" ")
-_BLOCK_BYTES = 1 << 16
+# The first two codes of every alphabet.
+_END, _SPACE = 0, 1
+
+_BLOCK_BYTES = 1 << 17
 
 # The n-grams of a very long text are counted for so many characters at a time.
 _PIECE = 1 << 20
@@ -50,7 +59,7 @@ def learn_languages(
     sizes = dict(labelled.groupBy(lang).count().take((MAX_CELLS >> bits) + 1))
     languages = sorted(sizes)
     label = F.array_position(F.lit(languages).cast("array<string>"), lang) - 1
-    features = partial(character_ngrams, longest=longest, bits=bits)
+    features = partial(character_ngrams, longest=longest, bits=bits, grouped=True)
     counts = count_by_label(labelled, label, len(languages), features, bits, _BLOCK_BYTES)
 
     pooled = counts.sum(axis=0) + 1
@@ -76,7 +85,7 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     def predict(texts: pa.Array) -> tuple:
         if not len(names):
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        features = character_ngrams(texts, longest, bits)
+        features = character_ngrams(texts, longest, bits, grouped=True)
         joint = np.array([features.dot(row) for row in matrix.value]) + log_priors[:, None]
         posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
         lettered = [any(map(str.isalpha, text)) for text in texts.to_pylist()]
@@ -86,36 +95,67 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
     return with_fields(docs, per_text(whole_text(), predict, schema, _BLOCK_BYTES))
 
 
-def character_ngrams(texts: pa.Array, longest: int, bits: int) -> SparseCounts:
-    """The hashed n-grams of each text in lower case, with one space around each run of letters."""
-    data, _ = joined_bytes(texts, b"  ")
-    points = _letters(np.frombuffer((" " + data[:-1].decode()).encode("utf-32-le"), np.uint32))
-    offsets = offsets_of(pc.utf8_length(texts).to_numpy() + 2)
-    wanted = points != _SPACE
-    wanted[1:] |= points[:-1] != _SPACE
-    wanted[offsets[:-1]] = True
-    kept = wanted.nonzero()[0]
-    points, owners = points[kept], owners_of(np.searchsorted(kept, offsets))
-
-    def starting_in_piece(start: int) -> SparseCounts:
-        own, owner = (values[start : start + _PIECE + longest - 1] for values in (points, owners))
-        hashes = mix(0, own)
-        found = [(owner[:_PIECE], hashes[:_PIECE])]
-        for reach in range(1, longest):
-            hashes = mix(hashes[:-1], own[reach:])
-            counts = owner[reach:] == owner[:-reach]
-            counts[_PIECE:] = False
-            found.append((owner[reach:][counts], hashes[counts]))
-        return sparse_counts(len(texts), found, bits)
-
-    pieces = [starting_in_piece(start)[1:] for start in range(0, len(points), _PIECE)]
-    return SparseCounts(len(texts), *map(np.concatenate, zip(*pieces)))
-
-
-def _letters(points: np.ndarray) -> np.ndarray:
-    """Code points with letters and their marks in lower case, and all else as spaces."""
-    table = np.bincount(points).astype(np.uint64)
+def character_ngrams(
+    texts: pa.Array, longest: int, bits: int, grouped: bool = False
+) -> SparseCounts | GroupedCounts:
+    """The hashed n-grams of each text in lower case, with one space around each run of letters.
+
+    The n-grams that start at one place follow from the window of `longest` characters there, and
+    most windows recur. With `grouped`, each distinct one is hashed and listed once, unless a text
+    is very long or the possible windows are too many to number.
+    """
+    codes, alphabet = _spelled(texts)
+    offsets = np.append(0, (codes == _END).nonzero()[0] + 1)
+    padded = np.append(codes, np.full(longest - 1, _END, codes.dtype))
+    columns = [padded[reach : reach + len(codes)] for reach in range(longest)]
+
+    def starting_at(places: np.ndarray | slice, rows: np.ndarray) -> Iterator[tuple]:
+        hashes, inside = 0, True
+        for column in columns:
+            own = column[places]
+            hashes, inside = mix(hashes, alphabet.take(own)), inside & (own != _END)
+            yield rows[inside], hashes[inside]
+
+    if grouped and len(codes) <= _PIECE and len(alphabet) ** longest < 1 << 64:
+        windows, places = _distinct_windows(columns, len(alphabet))
+        found = starting_at(places, np.arange(len(places)))
+        return GroupedCounts(offsets, windows, sparse_counts(len(places), found, bits, merge=False))
+
+    owners = owners_of(offsets)
+    pieces = (slice(start, start + _PIECE) for start in range(0, len(codes), _PIECE))
+    counts = [sparse_counts(len(texts), starting_at(at, owners[at]), bits)[1:] for at in pieces]
+    return SparseCounts(len(texts), *map(np.concatenate, zip(*counts)))
+
+
+def _distinct_windows(columns: list[np.ndarray], n_codes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the distinct windows is at each place, and one place of each of those."""
+    numbers = columns[0].astype(np.min_scalar_type(n_codes ** len(columns)))
+    for column in columns[1:]:
+        numbers = numbers * n_codes + column
+    distinct = pa.array(numbers).dictionary_encode()
+    windows = distinct.indices.to_numpy().astype(np.int64)
+    places = np.empty(len(distinct.dictionary), np.int64)
+    places[windows] = np.arange(len(windows))
+    return windows, places
+
+
+def _spelled(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The `_letters` of all texts, with one space around each run and `_END` after each text."""
+    data, _ = joined_bytes(texts, b"   ")
+    points = np.frombuffer((" " + data[:-1].decode()).encode("utf-32-le"), np.uint32)
+    codes, alphabet = _letters(points)
+    codes[offsets_of(pc.utf8_length(texts).to_numpy() + 3)[1:] - 1] = _END
+    wanted = np.append(True, (codes[1:] != _SPACE) | (codes[:-1] != _SPACE))
+    return codes[wanted], alphabet
+
+
+def _letters(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Letters and their marks in lower case and all else as spaces, as codes into an alphabet."""
+    table = np.bincount(points)
+    code_of = {0: _END, ord(" "): _SPACE}
     for point in table.nonzero()[0].tolist():
         is_letter = unicodedata.category(chr(point))[0] in "LM"
-        table[point] = ord(chr(point).lower()[0]) if is_letter else _SPACE
-    return table.take(points)
+        letter = chr(point).lower()[0] if is_letter else " "
+        table[point] = code_of.setdefault(ord(letter), len(code_of))
+    codes = table.astype(np.min_scalar_type(len(code_of))).take(points)
+    return codes, np.fromiter(code_of, np.uint64)

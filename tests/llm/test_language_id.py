@@ -1,9 +1,16 @@
 """Naive Bayes language identification."""
 
+import re
+import unicodedata
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.llm.arrays import high_bits, mix
+from orderflow.llm.hashed_features import count_by_label
 from orderflow.llm.language_id import character_ngrams, identify_language, learn_languages
 from orderflow.llm.queries import predicted_languages, read
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, doc, documents, prose, with_clashes
@@ -21,6 +28,16 @@ def predictions(spark, profiles, rows):
     return predicted.select("doc_id", "lang_pred", "score").collect()
 
 
+def plain_counts(text, longest, bits):
+    letters = (it.lower()[0] if unicodedata.category(it)[0] in "LM" else " " for it in text or "")
+    points = np.array([ord(it) for it in re.sub(" +", " ", f" {''.join(letters)} ")])
+    counts = np.zeros(1 << bits, np.int64)
+    for size in range(1, min(longest, len(points)) + 1):
+        hashes = reduce(mix, np.lib.stride_tricks.sliding_window_view(points, size).T, 0)
+        np.add.at(counts, high_bits(hashes, bits), 1)
+    return counts
+
+
 def test_held_out_documents_are_identified(spark, sample_dir):
     truth = dict(read(spark, sample_dir, "documents").select("doc_id", "lang").collect())
     held_out = predicted_languages(spark, sample_dir).where("held_out").collect()
@@ -67,6 +84,31 @@ def test_ngrams_stay_within_their_text():
         assert together.bucket[together.text == text].tolist() == alone.bucket.tolist()
 
 
+def test_a_recurring_window_is_listed_once():
+    few, many = (pa.array(["the thing " * times] * times) for times in (2, 50))
+    listed = [character_ngrams(texts, 4, 17, grouped=True).members for texts in (few, many)]
+    assert listed[0].bucket.tolist() == listed[1].bucket.tolist()
+
+
+@pytest.mark.parametrize("longest", [1, 4, 8])
+def test_grouped_ngrams_weigh_exactly_as_much_as_each_taken_alone(longest):
+    many_letters = "".join(map(chr, [*range(0x4E00, 0x5000), 0x1D41B]))
+    texts = [*(row[1] or "" for row in ODD_ROWS), many_letters, "a", " b "]
+    weights = np.linspace(-30, -1, 1 << 12, dtype=np.float32)
+    found = character_ngrams(pa.array(texts), longest, 12, grouped=True)
+    assert found.dot(weights).tolist() == [plain_counts(it, longest, 12) @ weights for it in texts]
+
+
+def test_odd_rows_are_counted_for_their_own_label(spark):
+    features = partial(character_ngrams, longest=4, bits=12, grouped=True)
+    label = F.col("lang").isNull().cast("int")
+    counts = count_by_label(documents(spark, ODD_ROWS), label, 3, features, 12, block_bytes=1000)
+    expected = np.zeros_like(counts)
+    for _, text, lang, _, _ in ODD_ROWS:
+        expected[int(lang is None)] += plain_counts(text, 4, 12)
+    assert counts.tolist() == expected.tolist()
+
+
 def test_counting_a_long_text_in_pieces_changes_nothing(monkeypatch):
     texts, weights = pa.array([prose(1), "", prose(2)]), np.arange(1 << 17)
     whole = character_ngrams(texts, longest=4, bits=17)
