@@ -8,11 +8,11 @@ them once its jobs use the new lake, and only then are the orders gone for good.
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.lake import Lake
-from orderflow.operators.order_lines import raw_orders
+from orderflow.operators.order_lines import raw_orders, split_lines
 from orderflow.schemas import Field
 from orderflow.sources import bronze
 from orderflow.sources.folders import Folder
@@ -72,38 +72,54 @@ def purge_orders(changes: DataFrame, stores: Stores, target: Lake) -> DataFrame:
 
 
 def _write_lake(deleted: DataFrame, stores: Stores, lake: Lake) -> None:
+    """Each store is read once to copy it and once for its ids. The copies are only counted."""
     spark, ids = deleted.sparkSession, deleted.select("order_uuid")
+    silver, streamed = read_table(spark, stores.silver), read_table(spark, stores.stream_silver)
     _copy_bronze(ids.toDF("order_id"), stores.bronze, lake.bronze)
-    _copy_table(ids, stores.silver, lake.silver)
-    _copy_table(ids.toDF("order_id"), stores.stream_silver, lake.stream_silver)
+    after = _by_store(
+        split_lines(bronze.read_stored_lines(spark, lake.bronze)).select(),
+        _copy_table(ids, silver, lake.silver).select(),
+        _copy_table(ids.toDF("order_id"), streamed, lake.stream_silver).select(),
+    )
+    before = _by_store(
+        bronze.read_raw_orders(spark, stores.bronze, _ID_FIELD).toDF("order_uuid"),
+        silver.select("order_uuid"),
+        streamed.select("order_id"),
+    )
 
-    before, after = _held_ids(spark, stores), _held_ids(spark, Stores.of(lake))
     totals = [F.count_if(F.col("store") == name).alias(name) for name in _COUNTS]
-    removed = before.join(ids, "order_uuid", "left_semi")
-    entries = deleted.unionByName(removed, allowMissingColumns=True).groupBy("order_uuid")
-    entries.agg(F.min("deleted_at").alias("deleted_at"), *totals).write.parquet(lake.path(RECEIPT))
+    entries = _entries(before, deleted).groupBy("order_uuid", "is_deleted")
+    tally = materialize(entries.agg(F.min("deleted_at").alias("deleted_at"), *totals), "tally")
+    receipt = _stored(tally.where("is_deleted").drop("is_deleted"), lake.path(RECEIPT))
 
-    held, left = before.agg(*totals).first(), after.agg(*totals).first()
-    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS)
-    listed = spark.read.parquet(lake.path(RECEIPT)).agg(*sums).first()
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS]
+    held, left = tally.agg(*sums).first(), after.agg(*totals).first()
+    listed = receipt.agg(*sums).first()
     if any(held[name] - left[name] != listed[name] for name in _COUNTS):
         raise PurgeMismatch(f"the stores went from {held} to {left}, but the receipt has {listed}")
 
 
-def _held_ids(spark: SparkSession, stores: Stores) -> DataFrame:
-    """The `order_uuid` of every line and row, with the receipt's column for it as `store`."""
-    ids = (
-        bronze.read_raw_orders(spark, stores.bronze, _ID_FIELD),
-        read_table(spark, stores.silver).select("order_uuid"),
-        read_table(spark, stores.stream_silver).select("order_id"),
-    )
-    marked = (own.select("*", F.lit(name)) for own, name in zip(ids, _COUNTS))
-    return reduce(DataFrame.union, marked).toDF("order_uuid", "store")
+def _by_store(*held: DataFrame) -> DataFrame:
+    """The lines and rows of the three stores, with the receipt's column for each as `store`."""
+    marked = (own.withColumn("store", F.lit(name)) for own, name in zip(held, _COUNTS))
+    return reduce(DataFrame.union, marked)
+
+
+def _entries(held: DataFrame, deleted: DataFrame) -> DataFrame:
+    """The deletes and all held rows. Those that stay lose their id, and so add up to one group."""
+    deleted = deleted.withColumn("is_deleted", F.lit(True))
+    marked = held.join(deleted.drop("deleted_at"), "order_uuid", "left")
+    marked = marked.withColumn("order_uuid", F.when(F.col("is_deleted"), F.col("order_uuid")))
+    return deleted.unionByName(marked, allowMissingColumns=True)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _copy_table(ids: DataFrame, source: str, target: str) -> None:
-    rows = read_table(ids.sparkSession, source)
-    rows.join(ids, ids.columns, "left_anti").select(*rows.columns).write.parquet(target)
+def _copy_table(ids: DataFrame, rows: DataFrame, target: str) -> DataFrame:
+    return _stored(rows.join(ids, ids.columns, "left_anti").select(*rows.columns), target)
 
 
 def _copy_bronze(ids: DataFrame, source: str, target: str) -> None:

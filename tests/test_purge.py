@@ -78,3 +78,37 @@ def test_copies_that_the_receipt_does_not_explain_never_appear(spark, stores, la
         purge_orders(changes(spark), stores, Lake(lake.path("new")))
     assert list(Path(lake.root).iterdir()) == []
     assert spark.read.parquet(stores.silver).count() == len(KEPT_ORDERS) + 2
+
+
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plans of all that is written or collected during the test."""
+    found, frames = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows):
+            found.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return record
+
+    monkeypatch.setattr(frames, "collect", recording(frames.collect))
+    monkeypatch.setattr(frames, "write", property(recording(frames.write.fget)))
+    return found
+
+
+def test_one_pass_over_the_ids_gives_the_receipt_and_the_old_sizes(spark, stores, lake, plans):
+    purge_orders(changes(spark), stores, Lake(lake.path("new")))
+    over_all_stores = [plan for plan in plans if "FileScan text" in plan and "Union" in plan]
+    assert len(over_all_stores) == 2
+    new_sizes = over_all_stores[1]
+    assert "from_json" not in new_sizes and "Window" not in new_sizes
+
+
+def test_a_delete_without_an_id_removes_nothing_and_one_without_a_time_counts(spark, stores, lake):
+    odd = [(1, None, "DELETE", None, None, at("2026-07-03")), (2, "a", "DELETE", None, None, None)]
+    target = Lake(lake.path("new"))
+    receipt = purge_orders(changes(spark, odd), stores, target)
+    assert_rows(receipt, [(None, at("2026-07-03"), 0, 0, 0), ("a", None, 2, 2, 1)])
+    kept = spark.read.parquet(target.silver).select("order_uuid")
+    assert_rows(kept, [(None,), ("gone ",), ("gone",), ("gone",)])
