op6_simhash_groups: let near fingerprints meet at an anchor midway

Symptom: The shuffle grew as the input to the power 1.19, from 46 MB on 0.10 GB to 313 MB on 0.51 GB.
Evidence: 287 MB were one exchange of 21.2 million rows, which sent each fingerprint to the anchors within the whole threshold.
Fix: Two neighbours each go half the way and are compared at the anchor of a string between them; crowded anchors are cut into square cells to suit. The groups are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 496 -> 503 s, shuffle 0.54 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 2476 -> 1718 s, shuffle 5.48 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.20 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 438 -> 376 s, shuffle 0.43 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 109 -> 105 MB.

@@ -2,18 +2,19 @@
 
 After Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce"
 (2014). The anchors are a covering code: every string has a home anchor within the covering radius.
-A string that visits all anchors within that radius plus the threshold therefore meets each of its
-neighbours at the neighbour's home, and comparing per anchor finds every pair.
+Two neighbours that each visit all anchors within that radius plus half the threshold therefore meet
+at the home of a string midway between them, and comparing per anchor finds every pair.
 
-A code for all 64 bits would need millions of visits per fingerprint, or have so few anchors that
-each received a fixed share of the corpus. So the halves of a fingerprint are covered separately,
-31 bits of each by the perfect Hamming code of radius 1 and 2^26 anchors. Two fingerprints at most 4
-apart are at most 2 apart in the first half or 1 in the second, which makes 171 anchors in reach.
+A code for all 64 bits would need thousands of visits per fingerprint, or have so few anchors that
+each received a fixed share of the corpus. So two parts of a fingerprint, of 33 and 31 bits, are
+covered separately, 31 bits of each by the perfect Hamming code of radius 1. Two fingerprints at
+most 4 apart are at most 2 apart in the first part or 1 in the second, which makes about 26 visits.
 """
 
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations
+from math import comb
 from operator import xor
 
 import numpy as np
@@ -21,48 +22,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.arrays import chunks, owners_of, ranges, run_offsets
+from orderflow.llm.arrays import chunks, offsets_of, owners_of, ranges, run_offsets
 from orderflow.llm.components import spanning_forest
 from orderflow.operators.joins import spread
 from orderflow.sources.scratch import materialize
 
-# At this distance the table of ways to an anchor has 73,000 numbers.
+# Up to this distance no part has a threshold above 3, so midway is at most one bit from a point.
 MAX_DISTANCE = 7
 
+_PART_BITS = (33, 31)
 _CODE_BITS = 31
 _CHECK_BITS = 5
 _COVERING_RADIUS = 1
-_PAIRS_AT_ONCE = 1 << 19
+_PAIRS_AT_ONCE = 1 << 18
 
 
-def links_within(prints: DataFrame, max_distance: int, cell_residents: int = 2048) -> DataFrame:
+def links_within(prints: DataFrame, max_distance: int, cell_residents: int = 8192) -> DataFrame:
     """Links `a`, `b` that connect every two values of `fingerprint` at most `max_distance` apart.
 
     Tasks pass on a spanning forest of what they find, not all pairs. An anchor in a dense cloud of
-    near copies is cut into cells of about `cell_residents` that different tasks compare.
+    near copies is cut into cells that different tasks compare, each of about `cell_residents` and
+    as many guests.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}")
-    mask = (1 << _CODE_BITS) - 1
-    values = [F.shiftright("fingerprint", shift).bitwiseAND(mask) for shift in (0, 32)]
+    # The bit above the first part tells the two parts, and so their anchors, apart.
+    mark = 1 << _PART_BITS[0]
+    low = F.col("fingerprint").bitwiseAND(mark - 1)
+    high = F.shiftrightunsigned("fingerprint", _PART_BITS[0]) + mark
     # By another key than that of `distinct`, whose few tasks Spark would otherwise just go on with.
     distinct = spread(prints.select("fingerprint").distinct(), F.xxhash64("fingerprint"))
-    # The bit above the code tells the two halves, and so their anchors, apart.
-    points = distinct.withColumn("point", F.explode(F.array(values[0], values[1] + mask + 1)))
+    points = distinct.withColumn("point", F.explode(F.array(low, high)))
     ways = _ways_to_anchors(prints.sparkSession, max_distance)
     grids = materialize(_grids(points, ways, cell_residents), "grids")
 
-    at_home = [_home().alias("anchor"), F.lit(False).alias("visiting")]
-    residents = points.select("fingerprint", *at_home)
-    # Of two neighbours only one needs to travel: the one whose home is the smaller.
-    visitors = _visits(points, ways).where(F.col("anchor") >= F.col("home"))
-    present = residents.union(visitors.select("fingerprint", "anchor", F.lit(True)))
-    cells = present.join(grids, "anchor", "left").select(
-        F.explode(_cells()).alias("cell"), "visiting", "fingerprint"
-    )
+    cells = _cells(_visits(points, ways).join(grids, "anchor", "left"))
+    point = F.when(F.col("anchor") < mark, low).otherwise(high)
     return (
-        spread(cells, "cell")
-        .sortWithinPartitions("cell", "visiting")
+        spread(cells, "anchor", "cell")
+        .withColumn("flip", point.bitwiseXOR(F.col("anchor")))
+        .sortWithinPartitions("anchor", "cell", F.bit_count("flip"), "flip", "fingerprint")
         .mapInArrow(partial(_compare, max_distance=max_distance), "a bigint, b bigint")
     )
 
@@ -76,31 +75,31 @@ def _syndrome() -> Column:
     return sum(terms)
 
 
-def _home() -> Column:
-    flip = F.shiftright(F.call_function("shiftleft", F.lit(1).cast("bigint"), _syndrome()), 1)
-    return F.col("point").bitwiseXOR(flip)
-
-
 def _ways_to_anchors(spark: SparkSession, max_distance: int) -> DataFrame:
-    """For each `half` and `syndrome`, the `flips` of bits that lead to the anchors in reach."""
-    ways: dict[tuple[int, int], list[int]] = {}
-    for half, threshold in enumerate([max_distance // 2, (max_distance - 1) // 2]):
-        for n_flips in range(_COVERING_RADIUS + threshold + 1):
-            for places in combinations(range(1, _CODE_BITS + 1), n_flips):
+    """For each `part` and `syndrome`, every `flip` of bits that leads to an anchor in reach.
+
+    A point is `resident` within the smaller half of the threshold, and only a guest beyond.
+    """
+    ways = []
+    for part, threshold in enumerate([max_distance // 2, (max_distance - 1) // 2]):
+        for n_flips in range(_COVERING_RADIUS + (threshold + 1) // 2 + 1):
+            way = {"part": part, "resident": n_flips <= _COVERING_RADIUS + threshold // 2}
+            for places in combinations(range(1, _PART_BITS[part] + 1), n_flips):
                 flip = sum(1 << (place - 1) for place in places)
-                ways.setdefault((half, reduce(xor, places, 0)), []).append(flip)
-    rows = [{"half": half, "syndrome": key, "flips": flips} for (half, key), flips in ways.items()]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+                syndrome = reduce(xor, (place for place in places if place <= _CODE_BITS), 0)
+                ways.append(way | {"syndrome": syndrome, "flip": flip})
+    return spark.createDataFrame(pa.Table.from_pylist(ways))
 
 
 def _visits(points: DataFrame, ways: DataFrame) -> DataFrame:
-    """Each row once for each `anchor` in reach of its `point`, of which one is its `home`."""
-    placed = points.withColumns(
-        {"half": F.shiftright("point", _CODE_BITS), "syndrome": _syndrome(), "home": _home()}
-    )
+    """Each row once for each `anchor` that its `point` has to visit."""
+    part = F.shiftright("point", _PART_BITS[0])
+    # Of two points an odd distance apart, the one with an even number of ones goes the longer way.
+    goes = F.col("resident") | (F.bit_count("point") % 2 == 0)
     return (
-        placed.join(F.broadcast(ways), ["half", "syndrome"])
-        .withColumn("flip", F.explode("flips"))
+        points.withColumns({"part": part, "syndrome": _syndrome()})
+        .join(F.broadcast(ways), ["part", "syndrome"])
+        .where(goes)
         .withColumn("anchor", F.col("point").bitwiseXOR(F.col("flip")))
     )
 
@@ -108,50 +107,82 @@ def _visits(points: DataFrame, ways: DataFrame) -> DataFrame:
 def _grids(points: DataFrame, ways: DataFrame, cell_residents: int) -> DataFrame:
     """The `rows` and `columns` of cells that each crowded `anchor` is cut into.
 
-    Only 32 points share a home and few thousands can visit it, so a crowd must come from points
-    that many fingerprints have. Only those are followed to their anchors.
+    Only hundreds of points reside at an anchor and few thousands can visit it, so a crowd must come
+    from points that many fingerprints have. Only those are followed to their anchors.
     """
-    points_per_home = _CODE_BITS + 1
-    heavy = points.groupBy("point").count().where(F.col("count") * points_per_home > cell_residents)
-    at_home = F.when(F.col("anchor") == F.col("home"), F.col("count")).otherwise(0)
+    resident_points = sum(comb(_PART_BITS[0], n_flips) for n_flips in range(_COVERING_RADIUS + 2))
+    heavy = points.groupBy("point").count().where(F.col("count") * resident_points > cell_residents)
+    residents = F.when(F.col("resident"), F.col("count")).otherwise(0)
     sizes = _visits(heavy, ways).groupBy("anchor").agg(
-        (F.floor(F.sum(at_home) / cell_residents) + 1).alias("rows"),
-        (F.floor(F.sum("count") / (cell_residents * points_per_home)) + 1).alias("columns"),
+        (F.floor(F.sum(residents) / cell_residents) + 1).alias("rows"),
+        (F.floor(F.sum("count") / cell_residents) + 1).alias("columns"),
     )
     return sizes.where(F.col("rows") * F.col("columns") > 1)
 
 
-def _cells() -> Column:
-    """A resident is in a whole row of its anchor's grid and a visitor in a column, so they meet."""
-    lot, rows, columns = F.xxhash64("fingerprint"), F.col("rows"), F.col("columns")
-    down = F.transform(
-        F.sequence(F.lit(0), rows - 1), lambda row: F.xxhash64("anchor", row, F.pmod(lot, columns))
-    )
-    across = F.transform(
-        F.sequence(F.lit(0), columns - 1), lambda at: F.xxhash64("anchor", F.pmod(lot, rows), at)
+def _cells(visits: DataFrame) -> DataFrame:
+    """A resident is a host along a row of its anchor's grid, and everyone a guest down a column.
+
+    The `role` in a `cell` is below 0 for a host, above 0 for a guest, and 0 for one who is both.
+    """
+    rows, columns = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
+    first = F.when(F.col("resident"), 1 - columns).otherwise(1)
+    last = F.when(F.col("resident"), rows - 1).otherwise(rows)
+    lot, role = F.shiftright(F.xxhash64("fingerprint"), 1), F.col("role")
+    row = F.pmod(lot + F.greatest(role, F.lit(0)), rows)
+    column = F.pmod(lot + F.least(role, F.lit(0)), columns)
+    return visits.withColumn("role", F.explode(F.sequence(first, last))).select(
+        "anchor", (row * columns + column).alias("cell"), "role", "fingerprint"
     )
-    return F.when(rows.isNull(), F.array("anchor")).when(F.col("visiting"), down).otherwise(across)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Compare the visitors of each cell with its residents, who come first."""
-    waiting = None
+    """Link the near ones among the `_candidates`. Hosts wait for the rest of their cell."""
+    waiting = np.empty((5, 0), np.int64)
     for batch in batches:
-        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
-        if waiting:
-            columns = [np.concatenate(parts) for parts in zip(waiting, columns)]
-        cell, visiting, prints = columns
-        waiting = [column[(cell == cell[-1]) & ~visiting] for column in columns]
-
-        cells = run_offsets(cell)
-        visited = owners_of(cells)[visiting]
-        n_residents = np.add.reduceat(~visiting, cells[:-1], dtype=np.int64)[visited]
-        visitors, links = prints[visiting], np.empty((2, 0), np.int64)
-        for at in chunks(n_residents, _PAIRS_AT_ONCE):
-            guests = np.repeat(visitors[at], n_residents[at])
-            hosts = prints[ranges(cells[visited[at]], n_residents[at])]
-            distance = np.bitwise_count((guests ^ hosts).view(np.uint64))
-            near = (distance > 0) & (distance <= max_distance)
+        visits = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
+        links = np.empty((2, 0), np.int64)
+        for guests, hosts in _candidates(visits, max_distance // 2):
+            near = np.bitwise_count((guests ^ hosts).view(np.uint64)) <= max_distance
             if near.any():
                 links = spanning_forest(np.hstack([links, [guests[near], hosts[near]]]))
         yield pa.record_batch({"a": links[0], "b": links[1]})
+
+        anchor, cell, role = visits[:3]
+        stays = (anchor == anchor[-1]) & (cell == cell[-1]) & (role <= 0)
+        role[stays] = -1
+        waiting = visits[:, stays]
+
+
+def _candidates(visits: np.ndarray, threshold: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fingerprints of each guest and of the hosts before it in its cell that it meets there.
+
+    The rows of one point form a run, which is taken or skipped as a whole.
+    """
+    anchor, cell, role, prints, flip = visits
+    cells, runs = run_offsets(anchor, cell), run_offsets(anchor, cell, flip)
+    guests, run_of, run_flip = (role >= 0).nonzero()[0], owners_of(runs), flip[runs[:-1]]
+    hosts, hosts_before = prints[role <= 0], offsets_of(role <= 0)
+    for guest, run in _pairs(guests, run_of[cells[owners_of(cells)[guests]]], run_of[guests] + 1):
+        at = (np.bitwise_count(flip[guest] ^ run_flip[run]) <= threshold).nonzero()[0]
+        at = at[_meet_at(anchor[guest[at]], flip[guest[at]], run_flip[run[at]])]
+        start, stop = runs[run[at]], np.minimum(runs[run[at] + 1], guest[at])
+        for own, host in _pairs(prints[guest[at]], hosts_before[start], hosts_before[stop]):
+            yield own, hosts[host]
+
+
+def _meet_at(anchor: np.ndarray, flip: np.ndarray, other_flip: np.ndarray) -> np.ndarray:
+    """Two points share several anchors. They meet at the home of one agreed string midway."""
+    a, b, differing = anchor ^ flip, anchor ^ other_flip, flip ^ other_flip
+    distance = np.bitwise_count(differing)
+    nearer = np.where(distance % 2, np.where(np.bitwise_count(a) % 2, a, b), np.minimum(a, b))
+    lowest_bit = differing & -differing
+    midway = np.where(distance > 1, nearer ^ lowest_bit, nearer)
+    return np.bitwise_count(midway ^ anchor) <= _COVERING_RADIUS
+
+
+def _pairs(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple]:
+    """Each value with each number of its range, a bounded number at a time."""
+    sizes = stops - starts
+    for at in chunks(sizes, _PAIRS_AT_ONCE):
+        yield np.repeat(values[at], sizes[at]), ranges(starts[at], sizes[at])

@@ -9,6 +9,7 @@ import xxhash
 from orderflow.llm.anchors import links_within
 from orderflow.llm.components import label_components
 from orderflow.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from orderflow.operators.joins import spread
 from orderflow.sources.scratch import materialize
 from tests.llm.corpora import (
     ODD_ROWS,
@@ -60,6 +61,30 @@ def test_anchors_find_exactly_the_pairs_within_the_distance(spark, distance):
     assert groups(links.collect()) == groups(near_pairs(prints, distance))
 
 
+@pytest.mark.parametrize("distance", [1, 2, 4, 5, 6, 7])
+def test_no_pair_is_lost_when_every_anchor_is_cut_into_cells(spark, configure, distance):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "101"})
+    dice, prints = random.Random(distance), []
+    for _ in range(400):
+        centre, flips = dice.getrandbits(64), dice.sample(range(64), distance)
+        prints += [signed(centre), signed(centre ^ sum(1 << bit for bit in flips))]
+    rows = frame(spark, "fingerprint bigint", [(it,) for it in [*prints, *prints[:9]]])
+    links = links_within(rows, distance, cell_residents=1)
+    assert groups(links.collect()) == groups(near_pairs(prints, distance))
+
+
+def test_a_fingerprint_is_sent_to_fewer_than_thirty_anchors(spark, monkeypatch):
+    shuffled = []
+
+    def counted(rows, *keys):
+        shuffled.append(rows.count())
+        return spread(rows, *keys)
+
+    monkeypatch.setattr("orderflow.llm.anchors.spread", counted)
+    links_within(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint"), 4)
+    assert 1000 < max(shuffled) < 30 * 1000
+
+
 def test_a_dense_cloud_is_split_into_cells_and_loses_no_link(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "997"})
     dice = random.Random(9)
